@@ -1,0 +1,23 @@
+"""Strict reading of JSON held in a column."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
+
+from hearthrisk.sources.tables import BIGINT, TEXT, struct_of
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+
+
+def parse_json(text: Column, data_type: DataType) -> Column:
+    """The value, or null unless the whole text is one JSON value that fits ``data_type``.
+
+    ``from_json`` alone keeps the readable part of a broken text and ignores whatever follows the
+    first value. So the text is read inside an envelope that ends with its checksum, which the
+    parser only reaches if the text is exactly one value.
+    """
+    checksum = F.xxhash64(text)
+    envelope = F.concat(F.lit('{"value":'), text, F.lit(',"checksum":'), checksum.cast("string"), F.lit("}"))
+    parsed = F.from_json(envelope, struct_of(value=data_type, checksum=BIGINT, corrupt=TEXT), _STRICT)
+    whole = F.filter(F.array(parsed), lambda read: read["corrupt"].isNull() & (read["checksum"] == checksum))
+    return F.get(whole, 0)["value"]
