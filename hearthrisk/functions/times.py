@@ -1,6 +1,6 @@
 """Timestamps are UTC without a zone, whatever the zone of the session or the machine."""
 
-from datetime import date, datetime, time, timedelta, timezone
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from hearthrisk.functions.numbers import as_column
 
 
 def utc_now() -> datetime:
-    return datetime.now(timezone.utc).replace(tzinfo=None)
+    return datetime.now(UTC).replace(tzinfo=None)
 
 
 def timestamp_literal(moment: datetime) -> Column:
@@ -21,6 +21,11 @@ def now() -> Column:
     return timestamp_literal(utc_now())
 
 
+def in_utc(instant: Column | str) -> Column:
+    """A timestamp with a zone as one without, at its UTC time."""
+    return F.timestamp_add("microsecond", F.unix_micros(instant), timestamp_literal(datetime(1970, 1, 1)))
+
+
 def iso_text(moment: Column | str) -> Column:
     return F.translate(as_column(moment).cast("string"), " ", "T")
 

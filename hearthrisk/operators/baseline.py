@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from hearthrisk.functions.numbers import or_zero
-from hearthrisk.operators.imputation import value_counts
-from hearthrisk.operators.profiling import column_moments, columns_by_type, with_finite_numbers
+from hearthrisk.functions.numbers import band, finite, or_zero, sum_where
+from hearthrisk.operators.columns import column_moments, columns_by_type, value_counts
 
 CONSTRAINT_SCHEMA = "column_name string, constraint_name string, max_missing_share double, allowed_value string"
 
@@ -16,7 +15,7 @@ def baseline_statistics(rows: DataFrame) -> DataFrame:
     _, texts = columns_by_type(rows)
     integers = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
     is_text, is_integer = F.col("column_name").isin(texts), F.col("column_name").isin(integers)
-    return column_moments(rows, "stddev_pop").select(
+    return column_moments(rows).select(
         "column_name",
         F.when(is_text, "string").when(is_integer, "integral").otherwise("fractional").alias("data_type"),
         "n_present",
@@ -60,42 +59,27 @@ def with_allowed_values(statistics: DataFrame, constraints: DataFrame) -> DataFr
 
 
 def check_constraints(rows: DataFrame, constraints: DataFrame, period: str) -> DataFrame:
-    """For each period and constraint, the rows that break it and whether it is ``violated``."""
+    """For each period and constraint, the rows that break it and whether it is ``violated``.
+
+    The constraints look only at a number's sign. With that in its place, one count of values serves them all.
+    """
     numbers, texts = columns_by_type(rows.drop(period))
-    tallies = (
-        with_finite_numbers(rows, numbers)
-        .groupBy(period)
-        .agg(
-            F.count("*").alias("n_rows"),
-            *(
-                F.expr(
-                    f"struct(count_if(`{name}` is null) as missing,"
-                    f" count_if({f'`{name}` < 0' if name in numbers else 'false'}) as negative) as `{name}`"
-                )
-                for name in numbers + texts
-            ),
-        )
-        .unpivot([period, "n_rows"], numbers + texts, "column_name", "tally")
-    )
-    allowed = constraints.select("column_name", F.col("allowed_value").alias("value"))
-    unseen = (
-        rows.unpivot([period], texts, "column_name", "value")
-        .where(F.isnotnull("value"))
-        .groupBy(period, "column_name", "value")
-        .count()
-        .join(allowed, ["column_name", "value"], "left_anti")
-        .groupBy(period, "column_name")
-        .agg(F.sum("count").alias("unseen"))
-    )
+    signs = rows.withColumns({name: band(finite(name), [0], ["-", "+"]) for name in numbers})
+    allowed = constraints.selectExpr("column_name", "allowed_value as value", "true as allowed")
+    rules = constraints.where(F.isnull("allowed_value"))
     name = F.col("constraint_name")
-    n_bad = (
-        F.when(name == "completeness", F.col("tally.missing"))
-        .when(name == "non_negative", F.col("tally.negative"))
-        .otherwise(or_zero("unseen"))
+    breaks_rule = (
+        F.when(name == "completeness", F.isnull("value"))
+        .when(name == "non_negative", F.col("value") == "-")
+        .otherwise(F.isnotnull("value") & F.isnull("allowed"))
     )
-    violated = n_bad / F.col("n_rows") > or_zero("max_missing_share")
     return (
-        tallies.join(unseen, [period, "column_name"], "left")
-        .join(constraints.where(F.isnull("allowed_value")), "column_name")
-        .select(period, "column_name", "constraint_name", "n_rows", n_bad.alias("n_bad"), violated.alias("violated"))
+        value_counts(signs, numbers + texts, [period])
+        .join(allowed, ["column_name", "value"], "left")
+        # A column has at most three rules, so the schema bounds the broadcast.
+        .join(F.broadcast(rules), "column_name")
+        .groupBy(period, "column_name", "constraint_name", "max_missing_share")
+        .agg(F.sum("n").alias("n_rows"), sum_where(breaks_rule, "n").alias("n_bad"))
+        .withColumn("violated", F.col("n_bad") / F.col("n_rows") > or_zero("max_missing_share"))
+        .drop("max_missing_share")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hearthrisk.functions.numbers import band
 from hearthrisk.functions.risk import SCORE
-from hearthrisk.operators.joins import look_up
+from hearthrisk.operators.joins import Lookup, look_up
 from hearthrisk.operators.ranking import score_counts
 from hearthrisk.operators.segments import predicted_and_actual
 from hearthrisk.session import cached
@@ -44,16 +44,17 @@ def fit_calibration(scored: DataFrame, key: str) -> DataFrame:
     classes do not overlap has no finite fit and gets nulls.
     """
     inner = scored.where((F.col(SCORE) > 0) & (F.col(SCORE) < 1))
+    sums, updates = _newton_sums(), _newton_updates()
     with cached(score_counts(inner, [key]).withColumn("x", F.log(F.col(SCORE) / (1 - F.col(SCORE))))) as points:
         fits = _starting_fits(points, key)
         for _ in range(MAX_NEWTON_STEPS):
             progress = Observation()
             fits = checkpoint(fits.observe(progress, F.count("*").alias("groups"), F.count_if("open").alias("open")))
             if not progress.get.get("open"):
-                intercept = (F.col("a") - F.col("b") * F.col("centre")).alias("intercept")
-                slope, loss = F.col("b").alias("slope"), F.col("loss").alias("log_loss_after")
-                return fits.select(key, "n", intercept, slope, "log_loss_before", loss)
-            fits = _newton_step(points, fits, key, progress.get["groups"])
+                line = ("a - b * centre as intercept", "b as slope")
+                return fits.selectExpr(key, "n", *line, "log_loss_before", "loss as log_loss_after")
+            fitted_points = look_up(points, Lookup(fits, key, progress.get["groups"]))
+            fits = fitted_points.groupBy(*fits.columns).agg(*sums).withColumns(updates).select(*fits.columns)
     raise ArithmeticError(f"The calibration fit did not converge in {MAX_NEWTON_STEPS} steps")
 
 
@@ -75,34 +76,35 @@ def _starting_fits(points: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _newton_step(points: DataFrame, fits: DataFrame, key: str, groups: int) -> DataFrame:
-    """Move each open fit on, or half way back if its last step made the loss worse."""
+def _newton_sums() -> list[Column]:
+    """Aggregates: the loss of the line ``a``, ``b``, the likelihood's gradient ``g`` and its curvature ``h``."""
     x = F.col("x") - F.col("centre")
     margin = F.col("a") + F.col("b") * x
     p, q = 1 / (1 + F.exp(-margin)), 1 / (1 + F.exp(margin))
     residual, weight = F.col("defaults") * q - F.col("sound") * p, F.expr("defaults + sound") * p * q
-    sums = (
-        look_up(points, fits, key, groups, spread_by=["x"])
-        .groupBy(*fits.columns)
-        .agg(
-            (total_log_loss(margin) / F.col("n")).alias("new_loss"),
-            F.sum(residual).alias("g0"),
-            F.sum(residual * x).alias("g1"),
-            F.sum(weight).alias("h00"),
-            F.sum(weight * x).alias("h01"),
-            F.sum(weight * x * x).alias("h11"),
-        )
-    )
+    return [
+        (total_log_loss(margin) / F.col("n")).alias("new_loss"),
+        F.sum(residual).alias("g0"),
+        F.sum(residual * x).alias("g1"),
+        F.sum(weight).alias("h00"),
+        F.sum(weight * x).alias("h01"),
+        F.sum(weight * x * x).alias("h11"),
+    ]
+
+
+def _newton_updates() -> dict[str, Column]:
+    """Move each open fit on by its ``_newton_sums``, or half way back if its last step made the loss worse."""
     steps = {
         "a": F.expr("try_divide(h11 * g0 - h01 * g1, h00 * h11 - h01 * h01)"),
         "b": F.expr("try_divide(h00 * g1 - h01 * g0, h00 * h11 - h01 * h01)"),
     }
     is_open = F.col("open")
-    improved = is_open & (F.isnull("loss") | (F.col("new_loss") <= F.col("loss") + _LOSS_NOISE)) & steps["a"].isNotNull()
+    no_worse = F.isnull("loss") | (F.col("new_loss") <= F.col("loss") + _LOSS_NOISE)
+    improved = is_open & no_worse & steps["a"].isNotNull()
     settled = improved & (F.abs(steps["a"]) + F.abs(steps["b"]) < _STEP_TOLERANCE * F.greatest(F.abs("b"), F.lit(1.0)))
     updates = {"open": is_open & ~settled, "loss": F.when(improved, F.col("new_loss")).otherwise(F.col("loss"))}
     for name, step in steps.items():
         value, last = F.col(name), F.col(f"last_{name}")
         updates[name] = F.when(improved, value + step).when(is_open, (value + last) / 2).otherwise(value)
         updates[f"last_{name}"] = F.when(improved, value).otherwise(last)
-    return sums.withColumns(updates).select(*fits.columns)
+    return updates

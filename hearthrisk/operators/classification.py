@@ -72,21 +72,26 @@ def class_report(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     sound, defaults = F.expr("tn + fp"), F.expr("fn + tp")
     n = sound + defaults
     zero, one = class_metrics(0), class_metrics(1)
-    report_rows = {
-        "0": (zero, sound),
-        "1": (one, defaults),
-        "macro avg": ({name: (zero[name] + one[name]) / 2 for name in CLASS_METRICS}, n),
-        "weighted avg": ({name: share_or_zero(zero[name] * sound + one[name] * defaults, n) for name in CLASS_METRICS}, n),
-        "accuracy": (dict.fromkeys(CLASS_METRICS, accuracy()), n),
-    }
+    plain_means = {name: (zero[name] + one[name]) / 2 for name in CLASS_METRICS}
+    weighted_means = {name: share_or_zero(zero[name] * sound + one[name] * defaults, n) for name in CLASS_METRICS}
+
+    def entry(label: str, metrics: dict[str, Column], support: Column) -> Column:
+        figures = (metrics[name].alias(name) for name in CLASS_METRICS)
+        return F.struct(F.lit(label).alias("row_label"), *figures, support.alias("support"))
+
     entries = [
-        F.struct(F.lit(label).alias("row_label"), *(metrics[name].alias(name) for name in CLASS_METRICS), support.alias("support"))
-        for label, (metrics, support) in report_rows.items()
+        entry("0", zero, sound),
+        entry("1", one, defaults),
+        entry("macro avg", plain_means, n),
+        entry("weighted avg", weighted_means, n),
+        entry("accuracy", dict.fromkeys(CLASS_METRICS, accuracy()), n),
     ]
     return cells.select(*by, F.inline(F.array(*entries)))
 
 
-def sweep_thresholds(rows: DataFrame, by: Sequence[str], thresholds: Sequence[float] = BUSINESS_THRESHOLDS) -> DataFrame:
+def sweep_thresholds(
+    rows: DataFrame, by: Sequence[str], thresholds: Sequence[float] = BUSINESS_THRESHOLDS
+) -> DataFrame:
     """The ``decision_metrics`` of each group at each ``threshold``, counted in one pass."""
     entries = [
         F.struct(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hearthrisk.functions.numbers import band
 from hearthrisk.operators.running import running_totals
 from hearthrisk.policy import DRIFT_CRITICAL, DRIFT_WARNING, UNKNOWN
-from hearthrisk.sources.tables import small_table
+from hearthrisk.sources.schemas import small_table
 
 SIGNIFICANCE = 0.05
 # The Kolmogorov distribution's critical value at that level.
@@ -23,14 +23,16 @@ def feature_means(rows: DataFrame, features: Sequence[str]) -> dict[str, float |
 
 def mean_drift(current: DataFrame, baseline_means: Mapping[str, float | None], by: Sequence[str] = ()) -> DataFrame:
     """The relative change of each feature's mean in each group, and its ``status``. Works on streams too."""
-    features = list(baseline_means)
-    moments = current.groupBy(*by).agg(
-        *(F.expr(f"struct(count(`{name}`) as n, avg(`{name}`) as current_mean) as `{name}`") for name in features)
-    )
-    baseline = F.map_from_arrays(F.lit(features), F.lit(list(baseline_means.values())).cast("array<double>"))
-    means = moments.unpivot(list(by), features, "feature", "moments").select(
-        *by, "feature", "moments.n", baseline[F.col("feature")].alias("baseline_mean"), "moments.current_mean"
-    )
+    entries = [
+        F.struct(
+            F.lit(name).alias("feature"),
+            F.count(name).alias("n"),
+            F.lit(mean).cast("double").alias("baseline_mean"),
+            F.avg(name).alias("current_mean"),
+        )
+        for name, mean in baseline_means.items()
+    ]
+    means = current.groupBy(*by).agg(F.array(*entries).alias("means")).select(*by, F.inline("means"))
     status = band("drift", (DRIFT_WARNING, DRIFT_CRITICAL), ("normal", "warning", "critical"), right_closed=True)
     drift = F.expr("try_divide(abs(current_mean - baseline_mean), abs(baseline_mean))")
     return means.withColumn("drift", drift).withColumn("status", F.coalesce(status, F.lit("unknown")))
@@ -92,9 +94,9 @@ def stability_index(counts: Sequence[Column], earlier_counts: Sequence[Column])
 def _side_counts(baseline: DataFrame, current: DataFrame, features: Sequence[str]) -> DataFrame:
     """How often each ``value`` of each ``feature`` occurs on either side; null counts 0 times."""
     sides = baseline.select(F.lit(True).alias("_old"), *features).union(current.select(F.lit(False), *features))
-    present = F.isnotnull("value")
+    present, old = F.isnotnull("value"), F.col("_old")
     return (
         sides.unpivot(["_old"], list(features), "feature", "value")
         .groupBy("feature", "value")
-        .agg(F.count_if(present & F.col("_old")).alias("baseline"), F.count_if(present & ~F.col("_old")).alias("current"))
+        .agg(F.count_if(present & old).alias("baseline"), F.count_if(present & ~old).alias("current"))
     )

@@ -1,69 +1,61 @@
 """Label encoding: a text's code is its rank among the column's classes in code point order."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthrisk.operators.imputation import value_counts
+from hearthrisk.operators.columns import value_counts
 from hearthrisk.operators.joins import hot_keys, salted_join
 from hearthrisk.operators.running import running_totals
 from hearthrisk.policy import UNKNOWN
-from hearthrisk.sources.storage import checkpoint
 
-# Up to this many classes are looked up in a literal list; more are joined.
-MAX_LISTED_CLASSES = 2_000
+# A literal list is searched from its start, so more classes than this are joined or hashed instead.
+MAX_LISTED_CLASSES = 500
 # A model carries its classes to every executor, so it cannot have more than this.
 MAX_MODEL_CLASSES = 1_000_000
 
 
-def fit_classes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The ``code`` and frequency ``n`` of each ``class_value`` of each ``column_name``."""
-    counts = value_counts(rows, columns).dropna().withColumn("classes", F.lit(1))
-    return running_totals(counts, ["column_name"], ["value"], ["classes"]).select(
-        "column_name",
-        F.col("value").alias("class_value"),
-        (F.col("running_classes") - 1).cast("int").alias("code"),
-        "n",
-    )
-
-
-def list_classes(rows: DataFrame, columns: Sequence[str], limit: int) -> dict[str, tuple[str, ...]] | None:
-    """Each column's classes in the order of their codes, or None if there are more than ``limit`` in all."""
-    found = value_counts(rows, columns).dropna().limit(limit + 1).collect() if columns else []
-    if len(found) > limit:
-        return None
-    return {name: tuple(sorted(row.value for row in found if row.column_name == name)) for name in columns}
+def count_classes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The frequency ``n`` of each ``class_value`` of each ``column_name``."""
+    return value_counts(rows, columns).dropna().withColumnRenamed("value", "class_value")
 
 
-def model_classes(rows: DataFrame, columns: Sequence[str]) -> dict[str, tuple[str, ...]]:
-    """The classes that a model trained on these rows has to keep."""
-    classes = list_classes(rows, columns, MAX_MODEL_CLASSES)
-    if classes is None:
-        raise ValueError(f"{list(columns)} hold over {MAX_MODEL_CLASSES:,} values: one is not a category")
-    return classes
+def fit_classes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``count_classes`` with each class's ``code``."""
+    counts = count_classes(rows, columns).withColumn("classes", F.lit(1))
+    ranked = running_totals(counts, ["column_name"], ["class_value"], ["classes"])
+    return ranked.select("column_name", "class_value", (F.col("running_classes") - 1).cast("int").alias("code"), "n")
 
 
-def with_codes(rows: DataFrame, encoders: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Replace text by its position among the column's classes, or by null if it has none."""
-    return rows.withColumns({name: _position(F.col(name), classes) for name, classes in encoders.items()})
+def load_classes(spark: SparkSession, path: str) -> DataFrame:
+    """A stored result of ``fit_classes``."""
+    return spark.read.schema("column_name string, class_value string, code int, n bigint").parquet(path)
 
 
-def fit_and_encode(rows: DataFrame, columns: Sequence[str], row_id: str) -> DataFrame:
-    """Replace text without gaps by its code, however many classes there are."""
-    listed = list_classes(rows, columns, MAX_LISTED_CLASSES)
+def encode(rows: DataFrame, columns: Sequence[str], classes: DataFrame) -> DataFrame:
+    """Replace text by its code in the result of ``fit_classes``, however large that is; other text becomes null."""
+    listed = _list_classes(classes, columns, MAX_LISTED_CLASSES)
     if listed is not None:
-        return with_codes(rows, listed)
-    classes = checkpoint(fit_classes(rows, columns))
+        return rows.withColumns({name: _position(F.col(name), listed[name]) for name in columns})
     encoded = rows
     for name in columns:
-        codes = classes.where(F.col("column_name") == name).select(F.col("class_value").alias(name), "code")
-        joined = salted_join(encoded, codes.withColumnRenamed("code", "_code"), name, hot_keys(rows, name), [row_id], "left")
+        codes = classes.where(F.col("column_name") == name).select("class_value", "code").toDF(name, "_code")
+        joined = salted_join(encoded, codes, name, hot_keys(rows, name), how="left")
         encoded = joined.withColumn(name, F.col("_code")).drop("_code")
     return encoded.select(*rows.columns)
 
 
+def model_classes(classes: DataFrame, columns: Sequence[str]) -> dict[str, tuple[str, ...]]:
+    """A table of classes as the lists that a model keeps, each in the order of its codes."""
+    listed = _list_classes(classes, columns, MAX_MODEL_CLASSES)
+    if listed is None:
+        raise ValueError(f"{list(columns)} hold over {MAX_MODEL_CLASSES:,} values: one is not a category")
+    return listed
+
+
 def class_code(text: Column, classes: Sequence[str]) -> Column:
     """The code of the text. Null and unseen text take that of ``Unknown``, or else the first."""
     return F.coalesce(_position(text, classes), F.lit(classes.index(UNKNOWN) if UNKNOWN in classes else 0))
@@ -71,7 +63,7 @@ def class_code(text: Column, classes: Sequence[str]) -> Column:
 
 def known_or_unknown(column: str, classes: Sequence[str]) -> Column:
     """The text if it is one of the classes, else ``Unknown``."""
-    return F.when(F.array_contains(_literal(classes), F.col(column)), F.col(column)).otherwise(UNKNOWN)
+    return F.when(_position(F.col(column), classes).isNotNull(), F.col(column)).otherwise(UNKNOWN)
 
 
 def encoding_report(rows: DataFrame, encoders: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -89,10 +81,28 @@ def encoding_report(rows: DataFrame, encoders: Mapping[str, Sequence[str]]) -> D
     return treated.select("column_name", text.alias("input_value"), "n", "treatment.*")
 
 
+def _list_classes(classes: DataFrame, columns: Sequence[str], limit: int) -> dict[str, tuple[str, ...]] | None:
+    """Each column's sorted classes, or None if there are more than ``limit`` in all."""
+    found = classes.select("column_name", "class_value").limit(limit + 1).collect()
+    if len(found) > limit:
+        return None
+    return {name: tuple(sorted(value for column, value in found if column == name)) for name in columns}
+
+
 def _literal(classes: Sequence[str]) -> Column:
     # One literal that Catalyst folds into an array, rather than one expression per class.
     return F.from_json(F.lit(json.dumps(list(classes))), "array<string>")
 
 
 def _position(text: Column, classes: Sequence[str]) -> Column:
-    return F.nullifzero(F.array_position(_literal(classes), text)).cast("int") - 1
+    """The index of the text among the classes, or null."""
+    if len(classes) <= MAX_LISTED_CLASSES:
+        return F.nullifzero(F.array_position(_literal(classes), text)).cast("int") - 1
+
+    @F.pandas_udf("int")
+    def hashed_position(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        index = pd.Index(classes)
+        for texts in batches:
+            yield pd.Series(index.get_indexer(texts))
+
+    return F.nullif(hashed_position(text), F.lit(-1))

@@ -34,6 +34,7 @@ def distinct_calls(invocations: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def volume_by_day(invocations: DataFrame) -> DataFrame:
+    """Each day's calls, loans scored, mean processing time, error rate and calls per minute."""
     calls = distinct_calls(invocations, day_of("invoked_ts"), "record_count", "latency_ms", "status_code")
     return calls.groupBy("day").agg(
         F.count("*").alias("calls"),
@@ -44,6 +45,14 @@ def volume_by_day(invocations: DataFrame) -> DataFrame:
     )
 
 
+def service_by_variant(invocations: DataFrame) -> DataFrame:
+    """Each variant's calls, mean processing time and error rate."""
+    calls = distinct_calls(invocations.where(F.isnotnull("variant")), "variant", "latency_ms", "status_code")
+    return calls.groupBy("variant").agg(
+        F.count("*").alias("calls"), F.avg(latency()).alias("avg_latency_ms"), error_rate().alias("error_rate")
+    )
+
+
 def latency_by_day(invocations: DataFrame) -> DataFrame:
     """Sketched median and tail latencies per day and variant, failed calls included."""
     measured = invocations.where(F.isnotnull("variant") & latency().isNotNull())

@@ -2,29 +2,26 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthrisk.operators.columns import value_counts
 from hearthrisk.operators.joins import look_up
-from hearthrisk.operators.quantiles import MEDIAN, exact_quantiles, group_sizes, quantile_values
+from hearthrisk.operators.quantiles import MEDIAN, quantile_values, quantiles_by
 
 
 def medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     return {name: median for name, (median,) in quantile_values(rows, columns, MEDIAN).items()}
 
 
-def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``n`` for each ``column_name`` and ``value``, null included, of columns that share a type."""
-    values = rows.unpivot([], list(columns), "column_name", "value")
-    return values.groupBy("column_name", "value").agg(F.count("*").alias("n"))
+def commonest_value() -> Column:
+    """Aggregate over ``value_counts``: the most frequent value; of several, the first in code point order."""
+    return F.min(F.struct(-F.col("n"), "value"))["value"]
 
 
 def modes(rows: DataFrame, columns: Sequence[str]) -> dict[str, str | None]:
-    """Each text column's most frequent value; of several, the first in code point order."""
-    if not columns:
-        return {}
-    commonest = F.min(F.struct(-F.col("n"), "value"))["value"]
-    found = value_counts(rows, columns).dropna().groupBy("column_name").agg(commonest).collect()
+    """Each text column's ``commonest_value``; None for a column without values."""
+    found = value_counts(rows, columns).dropna().groupBy("column_name").agg(commonest_value()).collect()
     return {**dict.fromkeys(columns), **dict(found)}
 
 
@@ -36,10 +33,7 @@ def fill_with_set_medians(rows: DataFrame, columns: Sequence[str], set_key: str
     """Fill each gap with the exact median of the row's set, or of all rows without a ``set_key``."""
     if set_key is None:
         return fill(rows, medians(rows, columns))
-    sizes = group_sizes(rows, [set_key])
-    set_medians = exact_quantiles(rows, columns, MEDIAN, [set_key], sizes=sizes).select(
-        set_key, F.concat(*columns).alias("_medians")
-    )
-    joined = look_up(rows, set_medians, set_key, sizes.groups, spread_by=columns)
-    filled = {name: F.expr(f"coalesce(`{name}`, _medians[{index}])") for index, name in enumerate(columns)}
+    per_set = quantiles_by(rows, set_key, columns, MEDIAN)
+    joined = look_up(rows, per_set._replace(rows=per_set.rows.select(set_key, F.concat(*columns).alias("_medians"))))
+    filled = {name: F.expr(f"coalesce(`{name}`, get(_medians, {index}))") for index, name in enumerate(columns)}
     return joined.withColumns(filled).drop("_medians")

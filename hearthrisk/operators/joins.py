@@ -1,6 +1,7 @@
 """Many-to-one joins that hold up when one key has a large share of the rows."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,40 +9,50 @@ from pyspark.sql import functions as F
 from hearthrisk.policy import SEED
 from hearthrisk.session import shuffle_partitions
 
-MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_ROWS = 100_000
 HOT_KEY_ROWS = 200_000
 MAX_HOT_KEYS = 1_000
 _HITS_PER_HOT_KEY = 50
+_SALTS_PER_PARTITION = 4
+
+
+class Lookup(NamedTuple):
+    """A table with one row per key, whose ``size`` has been counted."""
+
+    rows: DataFrame
+    key: str
+    size: int
+
+
+def look_up(rows: DataFrame, lookup: Lookup) -> DataFrame:
+    """Left join to the lookup: by broadcast while it is small, and by a salted shuffle beyond that."""
+    if lookup.size <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup.rows), lookup.key, "left")
+    return salted_join(rows, lookup.rows, lookup.key, hot_keys(rows, lookup.key), how="left")
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """The commonest keys with about ``HOT_KEY_ROWS`` rows or more, estimated from a sample.
+    """The commonest keys, null included, with about ``HOT_KEY_ROWS`` rows or more, estimated from a sample.
 
     They only steer how a join is spread; its result is the same for any list.
     """
-    sample = rows.select(key).dropna().sample(min(_HITS_PER_HOT_KEY / HOT_KEY_ROWS, 1.0), SEED)
+    sample = rows.select(key).sample(min(_HITS_PER_HOT_KEY / HOT_KEY_ROWS, 1.0), SEED)
     frequent = sample.groupBy(key).count().where(F.col("count") >= min(_HITS_PER_HOT_KEY, HOT_KEY_ROWS))
     return [row[key] for row in frequent.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence, spread_by: Sequence[str], how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence, spread_by: Sequence[str] = (), how: str = "inner"
 ) -> DataFrame:
-    """Join to a lookup with one row per key, spreading the rows of ``hot`` keys over all tasks.
+    """Join to a table with one row per key, spreading the rows of ``hot`` keys over all tasks.
 
-    The salt is a hash of the ``spread_by`` columns, so a retried task routes its rows the same way.
+    The salt comes from the ``spread_by`` columns and the row's input partition. That parts even whole
+    copies, and does not depend on row order, so a retried task routes its rows the same way.
     """
     if not hot:
         return rows.join(lookup, key, how)
-    salts = 4 * shuffle_partitions(rows.sparkSession)
-    salt_count = F.when(F.col(key).isin(*hot), salts).otherwise(1).cast("bigint")
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salt_count))
+    salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    salt_count = F.when(F.isnull(key) | F.col(key).isin(*hot), salts).otherwise(1).cast("bigint")
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *spread_by), salt_count))
     replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
     return salted.join(replicated, [key, "_salt"], how).drop("_salt")
-
-
-def look_up(rows: DataFrame, lookup: DataFrame, key: str, lookup_rows: int, spread_by: Sequence[str]) -> DataFrame:
-    """Left join to a lookup of known size: broadcast while it is small, salted beyond that."""
-    if lookup_rows <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(lookup), key, "left")
-    return salted_join(rows, lookup, key, hot_keys(rows, key), spread_by, "left")

@@ -3,20 +3,21 @@
 Windows here span daily summaries, so the calendar bounds them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from hearthrisk.functions.numbers import or_zero, percentage, sum_where, trend_columns
 from hearthrisk.functions.risk import LABEL, SCORE, is_labelled, is_probability, score_range_index
-from hearthrisk.functions.times import day_of, timestamp_literal
+from hearthrisk.functions.times import day_of, on_days, timestamp_literal
 from hearthrisk.operators.classification import CLASS_METRICS, accuracy, class_metrics, prediction_totals
 from hearthrisk.operators.drift import stability_index
 from hearthrisk.operators.joins import hot_keys, salted_join
-from hearthrisk.operators.ranking import auc_by
+from hearthrisk.operators.ranking import auc_by, auc_summary, with_class_counts
 from hearthrisk.policy import DASHBOARD_RANGES, MIN_GROUP_SIZE, SCORE_RANGES
+from hearthrisk.session import shuffle_partitions
 
 PERFORMANCE_METRICS = ("accuracy", *CLASS_METRICS, "auc")
 
@@ -26,25 +27,46 @@ _SKETCH_POINTS = 400
 _SKETCH_ACCURACY = 2_000
 
 
-def valid_scores(predictions: DataFrame, *columns: Column | str) -> DataFrame:
-    """Each prediction whose score is a probability, once, with just the given further columns."""
-    return predictions.where(is_probability()).select("prediction_id", SCORE, *columns).distinct()
-
-
 def valid_reports(outcomes: DataFrame) -> DataFrame:
     return outcomes.where(F.isnotnull("loan_id") & is_labelled())
 
 
-def latest_report() -> Column:
-    """Aggregate: a loan's latest report, as a struct."""
-    return F.max(F.when(is_labelled(), F.struct("reported_ts", "outcome_id", LABEL)))
+def dated_report() -> Column:
+    """A report as a struct, such that a loan's greatest is its latest."""
+    return F.struct("reported_ts", "outcome_id", LABEL)
+
+
+def with_latest_labels(predictions: DataFrame, outcomes: DataFrame, how: str = "inner") -> DataFrame:
+    """Join each prediction to the latest report on its loan."""
+    labels = valid_reports(outcomes).groupBy("loan_id").agg(F.max(dated_report())[LABEL].alias(LABEL))
+    return salted_join(predictions, labels, "loan_id", hot_keys(predictions, "loan_id"), ["prediction_id"], how)
 
 
 def labelled_scores(predictions: DataFrame, outcomes: DataFrame, *columns: Column | str) -> DataFrame:
-    """The ``valid_scores`` of loans with a reported outcome, labelled with the latest one."""
-    labels = valid_reports(outcomes).groupBy("loan_id").agg(latest_report()[LABEL].alias(LABEL))
-    scores = valid_scores(predictions, "loan_id", *columns)
-    return salted_join(scores, labels, "loan_id", hot_keys(predictions, "loan_id"), ["prediction_id"])
+    """Each valid score of a loan with a reported outcome, once, with its label and the given further columns."""
+    labelled = with_latest_labels(predictions.where(is_probability()), outcomes)
+    return labelled.select("prediction_id", SCORE, LABEL, *columns).distinct()
+
+
+def volume_and_quality(predictions: DataFrame, outcomes: DataFrame, key: str) -> DataFrame:
+    """Each group's valid scores and their mean, and the default rate and AUC of those with a reported outcome."""
+    valid = is_probability()
+    scores = with_latest_labels(predictions, outcomes, "left").select(
+        "prediction_id", key, *(F.when(valid, F.col(name)).alias(name) for name in (SCORE, LABEL))
+    )
+    # Scores without a label need no ranking, so they collapse into one row of their group.
+    counts = (
+        with_class_counts(scores.distinct())
+        .groupBy(key, F.when(is_labelled(), F.col(SCORE)).alias("ranked_score"))
+        .agg(
+            *(or_zero(F.sum(name)).alias(name) for name in ("defaults", "sound")),
+            F.count(SCORE).alias("n_predictions"),
+            F.sum(SCORE).alias("score_sum"),
+        )
+    )
+    summary = auc_summary(counts, [key], "ranked_score", {name: F.sum(name) for name in ("n_predictions", "score_sum")})
+    mean = F.try_divide("score_sum", "n_predictions").alias("avg_probability")
+    return summary.select(key, "n_predictions", mean, F.col("n").alias("n_labelled"), "default_rate", "auc")
 
 
 def performance_by_day(predictions: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -60,21 +82,22 @@ def day_to_day_changes(daily: DataFrame, metrics: Sequence[str]) -> DataFrame:
     return values.withColumn("previous_value", previous).select("*", *trend_columns("value", "previous_value"))
 
 
-def latest_cards(daily: DataFrame, cards: dict[str, Column]) -> DataFrame:
-    """One row per ``card`` with its value on the last day and the one before; nulls without days."""
-    values = daily.select("day", *(value.cast("double").alias(name) for name, value in cards.items()))
-    last_two = values.orderBy(F.desc("day")).limit(2).select(F.struct("day", *cards).alias("figures"))
-    ends = last_two.agg(F.max("figures").alias("last"), F.when(F.count("*") == 2, F.min("figures")).alias("before"))
-    entries = [
-        F.struct(
-            F.lit(name).alias("card"),
-            F.col("last.day").alias("day"),
-            F.col("last")[name].alias("value"),
-            F.col("before")[name].alias("previous_value"),
-        )
-        for name in cards
-    ]
-    return ends.select(F.inline(F.array(*entries))).select("*", *trend_columns("value", "previous_value"))
+def latest_figures(
+    log: DataFrame, time_column: str, daily: Callable[[DataFrame], DataFrame], days: int = 2
+) -> list[Row]:
+    """The newest rows of ``daily(log)``, newest first, without summarising the log's whole history.
+
+    ``daily`` gives at most one row per ``day``, from that day's rows alone. It is applied to the last
+    days of the log, and to ever more of them for as long as too few have figures.
+    """
+    dates = sorted((row.day for row in log.select(day_of(time_column)).distinct().collect()), reverse=True)
+    found, covered = [], 0
+    while len(found) < days and covered < len(dates):
+        span = dates[covered : max(8 * covered, days)]
+        figures = daily(log.where(on_days(time_column, span[-1], span[0])))
+        found += figures.orderBy(F.desc("day")).take(days - len(found))
+        covered += len(span)
+    return found
 
 
 def rolling_auc(labelled: DataFrame, key: str, days: int = 7, min_class_size: int = MIN_GROUP_SIZE) -> DataFrame:
@@ -90,7 +113,7 @@ def rolling_auc(labelled: DataFrame, key: str, days: int = 7, min_class_size: in
     # Every point stands for n / _SKETCH_POINTS loans; weighing it n keeps the sums whole numbers.
     weights = (
         in_ranges.withColumn("day", F.date_add("day", "age"))
-        .repartition(key, "day")
+        .repartition(shuffle_partitions(labelled.sparkSession), key, "day")
         .withColumn(SCORE, F.explode("points"))
         .groupBy(key, "day", SCORE)
         .agg(
@@ -114,17 +137,16 @@ def rolling_auc(labelled: DataFrame, key: str, days: int = 7, min_class_size: in
     return ranges.where(F.col("age") == 0).withColumn("auc", F.when(enough, F.col("auc"))).drop("age")
 
 
-def score_distribution(scores: DataFrame, time_ranges: dict[str, Column]) -> DataFrame:
-    """Count and percentage of every ``score_range``, also empty ones, among the rows of each ``time_range``."""
-    flags = [f"in_{index}" for index in range(len(time_ranges))]
-    members = (test.alias(flag) for flag, test in zip(flags, time_ranges.values()))
-    counts = scores.groupBy(score_range_index().alias("range"), *members).count()
+def score_distribution(predictions: DataFrame, time_ranges: dict[str, Column]) -> DataFrame:
+    """Count and percentage of the valid scores in every ``score_range``, also empty ones, of each ``time_range``."""
+    flags = {f"in_{index}": test for index, test in enumerate(time_ranges.values())}
+    counts = _count_by_range(predictions.withColumns(flags), list(flags))
     entries = [
         F.struct(
             F.lit(time_range).alias("time_range"),
             F.lit(score_range).alias("score_range"),
-            F.expr(f"coalesce(sum(count) filter (where {flag} and range = {index}), 0) as n"),
-            F.expr(f"sum(count) filter (where {flag}) as total"),
+            F.expr(f"coalesce(sum(n) filter (where {flag} and range = {index}), 0) as n"),
+            F.expr(f"sum(n) filter (where {flag}) as total"),
         )
         for flag, time_range in zip(flags, time_ranges)
         for index, score_range in enumerate(SCORE_RANGES)
@@ -143,23 +165,37 @@ def recent_score_distribution(predictions: DataFrame, ranges: Sequence[int] = DA
         return F.col("prediction_timestamp") > timestamp_literal(latest - timedelta(days=days))
 
     time_ranges = {**{f"{days}d": within(days) for days in ranges}, "all": F.lit(True)}
-    return score_distribution(valid_scores(predictions, "prediction_timestamp"), time_ranges)
+    return score_distribution(predictions, time_ranges)
 
 
-def distribution_shift(scores: DataFrame, key: str, days: int = 7) -> DataFrame:
-    """The stability index ``psi`` of each group's scores on each ``day`` against the days before it."""
+def distribution_shift(predictions: DataFrame, key: str, days: int = 7) -> DataFrame:
+    """The stability index ``psi`` of each group's valid scores on each ``day`` against the days before it."""
     ranges = range(len(SCORE_RANGES))
     daily = (
-        scores.withColumn("range", score_range_index())
+        _count_by_range(predictions.withColumn("day", day_of("prediction_timestamp")), [key, "day"])
         .groupBy(key, "day")
-        .agg(F.count("*").alias("n"), *(F.count_if(F.col("range") == index).alias(f"now_{index}") for index in ranges))
+        .agg(F.sum("n").alias("n"), *(sum_where(F.col("range") == k, "n").alias(f"now_{k}") for k in ranges))
     )
     before = Window.partitionBy(key).orderBy(F.unix_date("day")).rangeBetween(-days, -1)
     compared = daily.withColumns(
         {
             "n_reference": or_zero(F.sum("n").over(before)),
-            **{f"then_{index}": F.sum(f"now_{index}").over(before) for index in ranges},
+            **{f"then_{k}": F.sum(f"now_{k}").over(before) for k in ranges},
         }
     )
-    psi = stability_index([F.col(f"now_{index}") for index in ranges], [F.col(f"then_{index}") for index in ranges])
+    psi = stability_index([F.col(f"now_{k}") for k in ranges], [F.col(f"then_{k}") for k in ranges])
     return compared.select(key, "day", "n", "n_reference", psi.alias("psi"))
+
+
+def _count_by_range(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The exact number ``n`` of distinct predictions with a valid score in each group and score ``range``.
+
+    Each id is one bit of a 64-bit word. Copies set the same bit, and neighbouring ids share a word,
+    so far fewer rows are shuffled than there are ids.
+    """
+    words = (
+        predictions.where(is_probability())
+        .groupBy(*by, score_range_index().alias("range"), F.shiftright("prediction_id", 6))
+        .agg(F.expr("bit_or(shiftleft(1L, int(prediction_id & 63))) as ids"))
+    )
+    return words.groupBy(*by, "range").agg(F.sum(F.bit_count("ids")).alias("n"))

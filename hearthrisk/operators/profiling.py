@@ -1,84 +1,50 @@
 """Column profiles. Null, NaN and infinite values are missing; text is taken exactly as written."""
 
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
 
-from hearthrisk.functions.numbers import finite, or_zero
-from hearthrisk.operators.imputation import value_counts
-from hearthrisk.operators.quantiles import QUARTILES, exact_quantiles
+from hearthrisk.functions.numbers import or_zero
+from hearthrisk.operators.columns import (
+    column_moments,
+    columns_by_type,
+    for_every_column,
+    value_counts,
+    with_finite_numbers,
+)
+from hearthrisk.operators.imputation import commonest_value
+from hearthrisk.operators.quantiles import QUARTILES, quantile_values
+from hearthrisk.session import for_sketching
+from hearthrisk.sources.schemas import small_table
 
 # Sketch sizes: ranks within 0.1%, and distinct counts with a standard error below 1%.
 _RANK_ACCURACY = 1_000
 _DISTINCT_BITS = 14
-_QUARTILE_NAMES = ("q1", "median", "q3")
-
-
-def columns_by_type(rows: DataFrame) -> tuple[list[str], list[str]]:
-    """The names of the number columns and of the text columns."""
-    return (
-        [field.name for field in rows.schema if isinstance(field.dataType, NumericType)],
-        [field.name for field in rows.schema if isinstance(field.dataType, StringType)],
-    )
-
-
-def with_finite_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return rows.withColumns({name: finite(name) for name in columns})
-
-
-def per_column(rows: DataFrame, columns: Sequence[str], figures: Callable[[str], Sequence[Column]]) -> DataFrame:
-    """One row per ``column_name`` with the given aggregates, all from a single pass."""
-    entries = [F.struct(F.lit(name).alias("column_name"), *figures(name)) for name in columns]
-    return rows.agg(F.array(*entries).alias("columns")).select(F.inline("columns"))
-
-
-def column_moments(rows: DataFrame, deviation: str) -> DataFrame:
-    """Counts of all number and text columns, and mean, deviation and range of the numbers."""
-    numbers, texts = columns_by_type(rows)
-
-    def figures(name: str) -> list[Column]:
-        number = f"`{name}`" if name in numbers else "double(null)"
-        counts = [f"count(`{name}`) as n_present", f"count(*) - count(`{name}`) as n_missing"]
-        functions = {"mean": "avg", "std": deviation, "min": "min", "max": "max"}
-        return [F.expr(sql) for sql in counts + [f"{call}({number}) as {alias}" for alias, call in functions.items()]]
-
-    return per_column(with_finite_numbers(rows, numbers), numbers + texts, figures)
 
 
 def exact_profile(rows: DataFrame) -> DataFrame:
-    """Gaps, distinct values, moments, quartiles and the commonest text of every column."""
+    """Gaps, distinct values, moments, quartiles and the commonest text of every number and text column."""
     numbers, texts = columns_by_type(rows)
-    # One stand-in of each kind keeps the plan the same for a table without numbers or without text.
-    clean = with_finite_numbers(rows, numbers).selectExpr("*", "double(null) as _number", "string(null) as _text")
-    numbers, texts = numbers or ["_number"], texts or ["_text"]
-    quartiles = exact_quantiles(clean, numbers, QUARTILES).unpivot([], numbers, "column_name", "quartiles")
-    distinct = F.count("*").alias("n_distinct")
-    commonest = F.min(F.struct(-F.col("n"), "value", "n")).alias("top")
-    frequencies = (
-        value_counts(clean, numbers)
-        .dropna()
-        .groupBy("column_name")
-        .agg(distinct)
-        .unionByName(
-            value_counts(clean, texts).dropna().groupBy("column_name").agg(distinct, commonest), allowMissingColumns=True
-        )
+    clean = with_finite_numbers(rows, numbers)
+    quartiles = small_table(
+        rows.sparkSession,
+        [(name, *found) for name, found in quantile_values(clean, numbers, QUARTILES).items()],
+        "column_name string, q1 double, median double, q3 double",
     )
+    distinct = F.count("*").alias("n_distinct")
+    commonest = commonest_value().alias("top_value"), F.max("n").alias("top_count")
+    of_numbers = value_counts(clean, numbers).dropna().groupBy("column_name").agg(distinct)
+    of_texts = value_counts(clean, texts).dropna().groupBy("column_name").agg(distinct, *commonest)
     return (
-        column_moments(rows, "stddev_samp")
+        column_moments(rows, sample=True)
         .join(quartiles, "column_name", "left")
-        .join(frequencies, "column_name", "left")
+        .join(of_texts.unionByName(of_numbers, allowMissingColumns=True), "column_name", "left")
         .select(
             "column_name",
             F.when(F.col("column_name").isin(texts), "text").otherwise("number").alias("kind"),
             F.expr("n_present + n_missing as n_rows"),
             "n_missing",
             or_zero("n_distinct").alias("n_distinct"),
-            *("mean", "std", "min", "max"),
-            *_named_quartiles(),
-            F.col("top.value").alias("top_value"),
-            F.col("top.n").alias("top_count"),
+            *("mean", "std", "min", "max", "q1", "median", "q3", "top_value", "top_count"),
         )
     )
 
@@ -86,22 +52,20 @@ def exact_profile(rows: DataFrame) -> DataFrame:
 def approximate_profile(rows: DataFrame) -> DataFrame:
     """Exact gaps with sketched distinct counts and quartiles: one scan, and only sketches are shuffled."""
     numbers, texts = columns_by_type(rows)
-
-    def figures(name: str) -> list[Column]:
-        # Adding 0 turns -0.0 into 0.0, and hashing lets the sketch count doubles and empty text.
-        value = f"`{name}` + 0d" if name in numbers else f"`{name}`"
-        sketch = f"hll_sketch_agg(if(`{name}` is null, null, xxhash64({value})), {_DISTINCT_BITS})"
-        quartiles = f"percentile_approx({value}, array(0.25d, 0.5d, 0.75d), {_RANK_ACCURACY})"
-        return [
-            F.expr(f"count(`{name}`) as n_present"),
-            F.expr(f"count(*) - count(`{name}`) as n_missing"),
-            F.expr(f"hll_sketch_estimate({sketch}) as n_distinct"),
-            F.expr(f"cast({quartiles if name in numbers else 'null'} as array<double>) as quartiles"),
-        ]
-
-    profile = per_column(with_finite_numbers(rows, numbers), numbers + texts, figures)
-    return profile.select("column_name", "n_present", "n_missing", "n_distinct", *_named_quartiles())
-
-
-def _named_quartiles() -> list[Column]:
-    return [F.get("quartiles", index).alias(name) for index, name in enumerate(_QUARTILE_NAMES)]
+    # Adding 0 turns -0.0 into 0.0.
+    cells = [f"'{name}', `{name}` + 0d, string(null)" for name in numbers]
+    cells += [f"'{name}', double(null), `{name}`" for name in texts]
+    values = with_finite_numbers(for_sketching(rows), numbers).selectExpr(
+        f"stack({len(cells)}, {', '.join(cells)}) as (column_name, number, text)"
+    )
+    present = F.isnotnull("number") | F.isnotnull("text")
+    # Hashing lets the sketch count doubles and empty text.
+    distinct = F.hll_sketch_agg(F.when(present, F.xxhash64("number", "text")), _DISTINCT_BITS)
+    quartiles = F.percentile_approx("number", [float(level) for level in QUARTILES], _RANK_ACCURACY)
+    profile = values.groupBy("column_name").agg(
+        F.count_if(present).alias("n_present"),
+        F.count_if(~present).alias("n_missing"),
+        F.hll_sketch_estimate(distinct).alias("n_distinct"),
+        *(F.get(quartiles, index).alias(name) for index, name in enumerate(("q1", "median", "q3"))),
+    )
+    return for_every_column(profile, numbers + texts, counts=["n_present", "n_missing", "n_distinct"])

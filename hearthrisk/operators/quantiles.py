@@ -1,65 +1,65 @@
-"""Exact quantiles of several columns, in groups of any size."""
+"""Exact quantiles of several columns, in groups of any size.
+
+Of n non-null values, quantile q lies at sorted position q(n-1). Spark's ``percentile`` gathers each
+group in one task, so here only groups that were counted and found small are sorted in memory. The
+quantiles of the others are selected without gathering them.
+"""
 
 from collections.abc import Sequence
 from fractions import Fraction
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthrisk.operators.joins import MAX_BROADCAST_ROWS
+from hearthrisk.operators.joins import Lookup, look_up
 from hearthrisk.operators.running import running_totals
+from hearthrisk.session import for_sketching
+from hearthrisk.sources.storage import checkpoint
 
 MEDIAN = (Fraction(1, 2),)
 QUARTILES = (Fraction(1, 4), Fraction(1, 2), Fraction(3, 4))
 
 # The largest group whose values one task may hold and sort.
 MAX_IN_MEMORY_ROWS = 100_000
-SKETCH_ACCURACY = 2_000
-
-
-class GroupSizes(NamedTuple):
-    groups: int
-    largest: int
+SKETCH_ACCURACY = 1_000
 
 
-def group_sizes(rows: DataFrame, by: Sequence[str]) -> GroupSizes:
-    if not by:
-        return GroupSizes(1, rows.count())
-    groups, largest = rows.groupBy(*by).count().agg(F.count("*"), F.max("count")).first()
-    return GroupSizes(groups, largest or 0)
+def quantiles_by(
+    rows: DataFrame, key: str, columns: Sequence[str], fractions: Sequence[Fraction], *, interpolate: bool = True
+) -> Lookup:
+    """One row per value of the non-null ``key``, with an array of quantiles for each of the double ``columns``.
 
+    A quantile between two values is interpolated linearly, or is the lower one. ``fractions`` must ascend.
+    """
+    rows = rows.select(key, *columns)
+    sizes = rows.groupBy(key).agg((F.count("*") > MAX_IN_MEMORY_ROWS).alias("_large"))
+    groups, large_groups = sizes.agg(F.count("*"), F.count_if("_large")).first()
 
-def exact_quantiles(
-    rows: DataFrame,
-    columns: Sequence[str],
-    fractions: Sequence[Fraction],
-    by: Sequence[str] = (),
-    *,
-    interpolate: bool = True,
-    sizes: GroupSizes | None = None,
-) -> DataFrame:
-    """One row per group, with an array of quantiles in place of each of the double ``columns``.
+    def of_small(part: DataFrame) -> DataFrame:
+        return _sort_in_memory(part, key, columns, fractions, interpolate)
 
-    Of n non-null values, quantile q lies at sorted position q(n-1). Between two values it is
-    interpolated linearly, or is the lower one. ``fractions`` must ascend.
+    def of_large(part: DataFrame) -> DataFrame:
+        brackets = Lookup(_brackets(part, key, columns, fractions), key, large_groups)
+        return _select_within(look_up(part, brackets), key, columns, fractions, interpolate)
 
-    The groups are counted first, unless the caller has their ``sizes``. While all are small, each
-    is sorted in memory; otherwise the quantiles are selected without gathering any group.
-    """
-    if (sizes or group_sizes(rows, by)).largest <= MAX_IN_MEMORY_ROWS:
-        return _sort_in_memory(rows, columns, fractions, by, interpolate)
-    return _select_distributed(rows, columns, fractions, by, interpolate)
+    if large_groups in (0, groups):
+        return Lookup(of_large(rows) if large_groups else of_small(rows), key, groups)
+    marked = look_up(rows, Lookup(checkpoint(sizes.where("_large")), key, large_groups))
+    return Lookup(of_small(marked.where(F.isnull("_large"))).union(of_large(marked.where("_large"))), key, groups)
 
 
 def quantile_values(
     rows: DataFrame, columns: Sequence[str], fractions: Sequence[Fraction], *, interpolate: bool = True
 ) -> dict[str, list[float | None]]:
-    """The exact quantiles of each column over all rows."""
-    return exact_quantiles(rows, columns, fractions, interpolate=interpolate).first().asDict()
+    """The exact quantiles of each column over all rows; None for a column without values."""
+    if not columns:
+        return {}
+    whole = quantiles_by(rows.withColumn("_all", F.lit(0)), "_all", columns, fractions, interpolate=interpolate)
+    found = whole.rows.collect()
+    return {name: found[0][name] if found else [None] * len(fractions) for name in columns}
 
 
-def _quantiles_sql(value_at: str, n: str, fractions: Sequence[Fraction], interpolate: bool) -> str:
+def _quantiles(value_at: str, n: str, fractions: Sequence[Fraction], interpolate: bool) -> Column:
     """An array of quantiles, from SQL for the count and a template for the value at a position."""
 
     def quantile(fraction: Fraction) -> str:
@@ -69,71 +69,55 @@ def _quantiles_sql(value_at: str, n: str, fractions: Sequence[Fraction], interpo
         between = f"if({weight} = 0 or {lower} = {upper}, {lower}, {lower} * (1 - {weight}) + {upper} * {weight})"
         return between if interpolate else lower
 
-    return f"array({', '.join(map(quantile, fractions))})"
+    return F.expr(f"array({', '.join(map(quantile, fractions))})")
 
 
 def _sort_in_memory(
-    rows: DataFrame, columns: Sequence[str], fractions: Sequence[Fraction], by: Sequence[str], interpolate: bool
+    rows: DataFrame, key: str, columns: Sequence[str], fractions: Sequence[Fraction], interpolate: bool
 ) -> DataFrame:
-    ordered = rows.groupBy(*by).agg(*(F.expr(f"sort_array(collect_list(`{name}`)) as `{name}`") for name in columns))
+    ordered = rows.groupBy(key).agg(*(F.expr(f"sort_array(collect_list(`{name}`)) as `{name}`") for name in columns))
     return ordered.withColumns(
-        {
-            name: F.expr(_quantiles_sql(f"get(`{name}`, int({{}}))", f"size(`{name}`)", fractions, interpolate))
-            for name in columns
-        }
+        {name: _quantiles(f"get(`{name}`, int({{}}))", f"size(`{name}`)", fractions, interpolate) for name in columns}
+    )
+
+
+def _brackets(rows: DataFrame, key: str, columns: Sequence[str], fractions: Sequence[Fraction]) -> DataFrame:
+    """For each column, a low and a high bound around each quantile; null for a column with few values.
+
+    The margin covers the sketch's guaranteed rank error and, from ``SKETCH_ACCURACY`` values on, the
+    neighbours between which a quantile is interpolated.
+    """
+    margin = 5 / SKETCH_ACCURACY
+    levels = F.lit([min(max(fraction + shift, 0.0), 1.0) for fraction in fractions for shift in (-margin, margin)])
+    bounds = (
+        F.when(F.count(name) >= SKETCH_ACCURACY, F.percentile_approx(name, levels, SKETCH_ACCURACY)).alias(name)
+        for name in columns
     )
+    return for_sketching(rows).groupBy(key).agg(F.struct(*bounds).alias("_brackets"))
 
 
-def _select_distributed(
-    rows: DataFrame, columns: Sequence[str], fractions: Sequence[Fraction], by: Sequence[str], interpolate: bool
+def _select_within(
+    bracketed: DataFrame, key: str, columns: Sequence[str], fractions: Sequence[Fraction], interpolate: bool
 ) -> DataFrame:
-    """Two scans: a sketch brackets each quantile, then only the values in the brackets are sorted.
+    """Sort only the values inside the brackets, about one in a hundred for each quantile.
 
-    A value outside the brackets is moved to the edge of one. That keeps the order, and so the
-    quantiles, and lets the partial aggregation count nearly all rows before the shuffle.
+    A value outside is moved to the edge of a bracket. That keeps the order, and so the quantiles,
+    and lets the partial aggregation count nearly all rows before the shuffle.
     """
-    keys = [*by, "_column"]
-    values = rows.unpivot(list(by), list(columns), "_column", "_value")
+    cells = ", ".join(f"{index}, `{name}`, _brackets.`{name}`" for index, name in enumerate(columns))
+    values = bracketed.select(key, F.expr(f"stack({len(columns)}, {cells})").alias("_column", "_value", "_bounds"))
     value, bounds = F.col("_value"), F.col("_bounds")
     moved = F.when(value.isNull() | bounds.isNull(), value)
     for low in range(0, 2 * len(fractions), 2):
         moved = moved.when(value <= bounds[low + 1], F.greatest(value, bounds[low]))
-    counts = (
-        values.join(F.broadcast(_brackets(rows, columns, fractions, by)), keys, "left")
-        .withColumn("_value", moved.otherwise(F.element_at(bounds, -1)))
-        .groupBy(*keys, "_value")
-        .agg(F.count("_value").alias("n"))
-    )
-    value_at = "min(if(running_n > {} and n > 0, _value, null))"
-    return (
-        running_totals(counts, keys, ["_value"], ["n"])
-        .groupBy(*keys, "total_n")
-        .agg(F.expr(_quantiles_sql(value_at, "total_n", fractions, interpolate)).alias("_quantiles"))
-        .groupBy(*by)
-        .agg(*(F.max(F.when(F.col("_column") == name, F.col("_quantiles"))).alias(name) for name in columns))
-    )
-
+    moved = moved.otherwise(F.element_at(bounds, -1))
 
-def _brackets(rows: DataFrame, columns: Sequence[str], fractions: Sequence[Fraction], by: Sequence[str]) -> DataFrame:
-    """A low and a high bound around each quantile, for the largest groups; the rest are sorted in full.
-
-    The margin covers the sketch's rank error and, from ``SKETCH_ACCURACY`` values on, the
-    neighbours between which a quantile is interpolated.
-    """
-    margin = 5 / SKETCH_ACCURACY
-    levels = [min(max(float(fraction) + shift, 0.0), 1.0) for fraction in fractions for shift in (-margin, margin)]
-    sketches = rows.groupBy(*by).agg(
-        *(
-            F.struct(
-                F.count(name).alias("n"), F.percentile_approx(name, levels, SKETCH_ACCURACY).alias("bounds")
-            ).alias(name)
-            for name in columns
-        )
-    )
+    counts = values.withColumn("_value", moved).groupBy(key, "_column", "_value").agg(F.count("_value").alias("n"))
+    selected = _quantiles("min(if(running_n > {} and n > 0, _value, null))", "total_n", fractions, interpolate)
     return (
-        sketches.unpivot(list(by), list(columns), "_column", "_sketch")
-        .where(F.col("_sketch.n") >= SKETCH_ACCURACY)
-        .orderBy(F.desc("_sketch.n"))
-        .limit(MAX_BROADCAST_ROWS)
-        .select(*by, "_column", F.col("_sketch.bounds").alias("_bounds"))
+        running_totals(counts, [key, "_column"], ["_value"], ["n"])
+        .groupBy(key, "_column", "total_n")
+        .agg(selected.alias("_found"))
+        .groupBy(key)
+        .agg(*(F.expr(f"max(if(_column = {index}, _found, null)) as `{name}`") for index, name in enumerate(columns)))
     )

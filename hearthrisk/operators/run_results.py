@@ -12,11 +12,18 @@ from pyspark.sql import functions as F
 from hearthrisk.functions.numbers import finite, percentage, share_or_zero
 from hearthrisk.functions.risk import SCORE, confidence, risk_category
 from hearthrisk.functions.times import now
-from hearthrisk.operators.quantiles import exact_quantiles
+from hearthrisk.operators.quantiles import quantiles_by
 from hearthrisk.policy import ENHANCED_MONITORING_ABOVE, HIGH_RISK_FROM, RISK_CATEGORIES
+from hearthrisk.session import for_sketching
 
 REPORT_VERSION = "1.0"
-PERCENTILES = {name: Fraction(level, 100) for name, level in {"p25": 25, "median": 50, "p75": 75, "p90": 90, "p95": 95}.items()}
+PERCENTILES = {
+    "p25": Fraction("0.25"),
+    "median": Fraction("0.5"),
+    "p75": Fraction("0.75"),
+    "p90": Fraction("0.9"),
+    "p95": Fraction("0.95"),
+}
 LOW_CONFIDENCE_BELOW = 0.7
 HIGH_CONFIDENCE_ABOVE = 0.9
 RECOMMENDATIONS = (
@@ -27,6 +34,8 @@ RECOMMENDATIONS = (
 # Estimated percentiles are within 0.02% of their rank.
 SKETCH_ACCURACY = 5_000
 
+_SCORE_STATISTICS = ("mean_probability", "std_probability", "min_probability", "max_probability")
+
 
 @dataclass(frozen=True)
 class CheckLimits:
@@ -42,7 +51,8 @@ class CheckLimits:
 
 def summarize(predictions: DataFrame, key: str) -> DataFrame:
     """Loans, high-risk loans, mean probability and the count of each category, per group."""
-    return _categorised(predictions).groupBy(key).agg(
+    groups = _categorised(predictions).groupBy(key)
+    return groups.agg(
         F.count("*").alias("total_loans"),
         _high_risk_count(),
         F.avg(SCORE).alias("average_default_probability"),
@@ -59,8 +69,9 @@ def break_down(predictions: DataFrame, key: str) -> DataFrame:
 def check(predictions: DataFrame, key: str, limits: CheckLimits = CheckLimits()) -> DataFrame:
     """One row per group with its five ``checks``. Only missing and impossible scores fail a group."""
     score = F.col(SCORE)
-    shares = {name: share_or_zero(_category_count(name), F.count(SCORE)) for name in limits.expected_shares}
-    off_shares = [F.abs(shares[name] - expected) >= limits.share_tolerance for name, expected in limits.expected_shares.items()]
+    expected = limits.expected_shares
+    shares = {name: share_or_zero(_category_count(name), F.count(SCORE)) for name in expected}
+    off_shares = [F.abs(shares[name] - expected[name]) >= limits.share_tolerance for name in expected]
     findings = {
         "probability_range": ("FAILED", F.count_if((score < 0) | (score > 1))),
         "missing_predictions": ("FAILED", F.count_if(score.isNull())),
@@ -81,7 +92,7 @@ def check(predictions: DataFrame, key: str, limits: CheckLimits = CheckLimits())
         F.count("*").alias("total_predictions"),
         F.array(*checks).alias("checks"),
         F.struct(*(share.alias(name) for name, share in shares.items())).alias("actual_shares"),
-        F.struct(*(F.lit(share).alias(name) for name, share in limits.expected_shares.items())).alias("expected_shares"),
+        F.struct(*(F.lit(share).alias(name) for name, share in expected.items())).alias("expected_shares"),
     )
     failed = F.array_contains("checks.status", "FAILED")
     return groups.withColumn("overall_status", F.when(failed, "FAILED").otherwise("PASSED"))
@@ -131,13 +142,13 @@ def report(predictions: DataFrame, key: str) -> DataFrame:
         (total * mean).try_cast("bigint").alias("estimated_defaults"),
         _category_figures(),
     )
-    percentiles = exact_quantiles(scores, [SCORE], list(PERCENTILES.values()), [key])
+    percentiles = quantiles_by(scores, key, [SCORE], list(PERCENTILES.values())).rows
     return figures.join(percentiles, key).select(
         key,
         "total_loans",
         "high_risk_loans",
         F.bround(percentage("high_risk_loans", "total_loans"), 2).alias("high_risk_percentage"),
-        *("mean_probability", "std_probability", "min_probability", "max_probability"),
+        *_SCORE_STATISTICS,
         *_named_percentiles(SCORE),
         *("mean_confidence", "low_confidence_count", "high_confidence_count", "estimated_defaults", "categories"),
     )
@@ -148,7 +159,7 @@ def report_documents(figures: DataFrame, key: str, business_impact: bool = True)
     sections = {
         "metadata": F.struct(now().alias("generated_at"), F.lit(REPORT_VERSION).alias("report_version")),
         "executive_summary": F.struct("total_loans", "high_risk_loans", "high_risk_percentage", "mean_probability"),
-        "probability": F.struct("mean_probability", "std_probability", "min_probability", "max_probability", *PERCENTILES),
+        "probability": F.struct(*_SCORE_STATISTICS, *PERCENTILES),
         "confidence": F.struct("mean_confidence", "low_confidence_count", "high_confidence_count"),
         "risk_categories": F.col("categories"),
     }
@@ -166,7 +177,7 @@ def estimate_percentiles(predictions: DataFrame, key: str) -> DataFrame:
     """Sketched score percentiles of each group and, with ``scope`` 'all', of all groups together."""
     levels = [float(level) for level in PERCENTILES.values()]
     groups = (
-        predictions.where(finite(SCORE).isNotNull())
+        for_sketching(predictions.where(finite(SCORE).isNotNull()))
         .rollup(key)
         .agg(
             (F.grouping(key) == 1).alias("is_total"),

@@ -119,11 +119,11 @@ def with_explanations(rows: DataFrame, bundle: ModelBundle) -> DataFrame:
     )
 
 
-def mean_absolute_contributions(explained: DataFrame, bundle: ModelBundle) -> dict[str, float | None]:
+def explainability_report(explained: DataFrame, bundle: ModelBundle) -> dict:
     """How much each feature moves a score on average, the strongest first."""
     means = explained.selectExpr(*(f"avg(abs(contributions[{index}]))" for index in range(len(bundle.inputs)))).first()
-    named = zip((item.name for item in bundle.inputs), means)
-    return dict(sorted(named, key=lambda pair: -(pair[1] or 0)))
+    ranked = sorted(zip((item.name for item in bundle.inputs), means), key=lambda pair: -(pair[1] or 0))
+    return {"model_name": bundle.name, "mean_absolute_contribution": dict(ranked)}
 
 
 def _matrix_udf(function: Callable[[np.ndarray], np.ndarray], return_type: str) -> Callable[[Column], Column]:

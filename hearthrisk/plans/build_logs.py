@@ -3,16 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hearthrisk.functions.times import timestamp_literal
 from hearthrisk.policy import RELEASE_WORKFLOW
 from hearthrisk.sources.tables import BUILD_LOGS
 
 
+def newest_lines(logs: DataFrame, lines: int) -> DataFrame:
+    """The newest distinct lines with their ``log_rank``, found without shuffling the whole log.
+
+    Copies share a hash bucket, so the buckets' newest lines are all different ones. The wanted
+    lines cannot be older than the last of as many of those, and only such lines are deduplicated.
+    """
+    bucket = F.shiftright(F.xxhash64("log_id"), 64 - (8 * lines).bit_length())
+    bucket_times = logs.groupBy(bucket).agg(F.max("log_ts").alias("log_ts"))
+    cutoff = bucket_times.orderBy(F.desc("log_ts")).offset(lines - 1).first()
+    recent = logs.where(F.col("log_ts") >= timestamp_literal(cutoff.log_ts)) if cutoff else logs
+    newest_first = (F.desc("log_ts"), F.desc("log_id"))
+    rank = F.row_number().over(Window.orderBy(*newest_first)).alias("log_rank")
+    return recent.distinct().orderBy(*newest_first).limit(lines).select("log_id", rank, "log_ts", "message")
+
+
 def latest_logs(
     spark: SparkSession, data_dir: str, log_group: str = f"{RELEASE_WORKFLOW}-training", lines: int = 100
 ) -> DataFrame:
-    """The newest lines of a build's log. They are ranked by their keys, so only their own messages are shuffled."""
-    logs = BUILD_LOGS.load(spark, data_dir).where(F.col("log_group") == log_group)
-    newest_first = (F.desc("log_ts"), F.desc("log_id"))
-    newest = logs.select("log_ts", "log_id").distinct().orderBy(*newest_first).limit(lines)
-    ranks = newest.select("log_id", F.row_number().over(Window.orderBy(*newest_first)).alias("log_rank"))
-    return logs.join(F.broadcast(ranks), "log_id").select("log_id", "log_rank", "log_ts", "message").distinct()
+    """The newest lines of a build's log."""
+    return newest_lines(BUILD_LOGS.load(spark, data_dir).where(F.col("log_group") == log_group), lines)

@@ -1,7 +1,8 @@
 """The parts of the credit extract's preparation that have one right answer, in DuckDB SQL."""
 
 from hearthrisk.plans.shared_sql import each, finite
-from hearthrisk.sources.tables import CREDIT_EXTRACT, DOUBLE
+from hearthrisk.sources.schemas import DOUBLE
+from hearthrisk.sources.tables import CREDIT_EXTRACT
 
 _TEXTS = ("housing", "loan_purpose", "state")
 _AMOUNTS = [field.name for field in CREDIT_EXTRACT.schema if field.dataType == DOUBLE]
@@ -16,7 +17,8 @@ from records
 
 UNSCALED_RECORDS = f"""
 with records as (
-    select *, total_debt / nullif(income, 0) as debt_to_income, loan_amount / nullif(property_value, 0) as loan_to_value,
+    select *, total_debt / nullif(income, 0) as debt_to_income,
+        loan_amount / nullif(property_value, 0) as loan_to_value,
         credit_card_balance / nullif(credit_limit, 0) as credit_utilization,
         monthly_payment / nullif(income / 12, 0) as payment_to_income
     from (select * replace ({each(_AMOUNTS, finite("@") + " as @")}) from credit_extract where defaulted in (0, 1))

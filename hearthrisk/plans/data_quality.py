@@ -12,7 +12,7 @@ from hearthrisk.operators.profiling import approximate_profile, exact_profile
 from hearthrisk.operators.rules import LOAN_RULES, Rule, rule_report, with_failed_rules
 from hearthrisk.session import cached, run_together
 from hearthrisk.sources import sinks
-from hearthrisk.sources.requests import accepted_loans, unpack_requests
+from hearthrisk.sources.requests import accepted_loans, each_once, unpack_requests
 from hearthrisk.sources.storage import checkpoint, scratch_folder
 from hearthrisk.sources.tables import APPLICATIONS, CREDIT_EXTRACT, LOAN_FIELDS, LOANS, REQUESTS, Table
 
@@ -45,7 +45,8 @@ def run_data_validation(spark: SparkSession, input_path: str, output_path: str)
 
 def run_data_profile(spark: SparkSession, data_path: str, profile_path: str) -> DataFrame:
     """Profile every column of the credit extract but its id, and write the profile as JSON."""
-    return sinks.publish(exact_profile(CREDIT_EXTRACT.read(spark, data_path).drop("record_id")), profile_path, "profile")
+    records = CREDIT_EXTRACT.read(spark, data_path).drop("record_id")
+    return sinks.publish(exact_profile(records), profile_path, "profile")
 
 
 def run_baseline_profile(spark: SparkSession, loans_path: str, baseline_path: str) -> DataFrame:
@@ -67,11 +68,11 @@ def run_baseline_check(
     requests = REQUESTS.read(spark, requests_path).drop("accept_type")
     if day:
         requests = requests.where(on_days("received_ts", day, day))
-    loans = accepted_loans(unpack_requests(requests.distinct())).select(day_of("received_ts"), *MONITORED_FIELDS)
-    results = checkpoint(baseline.check_constraints(checkpoint(loans), load_constraints(spark, baseline_path), "day"))
+    loans = accepted_loans(unpack_requests(each_once(requests))).select(day_of("received_ts"), *MONITORED_FIELDS)
+    results = checkpoint(baseline.check_constraints(loans, load_constraints(spark, baseline_path), "day"))
     violation = F.when(F.col("violated"), F.struct("column_name", "constraint_name", "n_bad"))
     reports = results.groupBy("day", "n_rows").agg(F.sort_array(F.collect_list(violation)).alias("violations"))
-    sinks.write_reports(reports, output_path, "violations", per="date", key="day")
+    sinks.write_reports(reports, f"{output_path}/violations", key="day", folder="date")
     return results
 
 

@@ -1,7 +1,8 @@
 """The results of the data quality jobs, in DuckDB SQL."""
 
 from hearthrisk.plans.shared_sql import REQUEST_LOANS, each, finite, long_form
-from hearthrisk.sources.tables import CREDIT_EXTRACT, NUMBER_FIELDS, TEXT, TEXT_FIELDS
+from hearthrisk.sources.schemas import TEXT
+from hearthrisk.sources.tables import CREDIT_EXTRACT, NUMBER_FIELDS, TEXT_FIELDS
 
 _EXTRACT_TEXTS = [field.name for field in CREDIT_EXTRACT.schema if field.dataType == TEXT]
 _EXTRACT_NUMBERS = [name for name in CREDIT_EXTRACT.schema.names[1:] if name not in _EXTRACT_TEXTS]
@@ -45,7 +46,10 @@ from {long_form("credit_extract", _EXTRACT_NUMBERS, value=finite("@"))} group by
 union all
 select name, 'text', count(*), count(*) - count(value), count(distinct value), null, null, null, null, null, null, null,
     first(value order by frequency desc, value), nullif(max(frequency), 0)
-from (select *, count(value) over (partition by name, value) as frequency from {long_form("credit_extract", _EXTRACT_TEXTS)})
+from (
+    select *, count(value) over (partition by name, value) as frequency
+    from {long_form("credit_extract", _EXTRACT_TEXTS)}
+)
 group by name
 """
 
@@ -70,7 +74,8 @@ cells as (
 ),
 tested as (select * from cells join ({LOAN_BOOK_BASELINE}) on name = column_name)
 select day, column_name, 'completeness' as constraint_name, count(*) as n_rows,
-    count(*) - count(number) - count(text) as n_bad, n_bad * max(n_present + n_missing) > max(n_missing) * n_rows as violated
+    count(*) - count(number) - count(text) as n_bad,
+    n_bad * max(n_present + n_missing) > max(n_missing) * n_rows as violated
 from tested group by day, column_name
 union all
 select day, column_name, 'non_negative', count(*), count(*) filter (number < 0) as n_bad, n_bad > 0

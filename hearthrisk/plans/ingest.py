@@ -6,20 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthrisk.functions.features import derived_features
-from hearthrisk.operators.profiling import with_finite_numbers
+from hearthrisk.functions.times import timestamp_literal
+from hearthrisk.operators.columns import with_finite_numbers
 from hearthrisk.session import cached
 from hearthrisk.sources import sinks
-from hearthrisk.sources.csv_drops import DROP_SCHEMA, bad_lines, good_lines, parse_lines
+from hearthrisk.sources.csv_drops import DROP_SCHEMA, bad_lines, good_lines, parse_lines, read_lines
 from hearthrisk.sources.keyed_table import KeyedTable
+from hearthrisk.sources.schemas import BIGINT, DOUBLE, INT, TEXT, TIMESTAMP, struct_of
 from hearthrisk.sources.storage import scratch_folder
-from hearthrisk.sources.tables import BIGINT, CSV_LINES, DOUBLE, INT, LOAN_FIELDS, LOANS, TEXT, TIMESTAMP, struct_of
+from hearthrisk.sources.tables import CSV_LINES, LOAN_FIELDS, LOANS
 
 BOOK_SCHEMA = struct_of(**LOAN_FIELDS, default_flag=INT, origin=TEXT, source_line_id=BIGINT, source_landed_ts=TIMESTAMP)
 
 
 def run_csv_etl(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
-    """Turn CSV lines into the Parquet table ``loans`` with derived features; bad lines go to ``quarantine``."""
-    with cached(parse_lines(CSV_LINES.read(spark, input_path))) as parsed:
+    """Turn CSV drops into the Parquet table ``loans`` with derived features; bad lines go to ``quarantine``."""
+    with cached(parse_lines(read_lines(spark, input_path))) as parsed:
         sinks.write(bad_lines(parsed), output_path, "quarantine")
         loans = good_lines(parsed).select("line_id", *DROP_SCHEMA.names).withColumns(derived_features())
         return sinks.store(loans, output_path, "loans")
@@ -48,11 +50,11 @@ def run_book_load(
     landed_until: datetime | None = None,
 ) -> DataFrame:
     """Merge the drops of a period into the stored book: each loan's line that landed last replaces it whole."""
-    lines = CSV_LINES.read(spark, input_path)
+    lines = read_lines(spark, input_path)
     if landed_after:
-        lines = lines.where(f"landed_ts > timestamp_ntz'{landed_after.isoformat()}'")
+        lines = lines.where(F.col("landed_ts") > timestamp_literal(landed_after))
     if landed_until:
-        lines = lines.where(f"landed_ts <= timestamp_ntz'{landed_until.isoformat()}'")
+        lines = lines.where(F.col("landed_ts") <= timestamp_literal(landed_until))
     restated = [name for name in DROP_SCHEMA.names if name != "loan_id"]
     latest = (
         good_lines(parse_lines(lines))

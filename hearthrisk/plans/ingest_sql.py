@@ -2,7 +2,8 @@
 
 from hearthrisk.functions.features import DIRECT_FEATURES, NUMERIC_FEATURES
 from hearthrisk.plans.shared_sql import GOOD_LINES, PARSED_LINES, each, finite, with_features
-from hearthrisk.sources.tables import DOUBLE, LOAN_FIELDS
+from hearthrisk.sources.schemas import DOUBLE
+from hearthrisk.sources.tables import LOAN_FIELDS
 
 _FIELDS = each([*LOAN_FIELDS, "default_flag"], "@")
 _AMOUNTS = [name for name, data_type in LOAN_FIELDS.items() if data_type == DOUBLE]

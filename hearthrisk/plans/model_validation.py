@@ -14,11 +14,12 @@ from hearthrisk.operators.model_selection import compare_models, scores_by_model
 from hearthrisk.operators.scoring import probability, staged_margins, with_filled_features
 from hearthrisk.plans.preparation import labelled_loans
 from hearthrisk.policy import DECLINE_FROM
-from hearthrisk.session import run_together
+from hearthrisk.session import on_all_cores, run_together
 from hearthrisk.sources import sinks
 from hearthrisk.sources.bundles import BOOSTED, load_bundle, load_bundles
+from hearthrisk.sources.schemas import small_table
 from hearthrisk.sources.storage import checkpoint, scratch_folder, write_document, write_text
-from hearthrisk.sources.tables import LOANS, MODEL_BUNDLES, small_table
+from hearthrisk.sources.tables import LOANS, MODEL_BUNDLES
 
 
 def run_validation(
@@ -28,7 +29,8 @@ def run_validation(
     bundle = load_bundle(spark, model_path, model_name)
     loans = with_filled_features(labelled_loans(spark, test_data_path))
     texts = (known_or_unknown(name, bundle.encoders[name]).alias(name) for name in ("state", "loan_purpose"))
-    scored = checkpoint(loans.select(LABEL, probability(loans, bundle).alias(SCORE), "loan_amount", "borrower_age", *texts))
+    score = probability(loans, bundle).alias(SCORE)
+    scored = checkpoint(loans.select(LABEL, score, "loan_amount", "borrower_age", *texts))
 
     # The model's classes bound the number of segments, so the figures are few enough to collect.
     parts = run_together(spark, [lambda part=part: part(scored).collect() for part in _VALIDATION_PARTS])
@@ -51,20 +53,22 @@ def quality_metrics(scores: DataFrame, by: Sequence[str]) -> DataFrame:
 def run_quality_report(spark: SparkSession, bundles_path: str, test_data_path: str, output_path: str) -> DataFrame:
     """Write the quality metrics of both models of a bundle table, one JSON document for each."""
     loans = with_filled_features(labelled_loans(spark, test_data_path))
-    scores = scores_by_model(loans, {bundle.name: probability(loans, bundle) for bundle in load_bundles(spark, bundles_path)})
-    quality = checkpoint(quality_metrics(scores, ["model_name"]))
-    sinks.write_reports(quality, output_path, "model_quality", per="model", key="model_name")
+    scores = {bundle.name: probability(loans, bundle) for bundle in load_bundles(spark, bundles_path)}
+    quality = checkpoint(quality_metrics(scores_by_model(loans, scores), ["model_name"]))
+    sinks.write_reports(quality, f"{output_path}/model_quality", key="model_name", folder="model")
     return quality
 
 
 def full_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every figure of the saved boosted model's validation, by section, item and metric."""
-    return run_validation(spark, MODEL_BUNDLES.path(data_dir), LOANS.path(data_dir), scratch_folder(spark, "validation"))
+    folder = scratch_folder(spark, "validation")
+    return run_validation(spark, MODEL_BUNDLES.path(data_dir), LOANS.path(data_dir), folder)
 
 
 def model_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC with its standard error, precision and recall of each saved model."""
-    return run_quality_report(spark, MODEL_BUNDLES.path(data_dir), LOANS.path(data_dir), scratch_folder(spark, "quality"))
+    folder = scratch_folder(spark, "quality")
+    return run_quality_report(spark, MODEL_BUNDLES.path(data_dir), LOANS.path(data_dir), folder)
 
 
 def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +80,7 @@ def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log loss and AUC of the saved boosted model after each tree, to see how many are worth keeping."""
-    loans = with_filled_features(labelled_loans(spark, LOANS.path(data_dir)))
+    loans = on_all_cores(with_filled_features(labelled_loans(spark, LOANS.path(data_dir))))
     margins = staged_margins(loans, load_bundle(spark, MODEL_BUNDLES.path(data_dir)))
     staged = loans.select(LABEL, F.posexplode_outer(margins).alias("round_no", "margin"))
     counts = ranking.score_counts(staged, ["round_no"], "margin")

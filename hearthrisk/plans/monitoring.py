@@ -1,5 +1,6 @@
 """Watching the models in production: performance, drift, traffic, alerts and the dashboard's tables."""
 
+from collections.abc import Callable
 from datetime import date, timedelta
 from functools import partial
 
@@ -7,18 +8,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthrisk.functions.features import NUMERIC_FEATURES
-from hearthrisk.functions.risk import SCORE
+from hearthrisk.functions.numbers import trend_columns
 from hearthrisk.functions.times import day_of, on_days
 from hearthrisk.operators import alerting, drift, endpoint_calls, live_scores
 from hearthrisk.operators.classification import accuracy, class_metrics, count_cells
-from hearthrisk.operators.ranking import auc_by
 from hearthrisk.operators.scoring import with_features
 from hearthrisk.policy import DASHBOARD_RANGES
 from hearthrisk.session import run_together
 from hearthrisk.sources import sinks
 from hearthrisk.sources.keyed_table import KeyedTable
+from hearthrisk.sources.schemas import small_table
 from hearthrisk.sources.storage import scratch_folder
-from hearthrisk.sources.tables import APPLICATIONS, INVOCATIONS, LOANS, OUTCOMES, PREDICTIONS, TEXT_FIELDS, small_table
+from hearthrisk.sources.tables import APPLICATIONS, INVOCATIONS, LOANS, OUTCOMES, PREDICTIONS, TEXT_FIELDS
 
 
 def baseline_means(spark: SparkSession, loans_path: str) -> dict[str, float | None]:
@@ -26,20 +27,9 @@ def baseline_means(spark: SparkSession, loans_path: str) -> dict[str, float | No
     return drift.feature_means(with_features(LOANS.read(spark, loans_path)), NUMERIC_FEATURES)
 
 
-def current_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts that the tables give rise to as they stand."""
-    applications = with_features(APPLICATIONS.load(spark, data_dir)).withColumn("day", day_of("received_ts"))
-    return alerting.raise_alerts(
-        drift.mean_drift(applications, baseline_means(spark, LOANS.path(data_dir)), ["day"]),
-        daily_performance(spark, data_dir),
-        daily_volume(spark, data_dir),
-        PREDICTIONS.load(spark, data_dir),
-    )
-
-
 def run_alerting(spark: SparkSession, data_dir: str, table_path: str) -> DataFrame:
     """Add the alerts that are new, or whose severity has changed, to the alert table, and return it."""
-    found = current_alerts(spark, data_dir)
+    found = _current_alerts(spark, data_dir)
     table = KeyedTable(spark, table_path, alerting.ALERT_KEYS, found.schema)
     table.upsert(found.join(table.read(), [*alerting.ALERT_KEYS, "severity"], "left_anti"))
     return table.read()
@@ -58,17 +48,15 @@ def run_dashboard_refresh(spark: SparkSession, data_dir: str, output_path: str,
 
     recent = predictions.where(in_range("prediction_timestamp"))
     applications = with_features(APPLICATIONS.load(spark, data_dir).where(in_range("received_ts")))
-    publish = partial(sinks.store, output_path=f"{output_path}/{days}d")
+    label = f"{days}d"
+    publish = partial(sinks.store, output_path=f"{output_path}/{label}")
     performance, volume, means, _ = run_together(
         spark,
         [
             lambda: publish(live_scores.performance_by_day(recent, OUTCOMES.load(spark, data_dir)), name="performance"),
             lambda: publish(endpoint_calls.volume_by_day(invocations.where(in_range("invoked_ts"))), name="volume"),
             lambda: baseline_means(spark, LOANS.path(data_dir)),
-            lambda: publish(
-                live_scores.score_distribution(live_scores.valid_scores(recent), {f"{days}d": F.lit(True)}),
-                name="score_distribution",
-            ),
+            lambda: publish(live_scores.score_distribution(recent, {label: F.lit(True)}), name="score_distribution"),
         ],
     )
     daily_drift = drift.mean_drift(applications.withColumn("day", day_of("received_ts")), means, ["day"])
@@ -115,39 +103,30 @@ def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's four headline figures on their latest day, with their change."""
-    labelled = live_scores.labelled_scores(
-        PREDICTIONS.load(spark, data_dir), OUTCOMES.load(spark, data_dir), day_of("prediction_timestamp")
-    )
+    outcomes = OUTCOMES.load(spark, data_dir)
+
+    def daily_cells(predictions: DataFrame) -> DataFrame:
+        return count_cells(live_scores.labelled_scores(predictions, outcomes, day_of("prediction_timestamp")), ["day"])
+
     quality = {"accuracy": 100 * accuracy(), "precision": 100 * class_metrics()["precision"]}
     traffic = {"daily_predictions": F.col("total_predictions"), "error_rate": 100 * F.col("error_rate")}
-    return live_scores.latest_cards(count_cells(labelled, ["day"]), quality).union(
-        live_scores.latest_cards(daily_volume(spark, data_dir), traffic)
+    of_models, of_endpoint = run_together(
+        spark,
+        [
+            lambda: _cards(PREDICTIONS.load(spark, data_dir), "prediction_timestamp", daily_cells, quality),
+            lambda: _cards(INVOCATIONS.load(spark, data_dir), "invoked_ts", endpoint_calls.volume_by_day, traffic),
+        ],
     )
+    cards = small_table(spark, of_models + of_endpoint, "card string, day date, value double, previous_value double")
+    return cards.select("*", *trend_columns("value", "previous_value"))
 
 
 def variant_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """The variants side by side for an A/B decision: volume, ranking quality, default rate, latency and errors."""
-    predictions = _variant_predictions(spark, data_dir)
-    scores = live_scores.valid_scores(predictions, "loan_id", "variant").groupBy("variant")
-    quality = auc_by(_labelled_by_variant(spark, data_dir), ["variant"]).withColumnRenamed("n", "n_labelled")
-    invocations = INVOCATIONS.load(spark, data_dir).where(F.isnotnull("variant"))
-    service = (
-        endpoint_calls.distinct_calls(invocations, "variant", "latency_ms", "status_code")
-        .groupBy("variant")
-        .agg(
-            F.count("*").alias("calls"),
-            F.avg(endpoint_calls.latency()).alias("avg_latency_ms"),
-            endpoint_calls.error_rate().alias("error_rate"),
-        )
-    )
-    return (
-        predictions.select("variant")
-        .distinct()
-        .join(scores.agg(F.count("*").alias("n_predictions"), F.avg(SCORE).alias("avg_probability")), "variant", "left")
-        .join(quality, "variant", "left")
-        .join(service, "variant", "full")
-        .fillna(0, ["n_predictions", "n_labelled", "calls"])
-    )
+    predictions, outcomes = _variant_predictions(spark, data_dir), OUTCOMES.load(spark, data_dir)
+    scores = live_scores.volume_and_quality(predictions, outcomes, "variant")
+    service = endpoint_calls.service_by_variant(INVOCATIONS.load(spark, data_dir))
+    return scores.join(service, "variant", "full").fillna(0, ["n_predictions", "n_labelled", "calls"])
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,8 +153,7 @@ def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each variant's scores on each day differ from those of the week before."""
-    scores = live_scores.valid_scores(_variant_predictions(spark, data_dir), "variant", day_of("prediction_timestamp"))
-    return live_scores.distribution_shift(scores, "variant")
+    return live_scores.distribution_shift(_variant_predictions(spark, data_dir), "variant")
 
 
 def alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,7 +170,7 @@ def health_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         .union(INVOCATIONS.load(spark, data_dir).select(day_of("invoked_ts")))
         .distinct()
     )
-    return alerting.health_by_area(current_alerts(spark, data_dir), days)
+    return alerting.health_by_area(_current_alerts(spark, data_dir), days)
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,6 +178,26 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_dashboard_refresh(spark, data_dir, scratch_folder(spark, "dashboard"))
 
 
+def _current_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts that the tables give rise to as they stand."""
+    applications = with_features(APPLICATIONS.load(spark, data_dir)).withColumn("day", day_of("received_ts"))
+    return alerting.raise_alerts(
+        drift.mean_drift(applications, baseline_means(spark, LOANS.path(data_dir)), ["day"]),
+        daily_performance(spark, data_dir),
+        daily_volume(spark, data_dir),
+        PREDICTIONS.load(spark, data_dir),
+    )
+
+
+def _cards(
+    log: DataFrame, time_column: str, daily: Callable[[DataFrame], DataFrame], values: dict[str, Column]
+) -> list[tuple]:
+    """Each named value on the log's last day with figures and on the one before; None where there is no such day."""
+    newest = live_scores.latest_figures(log, time_column, lambda rows: daily(rows).withColumns(values))
+    last, before, *_ = [*(row.asDict() for row in newest), {}, {}]
+    return [(name, last.get("day"), last.get(name), before.get(name)) for name in values]
+
+
 def _variant_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return PREDICTIONS.load(spark, data_dir).where(F.isnotnull("variant"))
 

@@ -128,10 +128,12 @@ with scores as (
     from {VALID_SCORES}
 ),
 cells as (
-    select *, unnest(range(6)) as bin, unnest(['0.0-0.1', '0.1-0.2', '0.2-0.3', '0.3-0.4', '0.4-0.5', '0.5+']) as score_range
+    select *, unnest(range(6)) as bin,
+        unnest(['0.0-0.1', '0.1-0.2', '0.2-0.3', '0.3-0.4', '0.4-0.5', '0.5+']) as score_range
     from (values ('1d', 1), ('7d', 7), ('30d', 30), ('all', null)) ranges(time_range, span)
 )
-select time_range, score_range, count(age) as n, 100 * n / nullif(sum(n) over (partition by time_range), 0) as percentage
+select time_range, score_range, count(age) as n,
+    100 * n / nullif(sum(n) over (partition by time_range), 0) as percentage
 from cells left join scores on cells.bin = scores.bin and (span is null or age < span * 86400000000)
 group by time_range, score_range
 """
@@ -190,7 +192,8 @@ from cells left join ({RAISED_ALERTS}) using (day, kind) group by day, area
 
 LAST_WEEK = f"""
 select day, coalesce(n, 0) as n_labelled, accuracy, "precision", recall, f1, auc,
-    coalesce(total_predictions, 0) as total_predictions, avg_processing_ms, error_rate, coalesce(throughput, 0) as throughput
+    coalesce(total_predictions, 0) as total_predictions, avg_processing_ms, error_rate,
+    coalesce(throughput, 0) as throughput
 from (select latest - unnest(range(7))::int as day from (select max(invoked_ts)::date as latest from invocations))
 left join ({PERFORMANCE_BY_DAY}) using (day) left join ({VOLUME_BY_DAY}) using (day)
 where day is not null

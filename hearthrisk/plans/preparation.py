@@ -7,8 +7,8 @@ from hearthrisk.functions.features import NUMERIC_FEATURES, derived_features, ha
 from hearthrisk.functions.numbers import finite
 from hearthrisk.functions.risk import LABEL, is_labelled
 from hearthrisk.operators import encoding, splitting
-from hearthrisk.operators.profiling import per_column
-from hearthrisk.operators.quantiles import MEDIAN, exact_quantiles
+from hearthrisk.operators.columns import column_moments
+from hearthrisk.operators.imputation import medians
 from hearthrisk.operators.scaling import Scaler, fit_scaler, scaled_columns
 from hearthrisk.operators.scoring import input_columns, with_features, with_filled_features
 from hearthrisk.operators.segments import quantile_bin
@@ -16,7 +16,8 @@ from hearthrisk.policy import SEED, UNKNOWN, VALIDATION_SHARE
 from hearthrisk.session import run_together
 from hearthrisk.sources import sinks
 from hearthrisk.sources.bundles import ENCODED_SUFFIX, load_bundle
-from hearthrisk.sources.storage import read_document, scratch_folder, write_document
+from hearthrisk.sources.schemas import small_table
+from hearthrisk.sources.storage import checkpoint, read_document, scratch_folder, write_document
 from hearthrisk.sources.tables import APPLICATIONS, LOANS, MODEL_BUNDLES, TEXT_FIELDS
 
 
@@ -61,20 +62,19 @@ def loan_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gaps in each numeric feature of the labelled loans, and the exact median that fills them."""
-    loans = with_features(labelled_loans(spark, LOANS.path(data_dir)))
-    gaps = per_column(
-        loans, NUMERIC_FEATURES, lambda name: [F.count(name).alias("n_present"), F.count_if(F.isnull(name)).alias("n_missing")]
-    )
-    medians = exact_quantiles(loans, NUMERIC_FEATURES, MEDIAN).unpivot([], list(NUMERIC_FEATURES), "column_name", "middle")
-    return gaps.join(medians, "column_name").selectExpr(
-        "column_name as feature", "n_present", "n_missing", "get(middle, 0) as median"
-    )
+    features = with_features(labelled_loans(spark, LOANS.path(data_dir))).select(*NUMERIC_FEATURES)
+    gaps = column_moments(features).select(F.col("column_name").alias("feature"), "n_present", "n_missing")
+    fills = small_table(spark, list(medians(features, NUMERIC_FEATURES).items()), "feature string, median double")
+    return gaps.join(fills, "feature")
 
 
 def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 21 model inputs and the label of each labelled loan: filled and encoded, not scaled."""
     loans = labelled_loans(spark, LOANS.path(data_dir)).fillna(UNKNOWN, list(TEXT_FIELDS))
-    encoded = encoding.fit_and_encode(with_filled_features(loans), TEXT_FIELDS, "loan_id")
+    filled, classes = run_together(
+        spark, [lambda: with_filled_features(loans), lambda: checkpoint(encoding.fit_classes(loans, TEXT_FIELDS))]
+    )
+    encoded = encoding.encode(filled, TEXT_FIELDS, classes)
     codes = (F.col(name).alias(name + ENCODED_SUFFIX) for name in TEXT_FIELDS)
     return encoded.select("loan_id", *NUMERIC_FEATURES, *codes, LABEL)
 

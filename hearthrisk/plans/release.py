@@ -1,7 +1,9 @@
 """The release gate: the tests that a new model passes before anyone is asked to approve it."""
 
+import operator
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,12 +27,15 @@ from hearthrisk.session import run_together
 from hearthrisk.sources import sinks
 from hearthrisk.sources.bundles import ModelBundle, load_bundle, save_bundle
 from hearthrisk.sources.registry import PENDING, ModelRegistry
+from hearthrisk.sources.schemas import small_table
 from hearthrisk.sources.storage import checkpoint, scratch_folder, write_document
-from hearthrisk.sources.tables import APPLICATIONS, LOAN_FIELDS, LOANS, small_table
+from hearthrisk.sources.tables import APPLICATIONS, LOAN_FIELDS, LOANS
 
 BLOCKED = "Blocked"
 RELEASE_MODEL = BoostingSettings(rounds=20, learning_rate=0.2, max_depth=4)
 
+_COMPARISONS = {">": operator.gt, ">=": operator.ge, "<=": operator.le}
+
 
 @dataclass(frozen=True)
 class GateLimits:
@@ -58,10 +63,8 @@ class Check(NamedTuple):
 
     @property
     def status(self) -> str:
-        if self.value is not None:
-            outcomes = {">": self.value > self.threshold, ">=": self.value >= self.threshold, "<=": self.value <= self.threshold}
-            if outcomes[self.comparison]:
-                return "PASSED"
+        if self.value is not None and _COMPARISONS[self.comparison](self.value, self.threshold):
+            return "PASSED"
         return "FAILED" if self.blocking else "WARNING"
 
 
@@ -99,9 +102,7 @@ def run_release(
         with log.stage("training"):
             candidate = _train_candidate(spark, applications_path, run_path, settings)
         with log.stage("testing"):
-            tests = (_test_functionality, _test_performance, _test_bias, _test_stability, _test_explanations)
-            for found in run_together(spark, [lambda test=test: list(test(candidate, reports, limits)) for test in tests]):
-                checks += found
+            checks += _test_candidate(candidate, reports, limits)
     if passing():
         with log.stage("registration"):
             metrics = {check.check_name: check.value for check in checks}
@@ -136,14 +137,10 @@ def _validate_data(spark: SparkSession, loans_path: str, run_path: str, limits:
     rules = [rule for rule in LOAN_RULES if rule.kind != "unique"]
     validate_table(spark, LOANS, "loan_id", loans_path, f"{run_path}/data", rules)
     loans, valid = LOANS.read(spark, loans_path), LOANS.read(spark, f"{run_path}/data/valid")
+    profile = approximate_profile(valid.select(*LOAN_FIELDS))
+    write_profile = partial(sinks.write, profile, f"{run_path}/reports", "data_profile", "json")
     n_loans, n_valid, sizes, _ = run_together(
-        spark,
-        [
-            loans.count,
-            valid.count,
-            lambda: class_sizes(valid),
-            lambda: sinks.write(approximate_profile(valid.select(*LOAN_FIELDS)), f"{run_path}/reports", "data_profile", "json"),
-        ],
+        spark, [loans.count, valid.count, partial(class_sizes, valid), write_profile]
     )
     yield Check("data_validation", "valid_share", n_valid / n_loans if n_loans else None, ">=", limits.min_valid_share)
     yield Check("data_validation", "smallest_class", min(sizes.get(0, 0), sizes.get(1, 0)), ">=", limits.min_class_size)
@@ -166,6 +163,13 @@ def _train_candidate(spark: SparkSession, applications_path: str, run_path: str,
     )
 
 
+def _test_candidate(candidate: Candidate, reports: str, limits: GateLimits) -> list[Check]:
+    """Run all tests side by side. Each writes its report and yields its checks."""
+    tests = (_test_functionality, _test_performance, _test_bias, _test_segments, _test_drift, _test_explanations)
+    runs = [partial(list, test(candidate, reports, limits)) for test in tests]
+    return [check for found in run_together(candidate.held_out.sparkSession, runs) for check in found]
+
+
 def _test_functionality(candidate: Candidate, reports: str, limits: GateLimits) -> Iterator[Check]:
     changed = candidate.held_out.where(~F.col(SCORE).eqNullSafe(F.col("before_saving"))).count()
     unusable = candidate.applications.where(F.isnull(SCORE) | ~is_probability()).count()
@@ -181,16 +185,20 @@ def _test_performance(candidate: Candidate, reports: str, limits: GateLimits) ->
 
 def _test_bias(candidate: Candidate, reports: str, limits: GateLimits) -> Iterator[Check]:
     parity = sinks.publish(segments.age_group_parity(candidate.held_out, []), reports, "bias_report")
-    yield Check("bias", "lowest_age_impact_ratio", parity.agg(F.min("impact_ratio")).first()[0], ">=", limits.min_impact_ratio)
+    lowest = parity.agg(F.min("impact_ratio")).first()[0]
+    yield Check("bias", "lowest_age_impact_ratio", lowest, ">=", limits.min_impact_ratio)
 
 
-def _test_stability(candidate: Candidate, reports: str, limits: GateLimits) -> Iterator[Check]:
-    held_out, applications = candidate.held_out, candidate.applications
+def _test_segments(candidate: Candidate, reports: str, limits: GateLimits) -> Iterator[Check]:
+    held_out = candidate.held_out
     binned = held_out.withColumn("loan_amount_quintile", segments.quantile_bin(held_out, "loan_amount"))
     by_segment = sinks.publish(segments.segment_performance(binned, []), reports, "stability_report")
     lowest = by_segment.where(F.col("n") >= limits.min_segment_size).agg(F.min("auc")).first()[0]
     yield Check("stability", "lowest_segment_auc", lowest, ">=", limits.min_segment_auc, blocking=False)
 
+
+def _test_drift(candidate: Candidate, reports: str, limits: GateLimits) -> Iterator[Check]:
+    held_out, applications = candidate.held_out, candidate.applications
     ranges = [F.count_if(score_range_index() == index) for index in range(len(SCORE_RANGES))]
     expected = [F.lit(count) for count in held_out.agg(*ranges).first()]
     shift = applications.agg(drift.stability_index(ranges, expected)).first()[0]
@@ -198,15 +206,15 @@ def _test_stability(candidate: Candidate, reports: str, limits: GateLimits) -> I
 
     trained_means = {item.name: item.mean for item in candidate.bundle.inputs if item.name in NUMERIC_FEATURES}
     drifts = sinks.publish(drift.mean_drift(applications, trained_means), reports, "feature_drift")
-    yield Check("stability", "features_in_critical_drift", drifts.where("status = 'critical'").count(), "<=", 0, blocking=False)
+    critical = drifts.where(F.col("status") == "critical").count()
+    yield Check("stability", "features_in_critical_drift", critical, "<=", 0, blocking=False)
 
 
 def _test_explanations(candidate: Candidate, reports: str, limits: GateLimits) -> Iterator[Check]:
     explained = scoring.with_explanations(candidate.held_out.drop(LABEL), candidate.bundle)
-    strengths = scoring.mean_absolute_contributions(explained, candidate.bundle)
-    report = {"model_name": candidate.bundle.name, "mean_absolute_contribution": strengths}
+    report = scoring.explainability_report(explained, candidate.bundle)
     write_document(explained.sparkSession, f"{reports}/explainability_report.json", report)
     # A feature that decides most of the score on its own usually means that the label has leaked into it.
-    total = sum(strengths.values())
-    dominance = max(strengths.values()) / total if total else None
+    strengths = [strength for strength in report["mean_absolute_contribution"].values() if strength]
+    dominance = max(strengths) / sum(strengths) if strengths else None
     yield Check("explainability", "strongest_feature_share", dominance, "<=", limits.max_feature_share, blocking=False)

@@ -17,7 +17,8 @@ def run_checks(
 ) -> DataFrame:
     """Run the five quality checks on each run, and write its passed checks, failures and warnings as JSON."""
     checked = checkpoint(run_results.check(PREDICTIONS.read(spark, predictions_path), "run_id", limits))
-    sinks.write_reports(run_results.check_documents(checked, "run_id"), output_path, "checks", per="run", key="run_id")
+    documents = run_results.check_documents(checked, "run_id")
+    sinks.write_reports(documents, f"{output_path}/checks", key="run_id", folder="run")
     return checked.select("run_id", "total_predictions", "overall_status", F.inline("checks")).select(
         "run_id", "check_name", "total_predictions", "n_bad", "status", "overall_status"
     )
@@ -27,7 +28,7 @@ def run_report(spark: SparkSession, predictions_path: str, output_path: str, bus
     """Write each run's business report as nested JSON."""
     figures = checkpoint(run_results.report(PREDICTIONS.read(spark, predictions_path), "run_id"))
     documents = run_results.report_documents(figures, "run_id", business_impact)
-    sinks.write_reports(documents, output_path, "report", per="run", key="run_id")
+    sinks.write_reports(documents, f"{output_path}/report", key="run_id", folder="run")
     return figures.drop("categories")
 
 

@@ -1,38 +1,27 @@
 """Scoring applications, raw CSV files and captured requests with a saved model."""
 
 from collections.abc import Mapping
+from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hearthrisk.functions.numbers import or_zero
+from hearthrisk.functions.numbers import finite, or_zero
 from hearthrisk.functions.risk import SCORE, loan_id_or_placeholder, risk_category
 from hearthrisk.functions.routing import route
 from hearthrisk.functions.times import now
 from hearthrisk.operators import run_results, scoring
 from hearthrisk.plans.stages import StageLog, new_run_id
-from hearthrisk.policy import DECLINE_FROM, RISK_CATEGORIES
+from hearthrisk.policy import AGE_YEAR, DECLINE_FROM, RISK_CATEGORIES
 from hearthrisk.session import cached, run_together
 from hearthrisk.sources import sinks
 from hearthrisk.sources.bundles import BOOSTED, FOREST, ModelBundle, load_bundle, load_bundles
-from hearthrisk.sources.csv_drops import bad_lines, good_lines, parse_lines
-from hearthrisk.sources.requests import build_responses, unpack_requests
+from hearthrisk.sources.csv_drops import bad_lines, good_lines, parse_lines, read_lines
+from hearthrisk.sources.requests import build_responses, each_once, unpack_requests
+from hearthrisk.sources.schemas import BIGINT, CSV_OPTIONS, DOUBLE, INT, TEXT, TIMESTAMP, small_table, struct_of
 from hearthrisk.sources.storage import checkpoint, scratch_folder, write_document
-from hearthrisk.sources.tables import (
-    APPLICATIONS,
-    BIGINT,
-    CSV_LINES,
-    CSV_OPTIONS,
-    DOUBLE,
-    INT,
-    MODEL_BUNDLES,
-    REQUESTS,
-    TEXT,
-    TIMESTAMP,
-    small_table,
-    struct_of,
-)
+from hearthrisk.sources.tables import APPLICATIONS, CSV_LINES, MODEL_BUNDLES, REQUESTS, read_applications
 
 PREDICTION_FIELDS = {
     "loan_id": TEXT,
@@ -49,28 +38,33 @@ TRAFFIC_WEIGHTS = {"blue": 6, "green": 3, "canary": None}
 TRAFFIC_UPDATE = {"canary": 3}
 
 
-def write_scored_batches(applications: DataFrame, bundle: ModelBundle, run_path: str) -> DataFrame:
-    """Score each batch as one set, and return the run's Parquet table ``scores``.
+def score_applications(applications: DataFrame, bundle: ModelBundle, age_year: int = AGE_YEAR) -> DataFrame:
+    """Score each batch as one set. A prediction keeps its application as ``original_data``, with NaN as null."""
+    fields = [finite(name).alias(name) if kind == "double" else name for name, kind in applications.dtypes]
+    with_original = applications.withColumn("original_data", F.struct(*fields))
+    scored = scoring.with_predictions(scoring.with_filled_features(with_original, "batch_id", age_year), bundle)
+    named = scored.withColumn("loan_id", loan_id_or_placeholder("application_id"))
+    return named.select(*SCORES_SCHEMA.names, "original_data")
 
-    Each batch also gets a folder of CSV ``predictions``, of JSON ``details`` with the original
-    rows, and of its JSON ``summary``.
+
+def write_scored_batches(scored: DataFrame, run_path: str) -> DataFrame:
+    """Store the result of ``score_applications`` as the run's Parquet table ``scores``, and return its predictions.
+
+    From that table each batch gets a folder of CSV ``predictions``, of JSON ``details`` with the
+    original rows, and of its JSON ``summary``.
     """
-    with_original = applications.withColumn("original_data", F.struct(*applications.columns))
-    scored = scoring.with_predictions(scoring.with_filled_features(with_original, "batch_id"), bundle)
-    named = scored.withColumns({"loan_id": loan_id_or_placeholder("application_id"), "batch": sinks.folder_name("batch_id")})
-    with cached(named.select(*SCORES_SCHEMA.names, "original_data", "batch")) as rows:
-        summary = run_results.summarize(rows, "batch_id").withColumn("processed_at", now())
-        details = rows.select(*PREDICTION_FIELDS, "original_data", "batch")
-        scores, *_ = run_together(
-            rows.sparkSession,
-            [
-                lambda: sinks.store(rows.select(*SCORES_SCHEMA.names), run_path, "scores"),
-                lambda: sinks.write(details.drop("original_data"), run_path, "predictions", "csv", per="batch"),
-                lambda: sinks.write(details, run_path, "details", "json", per="batch"),
-                lambda: sinks.write_reports(summary, run_path, "summary", per="batch", key="batch_id"),
-            ],
-        )
-    return scores
+    stored = sinks.store(scored, run_path, "scores")
+    summary = run_results.summarize(stored, "batch_id").withColumn("processed_at", now())
+    write = partial(sinks.write_groups, stored, key="batch_id", folder="batch", order=["application_id"])
+    run_together(
+        stored.sparkSession,
+        [
+            lambda: write(f"{run_path}/predictions", "csv", columns=list(PREDICTION_FIELDS)),
+            lambda: write(f"{run_path}/details", "json", columns=[*PREDICTION_FIELDS, "original_data"]),
+            lambda: sinks.write_reports(summary, f"{run_path}/summary", key="batch_id", folder="batch"),
+        ],
+    )
+    return stored.drop("original_data")
 
 
 def read_written_predictions(spark: SparkSession, run_path: str) -> DataFrame:
@@ -86,11 +80,12 @@ def run_batch_scoring(
     model_path: str,
     model_name: str = BOOSTED,
     run_id: str | None = None,
+    age_year: int = AGE_YEAR,
 ) -> DataFrame:
-    """Score a CSV or Parquet table of applications into a run folder with predictions, details and summaries."""
-    applications = APPLICATIONS.read(spark, input_path)
-    bundle = load_bundle(spark, model_path, model_name)
-    return write_scored_batches(applications, bundle, f"{output_path}/{run_id or new_run_id('batch')}")
+    """Score CSV or Parquet files of applications into a run folder with predictions, details and summaries."""
+    applications = read_applications(spark, input_path)
+    scored = score_applications(applications, load_bundle(spark, model_path, model_name), age_year)
+    return write_scored_batches(scored, f"{output_path}/{run_id or new_run_id('batch')}")
 
 
 def run_batch_workflow(
@@ -100,6 +95,7 @@ def run_batch_workflow(
     model_path: str,
     model_name: str = FOREST,
     run_id: str | None = None,
+    limits: run_results.CheckLimits = run_results.CheckLimits(),
 ) -> DataFrame:
     """Score the batches, then check and report on the files that were written, all in one run folder."""
     run_id = run_id or new_run_id("batch")
@@ -107,19 +103,19 @@ def run_batch_workflow(
     log = StageLog(spark, run_path)
 
     with log.stage("score"):
-        run_batch_scoring(spark, input_path, output_path, model_path, model_name, run_id)
+        scores = run_batch_scoring(spark, input_path, output_path, model_path, model_name, run_id)
 
     with log.stage("check"):
         written = checkpoint(read_written_predictions(spark, run_path).select("batch", SCORE))
-        batches = spark.read.schema("batch_id string, batch string").json(f"{run_path}/summary")
-        checked = checkpoint(run_results.check(written, "batch").join(batches, "batch"))
+        batches = scores.select("batch_id").distinct().withColumn("batch", sinks.folder_name("batch_id"))
+        checked = checkpoint(run_results.check(written, "batch", limits).join(batches, "batch"))
         documents = run_results.check_documents(checked, "batch_id")
-        sinks.write_reports(documents, run_path, "checks", per="batch", key="batch_id")
+        sinks.write_reports(documents, f"{run_path}/checks", key="batch_id", folder="batch")
 
     with log.stage("report"):
         figures = checkpoint(run_results.report(written, "batch").join(checked, "batch"))
         documents = run_results.report_documents(figures, "batch_id")
-        sinks.write_reports(documents, run_path, "report", per="batch", key="batch_id")
+        sinks.write_reports(documents, f"{run_path}/report", key="batch_id", folder="batch")
 
     return figures.select(
         *("batch_id", "total_loans", "high_risk_loans", "mean_probability"),
@@ -138,23 +134,22 @@ def run_csv_scoring(
     model_name: str = FOREST,
     run_id: str | None = None,
 ) -> DataFrame:
-    """Score each CSV file as one set and write its predictions in line order; a bad line is only ``rejected``.
-
-    A large file's predictions span several parts, which follow each other in the order of their names.
-    """
+    """Score each CSV file as one set and write its predictions in line order; a bad line is only ``rejected``."""
     bundle = load_bundle(spark, model_path, model_name)
+    run_path = f"{output_path}/{run_id or new_run_id('files')}"
     line = ("line_id", "file_name", "line_no")
-    with cached(parse_lines(CSV_LINES.read(spark, input_path))) as parsed:
-        scored = scoring.with_predictions(scoring.with_filled_features(good_lines(parsed), "file_name"), bundle).select(
+    with cached(parse_lines(read_lines(spark, input_path))) as parsed:
+        loans = scoring.with_filled_features(good_lines(parsed), "file_name")
+        scored = scoring.with_predictions(loans, bundle).select(
             *line,
             F.lit("scored").alias("status"),
             loan_id_or_placeholder(F.col("line_no") - 2).alias("loan_id"),
             *(SCORE, "risk_prediction", "risk_category", "confidence_score"),
         )
         rejected = bad_lines(parsed).select(*line, F.lit("rejected").alias("status"))
-        results = checkpoint(scored.unionByName(rejected, allowMissingColumns=True))
-    in_order = results.withColumn("file", sinks.folder_name("file_name")).orderBy("file", "line_no", "line_id")
-    sinks.write(in_order, f"{output_path}/{run_id or new_run_id('files')}", "predictions", "csv", per="file")
+        results = sinks.store(scored.unionByName(rejected, allowMissingColumns=True), run_path, "scores")
+    in_line_order = {"key": "file_name", "folder": "file", "order": ["line_no", "line_id"]}
+    sinks.write_groups(results, f"{run_path}/predictions", "csv", columns=results.columns, **in_line_order)
     return results
 
 
@@ -163,13 +158,10 @@ def run_explanation(
 ) -> DataFrame:
     """Write each application's feature contributions, and the model's explainability report."""
     bundle = load_bundle(spark, model_path, model_name)
-    explained = scoring.with_explanations(
-        scoring.with_filled_features(APPLICATIONS.read(spark, input_path), "batch_id"), bundle
-    )
+    applications = scoring.with_filled_features(read_applications(spark, input_path), "batch_id")
     columns = ("application_id", "margin", "base_margin", "contributions", "top_feature")
-    stored = sinks.store(explained.select(*columns), output_path, "explanations")
-    report = {"model_name": bundle.name, "mean_absolute_contribution": scoring.mean_absolute_contributions(stored, bundle)}
-    write_document(spark, f"{output_path}/explainability_report.json", report)
+    stored = sinks.store(scoring.with_explanations(applications, bundle).select(*columns), output_path, "explanations")
+    write_document(spark, f"{output_path}/explainability_report.json", scoring.explainability_report(stored, bundle))
     return stored
 
 
@@ -198,17 +190,17 @@ def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shadow_compare(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How applications would move between risk categories, and decisions change, from the forest to the boosted model."""
-    forest, boosted = load_bundles(spark, MODEL_BUNDLES.path(data_dir))
+    """How applications would move between risk categories and decisions, from the forest to the boosted model."""
+    models = dict(zip(("forest", "boosted"), load_bundles(spark, MODEL_BUNDLES.path(data_dir), (FOREST, BOOSTED))))
     rows = scoring.with_filled_features(APPLICATIONS.load(spark, data_dir), "batch_id")
-    scores = rows.select(scoring.probability(rows, forest).alias("forest"), scoring.probability(rows, boosted).alias("boosted"))
-    moves = scores.groupBy(risk_category("forest").alias("forest_category"), risk_category("boosted").alias("boosted_category")).agg(
+    scores = rows.select(*(scoring.probability(rows, bundle).alias(name) for name, bundle in models.items()))
+    moves = scores.groupBy(*(risk_category(name).alias(f"{name}_category") for name in models)).agg(
         F.count("*").alias("n"),
-        F.avg("forest").alias("avg_forest"),
-        F.avg("boosted").alias("avg_boosted"),
+        *(F.avg(name).alias(f"avg_{name}") for name in models),
         F.count_if((F.col("forest") >= DECLINE_FROM) != (F.col("boosted") >= DECLINE_FROM)).alias("changed"),
     )
-    pairs = small_table(spark, list(product(RISK_CATEGORIES, repeat=2)), "forest_category string, boosted_category string")
+    categories = list(product(RISK_CATEGORIES, repeat=2))
+    pairs = small_table(spark, categories, "forest_category string, boosted_category string")
     return pairs.join(moves, pairs.columns, "left").select(
         *pairs.columns,
         or_zero("n").alias("n"),
@@ -221,14 +213,14 @@ def shadow_compare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed loans of each captured request, or the reason for which it is refused."""
-    requests = REQUESTS.load(spark, data_dir).select("request_id", "content_type", "body").distinct()
-    return unpack_requests(requests).drop("content_type")
+    requests = REQUESTS.load(spark, data_dir).select("request_id", "content_type", "body")
+    return unpack_requests(each_once(requests)).drop("content_type")
 
 
 def format_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The endpoint's response to each captured request, in the format that the caller accepts."""
     bundle = load_bundle(spark, MODEL_BUNDLES.path(data_dir))
-    loans = unpack_requests(REQUESTS.load(spark, data_dir).drop("received_ts").distinct())
+    loans = unpack_requests(each_once(REQUESTS.load(spark, data_dir)))
     scored = scoring.with_predictions(scoring.with_request_features(loans), bundle)
     return build_responses(scored.withColumn("loan_id", loan_id_or_placeholder("pos")))
 

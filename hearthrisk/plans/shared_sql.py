@@ -5,7 +5,8 @@ check the Spark jobs instead of repeating them. Every function returns a subquer
 """
 
 from hearthrisk.functions.features import DIRECT_FEATURES, NUMERIC_FEATURES
-from hearthrisk.sources.tables import INT, LOAN_FIELDS, TEXT, TEXT_FIELDS
+from hearthrisk.sources.schemas import INT, TEXT
+from hearthrisk.sources.tables import LOAN_FIELDS, TEXT_FIELDS
 
 LABELLED_LOANS = "(select * from loans where default_flag in (0, 1))"
 
@@ -70,7 +71,8 @@ AUC = "((sum(midrank * y) - sum(y) * (sum(y) + 1) / 2) / nullif(sum(y) * sum(1 -
 def ranked(source: str, by: str) -> str:
     """Add the ``midrank`` of ``p`` in its group, and the precision when everything from ``p`` up is flagged."""
     return f"""(
-        select *, rank() over (partition by {by} order by p) + (count(*) over (partition by {by}, p) - 1) / 2 as midrank,
+        select *,
+            rank() over (partition by {by} order by p) + (count(*) over (partition by {by}, p) - 1) / 2 as midrank,
             avg(y) over (partition by {by} order by p desc) as precision_here
         from {source}
     )"""
@@ -175,7 +177,8 @@ def scored(source: str, row_key: str, set_key: str, model: str) -> str:
 def csv_fields(line: str) -> str:
     field = '"(?:[^"]|"")*"|[^",][^,]*|'
     return f"""(case when regexp_full_match({line}, '({field})(,({field}))*') then [
-        if(starts_with(f, '"'), replace(f[2:-2], '""', '"'), f) for f in regexp_extract_all(',' || {line}, ',({field})', 1)
+        if(starts_with(f, '"'), replace(f[2:-2], '""', '"'), f)
+        for f in regexp_extract_all(',' || {line}, ',({field})', 1)
     ] end)"""
 
 
@@ -188,11 +191,14 @@ def csv_value(text: str, data_type) -> str:
 
 
 def csv_fault(text: str, data_type) -> str:
-    return "false" if data_type == TEXT else f"coalesce(trim({text}) <> '' and {csv_value(text, data_type)} is null, false)"
+    if data_type == TEXT:
+        return "false"
+    return f"coalesce(trim({text}) <> '' and {csv_value(text, data_type)} is null, false)"
 
 
 def _parsed_lines() -> str:
-    fields = [(name, kind, f"fields[{place}]") for place, (name, kind) in enumerate({**LOAN_FIELDS, "default_flag": INT}.items(), 1)]
+    declared = {**LOAN_FIELDS, "default_flag": INT}
+    fields = [(name, kind, f"fields[{place}]") for place, (name, kind) in enumerate(declared.items(), 1)]
     faults = " ".join(f"when {csv_fault(text, kind)} then '{name}'" for name, kind, text in fields)
     return f"""(
         select * exclude (fields), {", ".join(f"{csv_value(text, kind)} as {name}" for name, kind, text in fields)},
@@ -209,12 +215,15 @@ def _unpacked_requests() -> str:
         return "false" if kind == TEXT else f"coalesce(json_type(item, '$.{name}') not in ({allowed}), false)"
 
     cells = [(name, kind, f"fields[list_position(header, '{name}')]") for name, kind in LOAN_FIELDS.items()]
+    json_values = [f"try_cast(item ->> '$.{name}' as {kind.simpleString()}) as {name}" for name, kind, _ in cells]
     return f"""(
         with once as (select distinct * from requests),
         objects as (
             select request_id, unnest(items) as item, generate_subscripts(items, 1) - 1 as pos from (
                 select request_id, if(json_type(body) = 'ARRAY', json_extract(body, '$[*]'), [body]) as items
-                from (select request_id, try_cast(body as json) as body from once where content_type = 'application/json')
+                from (
+                    select request_id, try_cast(body as json) as body from once where content_type = 'application/json'
+                )
             )
         ),
         lines as (
@@ -230,7 +239,7 @@ def _unpacked_requests() -> str:
         items as (
             select request_id, pos, json_type(item) is distinct from 'OBJECT'
                     or {" or ".join(json_fault(name, kind) for name, kind, _ in cells)} as bad,
-                {", ".join(f"try_cast(item ->> '$.{name}' as {kind.simpleString()}) as {name}" for name, kind, _ in cells)}
+                {", ".join(json_values)}
             from objects
             union all
             select request_id, pos, coalesce(len(fields) <> len(header), true)

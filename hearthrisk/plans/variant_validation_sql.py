@@ -57,9 +57,11 @@ def class_report_of(source: str) -> str:
         )
         from classes
         union all
-        select variant, 'macro avg', {each(_CLASS_METRICS, 'avg("@")')}, sum(support)::bigint from classes group by variant
+        select variant, 'macro avg', {each(_CLASS_METRICS, 'avg("@")')}, sum(support)::bigint
+        from classes group by variant
         union all
-        select variant, 'weighted avg', {each(_CLASS_METRICS, 'sum("@" * support) / sum(support)')}, sum(support)::bigint
+        select variant, 'weighted avg', {each(_CLASS_METRICS, 'sum("@" * support) / sum(support)')},
+            sum(support)::bigint
         from classes group by variant
         union all
         select variant, 'accuracy', {ACCURACY}, {ACCURACY}, {ACCURACY}, count(*) from {source} group by variant

@@ -8,12 +8,14 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 MAX_CONCURRENT_JOBS = 10
+MAX_PARTIAL_SKETCHES = 8_192
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.files.maxRecordsPerFile": "5000000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -29,6 +31,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan ahead of costly work on each row, if its files are too few to keep every core busy."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Let each task of a huge scan read several splits, since one task merges all partial sketches of a group."""
+    return rows.coalesce(MAX_PARTIAL_SKETCHES)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in memory and on disk while several outputs are written from them."""

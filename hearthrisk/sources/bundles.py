@@ -8,7 +8,9 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from hearthrisk.sources import sinks, storage
-from hearthrisk.sources.tables import INT, MODEL_BUNDLES, TREE, struct_of
+from hearthrisk.sources.registry import ModelRegistry
+from hearthrisk.sources.schemas import INT, struct_of
+from hearthrisk.sources.tables import MODEL_BUNDLES, TREE
 
 FOREST = "random_forest"
 BOOSTED = "gradient_boosting"
@@ -55,9 +57,8 @@ class ModelBundle:
 
 def save_bundle(spark: SparkSession, bundle: ModelBundle, model_path: str) -> None:
     """Write a model folder. ``model.json`` comes last, so its presence marks a complete model."""
-    trees = pa.table(
-        {"tree_no": np.arange(len(bundle.trees)), **{part: [tree[part] for tree in bundle.trees] for part in TREE.names}}
-    )
+    parts = {part: [tree[part] for tree in bundle.trees] for part in TREE.names}
+    trees = pa.table({"tree_no": np.arange(len(bundle.trees)), **parts})
     sinks.write(spark.createDataFrame(trees, _STORED_TREE), model_path, "trees")
     documents = {
         "feature_order": [item.name for item in bundle.inputs],
@@ -71,9 +72,12 @@ def save_bundle(spark: SparkSession, bundle: ModelBundle, model_path: str) -> No
 
 
 def load_bundle(spark: SparkSession, model_path: str, name: str = BOOSTED) -> ModelBundle:
-    """Load the model of a model folder, or the one called ``name`` from a table of bundles."""
+    """Load a model folder, the newest approved model of a registry, or the model ``name`` of a table of bundles."""
     if storage.matching_paths(spark, f"{model_path}/model.json"):
         return _load_folder(spark, model_path)
+    registry = ModelRegistry(spark, model_path)
+    if registry.exists():
+        return _load_folder(spark, registry.approved_model_path())
     return load_bundles(spark, model_path, (name,))[0]
 
 

@@ -2,16 +2,24 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthrisk.functions.csv_text import is_bad_number, split_fields, typed_value
-from hearthrisk.sources.tables import INT, LOAN_FIELDS, TEXT, struct_of
+from hearthrisk.functions.times import in_utc
+from hearthrisk.sources.schemas import INT, TEXT, struct_of
+from hearthrisk.sources.storage import checkpoint
+from hearthrisk.sources.tables import CSV_LINES, LOAN_FIELDS, file_format
 
 DROP_SCHEMA = struct_of(**LOAN_FIELDS, default_flag=INT)
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the drops, from a Parquet table of lines or from the raw CSV files themselves."""
+    return _number_lines(spark, path) if file_format(spark, path) == "csv" else CSV_LINES.read(spark, path)
+
+
 def with_typed_fields(rows: DataFrame, texts: Mapping[str, Column], schema: StructType) -> DataFrame:
     """Add the columns of ``schema``, read from ``texts``, and the leftmost unreadable one as ``bad_column``."""
     typed = rows.withColumns({field.name: typed_value(texts[field.name], field.dataType) for field in schema})
@@ -26,7 +34,8 @@ def parse_lines(lines: DataFrame, schema: StructType = DROP_SCHEMA) -> DataFrame
 
     ``reason`` is null for a good line, else ``field_count`` or ``bad_number``.
     """
-    split = lines.where((F.col("line_no") > 1) & (F.trim("line") != "")).withColumn("_split", split_fields(F.col("line")))
+    records = lines.where((F.col("line_no") > 1) & (F.trim("line") != ""))
+    split = records.withColumn("_split", split_fields(F.col("line")))
     complete = split.withColumn("_fields", F.when(F.size("_split") == len(schema), F.col("_split")))
     texts = {name: F.get("_fields", position) for position, name in enumerate(schema.names)}
     reason = F.when(F.isnull("_fields"), "field_count").when(F.isnotnull("bad_column"), "bad_number")
@@ -39,3 +48,34 @@ def good_lines(parsed: DataFrame) -> DataFrame:
 
 def bad_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.isnotnull("reason")).select("line_id", "file_name", "line_no", "reason", "bad_column", "line")
+
+
+def _number_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files as a table of lines, whose ids rise in the order of landing.
+
+    A task reads each split of a file in order. Only the splits' sizes are summed up in windows, so a
+    large file is still read and numbered in parallel.
+    """
+    text = checkpoint(
+        spark.read.text(path).select(
+            F.col("value").alias("line"),
+            "_metadata.file_name",
+            F.struct("_metadata.file_modification_time", "_metadata.file_path").alias("file"),
+            "_metadata.file_block_start",
+            F.monotonically_increasing_id().alias("place"),
+        )
+    )
+    split = ["file", "file_block_start"]
+    sizes = text.groupBy(*split).agg(F.count("*").alias("size"), F.max("place").alias("last_place"))
+    offsets = sizes.select(
+        *split,
+        (F.sum("size").over(Window.orderBy(*split)) - F.col("last_place")).alias("to_id"),
+        (F.sum("size").over(Window.partitionBy("file").orderBy(*split)) - F.col("last_place")).alias("to_number"),
+    )
+    return text.join(offsets, split).select(
+        (F.col("place") + F.col("to_id")).alias("line_id"),
+        "file_name",
+        in_utc("file.file_modification_time").alias("landed_ts"),
+        (F.col("place") + F.col("to_number")).cast("int").alias("line_no"),
+        "line",
+    )

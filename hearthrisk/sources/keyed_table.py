@@ -3,13 +3,16 @@
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthrisk.sources import sinks, storage
+from hearthrisk.sources.schemas import as_struct, small_table
 
+_LAYOUT = "_table.json"
 _VERSION = "table_version"
 _COMPLETE = re.compile(rf"{_VERSION}=(\d+)/_SUCCESS$")
 
@@ -27,9 +30,19 @@ class KeyedTable:
     spark: SparkSession
     path: str
     keys: Sequence[str]
-    schema: StructType | str | None = None
+    schema: StructType | str
     snapshot_every: int = 20
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Self:
+        """A table that another job maintains, with the keys and schema that it recorded."""
+        layout = storage.read_document(spark, f"{path}/{_LAYOUT}")
+        return cls(spark, path, layout["keys"], StructType.fromJson(layout["schema"]))
+
+    @staticmethod
+    def is_at(spark: SparkSession, path: str) -> bool:
+        return bool(storage.matching_paths(spark, f"{path}/{_LAYOUT}"))
+
     def last_version(self) -> int | None:
         return max(self._versions("snapshots") + self._versions("changes"), default=None)
 
@@ -46,25 +59,22 @@ class KeyedTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before the given version."""
         snapshot, change_sets = self._live_versions(before)
+        older, newer = self._scan("snapshots", snapshot), self._scan("changes", change_sets)
         if not change_sets:
-            return self._scan("snapshots", snapshot).drop(_VERSION)
-        changed = self._scan("changes", change_sets)
+            return older.drop(_VERSION)
+        changed = newer
         if len(change_sets) > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION))
-            changed = changed.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
-        changed = changed.drop(_VERSION)
-        if not snapshot:
-            return changed
-        older, newer = self._scan("snapshots", snapshot).drop(_VERSION), self._scan("changes", change_sets)
-        return changed.unionByName(older.join(newer, [older[key].eqNullSafe(newer[key]) for key in self.keys], "left_anti"))
-
-    def changes(self, version: int) -> DataFrame:
-        """The rows that one upsert wrote."""
-        return self._scan("changes", [version]).drop(_VERSION)
+            changed = newer.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+        unchanged = older.join(newer, [older[key].eqNullSafe(newer[key]) for key in self.keys], "left_anti")
+        return changed.drop(_VERSION).unionByName(unchanged.drop(_VERSION))
 
     def _write(self, rows: DataFrame, kind: str, version: int | None) -> int:
+        last = self.last_version()
+        if last is None:
+            layout = {"keys": self.keys, "schema": as_struct(self.schema).jsonValue()}
+            storage.write_document(self.spark, f"{self.path}/{_LAYOUT}", layout)
         if version is None:
-            last = self.last_version()
             version = 0 if last is None else last + 1
         if version in self._versions(kind):
             # A replayed micro-batch must still be computed, or its stream would not save its state.
@@ -81,14 +91,11 @@ class KeyedTable:
     def _live_versions(self, before: int | None = None) -> tuple[list[int], list[int]]:
         """The last snapshot, if there is one, and the change sets that follow it."""
         snapshot = self._versions("snapshots", before)[-1:]
-        return snapshot, [version for version in self._versions("changes", before) if version > max(snapshot, default=-1)]
+        start = max(snapshot, default=-1)
+        return snapshot, [version for version in self._versions("changes", before) if version > start]
 
     def _scan(self, kind: str, versions: list[int]) -> DataFrame:
         if not versions:
-            if self.schema is None:
-                raise FileNotFoundError(f"No table at {self.path}")
-            return self.spark.read.schema(self.schema).parquet().limit(0)
-        reader = self.spark.read.option("basePath", f"{self.path}/{kind}")
-        if self.schema is not None:
-            reader = reader.schema(self.schema)
+            return small_table(self.spark, [], self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/{kind}")
         return reader.parquet(*(f"{self.path}/{kind}/{_VERSION}={version}" for version in versions))

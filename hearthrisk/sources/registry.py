@@ -4,11 +4,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from hearthrisk.functions.times import utc_now
 from hearthrisk.sources.keyed_table import KeyedTable
-from hearthrisk.sources.tables import small_table
+from hearthrisk.sources.schemas import small_table
 
 PENDING = "PendingManualApproval"
 APPROVED = "Approved"
@@ -25,7 +24,10 @@ class ModelRegistry:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._table = KeyedTable(spark, path, ["version"], StructType.fromDDL(_SCHEMA))
+        self._table = KeyedTable(spark, path, ["version"], _SCHEMA)
+
+    def exists(self) -> bool:
+        return self._table.last_version() is not None
 
     def versions(self) -> DataFrame:
         return self._table.read()
@@ -46,7 +48,9 @@ class ModelRegistry:
             raise ValueError(f"The registry has no version {version}")
         self._table.upsert(entry.withColumn("approval_status", F.lit(approval_status)))
 
-    def approved_model_path(self) -> str | None:
+    def approved_model_path(self) -> str:
         """The folder of the newest approved model, which is the one to score with."""
-        approved = self.versions().where(F.col("approval_status") == APPROVED)
-        return approved.agg(F.max_by("model_path", "version")).first()[0]
+        newest = self.versions().where(F.col("approval_status") == APPROVED).orderBy(F.desc("version")).first()
+        if newest is None:
+            raise ValueError(f"The registry at {self._table.path} has no approved model")
+        return newest.model_path

@@ -13,7 +13,8 @@ from hearthrisk.functions.risk import SCORE
 from hearthrisk.functions.times import iso_text
 from hearthrisk.sources.csv_drops import with_typed_fields
 from hearthrisk.sources.json_text import parse_json
-from hearthrisk.sources.tables import CSV_OPTIONS, DOUBLE, LOAN_FIELDS, struct_of
+from hearthrisk.sources.schemas import CSV_OPTIONS, DOUBLE, struct_of
+from hearthrisk.sources.tables import LOAN_FIELDS
 
 JSON_TYPE = "application/json"
 CSV_TYPE = "text/csv"
@@ -22,6 +23,11 @@ RESPONSE_FIELDS = ("loan_id", SCORE, "risk_prediction", "risk_category", "confid
 _LOAN = struct_of(**LOAN_FIELDS)
 
 
+def each_once(requests: DataFrame) -> DataFrame:
+    """Drop redelivered requests. The rest stay partitioned by id, so unpacking and scoring need no other shuffle."""
+    return requests.dropDuplicates(["request_id"])
+
+
 def unpack_requests(requests: DataFrame) -> DataFrame:
     """One typed row per loan, with its place ``pos`` in the body; each request must occur once.
 
@@ -91,17 +97,20 @@ def _body_items(requests: DataFrame) -> DataFrame:
             "_line": F.coalesce(F.slice("_lines", 2, F.array_size("_lines")), F.array()),
         }
     )
-    items = bodies.select("*", F.posexplode_outer(F.arrays_zip("_object", "_line")).alias("pos", "_item"))
+    places = F.transform(F.lit(list(LOAN_FIELDS)), lambda name: F.array_position("_header", name).cast("int") - 1)
+    items = bodies.withColumns({"_places": places, "_width": F.array_size("_header")}).select(
+        "*", F.posexplode_outer(F.arrays_zip("_object", "_line")).alias("pos", "_item")
+    )
     return items.fillna({"pos": 0}).withColumn("_fields", split_fields(F.col("_item._line")))
 
 
 def _typed_items(items: DataFrame) -> DataFrame:
     """Add the loan fields of each item, and whether all of them were ``_readable``."""
-    texts = {name: F.get("_fields", F.array_position("_header", name).cast("int") - 1) for name in LOAN_FIELDS}
+    texts = {name: F.expr(f"get(_fields, _places[{index}])") for index, name in enumerate(LOAN_FIELDS)}
     loan = F.col("_item._object")
     largest = F.greatest(F.lit(0.0), *(F.abs(loan[name]) for name, kind in LOAN_FIELDS.items() if kind == DOUBLE))
     good_object = loan.isNotNull() & finite(largest).isNotNull()
-    good_line = (F.array_size("_fields") == F.array_size("_header")) & F.isnull("bad_column")
+    good_line = (F.array_size("_fields") == F.col("_width")) & F.isnull("bad_column")
     return with_typed_fields(items, texts, _LOAN).withColumns(
         {
             "_readable": F.coalesce(good_object | good_line, F.lit(False)),

@@ -1,12 +1,14 @@
 """Distributed writers. Each fills a named folder below a job's output path, and a rerun replaces it."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthrisk.session import shuffle_partitions
+from hearthrisk.sources.schemas import CSV_OPTIONS, small_table
 from hearthrisk.sources.storage import matching_paths
-from hearthrisk.sources.tables import CSV_OPTIONS
 
 _TIMESTAMP_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _FORMAT_OPTIONS = {
@@ -17,17 +19,10 @@ _FORMAT_OPTIONS = {
 _PLAIN_NAME = r"\A[A-Za-z0-9][A-Za-z0-9._-]{0,99}\z"
 
 
-def write(rows: DataFrame, output_path: str, name: str, file_format: str = "parquet", per: str | None = None) -> str:
-    """Write the dataset ``name`` and return its path.
-
-    With ``per``, each value of that column gets a subfolder, and the subfolders of values that are
-    not among the rows stay as they are.
-    """
+def write(rows: DataFrame, output_path: str, name: str, file_format: str = "parquet") -> str:
+    """Write the dataset ``name`` and return its path."""
     path = f"{output_path}/{name}"
-    writer = rows.write.mode("overwrite").format(file_format).options(**_FORMAT_OPTIONS[file_format])
-    if per:
-        writer = writer.partitionBy(per).option("partitionOverwriteMode", "dynamic")
-    writer.save(path)
+    _writer(rows, file_format).save(path)
     return path
 
 
@@ -44,19 +39,44 @@ def publish(report: DataFrame, output_path: str, name: str) -> DataFrame:
 def read_complete(spark: SparkSession, pattern: str, schema: StructType) -> DataFrame:
     """The Parquet folders that match the pattern, leaving out any whose write has not finished."""
     folders = [marker.removesuffix("/_SUCCESS") for marker in matching_paths(spark, f"{pattern}/_SUCCESS")]
-    return spark.read.schema(schema).parquet(*folders)
+    return spark.read.schema(schema).parquet(*folders) if folders else small_table(spark, [], schema)
+
+
+def write_groups(
+    rows: DataFrame, path: str, file_format: str, *, key: str, folder: str, order: Sequence[str], columns: Sequence[str]
+) -> None:
+    """Write the ``columns`` of each value of ``key`` into a subfolder ``<folder>=<key>``, sorted by ``order``.
+
+    The tasks get equal ranges of the sorted rows. So a small group makes one or two files, and a large
+    one is written by many tasks, whose parts follow each other in the order of their names.
+    """
+    ranges = rows.withColumn(folder, folder_name(key)).repartitionByRange(_tasks(rows), folder, *order)
+    _write_subfolders(ranges.sortWithinPartitions(folder, *order).select(*columns, folder), path, file_format, folder)
 
 
-def write_reports(reports: DataFrame, output_path: str, name: str, per: str, key: str) -> str:
-    """Write one JSON document for each value of ``key``, in a subfolder ``<per>=<key>``.
+def write_reports(reports: DataFrame, path: str, *, key: str, folder: str) -> None:
+    """Write each row as a JSON document in a subfolder ``<folder>=<key>``.
 
     The rows are few but each makes a file, so they are spread over all tasks.
     """
-    spread = reports.withColumn(per, folder_name(key)).repartition(shuffle_partitions(reports.sparkSession), per)
-    return write(spread, output_path, name, "json", per)
+    spread = reports.withColumn(folder, folder_name(key)).repartition(_tasks(reports), folder)
+    _write_subfolders(spread, path, "json", folder)
 
 
 def folder_name(key: str) -> Column:
     """The key itself if any file system can hold it as a name, else its digest."""
     text = F.col(key).cast("string")
     return F.when(text.rlike(_PLAIN_NAME), text).otherwise(F.concat(F.lit("~"), F.sha2(text, 256)))
+
+
+def _tasks(rows: DataFrame) -> int:
+    return shuffle_partitions(rows.sparkSession)
+
+
+def _writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
+    return rows.write.mode("overwrite").format(file_format).options(**_FORMAT_OPTIONS[file_format])
+
+
+def _write_subfolders(rows: DataFrame, path: str, file_format: str, folder: str) -> None:
+    """Replace the subfolders of the values among the rows; those of other values stay as they are."""
+    _writer(rows, file_format).partitionBy(folder).option("partitionOverwriteMode", "dynamic").save(path)

@@ -3,38 +3,13 @@
 from dataclasses import dataclass
 from pathlib import PurePosixPath
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import (
-    ArrayType,
-    DataType,
-    DoubleType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-)
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from hearthrisk.sources import storage
-
-TEXT, DOUBLE, INT, BIGINT, TIMESTAMP = StringType(), DoubleType(), IntegerType(), LongType(), TimestampNTZType()
-
-# RFC 4180 with a header line; spaces around a value are part of it.
-CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-
-
-def struct_of(**columns: DataType) -> StructType:
-    return StructType([StructField(name, data_type) for name, data_type in columns.items()])
-
-
-def small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    """A few rows held by the application, as a local relation that needs no Python worker."""
-    declared = StructType.fromDDL(schema)
-    records = [dict(zip(declared.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
+from hearthrisk.sources.keyed_table import KeyedTable
+from hearthrisk.sources.schemas import BIGINT, CSV_OPTIONS, DOUBLE, INT, TEXT, TIMESTAMP, struct_of
 
 
 @dataclass(frozen=True)
@@ -51,11 +26,13 @@ class Table:
         return self.read(spark, self.path(data_dir))
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
-        """Read a ``.csv`` or ``.parquet`` file or folder. A folder without suffix holds Parquet."""
-        reader = spark.read.schema(self.schema)
-        if file_format(path) == "csv":
-            return reader.options(**CSV_OPTIONS, enforceSchema=False, mode="FAILFAST").csv(path)
-        return reader.parquet(path)
+        """Read Parquet, CSV or a keyed table. Columns go by name: absent ones are null, undeclared ones left out."""
+        if KeyedTable.is_at(spark, path):
+            return KeyedTable.open(spark, path).read().to(self.schema)
+        if file_format(spark, path) == "parquet":
+            return spark.read.schema(self.schema).parquet(path)
+        reader = spark.read.schema(self.stored_schema(spark, path))
+        return reader.options(**CSV_OPTIONS, enforceSchema=False, mode="FAILFAST").csv(path).to(self.schema)
 
     def stream(self, spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
         """Follow a folder in which Parquet files arrive, or replay a single file."""
@@ -67,14 +44,18 @@ class Table:
             path = f"{path[:-1]}[{path[-1]}]"
         return reader.parquet(path)
 
+    def stored_schema(self, spark: SparkSession, path: str) -> StructType:
+        """The columns that the files have. CSV has no types, so its columns take the declared ones."""
+        if KeyedTable.is_at(spark, path):
+            return KeyedTable.open(spark, path).schema
+        if file_format(spark, path) == "parquet":
+            return spark.read.parquet(path).schema
+        header = spark.read.options(**CSV_OPTIONS).csv(path).schema
+        return StructType([self.schema[field.name] if field.name in self.schema.names else field for field in header])
+
     def schema_faults(self, spark: SparkSession, path: str) -> list[str]:
         """The declared columns that the stored data lacks or holds with another type."""
-        if file_format(path) == "csv":
-            header = spark.read.options(**CSV_OPTIONS).csv(path).columns
-            stored = {field.name: field.dataType for field in self.schema if field.name in header}
-        else:
-            stored = {field.name: field.dataType for field in spark.read.parquet(path).schema}
-        found = {name: data_type.simpleString() for name, data_type in stored.items()}
+        found = {field.name: field.dataType.simpleString() for field in self.stored_schema(spark, path)}
         return [
             f"{field.name}: expected {field.dataType.simpleString()}, found {found.get(field.name, 'no such column')}"
             for field in self.schema
@@ -82,11 +63,22 @@ class Table:
         ]
 
 
-def file_format(path: str) -> str:
-    suffix = PurePosixPath(path).suffix.lower().lstrip(".") or "parquet"
-    if suffix not in ("csv", "parquet"):
+def file_format(spark: SparkSession, path: str) -> str:
+    """``csv`` or ``parquet``, by the path's suffix or else by the files in its folder. Other formats are refused."""
+    suffix = PurePosixPath(path).suffix.lower().lstrip(".")
+    if suffix in ("csv", "parquet"):
+        return suffix
+    if suffix.isalpha():
         raise ValueError(f"{path} is neither CSV nor Parquet")
-    return suffix
+    return "csv" if storage.matching_paths(spark, f"{path}/*.csv") else "parquet"
+
+
+def read_applications(spark: SparkSession, path: str) -> DataFrame:
+    """Read applications, or plain files of loans: then each file is a batch, and its rows are numbered."""
+    stored = APPLICATIONS.stored_schema(spark, path).names
+    stand_ins = {"application_id": F.monotonically_increasing_id(), "batch_id": F.col("_metadata.file_name")}
+    absent = {name: value for name, value in stand_ins.items() if name not in stored}
+    return APPLICATIONS.read(spark, path).withColumns(absent)
 
 
 TEXT_FIELDS = ("loan_purpose", "property_type", "occupancy_type", "employment_type", "state", "loan_type")

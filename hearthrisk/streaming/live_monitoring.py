@@ -10,20 +10,30 @@ from hearthrisk.operators.scoring import with_features
 from hearthrisk.plans.monitoring import baseline_means
 from hearthrisk.policy import MAX_HOURLY_ERROR_RATE
 from hearthrisk.sources.keyed_table import KeyedTable
+from hearthrisk.sources.schemas import BIGINT, DOUBLE, INT, TIMESTAMP, struct_of
 from hearthrisk.sources.storage import scratch_folder
 from hearthrisk.sources.tables import APPLICATIONS, INVOCATIONS, LOANS
-from hearthrisk.streaming.runner import Pace, for_each_increment, maintain_table, with_window_start
+from hearthrisk.streaming.runner import (
+    CATCH_UP,
+    StreamOptions,
+    deduplicate,
+    for_each_increment,
+    maintain_table,
+    with_window_start,
+)
 
 LATE_AFTER = "10 minutes"
 
-_EPISODE_SCHEMA = (
-    "alarm_start timestamp_ntz, alarm_end timestamp_ntz, n_hours int, calls bigint, errors bigint, peak_error_rate double"
+_EPISODE_SCHEMA = struct_of(
+    alarm_start=TIMESTAMP, alarm_end=TIMESTAMP, n_hours=INT, calls=BIGINT, errors=BIGINT, peak_error_rate=DOUBLE
 )
 
 
-def run_endpoint_health(spark: SparkSession, input_path: str, output_path: str, pace: Pace = Pace()) -> DataFrame:
+def run_endpoint_health(
+    spark: SparkSession, input_path: str, output_path: str, options: StreamOptions = CATCH_UP
+) -> DataFrame:
     """Keep a table of each variant's calls, errors and latency in five-minute windows."""
-    calls = INVOCATIONS.stream(spark, input_path, pace.files_per_batch).dropDuplicates(["invocation_id"])
+    calls = deduplicate(INVOCATIONS.stream(spark, input_path, options.files_per_batch), "invocation_id", options)
     windows = (
         with_window_start(calls.fillna({"variant": "unknown"}), "invoked_ts")
         .groupBy("window_start", "variant")
@@ -35,7 +45,7 @@ def run_endpoint_health(spark: SparkSession, input_path: str, output_path: str,
             F.count_if(F.expr(f"logged_ts > invoked_ts + interval {LATE_AFTER}")).alias("n_late"),
         )
     )
-    return maintain_table(windows, output_path, ["window_start", "variant"], pace)
+    return maintain_table(windows, ["window_start", "variant"], output_path, options)
 
 
 def alarm_episodes(hours: DataFrame, max_error_rate: float = MAX_HOURLY_ERROR_RATE) -> DataFrame:
@@ -58,16 +68,21 @@ def alarm_episodes(hours: DataFrame, max_error_rate: float = MAX_HOURLY_ERROR_RA
 
 
 def run_error_alarms(
-    spark: SparkSession, input_path: str, output_path: str, max_error_rate: float = MAX_HOURLY_ERROR_RATE, pace: Pace = Pace()
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    max_error_rate: float = MAX_HOURLY_ERROR_RATE,
+    options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
     """Keep a table of alarm episodes.
 
     A late call can join, split or clear episodes, so they are derived anew from the hourly counts,
     of which a year has fewer than nine thousand.
     """
-    calls = INVOCATIONS.stream(spark, input_path, pace.files_per_batch).where(F.isnotnull("status_code"))
+    invocations = INVOCATIONS.stream(spark, input_path, options.files_per_batch)
+    answered = invocations.where(F.isnotnull("status_code")).select("invocation_id", "invoked_ts", "status_code")
     hours = (
-        with_window_start(calls.select("invocation_id", "invoked_ts", "status_code").dropDuplicates(["invocation_id"]), "invoked_ts", "1 hour")
+        with_window_start(deduplicate(answered, "invocation_id", options), "invoked_ts", "1 hour")
         .groupBy("window_start")
         .agg(F.count("*").alias("calls"), F.count_if(is_error()).alias("errors"))
     )
@@ -76,17 +91,18 @@ def run_error_alarms(
     def refresh(all_hours: DataFrame, number: int) -> None:
         episodes.replace(alarm_episodes(all_hours, max_error_rate), number)
 
-    for_each_increment(hours, output_path, refresh, pace, mode="complete")
+    for_each_increment(hours, "complete", refresh, output_path, options)
     return episodes.read()
 
 
 def run_drift_watch(
-    spark: SparkSession, input_path: str, loans_path: str, output_path: str, pace: Pace = Pace()
+    spark: SparkSession, input_path: str, loans_path: str, output_path: str, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
     """Keep a table of each numeric feature's daily drift from the loan book."""
-    applications = with_features(APPLICATIONS.stream(spark, input_path, pace.files_per_batch))
-    daily = mean_drift(applications.withColumn("day", day_of("received_ts")), baseline_means(spark, loans_path), ["day"])
-    return maintain_table(daily, output_path, ["day", "feature"], pace)
+    applications = with_features(APPLICATIONS.stream(spark, input_path, options.files_per_batch))
+    dated = applications.withColumn("day", day_of("received_ts"))
+    daily = mean_drift(dated, baseline_means(spark, loans_path), ["day"])
+    return maintain_table(daily, ["day", "feature"], output_path, options)
 
 
 def endpoint_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:

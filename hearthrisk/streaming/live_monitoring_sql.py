@@ -5,7 +5,8 @@ from hearthrisk.plans.shared_sql import CALLS
 
 ENDPOINT_WINDOWS = f"""
 select time_bucket(interval 5 minutes, invoked_ts) as window_start, coalesce(variant, 'unknown') as variant,
-    count(*) as calls, count(*) filter (failed) as errors, avg(latency) as avg_latency_ms, max(latency) as max_latency_ms,
+    count(*) as calls, count(*) filter (failed) as errors,
+    avg(latency) as avg_latency_ms, max(latency) as max_latency_ms,
     count(*) filter (logged_ts > invoked_ts + interval 10 minutes) as n_late
 from {CALLS} group by 1, 2
 """

@@ -1,35 +1,47 @@
 """Following each loan while its scores and its late, corrected outcomes come in."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthrisk.functions.numbers import sum_where
 from hearthrisk.functions.risk import LABEL, SCORE, is_probability, predicts_default, risk_category
 from hearthrisk.functions.times import day_of
 from hearthrisk.operators.classification import CELLS, accuracy
-from hearthrisk.operators.live_scores import latest_report, valid_reports
+from hearthrisk.operators.live_scores import dated_report, valid_reports
+from hearthrisk.session import cached
 from hearthrisk.sources.keyed_table import KeyedTable
+from hearthrisk.sources.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, TEXT, TIMESTAMP, struct_of
 from hearthrisk.sources.storage import scratch_folder
 from hearthrisk.sources.tables import APPLICATIONS, OUTCOMES, PREDICTIONS
-from hearthrisk.streaming.runner import Pace, for_each_increment, maintain_table
-
-_LABELLED_SCHEMA = (
-    f"loan_id string, application_id bigint, received_ts timestamp_ntz, {LABEL} int, "
-    "reported_ts timestamp_ntz, n_reports bigint, corrected boolean"
+from hearthrisk.streaming.runner import CATCH_UP, StreamOptions, deduplicate, for_each_increment, maintain_table
+
+_LABELLED_SCHEMA = struct_of(
+    loan_id=TEXT,
+    application_id=BIGINT,
+    received_ts=TIMESTAMP,
+    default_flag=INT,
+    reported_ts=TIMESTAMP,
+    n_reports=BIGINT,
+    corrected=BOOLEAN,
 )
+_TALLY_KEYS = ("loan_id", "day", "variant")
 _COUNTS = ("n_unlabelled", *CELLS)
-_DAILY_SCHEMA = f"day date, variant string, {', '.join(f'{name} bigint' for name in _COUNTS)}, accuracy double"
+_DAILY_SCHEMA = struct_of(day=DATE, variant=TEXT, **dict.fromkeys(_COUNTS, BIGINT), accuracy=DOUBLE)
 
 
-def run_latest_scores(spark: SparkSession, input_path: str, output_path: str, pace: Pace = Pace()) -> DataFrame:
+def run_latest_scores(
+    spark: SparkSession, input_path: str, output_path: str, options: StreamOptions = CATCH_UP
+) -> DataFrame:
     """Keep a table of each loan's newest score; a late, older prediction only raises its count."""
-    predictions = PREDICTIONS.stream(spark, input_path, pace.files_per_batch)
-    newest = F.max(F.struct("prediction_timestamp", "prediction_id", "run_id", "variant", SCORE))
+    predictions = PREDICTIONS.stream(spark, input_path, options.files_per_batch)
     loans = (
-        predictions.where(F.isnotnull("loan_id") & is_probability())
-        .dropDuplicates(["prediction_id"])
+        deduplicate(predictions.where(F.isnotnull("loan_id") & is_probability()), "prediction_id", options)
         .groupBy("loan_id")
-        .agg(newest.alias("newest"), F.count("*").alias("n_predictions"), F.min("prediction_timestamp").alias("first_scored_ts"))
+        .agg(
+            F.max(F.struct("prediction_timestamp", "prediction_id", "run_id", "variant", SCORE)).alias("newest"),
+            F.count("*").alias("n_predictions"),
+            F.min("prediction_timestamp").alias("first_scored_ts"),
+        )
         .select(
             "loan_id",
             *(f"newest.{name}" for name in ("prediction_id", "run_id", "variant", SCORE, "prediction_timestamp")),
@@ -38,88 +50,74 @@ def run_latest_scores(spark: SparkSession, input_path: str, output_path: str, pa
             "first_scored_ts",
         )
     )
-    return maintain_table(loans, output_path, ["loan_id"], pace)
+    return maintain_table(loans, ["loan_id"], output_path, options)
 
 
 def run_outcome_merge(
-    spark: SparkSession, applications_path: str, outcomes_path: str, output_path: str, pace: Pace = Pace()
+    spark: SparkSession, applications_path: str, outcomes_path: str, output_path: str, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
     """Start a table from each loan's latest application, and keep its label at the latest report."""
     table = KeyedTable(spark, output_path, ["loan_id"], _LABELLED_SCHEMA)
     if table.last_version() is None:
-        latest = (
-            APPLICATIONS.read(spark, applications_path)
-            .where(F.isnotnull("loan_id"))
-            .groupBy("loan_id")
-            .agg(F.max(F.struct("received_ts", "application_id")).alias("latest"))
-        )
-        table.replace(latest.selectExpr("loan_id", "latest.*", "0L as n_reports", "false as corrected").to(table.read().schema))
+        table.replace(_without_reports(APPLICATIONS.read(spark, applications_path)), version=0)
 
-    reports = (
-        valid_reports(OUTCOMES.stream(spark, outcomes_path, pace.files_per_batch))
-        .dropDuplicates(["outcome_id"])
+    reports = valid_reports(OUTCOMES.stream(spark, outcomes_path, options.files_per_batch))
+    labels = (
+        deduplicate(reports, "outcome_id", options)
         .groupBy("loan_id")
-        .agg(latest_report().alias("latest"), F.count("*").alias("n_reports"), (F.min(LABEL) < F.max(LABEL)).alias("corrected"))
+        .agg(
+            F.max(dated_report()).alias("latest"),
+            F.count("*").alias("n_reports"),
+            (F.min(LABEL) < F.max(LABEL)).alias("corrected"),
+        )
         .select("loan_id", f"latest.{LABEL}", "latest.reported_ts", "n_reports", "corrected")
     )
 
     def merge(changed: DataFrame, number: int) -> None:
-        known = table.read(before=number + 1).select("loan_id", "application_id", "received_ts")
-        table.upsert(known.join(changed, "loan_id"), number + 1)
+        version = number + 1
+        known = table.read(before=version).select("loan_id", "application_id", "received_ts")
+        table.upsert(known.join(changed, "loan_id"), version)
 
-    for_each_increment(reports, output_path, merge, pace)
+    for_each_increment(labels, "update", merge, output_path, options)
     return table.read()
 
 
 def run_performance_tracking(
-    spark: SparkSession, predictions_path: str, outcomes_path: str, output_path: str, pace: Pace = Pace()
+    spark: SparkSession, predictions_path: str, outcomes_path: str, output_path: str, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
     """Keep each variant's daily confusion counts current while predictions and outcomes both stream in.
 
     A newer report relabels all of a loan's predictions, which a stream-to-stream join cannot take
     back. So the table ``loans`` keeps a tally per loan, day and variant, and the loan's latest
-    report. Each increment withdraws from the daily counts what its loans had contributed, and adds
-    what they contribute now.
+    report. Each increment withdraws from the table ``daily`` what its loans had contributed, and
+    adds what they contribute now.
     """
-    predictions = (
-        PREDICTIONS.stream(spark, predictions_path, pace.files_per_batch)
-        .where(F.isnotnull("variant") & is_probability())
-        .select(F.col("prediction_id").alias("id"), "loan_id", day_of("prediction_timestamp"), "variant", SCORE)
+    predictions = PREDICTIONS.stream(spark, predictions_path, options.files_per_batch)
+    decisions = predictions.where(F.isnotnull("variant") & is_probability()).select(
+        *("prediction_id", "loan_id", day_of("prediction_timestamp"), "variant"),
+        predicts_default().cast("bigint").alias("flagged"),
+        (~predicts_default()).cast("bigint").alias("cleared"),
     )
-    reports = valid_reports(OUTCOMES.stream(spark, outcomes_path, pace.files_per_batch)).withColumn("id", F.col("outcome_id"))
-    tallies = (
-        predictions.unionByName(reports, allowMissingColumns=True)
-        .withColumn("is_report", F.isnull("day"))
-        .dropDuplicates(["is_report", "id"])
-        .groupBy("loan_id", "day", "variant")
-        .agg(
-            F.count_if(predicts_default()).alias("flagged"),
-            F.count_if(~predicts_default()).alias("cleared"),
-            latest_report()[LABEL].alias(LABEL),
-        )
+    # A repeated report cannot change which one is the latest, so only the predictions need deduplicating.
+    reports = valid_reports(OUTCOMES.stream(spark, outcomes_path, options.files_per_batch))
+    arrivals = (
+        deduplicate(decisions, "prediction_id", options)
+        .drop("prediction_id")
+        .unionByName(reports.select("loan_id", dated_report().alias("report")), allowMissingColumns=True)
     )
-    loans = KeyedTable(spark, f"{output_path}/loans", ["loan_id", "day", "variant"], tallies.schema)
+    loans = KeyedTable(spark, f"{output_path}/loans", _TALLY_KEYS, arrivals.schema)
     daily = KeyedTable(spark, f"{output_path}/daily", ["day", "variant"], _DAILY_SCHEMA)
 
-    def update(changed: DataFrame, number: int) -> None:
-        loans.upsert(changed, number)
-        touched = loans.changes(number).select(F.col("loan_id").alias("touched")).distinct()
-
-        def contribution(before: int, sign: int) -> DataFrame:
-            stored = loans.read(before)
-            return _daily_counts(stored.join(touched, stored["loan_id"].eqNullSafe(touched["touched"]), "left_semi"), sign)
-
-        totals = (
-            daily.read(before=number)
-            .drop("accuracy")
-            .union(contribution(before=number, sign=-1))
-            .union(contribution(before=number + 1, sign=1))
-            .groupBy("day", "variant")
-            .agg(*(F.sum(name).alias(name) for name in _COUNTS))
-        )
-        daily.replace(totals.withColumn("accuracy", accuracy()), number)
+    def update(arrived: DataFrame, number: int) -> None:
+        with cached(_tallies(arrived)) as new, cached(loans.read(before=number).join(new, "loan_id", "semi")) as old:
+            current = old.unionByName(new)
+            loans.upsert(_tallies(current), number)
+            changes = _daily_counts(old, sign=-1).union(_daily_counts(current, sign=1))
+            parts = daily.read(before=number).drop("accuracy").unionByName(changes)
+            totals = parts.groupBy("day", "variant").agg(*(F.sum(name).alias(name) for name in _COUNTS))
+            daily.replace(totals.withColumn("accuracy", accuracy()), number)
 
-    for_each_increment(tallies, output_path, update, pace)
+    for_each_increment(arrivals, "append", update, output_path, options)
     return daily.read()
 
 
@@ -130,7 +128,8 @@ def latest_score_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each applied-for loan with its latest reported outcome: the labels for monitoring and retraining."""
-    return run_outcome_merge(spark, APPLICATIONS.path(data_dir), OUTCOMES.path(data_dir), scratch_folder(spark, "outcomes"))
+    folder = scratch_folder(spark, "outcomes")
+    return run_outcome_merge(spark, APPLICATIONS.path(data_dir), OUTCOMES.path(data_dir), folder)
 
 
 def performance_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,10 +138,23 @@ def performance_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_performance_tracking(spark, PREDICTIONS.path(data_dir), OUTCOMES.path(data_dir), folder)
 
 
+def _without_reports(applications: DataFrame) -> DataFrame:
+    """Each loan's latest application, as a row of the labelled table before any report."""
+    loans = applications.where(F.isnotnull("loan_id")).groupBy("loan_id")
+    latest = loans.agg(F.max(F.struct("received_ts", "application_id")).alias("latest"))
+    return latest.selectExpr("loan_id", "latest.*", "0L as n_reports", "false as corrected").to(_LABELLED_SCHEMA)
+
+
+def _tallies(rows: DataFrame) -> DataFrame:
+    """One row per loan, day and variant with its decisions, and one per loan, without a day, with its latest report."""
+    sums = (F.sum(name).alias(name) for name in ("flagged", "cleared"))
+    return rows.groupBy(*_TALLY_KEYS).agg(*sums, F.max("report").alias("report"))
+
+
 def _daily_counts(tallies: DataFrame, sign: int) -> DataFrame:
-    """What some loans add to the daily counts. However often it is scored, a loan has a row per day and variant."""
+    """What some loans add to the daily counts. However often a loan is scored, the calendar bounds its tallies."""
     label = F.col(LABEL)
-    counts: dict[str, Column] = {
+    counts = {
         "n_unlabelled": sum_where(label.isNull(), F.col("flagged") + F.col("cleared")),
         "tn": sum_where(label == 0, "cleared"),
         "fp": sum_where(label == 0, "flagged"),
@@ -150,7 +162,7 @@ def _daily_counts(tallies: DataFrame, sign: int) -> DataFrame:
         "tp": sum_where(label == 1, "flagged"),
     }
     return (
-        tallies.withColumn(LABEL, F.max(LABEL).over(Window.partitionBy("loan_id")))
+        tallies.withColumn(LABEL, F.max("report").over(Window.partitionBy("loan_id"))[LABEL])
         .where(F.isnotnull("day"))
         .groupBy("day", "variant")
         .agg(*((sign * counts[name]).alias(name) for name in _COUNTS))

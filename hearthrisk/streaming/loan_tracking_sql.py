@@ -3,7 +3,8 @@
 from hearthrisk.plans.shared_sql import LATEST_LABELS, VALID_SCORES, category
 
 LATEST_SCORES = f"""
-select loan_id, prediction_id, run_id, variant, default_probability, prediction_timestamp, {category("p")} as risk_category,
+select loan_id, prediction_id, run_id, variant, default_probability, prediction_timestamp,
+    {category("p")} as risk_category,
     count(*) over loan as n_predictions, min(prediction_timestamp) over loan as first_scored_ts
 from {VALID_SCORES} where loan_id is not null window loan as (partition by loan_id)
 qualify row_number() over (partition by loan_id order by prediction_timestamp desc, prediction_id desc) = 1
@@ -16,7 +17,8 @@ from (
     select * from applications where loan_id is not null
     qualify row_number() over (partition by loan_id order by received_ts desc, application_id desc) = 1
 ) left join (
-    select loan_id, last(default_flag order by reported_ts, outcome_id) as default_flag, max(reported_ts) as reported_ts,
+    select loan_id, last(default_flag order by reported_ts, outcome_id) as default_flag,
+        max(reported_ts) as reported_ts,
         count(distinct outcome_id) as n_reports, count(distinct default_flag) as n_flags
     from outcomes where default_flag in (0, 1) group by loan_id
 ) using (loan_id)

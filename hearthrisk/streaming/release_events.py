@@ -9,9 +9,17 @@ from hearthrisk.functions.numbers import finite
 from hearthrisk.functions.times import iso_text
 from hearthrisk.policy import RELEASE_WORKFLOW
 from hearthrisk.sources.json_text import parse_json
+from hearthrisk.sources.schemas import TEXT, struct_of
 from hearthrisk.sources.storage import scratch_folder
-from hearthrisk.sources.tables import RELEASE_EVENTS, RELEASE_METRICS, TEXT, struct_of
-from hearthrisk.streaming.runner import Pace, maintain_table, run_writer, with_window_start
+from hearthrisk.sources.tables import RELEASE_EVENTS, RELEASE_METRICS
+from hearthrisk.streaming.runner import (
+    CATCH_UP,
+    StreamOptions,
+    deduplicate,
+    maintain_table,
+    run_writer,
+    with_window_start,
+)
 
 # The vocabulary of the workflow service's events and metrics.
 EVENT_SOURCE = "ci.workflow"
@@ -19,6 +27,7 @@ EXECUTION_EVENT = "Execution State Change"
 STAGE_EVENT = "Stage State Change"
 FINISHED_STATES = ("FAILED", "SUCCEEDED", "CANCELED")
 OUTCOME_METRICS = ("ExecutionSuccess", "ExecutionFailure")
+DURATION_METRIC = "Duration"
 TIMED_BUILDS = ("training", "testing", "data-validation")
 
 _DETAIL = struct_of(**dict.fromkeys(("workflow", "execution-id", "stage", "state"), TEXT))
@@ -40,51 +49,66 @@ def state_changes(events: DataFrame, event_type: str) -> DataFrame:
 
 
 def run_notifications(
-    spark: SparkSession, input_path: str, output_path: str, workflow: str = RELEASE_WORKFLOW, pace: Pace = Pace()
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    workflow: str = RELEASE_WORKFLOW,
+    options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
     """Write one JSON message to ``notifications`` for each event that ends an execution of the workflow."""
-    message = F.struct("workflow", "state", F.col("execution_id").alias("execution-id"), iso_text("event_ts").alias("timestamp"))
-    messages = (
-        state_changes(RELEASE_EVENTS.stream(spark, input_path, pace.files_per_batch), EXECUTION_EVENT)
-        .drop("stage")
-        .where((F.col("workflow") == workflow) & F.col("state").isin(*FINISHED_STATES))
-        .dropDuplicates(["event_id"])
-        .withColumn("message", F.to_json(message, {"ignoreNullFields": "false"}))
-    )
+    changes = state_changes(RELEASE_EVENTS.stream(spark, input_path, options.files_per_batch), EXECUTION_EVENT)
+    endings = changes.where((F.col("workflow") == workflow) & F.col("state").isin(*FINISHED_STATES)).drop("stage")
+    execution, moment = F.col("execution_id").alias("execution-id"), iso_text("event_ts").alias("timestamp")
+    message = F.to_json(F.struct("workflow", "state", execution, moment), {"ignoreNullFields": "false"})
+    messages = deduplicate(endings, "event_id", options).withColumn("message", message)
     path = f"{output_path}/notifications"
-    run_writer(spark, messages.writeStream.format("parquet").option("path", path), output_path, pace)
+    run_writer(spark, messages.writeStream.format("parquet").option("path", path), output_path, options)
     return spark.read.schema(messages.schema).parquet(path)
 
 
-def run_execution_tracking(spark: SparkSession, input_path: str, output_path: str, pace: Pace = Pace()) -> DataFrame:
+def run_execution_tracking(
+    spark: SparkSession, input_path: str, output_path: str, options: StreamOptions = CATCH_UP
+) -> DataFrame:
     """Keep a table of every execution's current state; on reading, each workflow's latest is marked."""
     keys = ["workflow", "execution_id"]
-    executions = _track_states(spark, input_path, output_path, EXECUTION_EVENT, keys, pace)
-    latest = executions.groupBy("workflow").agg(
-        F.max(F.struct("started_ts", "execution_id"))["execution_id"].alias("execution_id"), F.lit(True).alias("is_latest")
-    )
+    executions = _track_states(spark, input_path, output_path, EXECUTION_EVENT, keys, options)
+    last_started = F.max(F.struct("started_ts", "execution_id"))["execution_id"]
+    latest = executions.groupBy("workflow").agg(last_started.alias("execution_id"), F.lit(True).alias("is_latest"))
     return executions.join(latest, keys, "left").fillna({"is_latest": False})
 
 
-def run_stage_tracking(spark: SparkSession, input_path: str, output_path: str, pace: Pace = Pace()) -> DataFrame:
+def run_stage_tracking(
+    spark: SparkSession, input_path: str, output_path: str, options: StreamOptions = CATCH_UP
+) -> DataFrame:
     """Keep a table of the current state of every stage of every execution."""
-    return _track_states(spark, input_path, output_path, STAGE_EVENT, ["workflow", "execution_id", "stage"], pace)
+    return _track_states(spark, input_path, output_path, STAGE_EVENT, ["workflow", "execution_id", "stage"], options)
 
 
 def run_outcome_windows(
-    spark: SparkSession, input_path: str, output_path: str, workflow: str = RELEASE_WORKFLOW, pace: Pace = Pace()
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    workflow: str = RELEASE_WORKFLOW,
+    options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
     """Keep a table of the workflow's successful and failed executions in five-minute windows."""
     wanted = (F.col("resource") == workflow) & F.col("metric_name").isin(*OUTCOME_METRICS)
-    return _track_windows(spark, input_path, output_path, wanted, "metric_name", F.sum("metric_value").alias("total"), pace)
+    points = RELEASE_METRICS.stream(spark, input_path, options.files_per_batch).where(wanted)
+    return _track_windows(points, "metric_name", F.sum("metric_value").alias("total"), output_path, options)
 
 
 def run_duration_windows(
-    spark: SparkSession, input_path: str, output_path: str, workflow: str = RELEASE_WORKFLOW, pace: Pace = Pace()
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    workflow: str = RELEASE_WORKFLOW,
+    options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
     """Keep a table of the mean duration of the workflow's builds in five-minute windows."""
-    wanted = F.col("resource").isin([f"{workflow}-{build}" for build in TIMED_BUILDS]) & (F.col("metric_name") == "Duration")
-    return _track_windows(spark, input_path, output_path, wanted, "resource", F.avg("metric_value").alias("avg_seconds"), pace)
+    builds = [f"{workflow}-{build}" for build in TIMED_BUILDS]
+    wanted = F.col("resource").isin(builds) & (F.col("metric_name") == DURATION_METRIC)
+    points = RELEASE_METRICS.stream(spark, input_path, options.files_per_batch).where(wanted)
+    return _track_windows(points, "resource", F.avg("metric_value").alias("avg_seconds"), output_path, options)
 
 
 def event_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,12 +137,11 @@ def metric_window_avg(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _track_states(
-    spark: SparkSession, input_path: str, output_path: str, event_type: str, keys: Sequence[str], pace: Pace
+    spark: SparkSession, input_path: str, output_path: str, event_type: str, keys: Sequence[str], options: StreamOptions
 ) -> DataFrame:
+    changes = state_changes(RELEASE_EVENTS.stream(spark, input_path, options.files_per_batch), event_type)
     states = (
-        state_changes(RELEASE_EVENTS.stream(spark, input_path, pace.files_per_batch), event_type)
-        .dropna(subset=[*keys, "state"])
-        .dropDuplicates(["event_id"])
+        deduplicate(changes.dropna(subset=[*keys, "state"]), "event_id", options)
         .groupBy(*keys)
         .agg(
             F.max(F.struct("event_ts", "event_id", "state"))["state"].alias("state"),
@@ -127,13 +150,11 @@ def _track_states(
             F.count("*").alias("n_events"),
         )
     )
-    return maintain_table(states, output_path, keys, pace)
+    return maintain_table(states, keys, output_path, options)
 
 
-def _track_windows(
-    spark: SparkSession, input_path: str, output_path: str, wanted: Column, key: str, figure: Column, pace: Pace
-) -> DataFrame:
-    points = RELEASE_METRICS.stream(spark, input_path, pace.files_per_batch)
-    measured = points.where(wanted & finite("metric_value").isNotNull()).dropDuplicates(["point_id"])
-    windows = with_window_start(measured, "metric_ts").groupBy("window_start", key).agg(F.count("*").alias("n_points"), figure)
-    return maintain_table(windows, output_path, ["window_start", key], pace)
+def _track_windows(points: DataFrame, key: str, figure: Column, output_path: str, options: StreamOptions) -> DataFrame:
+    measured = deduplicate(points.where(finite("metric_value").isNotNull()), "point_id", options)
+    keys = ["window_start", key]
+    windows = with_window_start(measured, "metric_ts").groupBy(*keys).agg(F.count("*").alias("n_points"), figure)
+    return maintain_table(windows, keys, output_path, options)

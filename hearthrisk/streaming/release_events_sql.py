@@ -3,7 +3,8 @@
 
 def _state_changes(event_type: str) -> str:
     return f"""(
-        select distinct event_id, event_ts, event ->> '$.detail.workflow' as workflow, event ->> '$.detail.state' as state,
+        select distinct event_id, event_ts,
+            event ->> '$.detail.workflow' as workflow, event ->> '$.detail.state' as state,
             event ->> '$.detail."execution-id"' as execution_id, event ->> '$.detail.stage' as stage
         from (select *, try_cast(payload as json) as event from ci_events)
         where (event ->> '$.source') = 'ci.workflow' and (event ->> '$."detail-type"') = '{event_type}'

@@ -14,9 +14,10 @@ from hearthrisk.session import cached
 from hearthrisk.sources import sinks
 from hearthrisk.sources.bundles import BOOSTED, FOREST, ModelBundle, load_bundle, load_bundles
 from hearthrisk.sources.requests import accepted_loans, refused_requests, unpack_requests
+from hearthrisk.sources.schemas import BIGINT, INT, TEXT, struct_of
 from hearthrisk.sources.storage import scratch_folder
-from hearthrisk.sources.tables import BIGINT, INT, MODEL_BUNDLES, REQUESTS, TEXT, struct_of
-from hearthrisk.streaming.runner import Pace, for_each_increment
+from hearthrisk.sources.tables import MODEL_BUNDLES, REQUESTS
+from hearthrisk.streaming.runner import CATCH_UP, StreamOptions, deduplicate, for_each_increment
 
 SERVED_SCHEMA = struct_of(request_id=BIGINT, pos=INT, model_name=TEXT, **PREDICTION_FIELDS)
 AB_WEIGHTS = {FOREST: 1.0, BOOSTED: 3.0}
@@ -37,11 +38,16 @@ def score_requests(loans: DataFrame, bundles: Sequence[ModelBundle], weights: Ma
 
 
 def run_request_scoring(
-    spark: SparkSession, input_path: str, output_path: str, model_path: str, model_name: str = BOOSTED, pace: Pace = Pace()
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    model_path: str,
+    model_name: str = BOOSTED,
+    options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
     """Score each request once into the table ``predictions``; refused requests go to ``errors``."""
     bundle = load_bundle(spark, model_path, model_name)
-    return _serve(spark, input_path, output_path, [bundle], {bundle.name: 1.0}, pace)
+    return _serve(spark, input_path, output_path, [bundle], {bundle.name: 1.0}, options)
 
 
 def run_ab_scoring(
@@ -50,10 +56,10 @@ def run_ab_scoring(
     output_path: str,
     bundles_path: str,
     weights: Mapping[str, float] = AB_WEIGHTS,
-    pace: Pace = Pace(),
+    options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
     """Score each request with one of several saved models, chosen by their traffic weights."""
-    return _serve(spark, input_path, output_path, load_bundles(spark, bundles_path, tuple(weights)), weights, pace)
+    return _serve(spark, input_path, output_path, load_bundles(spark, bundles_path, tuple(weights)), weights, options)
 
 
 def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +81,7 @@ def _serve(
     output_path: str,
     bundles: Sequence[ModelBundle],
     weights: Mapping[str, float],
-    pace: Pace,
+    options: StreamOptions,
 ) -> DataFrame:
     def handle(requests: DataFrame, number: int) -> None:
         with cached(unpack_requests(requests)) as unpacked:
@@ -83,6 +89,6 @@ def _serve(
             sinks.write(predictions, f"{output_path}/predictions", f"increment={number}")
             sinks.write(refused_requests(unpacked), f"{output_path}/errors", f"increment={number}")
 
-    requests = REQUESTS.stream(spark, input_path, pace.files_per_batch).dropDuplicates(["request_id"])
-    for_each_increment(requests, output_path, handle, pace, mode="append")
+    requests = deduplicate(REQUESTS.stream(spark, input_path, options.files_per_batch), "request_id", options)
+    for_each_increment(requests, "append", handle, output_path, options)
     return sinks.read_complete(spark, f"{output_path}/predictions/increment=*", SERVED_SCHEMA)

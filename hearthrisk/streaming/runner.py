@@ -1,14 +1,16 @@
 """Running a stream so that it can stop at any moment and resume without losing or doubling rows.
 
-Rows count however late they come and whenever they are redelivered, so no job sets a watermark.
-State is therefore kept on disk, in RocksDB, rather than on the executors' heaps. A job's
-checkpoint lies inside its output folder, because neither is of use without the other.
+Rows count however late they come, so no job sets a watermark on the time of an event. State is
+therefore kept on disk, in RocksDB, rather than on the executors' heaps. A job's checkpoint lies
+inside its output folder, because neither is of use without the other.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -16,22 +18,51 @@ from pyspark.sql.streaming import DataStreamWriter
 from hearthrisk.policy import METRIC_WINDOW
 from hearthrisk.sources.keyed_table import KeyedTable
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 @dataclass(frozen=True)
-class Pace:
-    """By default a job works off the files that have arrived and ends; with an ``interval`` it keeps running."""
+class StreamOptions:
+    """How a job follows its input.
+
+    By default it works off the files that have arrived and ends; with an ``interval`` it keeps running.
+    It remembers every id, unless a ``redelivery_horizon`` says how long after a row its copies can come.
+    """
 
     files_per_batch: int | None = None
     interval: str | None = None
+    redelivery_horizon: str | None = None
+
+
+CATCH_UP = StreamOptions()
+
+
+def deduplicate(log: DataFrame, row_id: str, options: StreamOptions) -> DataFrame:
+    """Each row of a streamed log once.
+
+    On a stream ``dropDuplicates`` shuffles every copy, so a storm of redeliveries would land on one
+    task. The copies within each Arrow batch are dropped before the shuffle.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[row_id], return_index=True)[1])
+
+    thinned = log.mapInArrow(first_copies, log.schema)
+    if options.redelivery_horizon is None:
+        return thinned.dropDuplicates([row_id])
+    # The watermark follows the time of arrival, so it lets ids expire but finds no row too late.
+    timed = thinned.withColumn("_arrival", F.current_timestamp()).withWatermark("_arrival", options.redelivery_horizon)
+    return timed.dropDuplicatesWithinWatermark([row_id]).drop("_arrival")
 
 
-def run_writer(spark: SparkSession, writer: DataStreamWriter, output_path: str, pace: Pace) -> None:
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+def run_writer(spark: SparkSession, writer: DataStreamWriter, output_path: str, options: StreamOptions) -> None:
+    trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     with _state_on_disk(spark):
         query = writer.option("checkpointLocation", f"{output_path}/_checkpoint").trigger(**trigger).start()
     try:
@@ -41,16 +72,16 @@ def run_writer(spark: SparkSession, writer: DataStreamWriter, output_path: str,
 
 
 def for_each_increment(
-    stream: DataFrame, output_path: str, handle: Callable[[DataFrame, int], None], pace: Pace, mode: str = "update"
+    stream: DataFrame, mode: str, handle: Callable[[DataFrame, int], None], output_path: str, options: StreamOptions
 ) -> None:
     """Pass each micro-batch and its number to ``handle``, which must be safe to repeat for a number."""
-    run_writer(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(handle), output_path, pace)
+    run_writer(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(handle), output_path, options)
 
 
-def maintain_table(aggregate: DataFrame, output_path: str, keys: Sequence[str], pace: Pace) -> DataFrame:
+def maintain_table(aggregate: DataFrame, keys: Sequence[str], output_path: str, options: StreamOptions) -> DataFrame:
     """Upsert the changed groups of a streaming aggregation into a stored table, and return that table."""
     table = KeyedTable(aggregate.sparkSession, output_path, keys, aggregate.schema)
-    for_each_increment(aggregate, output_path, table.upsert, pace)
+    for_each_increment(aggregate, "update", table.upsert, output_path, options)
     return table.read()
 
 

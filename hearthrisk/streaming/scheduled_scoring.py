@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthrisk.functions.times import utc_now
 from hearthrisk.operators.run_results import summarize
-from hearthrisk.plans.scoring import SCORES_SCHEMA, write_scored_batches
+from hearthrisk.plans.scoring import SCORES_SCHEMA, score_applications, write_scored_batches
 from hearthrisk.plans.stages import new_run_id
 from hearthrisk.sources import sinks
 from hearthrisk.sources.bundles import BOOSTED, load_bundle
 from hearthrisk.sources.storage import matching_paths, write_document
 from hearthrisk.sources.tables import APPLICATIONS
-from hearthrisk.streaming.runner import Pace, for_each_increment
+from hearthrisk.streaming.runner import CATCH_UP, for_each_increment
 
 
 def run_scheduled_scoring(
@@ -33,17 +33,18 @@ def run_scheduled_scoring(
         begun = matching_paths(spark, f"{output_path}/runs/*/increment={number}")
         run_path = begun[0] if begun else f"{output_path}/runs/{prefix}/increment={number}"
         notice["result_paths"].append(run_path)
-        write_scored_batches(applications, bundle, run_path)
+        write_scored_batches(score_applications(applications, bundle), run_path)
 
     try:
         bundle = load_bundle(spark, model_path, model_name)
-        for_each_increment(APPLICATIONS.stream(spark, input_path), output_path, handle, Pace(), mode="append")
+        for_each_increment(APPLICATIONS.stream(spark, input_path), "append", handle, output_path, CATCH_UP)
         notice["status"] = "COMPLETED"
     except Exception as error:
         notice["error"] = str(error)
         raise
     finally:
-        write_document(spark, f"{output_path}/notices/{new_run_id(prefix)}.json", {**notice, "time": utc_now().isoformat()})
+        notice["time"] = utc_now().isoformat()
+        write_document(spark, f"{output_path}/notices/{new_run_id(prefix)}.json", notice)
     return summarize(scored_so_far(spark, output_path), "batch_id")
 
 

@@ -18,7 +18,8 @@ ODD_TEXTS = (None, "", " ", "Unknown", "unknown", "é", "é", "Ａ", "\U0001f3e
 ODD_NAMES = ("", "007", "7", "a/b=c%d", "..", "_hidden", "größe", "x" * 300, "__HIVE_DEFAULT_PARTITION__")
 # The second of these does not exist on clocks in New York.
 ODD_TIMES = (datetime(2024, 3, 2), datetime(2024, 3, 10, 2, 30), datetime(2024, 4, 28, 23, 59, 59, 999999))
-ODD_FIELDS = ("", " ", " 12 ", "+7", "1e3", "1e999", ".5", "5.", "NaN", "1d", "0x10", '"3"', '"a,b"', '""', '"open', "1,2")
+ODD_FIELDS = ("", " ", " 12 ", "+7", "1e3", "1e999", ".5", "5.", "NaN", "1d", "0x10")
+ODD_QUOTING = ('"3"', '"a,b"', '""', '"open', "1,2")
 
 NEVER_NULL = {"batch_id", "run_id", "file_name", "metric_name", "log_group"}
 LOGS = {"predictions", "outcomes", "requests", "invocations", "ci_events", "ci_metrics", "ci_logs"}
@@ -54,11 +55,12 @@ def _spoil_column(rows: list[dict], table: str, field: pa.Field, chance: random.
 def _odd_value(field: pa.Field, value, chance: random.Random):
     if field.name == "line":
         fields = value.split(",")
-        fields[chance.randrange(len(fields))] = chance.choice(ODD_FIELDS)
+        fields[chance.randrange(len(fields))] = chance.choice(ODD_FIELDS + ODD_QUOTING)
         return ",".join(fields)
     if field.name in ("body", "payload"):
         text = value or ""
-        return chance.choice((None, "", text[:-1], text + " x", text + text, f" {text}\n", text.replace("\n", "\r\n\n")))
+        with_blank_lines = text.replace("\n", "\r\n\n")
+        return chance.choice((None, "", text[:-1], text + " x", text + text, f" {text}\n", with_blank_lines))
     if field.name == "line_no":
         return value
     if pa.types.is_timestamp(field.type):

@@ -26,8 +26,8 @@ def assert_matches_sql(result, sql: str, data_dir: str, tolerance: float = 1e-9)
 def assert_same_rows(actual: list[dict], expected: list[dict], tolerance: float = 1e-9) -> None:
     assert len(actual) == len(expected)
     for found, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
-        different = {name: (found[name], wanted[name]) for name in wanted if not _same(found[name], wanted[name], tolerance)}
-        assert not different, f"(found, expected) {different} in {wanted}"
+        for name in wanted:
+            assert _same(found[name], wanted[name], tolerance), f"{name} is {found[name]!r}; expected {wanted}"
 
 
 def rows_of(result) -> list[dict]:
