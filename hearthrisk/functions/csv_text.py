@@ -6,7 +6,7 @@ expressions accept none of that, and can tell which field is at fault.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegerType, StringType
+from pyspark.sql.types import IntegerType, NumericType, StructType
 
 from hearthrisk.functions.numbers import finite
 
@@ -15,6 +15,9 @@ _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
 _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _INTEGER = r"\A *+[+-]?+\d++ *+\z"
 _DECIMAL = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
+# Numbers as nearly all lines write them: empty, or too short to overflow.
+_PLAIN_INTEGER = r"\d{0,9}+"
+_PLAIN_DECIMAL = r"(?:-?+\d{1,99}+(?:\.\d*+)?+)?+"
 
 
 def split_fields(line: Column) -> Column:
@@ -28,15 +31,32 @@ def split_fields(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), F.transform(quoted_fields, unquoted))
 
 
-def typed_value(text: Column, data_type: DataType) -> Column:
-    """The field as ``data_type``; null if it is empty or is not a finite number of that type."""
-    if isinstance(data_type, StringType):
-        return F.when(text != "", text)
-    if isinstance(data_type, IntegerType):
-        return F.when(text.rlike(_INTEGER), text.try_cast("int"))
-    return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
+def read_record(fields: str, schema: StructType) -> Column:
+    """The array column ``fields`` as a struct of ``schema``, or null unless they all fit it. Empty fields are null."""
+    values = (
+        f"try_cast(nullif(get({fields}, {index}), '') as {field.dataType.simpleString()}) as `{field.name}`"
+        for index, field in enumerate(schema)
+    )
+    fits = (F.array_size(fields) == len(schema)) & first_bad_number(fields, schema).isNull()
+    return F.when(fits, F.expr(f"struct({', '.join(values)})"))
 
 
-def is_bad_number(text: Column, value: Column) -> Column:
-    """Whether a field held something that ``typed_value`` could not read."""
-    return value.isNull() & text.isNotNull() & (F.trim(text) != "")
+def first_bad_number(fields: str, schema: StructType) -> Column:
+    """The name of the leftmost number field that is neither empty nor a finite number of its type, if any.
+
+    One pattern over all number fields clears the usual line. Only the other lines are examined field
+    by field, which costs several times as much.
+    """
+    numbers = {index: field for index, field in enumerate(schema) if isinstance(field.dataType, NumericType)}
+    are_integers = [isinstance(field.dataType, IntegerType) for field in numbers.values()]
+    texts = F.expr(f"array({', '.join(f'get({fields}, {index})' for index in numbers)})")
+    plain = ",".join(_PLAIN_INTEGER if is_integer else _PLAIN_DECIMAL for is_integer in are_integers)
+
+    def is_bad(text: Column, is_integer: Column) -> Column:
+        integer = text.rlike(_INTEGER) & text.try_cast("int").isNotNull()
+        decimal = text.rlike(_DECIMAL) & finite(text.try_cast("double")).isNotNull()
+        return (F.trim(text) != "") & ~F.when(is_integer, integer).otherwise(decimal)
+
+    place = F.array_position(F.zip_with(texts, F.lit(are_integers), is_bad), True).cast("int") - 1
+    name = F.get(F.lit([field.name for field in numbers.values()]), place)
+    return F.when(~F.array_join(texts, ",", "").rlike(rf"\A{plain}\z"), name)

@@ -2,9 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
-
-from hearthrisk.sources.schemas import BIGINT, TEXT, struct_of
+from pyspark.sql.types import DataType, StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
@@ -18,6 +16,7 @@ def parse_json(text: Column, data_type: DataType) -> Column:
     """
     checksum = F.xxhash64(text)
     envelope = F.concat(F.lit('{"value":'), text, F.lit(',"checksum":'), checksum.cast("string"), F.lit("}"))
-    parsed = F.from_json(envelope, struct_of(value=data_type, checksum=BIGINT, corrupt=TEXT), _STRICT)
+    schema = StructType().add("value", data_type).add("checksum", "long").add("corrupt", "string")
+    parsed = F.from_json(envelope, schema, _STRICT)
     whole = F.filter(F.array(parsed), lambda read: read["corrupt"].isNull() & (read["checksum"] == checksum))
     return F.get(whole, 0)["value"]

@@ -12,7 +12,7 @@ from hearthrisk.operators.joins import hot_keys, salted_join
 from hearthrisk.operators.running import running_totals
 from hearthrisk.policy import UNKNOWN
 
-# A literal list is searched from its start, so more classes than this are joined or hashed instead.
+# A literal map is searched from its start, so more classes than this are joined or hashed instead.
 MAX_LISTED_CLASSES = 500
 # A model carries its classes to every executor, so it cannot have more than this.
 MAX_MODEL_CLASSES = 1_000_000
@@ -58,7 +58,7 @@ def model_classes(classes: DataFrame, columns: Sequence[str]) -> dict[str, tuple
 
 def class_code(text: Column, classes: Sequence[str]) -> Column:
     """The code of the text. Null and unseen text take that of ``Unknown``, or else the first."""
-    return F.coalesce(_position(text, classes), F.lit(classes.index(UNKNOWN) if UNKNOWN in classes else 0))
+    return F.coalesce(_position(text, classes), F.lit(_fallback_code(classes)))
 
 
 def known_or_unknown(column: str, classes: Sequence[str]) -> Column:
@@ -71,9 +71,9 @@ def encoding_report(rows: DataFrame, encoders: Mapping[str, Sequence[str]]) -> D
     text = F.col("value")
 
     def treatment(classes: Sequence[str]) -> Column:
-        code = class_code(text, classes)
         seen = _position(text, classes).isNotNull()
-        return F.struct(seen.alias("seen"), F.get(_literal(classes), code).alias("class_value"), code.alias("code"))
+        given = F.when(seen, text).otherwise(classes[_fallback_code(classes)])
+        return F.struct(seen.alias("seen"), given.alias("class_value"), class_code(text, classes).alias("code"))
 
     by_column = [F.when(F.col("column_name") == name, treatment(classes)) for name, classes in encoders.items()]
     counts = value_counts(rows.fillna(UNKNOWN, list(encoders)), list(encoders))
@@ -89,15 +89,16 @@ def _list_classes(classes: DataFrame, columns: Sequence[str], limit: int) -> dic
     return {name: tuple(sorted(value for column, value in found if column == name)) for name in columns}
 
 
-def _literal(classes: Sequence[str]) -> Column:
-    # One literal that Catalyst folds into an array, rather than one expression per class.
-    return F.from_json(F.lit(json.dumps(list(classes))), "array<string>")
+def _fallback_code(classes: Sequence[str]) -> int:
+    return classes.index(UNKNOWN) if UNKNOWN in classes else 0
 
 
 def _position(text: Column, classes: Sequence[str]) -> Column:
     """The index of the text among the classes, or null."""
     if len(classes) <= MAX_LISTED_CLASSES:
-        return F.nullifzero(F.array_position(_literal(classes), text)).cast("int") - 1
+        # One literal that Catalyst folds into a map, rather than two expressions per class.
+        codes = json.dumps({value: code for code, value in enumerate(classes)})
+        return F.try_element_at(F.from_json(F.lit(codes), "map<string, int>"), text)
 
     @F.pandas_udf("int")
     def hashed_position(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -36,10 +36,21 @@ def dated_report() -> Column:
     return F.struct("reported_ts", "outcome_id", LABEL)
 
 
+def latest_applications(applications: DataFrame, *columns: str) -> DataFrame:
+    """One row per loan, with the id, the time and the given columns of its latest application."""
+    latest = F.max(F.struct("received_ts", "application_id", *columns)).alias("latest")
+    return applications.where(F.isnotnull("loan_id")).groupBy("loan_id").agg(latest).select("loan_id", "latest.*")
+
+
+def join_loans(predictions: DataFrame, loans: DataFrame, how: str = "inner") -> DataFrame:
+    """Join predictions to a table with one row per loan, of which a few may have been scored endlessly."""
+    return salted_join(predictions, loans, "loan_id", hot_keys(predictions, "loan_id"), ["prediction_id"], how)
+
+
 def with_latest_labels(predictions: DataFrame, outcomes: DataFrame, how: str = "inner") -> DataFrame:
     """Join each prediction to the latest report on its loan."""
     labels = valid_reports(outcomes).groupBy("loan_id").agg(F.max(dated_report())[LABEL].alias(LABEL))
-    return salted_join(predictions, labels, "loan_id", hot_keys(predictions, "loan_id"), ["prediction_id"], how)
+    return join_loans(predictions, labels, how)
 
 
 def labelled_scores(predictions: DataFrame, outcomes: DataFrame, *columns: Column | str) -> DataFrame:

@@ -63,10 +63,10 @@ def _quantiles(value_at: str, n: str, fractions: Sequence[Fraction], interpolate
     """An array of quantiles, from SQL for the count and a template for the value at a position."""
 
     def quantile(fraction: Fraction) -> str:
-        steps = f"(bigint({n}) - 1) * {fraction.numerator}"
-        lower, upper = (value_at.format(f"{steps} div {fraction.denominator} + {offset}") for offset in (0, 1))
-        weight = f"({steps} % {fraction.denominator} / {fraction.denominator})"
-        between = f"if({weight} = 0 or {lower} = {upper}, {lower}, {lower} * (1 - {weight}) + {upper} * {weight})"
+        steps, whole = f"(bigint({n}) - 1) * {fraction.numerator}", fraction.denominator
+        lower, upper = (value_at.format(f"({steps} + {round_up}) div {whole}") for round_up in (0, whole - 1))
+        weight = f"({steps} % {whole} / {whole})"
+        between = f"if({lower} = {upper}, {lower}, {lower} * (1 - {weight}) + {upper} * {weight})"
         return between if interpolate else lower
 
     return F.expr(f"array({', '.join(map(quantile, fractions))})")

@@ -119,10 +119,18 @@ def with_explanations(rows: DataFrame, bundle: ModelBundle) -> DataFrame:
     )
 
 
+def summarize_contributions(
+    explained: DataFrame, bundle: ModelBundle, aggregate: Callable[[Column], Column]
+) -> dict[str, float | None]:
+    """An aggregate of each feature's contributions over all rows."""
+    figures = (aggregate(F.get("contributions", index)).alias(item.name) for index, item in enumerate(bundle.inputs))
+    return explained.agg(*figures).first().asDict()
+
+
 def explainability_report(explained: DataFrame, bundle: ModelBundle) -> dict:
     """How much each feature moves a score on average, the strongest first."""
-    means = explained.selectExpr(*(f"avg(abs(contributions[{index}]))" for index in range(len(bundle.inputs)))).first()
-    ranked = sorted(zip((item.name for item in bundle.inputs), means), key=lambda pair: -(pair[1] or 0))
+    strengths = summarize_contributions(explained, bundle, lambda contribution: F.avg(F.abs(contribution)))
+    ranked = sorted(strengths.items(), key=lambda pair: -(pair[1] or 0))
     return {"model_name": bundle.name, "mean_absolute_contribution": dict(ranked)}
 
 

@@ -11,7 +11,7 @@ from hearthrisk.functions.risk import LABEL, SCORE, age_group
 from hearthrisk.operators.classification import count_cells, decision_metrics, decline_totals
 from hearthrisk.operators.quantiles import quantile_values
 from hearthrisk.operators.ranking import auc_by
-from hearthrisk.policy import DECLINE_FROM, MIN_GROUP_SIZE
+from hearthrisk.policy import DECLINE_FROM, MIN_GROUP_SIZE, MIN_IMPACT_RATIO
 
 SEGMENTS = ("loan_amount_quintile", "state", "loan_purpose")
 
@@ -54,10 +54,22 @@ def age_group_parity(
         .withColumns({"n": F.expr("tn + fp + fn + tp"), **decision_metrics()})
         .where(F.col("n") >= min_size)
     )
-    impact = F.try_divide("approval_rate", F.max("approval_rate").over(Window.partitionBy(*by)))
-    return rates.select(
-        *by, "age_group", "n", "approval_rate", "recall", "false_positive_rate", impact.alias("impact_ratio")
-    )
+    return rates.select(*by, "age_group", "n", "approval_rate", "recall", "false_positive_rate", _impact_ratio(by))
+
+
+def age_group_approvals(
+    scored: DataFrame, by: Sequence[str], threshold: float = DECLINE_FROM, min_size: int = MIN_GROUP_SIZE
+) -> DataFrame:
+    """The part of ``age_group_parity`` that needs no labels, and whether a group suffers an ``adverse_impact``."""
+    approved = (F.col(SCORE) < threshold).cast("int")
+    groups = _in_age_groups(scored).groupBy(*by, "age_group")
+    rates = groups.agg(F.count("*").alias("n"), F.avg(approved).alias("approval_rate")).where(F.col("n") >= min_size)
+    return rates.select("*", _impact_ratio(by)).withColumn("adverse_impact", F.col("impact_ratio") < MIN_IMPACT_RATIO)
+
+
+def _impact_ratio(by: Sequence[str]) -> Column:
+    """Over the four age groups: the approval rate relative to the highest."""
+    return F.try_divide("approval_rate", F.max("approval_rate").over(Window.partitionBy(*by))).alias("impact_ratio")
 
 
 def _in_age_groups(scored: DataFrame) -> DataFrame:

@@ -7,13 +7,15 @@ be shipped with the tasks.
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import product
 
 import numpy as np
 
 Tree = Mapping[str, np.ndarray]
 
-# Trees times rows walked at once; the working set then stays in the processor's cache.
-_BLOCK_CELLS = 1 << 15
+# Rows and trees walked at once; their inputs and nodes then stay in the processor's cache.
+_BLOCK_ROWS = 2_048
+_BLOCK_TREES = 6
 
 
 def pack(trees: Sequence[Tree]) -> dict[str, np.ndarray]:
@@ -43,17 +45,16 @@ def running_leaf_sums(packed: Mapping[str, np.ndarray], inputs: np.ndarray) -> n
     The leaves are added in tree order, so a row's result does not depend on its neighbours.
     """
     roots = packed["roots"]
-    sums = np.empty((len(inputs), len(roots)))
-    block_rows = max(_BLOCK_CELLS // len(roots), 1)
-    for start in range(0, len(inputs), block_rows):
-        block = inputs[start : start + block_rows]
-        row_starts = np.arange(0, block.size, block.shape[1])[:, None]
-        node = np.tile(roots, (len(block), 1))
+    leaves = np.empty((len(roots), len(inputs)))
+    for tree, row in product(range(0, len(roots), _BLOCK_TREES), range(0, len(inputs), _BLOCK_ROWS)):
+        trees, rows = slice(tree, tree + _BLOCK_TREES), slice(row, row + _BLOCK_ROWS)
+        block, node = inputs[rows], roots[trees, None]
+        row_starts = np.arange(0, block.size, block.shape[1])
         for _ in range(packed["depth"]):
             goes_right = block.take(row_starts + packed["feature"].take(node)) > packed["threshold"].take(node)
             node = packed["children"].take(2 * node + goes_right)
-        np.cumsum(packed["value"].take(node), axis=1, out=sums[start : start + block_rows])
-    return sums
+        leaves[trees, rows] = packed["value"].take(node)
+    return np.cumsum(leaves, axis=0, out=leaves).T
 
 
 def leaf_boxes(tree: Tree) -> Iterator[tuple[float, dict[int, tuple[float, float]]]]:

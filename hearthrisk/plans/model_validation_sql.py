@@ -1,6 +1,6 @@
 """The validation of the saved models, in DuckDB SQL."""
 
-from hearthrisk.plans import variant_validation_sql as tests
+from hearthrisk.plans import variant_validation_sql as figures
 from hearthrisk.plans.shared_sql import (
     ACCURACY,
     AUC,
@@ -29,11 +29,15 @@ select *, row_number() over (order by auc desc nulls last, model_name desc) = 1
 )
 """
 
+_OVERALL_RANKS = f"""(
+    select model_name, p, y, midrank as overall_rank from {ranked(f"({_BOTH_MODELS})", "model_name")}
+)"""
+
 # A loan's placement is its midrank among all loans less its midrank in its own class.
 MODEL_QUALITY = f"""
 with placed as (
     select *, overall_rank - midrank as placement
-    from {ranked(f'(select model_name, p, y, midrank as overall_rank from {ranked(f"({_BOTH_MODELS})", "model_name")})', "model_name, y")}
+    from {ranked(_OVERALL_RANKS, "model_name, y")}
 )
 select * exclude (f1) from (
     select model_name, count(*) as n, avg(placement) filter (y = 1) / nullif(sum(1 - y), 0) as auc,
@@ -62,18 +66,20 @@ def _section(table: str, section: str, item: str, metrics: str) -> str:
         from {long_form(f"({table})", metrics.split(), labels, '"@"::double')}"""
 
 
-_VERDICT = f"select *, coalesce(auc > 0.7e0, false) as passed from ({tests.ranking_of('prepared')})"
+_VERDICT = f"select *, coalesce(auc > 0.7e0, false) as passed from ({figures.ranking_of('prepared')})"
+_DECISION_METRICS = "precision recall false_positive_rate approval_rate"
 _SECTIONS = (
     _section(_VERDICT, "'overall'", "'all'", "n default_rate auc average_precision passed"),
-    _section(tests.confusion_of("prepared"), "'confusion'", "'all'", "tn fp fn tp"),
-    _section(tests.class_report_of("prepared"), "'classes'", "row_label", "precision recall f1 support"),
-    _section(tests.stability_of("prepared"), "segment", "segment_value", "auc default_rate n"),
-    _section(tests.age_risk_of("prepared"), "'bias'", "age_group", "avg_predicted actual_rate n"),
-    _section(tests.calibration_of("prepared"), "'calibration'", "bin", "avg_predicted actual_rate n"),
-    _section(tests.thresholds_of("prepared"), "'business'", "threshold", "precision recall false_positive_rate approval_rate"),
+    _section(figures.confusion_of("prepared"), "'confusion'", "'all'", "tn fp fn tp"),
+    _section(figures.class_report_of("prepared"), "'classes'", "row_label", "precision recall f1 support"),
+    _section(figures.stability_of("prepared"), "segment", "segment_value", "auc default_rate n"),
+    _section(figures.age_risk_of("prepared"), "'bias'", "age_group", "avg_predicted actual_rate n"),
+    _section(figures.calibration_of("prepared"), "'calibration'", "bin", "avg_predicted actual_rate n"),
+    _section(figures.thresholds_of("prepared"), "'business'", "threshold", _DECISION_METRICS),
 )
 _KNOWN_TEXT = f"""
-    if(@ in (select unnest(classes) from {bundle_inputs("gradient_boosting")} where name = '@_encoded'), @, 'Unknown') as @
+    if(@ in (select unnest(classes) from {bundle_inputs("gradient_boosting")} where name = '@_encoded'),
+        @, 'Unknown') as @
 """
 
 VALIDATION_FIGURES = f"""

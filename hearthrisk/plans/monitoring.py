@@ -7,24 +7,33 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthrisk.functions.features import NUMERIC_FEATURES
+from hearthrisk.functions.features import NUMERIC_FEATURES, age_from
 from hearthrisk.functions.numbers import trend_columns
+from hearthrisk.functions.risk import SCORE, is_probability
 from hearthrisk.functions.times import day_of, on_days
-from hearthrisk.operators import alerting, drift, endpoint_calls, live_scores
+from hearthrisk.operators import alerting, drift, endpoint_calls, live_scores, scoring, segments
 from hearthrisk.operators.classification import accuracy, class_metrics, count_cells
-from hearthrisk.operators.scoring import with_features
 from hearthrisk.policy import DASHBOARD_RANGES
 from hearthrisk.session import run_together
 from hearthrisk.sources import sinks
+from hearthrisk.sources.bundles import load_bundle
 from hearthrisk.sources.keyed_table import KeyedTable
 from hearthrisk.sources.schemas import small_table
 from hearthrisk.sources.storage import scratch_folder
-from hearthrisk.sources.tables import APPLICATIONS, INVOCATIONS, LOANS, OUTCOMES, PREDICTIONS, TEXT_FIELDS
+from hearthrisk.sources.tables import (
+    APPLICATIONS,
+    INVOCATIONS,
+    LOANS,
+    MODEL_BUNDLES,
+    OUTCOMES,
+    PREDICTIONS,
+    TEXT_FIELDS,
+)
 
 
 def baseline_means(spark: SparkSession, loans_path: str) -> dict[str, float | None]:
     """The mean of each numeric feature over the whole loan book, against which drift is measured."""
-    return drift.feature_means(with_features(LOANS.read(spark, loans_path)), NUMERIC_FEATURES)
+    return drift.feature_means(scoring.with_features(LOANS.read(spark, loans_path)), NUMERIC_FEATURES)
 
 
 def run_alerting(spark: SparkSession, data_dir: str, table_path: str) -> DataFrame:
@@ -47,7 +56,7 @@ def run_dashboard_refresh(spark: SparkSession, data_dir: str, output_path: str,
         return on_days(column, dates[0], dates[-1]) if dates else F.lit(False)
 
     recent = predictions.where(in_range("prediction_timestamp"))
-    applications = with_features(APPLICATIONS.load(spark, data_dir).where(in_range("received_ts")))
+    applications = scoring.with_features(APPLICATIONS.load(spark, data_dir).where(in_range("received_ts")))
     label = f"{days}d"
     publish = partial(sinks.store, output_path=f"{output_path}/{label}")
     performance, volume, means, _ = run_together(
@@ -131,13 +140,13 @@ def variant_compare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each numeric feature's mean in the applications is from that in the loan book."""
-    applications = with_features(APPLICATIONS.load(spark, data_dir))
+    applications = scoring.with_features(APPLICATIONS.load(spark, data_dir))
     return drift.mean_drift(applications, baseline_means(spark, LOANS.path(data_dir))).drop("n")
 
 
 def drift_ks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each numeric feature is distributed differently in the applications than in the loan book."""
-    loans, applications = (with_features(table.load(spark, data_dir)) for table in (LOANS, APPLICATIONS))
+    loans, applications = (scoring.with_features(table.load(spark, data_dir)) for table in (LOANS, APPLICATIONS))
     return drift.ks_test(loans, applications, NUMERIC_FEATURES)
 
 
@@ -156,6 +165,39 @@ def score_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     return live_scores.distribution_shift(_variant_predictions(spark, data_dir), "variant")
 
 
+def score_shift_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the saved model scores the applications higher or lower than the loan book.
+
+    Each feature's ``shift`` is the change in its mean contribution, and the shifts add up to the change
+    in the mean log-odds. That tells the drift that matters from the drift that the model ignores.
+    """
+    bundle = load_bundle(spark, MODEL_BUNDLES.path(data_dir))
+
+    def mean_contributions(loans: DataFrame, set_key: str | None) -> dict[str, float | None]:
+        explained = scoring.with_explanations(scoring.with_filled_features(loans, set_key), bundle)
+        return scoring.summarize_contributions(explained, bundle, F.avg)
+
+    baseline, current = run_together(
+        spark,
+        [
+            lambda: mean_contributions(LOANS.load(spark, data_dir), None),
+            lambda: mean_contributions(APPLICATIONS.load(spark, data_dir), "batch_id"),
+        ],
+    )
+    rows = [(feature, baseline[feature], current[feature]) for feature in baseline]
+    means = small_table(spark, rows, "feature string, baseline_contribution double, current_contribution double")
+    return means.withColumn("shift", F.col("current_contribution") - F.col("baseline_contribution"))
+
+
+def daily_approval_parity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's approval rate by the applicants' age group: a watch on bias that need not wait for outcomes."""
+    applicants = live_scores.latest_applications(APPLICATIONS.load(spark, data_dir), "birth_year")
+    scores = live_scores.join_loans(PREDICTIONS.load(spark, data_dir).where(is_probability()), applicants).select(
+        "prediction_id", SCORE, day_of("prediction_timestamp"), age_from("birth_year").alias("borrower_age")
+    )
+    return segments.age_group_approvals(scores.distinct(), ["day"])
+
+
 def alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dated alerts for feature drift, poor performance, endpoint errors and finished scoring runs."""
     return run_alerting(spark, data_dir, scratch_folder(spark, "alerts"))
@@ -180,7 +222,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _current_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that the tables give rise to as they stand."""
-    applications = with_features(APPLICATIONS.load(spark, data_dir)).withColumn("day", day_of("received_ts"))
+    applications = scoring.with_features(APPLICATIONS.load(spark, data_dir)).withColumn("day", day_of("received_ts"))
     return alerting.raise_alerts(
         drift.mean_drift(applications, baseline_means(spark, LOANS.path(data_dir)), ["day"]),
         daily_performance(spark, data_dir),

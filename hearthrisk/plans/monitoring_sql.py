@@ -6,6 +6,7 @@ from hearthrisk.plans.shared_sql import (
     CALLS,
     LABELLED_SCORES,
     VALID_SCORES,
+    age_group,
     class_figures,
     each,
     feature_values,
@@ -39,6 +40,18 @@ select variant, day, count(*) filter (y = 1) as n_defaults, count(*) filter (y =
 from {ranked(_WEEKS, "variant, day")} group by variant, day
 """
 
+APPROVALS_BY_DAY = f"""
+with applicants as (
+    select loan_id, {age_group("2024 - birth_year")} as age_group from applications
+    qualify row_number() over (partition by loan_id order by received_ts desc, application_id desc) = 1
+)
+select day, age_group, count(*) as n, avg((p < 0.3e0)::int) as approval_rate,
+    approval_rate / nullif(max(approval_rate) over (partition by day), 0) as impact_ratio,
+    impact_ratio < 0.8e0 as adverse_impact
+from {VALID_SCORES} join applicants using (loan_id)
+where age_group is not null group by day, age_group having n >= 30
+"""
+
 VOLUME_BY_DAY = f"""
 select day, count(*) as calls, coalesce(sum(record_count) filter (not failed), 0)::bigint as total_predictions,
     avg(latency) as avg_processing_ms, avg(failed::int) as error_rate, count(*) / 1440 as throughput

@@ -22,7 +22,7 @@ from hearthrisk.plans.model_validation import quality_metrics
 from hearthrisk.plans.preparation import labelled_loans
 from hearthrisk.plans.stages import StageLog, new_run_id
 from hearthrisk.plans.training import training_set, write_importances
-from hearthrisk.policy import MIN_AUC, MIN_GROUP_SIZE, SCORE_RANGES
+from hearthrisk.policy import MIN_AUC, MIN_GROUP_SIZE, MIN_IMPACT_RATIO, SCORE_RANGES
 from hearthrisk.session import run_together
 from hearthrisk.sources import sinks
 from hearthrisk.sources.bundles import ModelBundle, load_bundle, save_bundle
@@ -44,7 +44,7 @@ class GateLimits:
     min_valid_share: float = 0.8
     min_class_size: int = MIN_GROUP_SIZE
     min_auc: float = MIN_AUC
-    min_impact_ratio: float = 0.8
+    min_impact_ratio: float = MIN_IMPACT_RATIO
     min_segment_auc: float = 0.6
     min_segment_size: int = 150
     max_score_shift: float = 0.25

@@ -13,10 +13,14 @@ from hearthrisk.sources.tables import PREDICTIONS
 
 
 def run_checks(
-    spark: SparkSession, predictions_path: str, output_path: str, limits: CheckLimits = CheckLimits()
+    spark: SparkSession,
+    predictions_path: str,
+    output_path: str,
+    limits: CheckLimits = CheckLimits(),
+    run_id: str | None = None,
 ) -> DataFrame:
-    """Run the five quality checks on each run, and write its passed checks, failures and warnings as JSON."""
-    checked = checkpoint(run_results.check(PREDICTIONS.read(spark, predictions_path), "run_id", limits))
+    """Run the five quality checks on one run or on each, and write its passed checks, failures and warnings."""
+    checked = checkpoint(run_results.check(_read_runs(spark, predictions_path, run_id), "run_id", limits))
     documents = run_results.check_documents(checked, "run_id")
     sinks.write_reports(documents, f"{output_path}/checks", key="run_id", folder="run")
     return checked.select("run_id", "total_predictions", "overall_status", F.inline("checks")).select(
@@ -24,9 +28,15 @@ def run_checks(
     )
 
 
-def run_report(spark: SparkSession, predictions_path: str, output_path: str, business_impact: bool = True) -> DataFrame:
-    """Write each run's business report as nested JSON."""
-    figures = checkpoint(run_results.report(PREDICTIONS.read(spark, predictions_path), "run_id"))
+def run_report(
+    spark: SparkSession,
+    predictions_path: str,
+    output_path: str,
+    business_impact: bool = True,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Write the business report of one run, or of each, as nested JSON."""
+    figures = checkpoint(run_results.report(_read_runs(spark, predictions_path, run_id), "run_id"))
     documents = run_results.report_documents(figures, "run_id", business_impact)
     sinks.write_reports(documents, f"{output_path}/report", key="run_id", folder="run")
     return figures.drop("categories")
@@ -62,3 +72,8 @@ def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     high_risk = PREDICTIONS.load(spark, data_dir).where(is_probability() & (F.col(SCORE) >= HIGH_RISK_FROM))
     queue = high_risk.select("prediction_id", "run_id", "loan_id", SCORE).distinct()
     return queue.withColumns({"risk_category": risk_category(), "actions": review_actions()})
+
+
+def _read_runs(spark: SparkSession, predictions_path: str, run_id: str | None) -> DataFrame:
+    predictions = PREDICTIONS.read(spark, predictions_path)
+    return predictions if run_id is None else predictions.where(F.col("run_id") == run_id)

@@ -22,9 +22,10 @@ def summary_of(source: str, key: str) -> str:
 
 def findings_of(source: str, key: str) -> str:
     """For each group, what each of the five checks counts as bad."""
+    expected = {"LOW": 0.4, "MEDIUM": 0.3, "HIGH": 0.2, "VERY_HIGH": 0.1}
+    shares = {name: share(f"{category('p')} = '{name}'", "p is not null") for name in expected}
     off_shares = " + ".join(
-        "(abs(coalesce(" + share(f"{category('p')} = '{name}'", "p is not null") + f", 0) - {expected}e0) >= 0.2e0)::bigint"
-        for name, expected in (("LOW", 0.4), ("MEDIUM", 0.3), ("HIGH", 0.2), ("VERY_HIGH", 0.1))
+        f"(abs(coalesce({shares[name]}, 0) - {expected[name]}e0) >= 0.2e0)::bigint" for name in expected
     )
     return f"""(
         select {key}, count(*) as total_predictions,
@@ -40,11 +41,13 @@ def findings_of(source: str, key: str) -> str:
 
 RUN_SUMMARIES = summary_of(_FINITE_SCORES, "run_id")
 
+_SCORES_WITHOUT_NAN = "(select run_id, if(isnan(default_probability), null, default_probability) as p from predictions)"
+
 RUN_CHECKS = f"""
 select run_id, check_name, total_predictions, n_bad,
     case when n_bad = 0 then 'PASSED' when check_name in ('probability_range', 'missing_predictions') then 'FAILED'
         else 'WARNING' end as status, overall_status
-from {findings_of("(select run_id, if(isnan(default_probability), null, default_probability) as p from predictions)", "run_id")}
+from {findings_of(_SCORES_WITHOUT_NAN, "run_id")}
 unpivot (n_bad for check_name in (
     probability_range, missing_predictions, extreme_probabilities, confidence_scores, risk_distribution
 ))

@@ -18,7 +18,7 @@ LATEST_LABELS = """(
 
 VALID_SCORES = """(
     select distinct *, default_probability as p, prediction_timestamp::date as day
-    from predictions where default_probability between 0 and 1
+    from predictions where isfinite(default_probability) and default_probability between 0 and 1
 )"""
 
 LABELLED_SCORES = f"(select s.*, default_flag as y from {VALID_SCORES} s join {LATEST_LABELS} using (loan_id))"

@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthrisk.functions.features import age_from
-from hearthrisk.functions.risk import LABEL, SCORE, is_probability, validation_verdict
+from hearthrisk.functions.risk import LABEL, is_probability, validation_verdict
 from hearthrisk.operators import classification, ranking, segments
 from hearthrisk.operators.calibration import calibration_bins, fit_calibration
-from hearthrisk.operators.joins import hot_keys, salted_join
+from hearthrisk.operators.live_scores import join_loans
 from hearthrisk.plans.preparation import labelled_loans
 from hearthrisk.sources import sinks
 from hearthrisk.sources.storage import scratch_folder
@@ -23,7 +23,7 @@ def scored_book(spark: SparkSession, data_dir: str, *loan_columns: Column | str)
     """The variants' valid scores of labelled loans, with the label and the given columns of the loan."""
     scores = PREDICTIONS.load(spark, data_dir).where(F.isnotnull("variant") & is_probability())
     loans = labelled_loans(spark, LOANS.path(data_dir)).select("loan_id", LABEL, *loan_columns)
-    return salted_join(scores, loans, "loan_id", hot_keys(scores, "loan_id"), [SCORE])
+    return join_loans(scores, loans)
 
 
 def run_bias_report(spark: SparkSession, data_dir: str, output_path: str) -> DataFrame:

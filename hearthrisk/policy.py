@@ -29,6 +29,9 @@ MIN_GROUP_SIZE = 30
 AGE_GROUPS = ("Under 30", "30-45", "45-60", "Over 60")
 AGE_EDGES = (0, 30, 45, 60, 100)
 
+# A group that is approved less often than this, relative to the most approved one, is adversely affected.
+MIN_IMPACT_RATIO = 0.8
+
 # Ranges of the score distribution and the scores at which each next one starts.
 SCORE_RANGES = ("0.0-0.1", "0.1-0.2", "0.2-0.3", "0.3-0.4", "0.4-0.5", "0.5+")
 SCORE_EDGES = (0.1, 0.2, 0.3, 0.4, 0.5)

@@ -1,14 +1,11 @@
 """Raw CSV drops of loans: typed rows for the good lines, and a reason for each bad one."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from hearthrisk.functions.csv_text import is_bad_number, split_fields, typed_value
+from hearthrisk.functions.csv_text import first_bad_number, read_record, split_fields
 from hearthrisk.functions.times import in_utc
-from hearthrisk.sources.schemas import INT, TEXT, struct_of
+from hearthrisk.sources.schemas import INT, struct_of
 from hearthrisk.sources.storage import checkpoint
 from hearthrisk.sources.tables import CSV_LINES, LOAN_FIELDS, file_format
 
@@ -20,34 +17,32 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return _number_lines(spark, path) if file_format(spark, path) == "csv" else CSV_LINES.read(spark, path)
 
 
-def with_typed_fields(rows: DataFrame, texts: Mapping[str, Column], schema: StructType) -> DataFrame:
-    """Add the columns of ``schema``, read from ``texts``, and the leftmost unreadable one as ``bad_column``."""
-    typed = rows.withColumns({field.name: typed_value(texts[field.name], field.dataType) for field in schema})
-    numbers = [field.name for field in schema if field.dataType != TEXT]
-    faults = [F.when(is_bad_number(texts[name], F.col(name)), name) for name in numbers]
-    # As a generator's output, the column stops Catalyst from repeating the parsing in later filters.
-    return typed.withColumn("bad_column", F.explode(F.array(F.coalesce(*faults))))
-
-
-def parse_lines(lines: DataFrame, schema: StructType = DROP_SCHEMA) -> DataFrame:
-    """Read every line but headers and blank ones with the declared schema.
-
-    ``reason`` is null for a good line, else ``field_count`` or ``bad_number``.
-    """
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Read every line but headers and blank ones with the declared schema; ``loan`` is null for a bad line."""
     records = lines.where((F.col("line_no") > 1) & (F.trim("line") != ""))
-    split = records.withColumn("_split", split_fields(F.col("line")))
-    complete = split.withColumn("_fields", F.when(F.size("_split") == len(schema), F.col("_split")))
-    texts = {name: F.get("_fields", position) for position, name in enumerate(schema.names)}
-    reason = F.when(F.isnull("_fields"), "field_count").when(F.isnotnull("bad_column"), "bad_number")
-    return with_typed_fields(complete, texts, schema).withColumn("reason", reason).drop("_split", "_fields")
+    parsed = _with_fields(records).withColumn("loan", read_record("_fields", DROP_SCHEMA)).drop("_fields")
+    # As a generator's output, the column stops Catalyst from repeating the parsing in later filters.
+    return parsed.withColumn("loan", F.explode(F.array("loan")))
 
 
 def good_lines(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.isnull("reason")).drop("line", "reason", "bad_column")
+    """The lines that hold a loan, with its fields as columns."""
+    return parsed.where(F.isnotnull("loan")).select("*", "loan.*").drop("line", "loan")
 
 
 def bad_lines(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.isnotnull("reason")).select("line_id", "file_name", "line_no", "reason", "bad_column", "line")
+    """The other lines. Their ``reason`` is ``field_count``, or ``bad_number`` in the ``bad_column``."""
+    complete = F.array_size("_fields") == len(DROP_SCHEMA)
+    return _with_fields(parsed.where(F.isnull("loan"))).select(
+        *("line_id", "file_name", "line_no"),
+        F.when(complete, "bad_number").otherwise("field_count").alias("reason"),
+        F.when(complete, first_bad_number("_fields", DROP_SCHEMA)).alias("bad_column"),
+        "line",
+    )
+
+
+def _with_fields(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("_fields", split_fields(F.col("line")))
 
 
 def _number_lines(spark: SparkSession, path: str) -> DataFrame:

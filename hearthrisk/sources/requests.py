@@ -7,12 +7,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from hearthrisk.functions.csv_text import split_fields
+from hearthrisk.functions.csv_text import read_record, split_fields
+from hearthrisk.functions.json_text import parse_json
 from hearthrisk.functions.numbers import finite
 from hearthrisk.functions.risk import SCORE
 from hearthrisk.functions.times import iso_text
-from hearthrisk.sources.csv_drops import with_typed_fields
-from hearthrisk.sources.json_text import parse_json
 from hearthrisk.sources.schemas import CSV_OPTIONS, DOUBLE, struct_of
 from hearthrisk.sources.tables import LOAN_FIELDS
 
@@ -35,15 +34,14 @@ def unpack_requests(requests: DataFrame) -> DataFrame:
     ``unsupported_content_type`` or ``bad_body``. The request's other columns are carried along.
     """
     carried = [name for name in requests.columns if name != "body"]
-    items = _typed_items(_body_items(requests))
-    error = F.when(~_is_supported("content_type"), "unsupported_content_type").when(
-        ~F.bool_and("_readable").over(Window.partitionBy("request_id")), "bad_body"
-    )
-    accepted = F.isnull("error")
+    all_readable = F.bool_and(F.isnotnull("_loan")).over(Window.partitionBy("request_id"))
+    error = F.when(~_is_supported("content_type"), "unsupported_content_type").when(~all_readable, "bad_body")
     return (
-        items.withColumn("error", error)
-        .where(accepted | (F.col("pos") == 0))
-        .select(*carried, "pos", "error", *(F.when(accepted, F.col(name)).alias(name) for name in LOAN_FIELDS))
+        _with_loans(_body_items(requests))
+        .withColumn("error", error)
+        .where(F.isnull("error") | (F.col("pos") == 0))
+        .withColumn("_loan", F.when(F.isnull("error"), F.col("_loan")))
+        .select(*carried, "pos", "error", "_loan.*")
     )
 
 
@@ -84,7 +82,10 @@ def _is_supported(media_type: str) -> Column:
 
 
 def _body_items(requests: DataFrame) -> DataFrame:
-    """One row per JSON object or CSV line of a body, and one empty row for a body without any."""
+    """One row per JSON object or CSV line of a body, and one empty row for a body without any.
+
+    A CSV line comes with the ``_width`` of its header and the ``_places`` of the loan fields in it.
+    """
     body = F.col("body")
     as_array = F.when(body.rlike(r"\A\s*+\["), parse_json(body, ArrayType(_LOAN))).otherwise(
         F.array(parse_json(body, _LOAN))
@@ -98,22 +99,19 @@ def _body_items(requests: DataFrame) -> DataFrame:
         }
     )
     places = F.transform(F.lit(list(LOAN_FIELDS)), lambda name: F.array_position("_header", name).cast("int") - 1)
-    items = bodies.withColumns({"_places": places, "_width": F.array_size("_header")}).select(
-        "*", F.posexplode_outer(F.arrays_zip("_object", "_line")).alias("pos", "_item")
-    )
-    return items.fillna({"pos": 0}).withColumn("_fields", split_fields(F.col("_item._line")))
+    headed = bodies.withColumns({"_places": F.when(F.isnotnull("_header"), places), "_width": F.array_size("_header")})
+    items = headed.select("*", F.posexplode_outer(F.arrays_zip("_object", "_line")).alias("pos", "_item"))
+    return items.fillna({"pos": 0})
 
 
-def _typed_items(items: DataFrame) -> DataFrame:
-    """Add the loan fields of each item, and whether all of them were ``_readable``."""
-    texts = {name: F.expr(f"get(_fields, _places[{index}])") for index, name in enumerate(LOAN_FIELDS)}
-    loan = F.col("_item._object")
-    largest = F.greatest(F.lit(0.0), *(F.abs(loan[name]) for name, kind in LOAN_FIELDS.items() if kind == DOUBLE))
-    good_object = loan.isNotNull() & finite(largest).isNotNull()
-    good_line = (F.array_size("_fields") == F.col("_width")) & F.isnull("bad_column")
-    return with_typed_fields(items, texts, _LOAN).withColumns(
-        {
-            "_readable": F.coalesce(good_object | good_line, F.lit(False)),
-            **{name: F.coalesce(loan[name], name) for name in LOAN_FIELDS},
-        }
+def _with_loans(items: DataFrame) -> DataFrame:
+    """Add the ``_loan`` that each item holds, which is null if the item cannot be read."""
+    json_loan = F.col("_item._object")
+    amounts = (F.abs(json_loan[name]) for name, data_type in LOAN_FIELDS.items() if data_type == DOUBLE)
+    all_finite = finite(F.greatest(F.lit(0.0), *amounts)).isNotNull()
+    in_declared_order = F.transform("_places", lambda place: F.get("_written", place))
+    return (
+        items.withColumn("_written", split_fields(F.col("_item._line")))
+        .withColumn("_fields", F.when(F.array_size("_written") == F.col("_width"), in_declared_order))
+        .withColumn("_loan", F.coalesce(F.when(all_finite, json_loan), read_record("_fields", _LOAN)))
     )

@@ -7,7 +7,7 @@ from hearthrisk.functions.numbers import sum_where
 from hearthrisk.functions.risk import LABEL, SCORE, is_probability, predicts_default, risk_category
 from hearthrisk.functions.times import day_of
 from hearthrisk.operators.classification import CELLS, accuracy
-from hearthrisk.operators.live_scores import dated_report, valid_reports
+from hearthrisk.operators.live_scores import dated_report, latest_applications, valid_reports
 from hearthrisk.session import cached
 from hearthrisk.sources.keyed_table import KeyedTable
 from hearthrisk.sources.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, TEXT, TIMESTAMP, struct_of
@@ -59,7 +59,8 @@ def run_outcome_merge(
     """Start a table from each loan's latest application, and keep its label at the latest report."""
     table = KeyedTable(spark, output_path, ["loan_id"], _LABELLED_SCHEMA)
     if table.last_version() is None:
-        table.replace(_without_reports(APPLICATIONS.read(spark, applications_path)), version=0)
+        loans = latest_applications(APPLICATIONS.read(spark, applications_path))
+        table.replace(loans.selectExpr("*", "0L as n_reports", "false as corrected").to(_LABELLED_SCHEMA), version=0)
 
     reports = valid_reports(OUTCOMES.stream(spark, outcomes_path, options.files_per_batch))
     labels = (
@@ -138,13 +139,6 @@ def performance_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_performance_tracking(spark, PREDICTIONS.path(data_dir), OUTCOMES.path(data_dir), folder)
 
 
-def _without_reports(applications: DataFrame) -> DataFrame:
-    """Each loan's latest application, as a row of the labelled table before any report."""
-    loans = applications.where(F.isnotnull("loan_id")).groupBy("loan_id")
-    latest = loans.agg(F.max(F.struct("received_ts", "application_id")).alias("latest"))
-    return latest.selectExpr("loan_id", "latest.*", "0L as n_reports", "false as corrected").to(_LABELLED_SCHEMA)
-
-
 def _tallies(rows: DataFrame) -> DataFrame:
     """One row per loan, day and variant with its decisions, and one per loan, without a day, with its latest report."""
     sums = (F.sum(name).alias(name) for name in ("flagged", "cleared"))

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthrisk.functions.json_text import parse_json
 from hearthrisk.functions.numbers import finite
 from hearthrisk.functions.times import iso_text
 from hearthrisk.policy import RELEASE_WORKFLOW
-from hearthrisk.sources.json_text import parse_json
 from hearthrisk.sources.schemas import TEXT, struct_of
 from hearthrisk.sources.storage import scratch_folder
 from hearthrisk.sources.tables import RELEASE_EVENTS, RELEASE_METRICS

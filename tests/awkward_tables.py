@@ -31,7 +31,8 @@ def write_awkward_tables(source_dir: str, target_dir: str, seed: int = 7) -> Non
     chance = random.Random(seed)
     for name in (*sorted(LOGS), "loans", "applications", "loan_csv_lines", "credit_extract", "model_bundles"):
         table = pq.read_table(Path(source_dir, f"{name}.parquet"))
-        rows = table.to_pylist()
+        # Rows with equal ids must stay whole copies, so copies are only made after the spoiling.
+        rows = list({row[table.column_names[0]]: row for row in table.to_pylist()}.values())
         if name != "model_bundles":
             for field in list(table.schema)[1:]:
                 _spoil_column(rows, name, field, chance)

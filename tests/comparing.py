@@ -6,6 +6,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 
 
@@ -19,12 +20,12 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 def assert_matches_sql(result, sql: str, data_dir: str, tolerance: float = 1e-9) -> None:
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
-    assert _columns(actual) == _columns(expected)
+    assert _columns(actual) == _columns(expected), f"{_columns(actual)}; expected {_columns(expected)}"
     assert_same_rows(actual.to_pylist(), expected.to_pylist(), tolerance)
 
 
 def assert_same_rows(actual: list[dict], expected: list[dict], tolerance: float = 1e-9) -> None:
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows; expected {len(expected)}"
     for found, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
         for name in wanted:
             assert _same(found[name], wanted[name], tolerance), f"{name} is {found[name]!r}; expected {wanted}"
@@ -34,6 +35,16 @@ def rows_of(result) -> list[dict]:
     return result.toArrow().to_pylist()
 
 
+def column_by(result, key: str, column: str) -> dict:
+    return {row[key]: row[column] for row in rows_of(result.select(key, column))}
+
+
+def pairwise_auc(rows: list[dict], score: str = "default_probability") -> float | None:
+    """The AUC by its definition, from every pair of a defaulted and a sound row."""
+    defaulted, sound = ([row[score] for row in rows if row["default_flag"] == label] for label in (1, 0))
+    return float(np.mean(np.sign(np.subtract.outer(defaulted, sound)) + 1) / 2) if defaulted and sound else None
+
+
 def json_lines(folder) -> list[dict]:
     parts = sorted(Path(folder).rglob("part-*.json"))
     return [json.loads(line) for part in parts for line in part.read_text(encoding="utf-8").split("\n") if line]

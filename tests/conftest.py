@@ -2,15 +2,21 @@ import os
 
 import pytest
 
+from hearthrisk.operators import encoding, joins, quantiles
 from hearthrisk.session import build_session
+from hearthrisk.sources.tables import MODEL_BUNDLES
 from tests.awkward_tables import write_awkward_tables
+from tests.made_up import write_portfolio
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
-        "spark.sql.shuffle.partitions": "4",
+        # No generated code runs long enough here to repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.shuffle.partitions": "3",
         "spark.ui.showConsoleProgress": "false",
         # Results must not depend on the session's zone, so the tests use one with daylight saving time.
         "spark.sql.session.timeZone": "America/New_York",
@@ -30,8 +36,31 @@ def small_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
 
 
+@pytest.fixture(scope="session")
+def models_path(small_dir):
+    return MODEL_BUNDLES.path(small_dir)
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(small_dir, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("awkward"))
     write_awkward_tables(small_dir, folder)
     return folder
+
+
+@pytest.fixture(scope="session")
+def portfolio_dir(models_path, tmp_path_factory):
+    """Made-up loans, applications and extract records with a known cause of default, and the saved models."""
+    folder = str(tmp_path_factory.mktemp("portfolio"))
+    write_portfolio(folder, models_path)
+    return folder
+
+
+@pytest.fixture
+def low_limits(monkeypatch):
+    """Make a few hundred rows count as large groups, hot keys, big lookups and many classes."""
+    monkeypatch.setattr(quantiles, "MAX_IN_MEMORY_ROWS", 60)
+    monkeypatch.setattr(quantiles, "SKETCH_ACCURACY", 40)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 3)
+    monkeypatch.setattr(encoding, "MAX_LISTED_CLASSES", 6)
