@@ -4,6 +4,7 @@ from hearthrisk.plans.shared_sql import (
     ACCURACY,
     AUC,
     CALLS,
+    IS_PROBABILITY,
     LABELLED_SCORES,
     VALID_SCORES,
     age_group,
@@ -181,7 +182,7 @@ from (
     union all
     select day, 'run', run_id, if(unusable > 0, 'high', 'low'), unusable from (
         select run_id, max(prediction_timestamp)::date as day,
-            count(*) filter (default_probability is null or default_probability not between 0 and 1) as unusable
+            count(*) filter ({IS_PROBABILITY} is not true) as unusable
         from predictions group by run_id
     )
 )

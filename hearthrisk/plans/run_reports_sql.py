@@ -1,6 +1,6 @@
 """The checks and reports on runs of predictions, in DuckDB SQL."""
 
-from hearthrisk.plans.shared_sql import category, each, finite, share
+from hearthrisk.plans.shared_sql import IS_PROBABILITY, category, each, finite, share
 
 _FINITE_SCORES = f"(select run_id, {finite('default_probability')} as p from predictions)"
 
@@ -75,5 +75,5 @@ PREDICTIONS_TO_REVIEW = f"""
 select distinct prediction_id, run_id, loan_id, default_probability, {category("default_probability")} as risk_category,
     if(default_probability < 0.6e0, 'additional_documentation', 'review_before_approval')
         || if(default_probability > 0.7e0, ',enhanced_monitoring', '') as actions
-from predictions where default_probability between 0.4e0 and 1
+from predictions where {IS_PROBABILITY} and default_probability >= 0.4e0
 """

@@ -16,9 +16,12 @@ LATEST_LABELS = """(
     qualify row_number() over (partition by loan_id order by reported_ts desc, outcome_id desc) = 1
 )"""
 
-VALID_SCORES = """(
+# DuckDB skips a range test that a Parquet file's statistics satisfy, and those statistics leave NaN out.
+IS_PROBABILITY = "(isfinite(default_probability) and default_probability between 0 and 1)"
+
+VALID_SCORES = f"""(
     select distinct *, default_probability as p, prediction_timestamp::date as day
-    from predictions where isfinite(default_probability) and default_probability between 0 and 1
+    from predictions where {IS_PROBABILITY}
 )"""
 
 LABELLED_SCORES = f"(select s.*, default_flag as y from {VALID_SCORES} s join {LATEST_LABELS} using (loan_id))"

@@ -6,6 +6,7 @@ The functions take rows with a ``variant``, a score ``p``, a label ``y`` and the
 from hearthrisk.plans.shared_sql import (
     ACCURACY,
     AUC,
+    IS_PROBABILITY,
     LABELLED_LOANS,
     age_group,
     class_figures,
@@ -20,7 +21,7 @@ _SCORED_BOOK = f"""(
     select variant, default_probability as p, default_flag as y, state, loan_purpose, 2024 - birth_year as borrower_age,
         {quintile("book.loan_amount", LABELLED_LOANS)} as loan_amount_quintile
     from predictions join {LABELLED_LOANS} book using (loan_id)
-    where variant is not null and default_probability between 0 and 1
+    where variant is not null and {IS_PROBABILITY}
 )"""
 _CLASS_METRICS = ("precision", "recall", "f1")
 
