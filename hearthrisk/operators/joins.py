@@ -31,6 +31,11 @@ def look_up(rows: DataFrame, lookup: Lookup) -> DataFrame:
     return salted_join(rows, lookup.rows, lookup.key, hot_keys(rows, lookup.key), how="left")
 
 
+def broadcast_if_small(changes: DataFrame) -> DataFrame:
+    """Count cached rows and mark them for broadcast if they are few, so that a large table is not shuffled for them."""
+    return F.broadcast(changes) if changes.count() <= MAX_BROADCAST_ROWS else changes
+
+
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The commonest keys, null included, with about ``HOT_KEY_ROWS`` rows or more, estimated from a sample.
 

@@ -36,11 +36,11 @@ def quantiles_by(
     groups, large_groups = sizes.agg(F.count("*"), F.count_if("_large")).first()
 
     def of_small(part: DataFrame) -> DataFrame:
-        return _sort_in_memory(part, key, columns, fractions, interpolate)
+        return _sort_in_memory(part, [key], columns, fractions, interpolate)
 
     def of_large(part: DataFrame) -> DataFrame:
-        brackets = Lookup(_brackets(part, key, columns, fractions), key, large_groups)
-        return _select_within(look_up(part, brackets), key, columns, fractions, interpolate)
+        brackets = Lookup(_brackets(part, [key], columns, fractions), key, large_groups)
+        return _select_within(look_up(part, brackets), [key], columns, fractions, interpolate)
 
     if large_groups in (0, groups):
         return Lookup(of_large(rows) if large_groups else of_small(rows), key, groups)
@@ -54,9 +54,11 @@ def quantile_values(
     """The exact quantiles of each column over all rows; None for a column without values."""
     if not columns:
         return {}
-    whole = quantiles_by(rows.withColumn("_all", F.lit(0)), "_all", columns, fractions, interpolate=interpolate)
-    found = whole.rows.collect()
-    return {name: found[0][name] if found else [None] * len(fractions) for name in columns}
+    if rows.count() <= MAX_IN_MEMORY_ROWS:
+        return _sort_in_memory(rows, [], columns, fractions, interpolate).first().asDict()
+    (bounds,) = _brackets(rows, [], columns, fractions).first()
+    brackets = F.struct(*(F.lit(bounds[name]).cast("array<double>").alias(name) for name in columns))
+    return _select_within(rows.withColumn("_brackets", brackets), [], columns, fractions, interpolate).first().asDict()
 
 
 def _quantiles(value_at: str, n: str, fractions: Sequence[Fraction], interpolate: bool) -> Column:
@@ -73,15 +75,15 @@ def _quantiles(value_at: str, n: str, fractions: Sequence[Fraction], interpolate
 
 
 def _sort_in_memory(
-    rows: DataFrame, key: str, columns: Sequence[str], fractions: Sequence[Fraction], interpolate: bool
+    rows: DataFrame, by: Sequence[str], columns: Sequence[str], fractions: Sequence[Fraction], interpolate: bool
 ) -> DataFrame:
-    ordered = rows.groupBy(key).agg(*(F.expr(f"sort_array(collect_list(`{name}`)) as `{name}`") for name in columns))
+    ordered = rows.groupBy(*by).agg(*(F.expr(f"sort_array(collect_list(`{name}`)) as `{name}`") for name in columns))
     return ordered.withColumns(
         {name: _quantiles(f"get(`{name}`, int({{}}))", f"size(`{name}`)", fractions, interpolate) for name in columns}
     )
 
 
-def _brackets(rows: DataFrame, key: str, columns: Sequence[str], fractions: Sequence[Fraction]) -> DataFrame:
+def _brackets(rows: DataFrame, by: Sequence[str], columns: Sequence[str], fractions: Sequence[Fraction]) -> DataFrame:
     """For each column, a low and a high bound around each quantile; null for a column with few values.
 
     The margin covers the sketch's guaranteed rank error and, from ``SKETCH_ACCURACY`` values on, the
@@ -93,11 +95,11 @@ def _brackets(rows: DataFrame, key: str, columns: Sequence[str], fractions: Sequ
         F.when(F.count(name) >= SKETCH_ACCURACY, F.percentile_approx(name, levels, SKETCH_ACCURACY)).alias(name)
         for name in columns
     )
-    return for_sketching(rows).groupBy(key).agg(F.struct(*bounds).alias("_brackets"))
+    return for_sketching(rows).groupBy(*by).agg(F.struct(*bounds).alias("_brackets"))
 
 
 def _select_within(
-    bracketed: DataFrame, key: str, columns: Sequence[str], fractions: Sequence[Fraction], interpolate: bool
+    bracketed: DataFrame, by: Sequence[str], columns: Sequence[str], fractions: Sequence[Fraction], interpolate: bool
 ) -> DataFrame:
     """Sort only the values inside the brackets, about one in a hundred for each quantile.
 
@@ -105,19 +107,19 @@ def _select_within(
     and lets the partial aggregation count nearly all rows before the shuffle.
     """
     cells = ", ".join(f"{index}, `{name}`, _brackets.`{name}`" for index, name in enumerate(columns))
-    values = bracketed.select(key, F.expr(f"stack({len(columns)}, {cells})").alias("_column", "_value", "_bounds"))
+    values = bracketed.select(*by, F.expr(f"stack({len(columns)}, {cells})").alias("_column", "_value", "_bounds"))
     value, bounds = F.col("_value"), F.col("_bounds")
     moved = F.when(value.isNull() | bounds.isNull(), value)
     for low in range(0, 2 * len(fractions), 2):
         moved = moved.when(value <= bounds[low + 1], F.greatest(value, bounds[low]))
     moved = moved.otherwise(F.element_at(bounds, -1))
 
-    counts = values.withColumn("_value", moved).groupBy(key, "_column", "_value").agg(F.count("_value").alias("n"))
+    counts = values.withColumn("_value", moved).groupBy(*by, "_column", "_value").agg(F.count("_value").alias("n"))
     selected = _quantiles("min(if(running_n > {} and n > 0, _value, null))", "total_n", fractions, interpolate)
     return (
-        running_totals(counts, [key, "_column"], ["_value"], ["n"])
-        .groupBy(key, "_column", "total_n")
+        running_totals(counts, [*by, "_column"], ["_value"], ["n"])
+        .groupBy(*by, "_column", "total_n")
         .agg(selected.alias("_found"))
-        .groupBy(key)
+        .groupBy(*by)
         .agg(*(F.expr(f"max(if(_column = {index}, _found, null)) as `{name}`") for index, name in enumerate(columns)))
     )

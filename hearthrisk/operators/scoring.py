@@ -1,10 +1,11 @@
 """Applying a saved model: prepare its inputs in the JVM, then walk its trees over Arrow batches."""
 
 from collections.abc import Callable, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import Broadcast, SparkContext, cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +18,9 @@ from hearthrisk.operators.imputation import fill_with_set_medians
 from hearthrisk.policy import AGE_YEAR
 from hearthrisk.sources.bundles import FOREST, ModelBundle, ModelInput
 
+# A model's size follows from its settings, not from the data: 200 full trees of depth 15 have 13 million nodes.
+MAX_MODEL_NODES = 20_000_000
+
 # Tasks carry these functions with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(tree_arrays)
 
@@ -68,7 +72,7 @@ def scaled_inputs(rows: DataFrame, inputs: Sequence[ModelInput]) -> Column:
 
 def probability(rows: DataFrame, bundle: ModelBundle, inputs: Column | None = None) -> Column:
     """The model's probability of default, from the features in ``rows`` or from scaled ``inputs``."""
-    packed = rows.sparkSession.sparkContext.broadcast(tree_arrays.pack(bundle.trees))
+    packed = _broadcast_trees(rows.sparkSession.sparkContext, bundle)
     leaf_sum = _matrix_udf(lambda matrix: tree_arrays.running_leaf_sums(packed.value, matrix)[:, -1], "double")
     total = leaf_sum(scaled_inputs(rows, bundle.inputs) if inputs is None else inputs)
     return total / len(bundle.trees) if bundle.name == FOREST else 1 / (1 + F.exp(-total))
@@ -76,7 +80,7 @@ def probability(rows: DataFrame, bundle: ModelBundle, inputs: Column | None = No
 
 def staged_margins(rows: DataFrame, bundle: ModelBundle) -> Column:
     """A boosted model's log-odds after each of its trees."""
-    packed = rows.sparkSession.sparkContext.broadcast(tree_arrays.pack(bundle.trees))
+    packed = _broadcast_trees(rows.sparkSession.sparkContext, bundle)
     margins = _matrix_udf(lambda matrix: tree_arrays.running_leaf_sums(packed.value, matrix), "array<double>")
     return margins(scaled_inputs(rows, bundle.inputs))
 
@@ -90,17 +94,19 @@ def with_predictions(rows: DataFrame, bundle: ModelBundle) -> DataFrame:
 def with_explanations(rows: DataFrame, bundle: ModelBundle) -> DataFrame:
     """Add the ``margin``, that of an average loan, and the ``contributions`` that make up the difference.
 
-    The margin is the log-odds of a boosted model and the probability of a forest.
+    The margin is the log-odds of a boosted model and the probability of a forest. A row's cost grows
+    with the model's leaves, which suits boosted trees far better than a deep forest.
     """
+    context = rows.sparkSession.sparkContext
     weight = 1 / len(bundle.trees) if bundle.name == FOREST else 1.0
-    packed = tree_arrays.pack(bundle.trees)
-    base_margin = weight * float(tree_arrays.running_leaf_sums(packed, np.zeros((1, len(bundle.inputs))))[0, -1])
-    leaves = [leaf for tree in bundle.trees for leaf in tree_arrays.leaf_boxes(tree)]
-    model = rows.sparkSession.sparkContext.broadcast({"packed": packed, "leaves": leaves})
+    packed = _broadcast_trees(context, bundle)
+    leaves = context.broadcast([leaf for tree in bundle.trees for leaf in tree_arrays.leaf_boxes(tree)])
+    average_loan = np.zeros((1, len(bundle.inputs)))
+    base_margin = weight * float(tree_arrays.running_leaf_sums(packed.value, average_loan)[0, -1])
 
     def margin_and_contributions(matrix: np.ndarray) -> np.ndarray:
-        margin = tree_arrays.running_leaf_sums(model.value["packed"], matrix)[:, -1]
-        return weight * np.column_stack([margin, tree_arrays.shapley_values(model.value["leaves"], matrix)])
+        margin = tree_arrays.running_leaf_sums(packed.value, matrix)[:, -1]
+        return weight * np.column_stack([margin, tree_arrays.shapley_values(leaves.value, matrix)])
 
     explain = _matrix_udf(margin_and_contributions, "array<double>")
     contributions = F.slice("_explained", 2, len(bundle.inputs))
@@ -134,6 +140,15 @@ def explainability_report(explained: DataFrame, bundle: ModelBundle) -> dict:
     return {"model_name": bundle.name, "mean_absolute_contribution": dict(ranked)}
 
 
+@lru_cache(maxsize=4)
+def _broadcast_trees(context: SparkContext, bundle: ModelBundle) -> Broadcast:
+    """Send a model to the executors once, however many increments of a stream it scores."""
+    nodes = sum(len(tree["feature"]) for tree in bundle.trees)
+    if nodes > MAX_MODEL_NODES:
+        raise ValueError(f"The model has {nodes:,} nodes; every worker would have to hold them. Train a smaller one")
+    return context.broadcast(tree_arrays.pack(bundle.trees))
+
+
 def _matrix_udf(function: Callable[[np.ndarray], np.ndarray], return_type: str) -> Callable[[Column], Column]:
     """Apply a function of a matrix to a column of equally long arrays; a null array gives null."""
 

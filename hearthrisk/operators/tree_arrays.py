@@ -18,33 +18,40 @@ _BLOCK_ROWS = 2_048
 _BLOCK_TREES = 6
 
 
-def pack(trees: Sequence[Tree]) -> dict[str, np.ndarray]:
-    """All trees as flat arrays over their nodes, in which a leaf is its own child."""
+def pack(trees: Sequence[Tree]) -> dict:
+    """All trees as flat arrays over their nodes, level by level.
+
+    The roots come first, and a right child follows its left sibling. A leaf is its own left child
+    and sends everything there, so all walks can take the same number of steps.
+    """
     sizes = [len(tree["feature"]) for tree in trees]
     roots = np.cumsum([0, *sizes[:-1]])
     nodes = {part: np.concatenate([tree[part] for tree in trees]) for part in trees[0]}
-    is_leaf = nodes["feature"] < 0
     children = np.column_stack([nodes["left_child"], nodes["right_child"]]) + np.repeat(roots, sizes)[:, None]
-    children[is_leaf] = np.flatnonzero(is_leaf)[:, None]
-    depth, level = 0, roots
-    while (level := level[~is_leaf[level]]).size:
-        depth, level = depth + 1, children[level].ravel()
+    is_split = nodes["feature"] >= 0
+    levels = [roots]
+    while (parents := levels[-1][is_split[levels[-1]]]).size:
+        levels.append(children[parents].ravel())
+
+    order = np.concatenate(levels)
+    is_split = is_split[order]
+    left_child = len(trees) + 2 * (np.cumsum(is_split) - 1)
     return {
-        "roots": roots,
-        "depth": depth,
-        "feature": np.maximum(nodes["feature"], 0).astype(np.intp),
-        "threshold": nodes["threshold"],
-        "children": children.ravel(),
-        "value": nodes["node_value"],
+        "trees": len(trees),
+        "depth": len(levels) - 1,
+        "feature": np.where(is_split, nodes["feature"][order], 0).astype(np.int16),
+        "threshold": np.where(is_split, nodes["threshold"][order], np.inf),
+        "left_child": np.where(is_split, left_child, np.arange(len(order))).astype(np.int32),
+        "value": nodes["node_value"][order],
     }
 
 
-def running_leaf_sums(packed: Mapping[str, np.ndarray], inputs: np.ndarray) -> np.ndarray:
+def running_leaf_sums(packed: Mapping, inputs: np.ndarray) -> np.ndarray:
     """For each row of inputs and each tree, the sum of the leaves reached in the trees up to it.
 
     The leaves are added in tree order, so a row's result does not depend on its neighbours.
     """
-    roots = packed["roots"]
+    roots = np.arange(packed["trees"])
     leaves = np.empty((len(roots), len(inputs)))
     for tree, row in product(range(0, len(roots), _BLOCK_TREES), range(0, len(inputs), _BLOCK_ROWS)):
         trees, rows = slice(tree, tree + _BLOCK_TREES), slice(row, row + _BLOCK_ROWS)
@@ -52,7 +59,7 @@ def running_leaf_sums(packed: Mapping[str, np.ndarray], inputs: np.ndarray) -> n
         row_starts = np.arange(0, block.size, block.shape[1])
         for _ in range(packed["depth"]):
             goes_right = block.take(row_starts + packed["feature"].take(node)) > packed["threshold"].take(node)
-            node = packed["children"].take(2 * node + goes_right)
+            node = np.add(packed["left_child"].take(node), goes_right, dtype=np.intp)
         leaves[trees, rows] = packed["value"].take(node)
     return np.cumsum(leaves, axis=0, out=leaves).T
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hearthrisk.functions.features import derived_features
 from hearthrisk.functions.times import timestamp_literal
 from hearthrisk.operators.columns import with_finite_numbers
+from hearthrisk.operators.joins import broadcast_if_small
 from hearthrisk.session import cached
 from hearthrisk.sources import sinks
 from hearthrisk.sources.csv_drops import DROP_SCHEMA, bad_lines, good_lines, parse_lines, read_lines
@@ -55,27 +56,10 @@ def run_book_load(
         lines = lines.where(F.col("landed_ts") > timestamp_literal(landed_after))
     if landed_until:
         lines = lines.where(F.col("landed_ts") <= timestamp_literal(landed_until))
-    restated = [name for name in DROP_SCHEMA.names if name != "loan_id"]
-    latest = (
-        good_lines(parse_lines(lines))
-        .where(F.isnotnull("loan_id"))
-        .groupBy("loan_id")
-        .agg(F.max(F.struct("landed_ts", "line_id", *restated)).alias("line"))
-        .select("loan_id", "line.*")
-    )
     book = loan_book(spark, book_path)
-    changes = (
-        latest.join(book.read().select("loan_id", "origin", "source_landed_ts", "source_line_id"), "loan_id", "left")
-        .where("source_line_id is null or (landed_ts, line_id) > (source_landed_ts, source_line_id)")
-        .withColumns(
-            {
-                "origin": F.when(F.col("origin").isin("kept", "updated"), "updated").otherwise("inserted"),
-                "source_line_id": F.col("line_id"),
-                "source_landed_ts": F.col("landed_ts"),
-            }
-        )
-    )
-    book.upsert(changes.select(*BOOK_SCHEMA.names))
+    with cached(_latest_lines(lines)) as latest:
+        stored = book.read().join(broadcast_if_small(latest), "loan_id", "semi")
+        book.upsert(_book_changes(latest, stored))
     return book.read()
 
 
@@ -98,3 +82,22 @@ def upsert_loan_book(spark: SparkSession, data_dir: str) -> DataFrame:
     halfway = first + (last - first) / 2 if first else None
     run_book_load(spark, drops, book_path, landed_until=halfway)
     return run_book_load(spark, drops, book_path, landed_after=halfway).drop("source_landed_ts")
+
+
+def _latest_lines(lines: DataFrame) -> DataFrame:
+    """Each loan's good line that landed last."""
+    loans = good_lines(parse_lines(lines)).where(F.isnotnull("loan_id")).groupBy("loan_id")
+    return loans.agg(F.max(F.struct("landed_ts", "line_id", *DROP_SCHEMA.names)).alias("line")).select("line.*")
+
+
+def _book_changes(latest: DataFrame, stored: DataFrame) -> DataFrame:
+    """The lines that are newer than their stored loan's source, as rows of the book."""
+    sources = stored.select("loan_id", "origin", "source_landed_ts", "source_line_id")
+    is_newer = "source_line_id is null or (landed_ts, line_id) > (source_landed_ts, source_line_id)"
+    newer = latest.join(sources, "loan_id", "left").where(is_newer)
+    return newer.select(
+        *DROP_SCHEMA.names,
+        F.when(F.col("origin").isin("kept", "updated"), "updated").otherwise("inserted").alias("origin"),
+        F.col("line_id").alias("source_line_id"),
+        F.col("landed_ts").alias("source_landed_ts"),
+    )

@@ -57,8 +57,9 @@ class ModelBundle:
 
 def save_bundle(spark: SparkSession, bundle: ModelBundle, model_path: str) -> None:
     """Write a model folder. ``model.json`` comes last, so its presence marks a complete model."""
-    parts = {part: [tree[part] for tree in bundle.trees] for part in TREE.names}
-    trees = pa.table({"tree_no": np.arange(len(bundle.trees)), **parts})
+    # Each tree is a batch of its own, since a whole forest can be too large to send to one task.
+    numbered = ({"tree_no": number, **tree} for number, tree in enumerate(bundle.trees))
+    trees = pa.Table.from_batches(pa.RecordBatch.from_pylist([tree]).select(_STORED_TREE.names) for tree in numbered)
     sinks.write(spark.createDataFrame(trees, _STORED_TREE), model_path, "trees")
     documents = {
         "feature_order": [item.name for item in bundle.inputs],
@@ -73,7 +74,7 @@ def save_bundle(spark: SparkSession, bundle: ModelBundle, model_path: str) -> No
 
 def load_bundle(spark: SparkSession, model_path: str, name: str = BOOSTED) -> ModelBundle:
     """Load a model folder, the newest approved model of a registry, or the model ``name`` of a table of bundles."""
-    if storage.matching_paths(spark, f"{model_path}/model.json"):
+    if storage.holds(spark, model_path, "model.json"):
         return _load_folder(spark, model_path)
     registry = ModelRegistry(spark, model_path)
     if registry.exists():

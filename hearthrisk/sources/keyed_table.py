@@ -41,7 +41,7 @@ class KeyedTable:
 
     @staticmethod
     def is_at(spark: SparkSession, path: str) -> bool:
-        return bool(storage.matching_paths(spark, f"{path}/{_LAYOUT}"))
+        return storage.holds(spark, path, _LAYOUT)
 
     def last_version(self) -> int | None:
         return max(self._versions("snapshots") + self._versions("changes"), default=None)

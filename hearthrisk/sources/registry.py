@@ -27,7 +27,7 @@ class ModelRegistry:
         self._table = KeyedTable(spark, path, ["version"], _SCHEMA)
 
     def exists(self) -> bool:
-        return self._table.last_version() is not None
+        return KeyedTable.is_at(self._spark, self._table.path)
 
     def versions(self) -> DataFrame:
         return self._table.read()

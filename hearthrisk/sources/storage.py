@@ -49,6 +49,11 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
+def holds(spark: SparkSession, path: str, pattern: str) -> bool:
+    """Whether the path is a folder with an entry that matches the pattern."""
+    return not is_file(spark, path) and bool(matching_paths(spark, f"{path}/{pattern}"))
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small document as a single file."""
     file_system, location = _resolve(spark, path)

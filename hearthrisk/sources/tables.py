@@ -70,7 +70,7 @@ def file_format(spark: SparkSession, path: str) -> str:
         return suffix
     if suffix.isalpha():
         raise ValueError(f"{path} is neither CSV nor Parquet")
-    return "csv" if storage.matching_paths(spark, f"{path}/*.csv") else "parquet"
+    return "csv" if storage.holds(spark, path, "*.csv") else "parquet"
 
 
 def read_applications(spark: SparkSession, path: str) -> DataFrame:

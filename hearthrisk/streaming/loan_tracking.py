@@ -7,6 +7,7 @@ from hearthrisk.functions.numbers import sum_where
 from hearthrisk.functions.risk import LABEL, SCORE, is_probability, predicts_default, risk_category
 from hearthrisk.functions.times import day_of
 from hearthrisk.operators.classification import CELLS, accuracy
+from hearthrisk.operators.joins import broadcast_if_small
 from hearthrisk.operators.live_scores import dated_report, latest_applications, valid_reports
 from hearthrisk.session import cached
 from hearthrisk.sources.keyed_table import KeyedTable
@@ -77,7 +78,8 @@ def run_outcome_merge(
     def merge(changed: DataFrame, number: int) -> None:
         version = number + 1
         known = table.read(before=version).select("loan_id", "application_id", "received_ts")
-        table.upsert(known.join(changed, "loan_id"), version)
+        with cached(changed):
+            table.upsert(known.join(broadcast_if_small(changed), "loan_id"), version)
 
     for_each_increment(labels, "update", merge, output_path, options)
     return table.read()
@@ -110,7 +112,10 @@ def run_performance_tracking(
     daily = KeyedTable(spark, f"{output_path}/daily", ["day", "variant"], _DAILY_SCHEMA)
 
     def update(arrived: DataFrame, number: int) -> None:
-        with cached(_tallies(arrived)) as new, cached(loans.read(before=number).join(new, "loan_id", "semi")) as old:
+        with (
+            cached(_tallies(arrived)) as new,
+            cached(loans.read(before=number).join(broadcast_if_small(new), "loan_id", "semi")) as old,
+        ):
             current = old.unionByName(new)
             loans.upsert(_tallies(current), number)
             changes = _daily_counts(old, sign=-1).union(_daily_counts(current, sign=1))

@@ -97,6 +97,11 @@ def test_each_request_is_scored_once(spark, awkward_dir, tmp_path):
     assert_matches_sql(scores, request_scoring_sql.BOOSTED_REQUEST_SCORES, awkward_dir)
 
 
+def test_reports_on_no_known_loan_are_passed_over(spark, small_dir, tmp_path):
+    nothing = write_rows(tmp_path / "none.parquet", APPLICATIONS, [])
+    assert loan_tracking.run_outcome_merge(spark, nothing, OUTCOMES.path(small_dir), f"{tmp_path}/output").isEmpty()
+
+
 def test_a_redelivery_horizon_drops_no_late_row(spark, awkward_dir, tmp_path):
     for wave in (0, 1):
         inbox = deliver(awkward_dir, INVOCATIONS, tmp_path, wave)
