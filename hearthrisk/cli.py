@@ -4,6 +4,7 @@ import argparse
 import dataclasses
 import inspect
 import json
+import logging
 import typing
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
@@ -15,6 +16,7 @@ from hearthrisk.operators.training import Settings, settings_from
 from hearthrisk.plans import (
     build_logs,
     credit_extract,
+    dashboard,
     data_quality,
     ingest,
     model_validation,
@@ -67,7 +69,7 @@ JOBS: dict[str, Callable] = {
     "check-runs": run_reports.run_checks,
     "report-runs": run_reports.run_report,
     "raise-alerts": monitoring.run_alerting,
-    "refresh-dashboard": monitoring.run_dashboard_refresh,
+    "refresh-dashboard": dashboard.run_dashboard_refresh,
     "watch-drift": live_monitoring.run_drift_watch,
     "watch-endpoint": live_monitoring.run_endpoint_health,
     "watch-errors": live_monitoring.run_error_alarms,
@@ -93,6 +95,8 @@ FAILURES = {
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command, show the first rows of its result, and return the exit status."""
     options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("hearthrisk").setLevel(logging.INFO)
     command, job = options.pop("command"), options.pop("job")
     result = job(spark or build_session(), **options)
     if isinstance(result, DataFrame):
@@ -121,6 +125,7 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output_path: str |
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser whose commands, options and help texts come from the jobs' signatures and docstrings."""
     parser = argparse.ArgumentParser(prog="hearthrisk", description="Home-loan default risk on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, job in {**JOBS, "query": run_query}.items():

@@ -11,10 +11,12 @@ SCORE = "default_probability"
 
 
 def is_labelled(label: str = LABEL) -> Column:
+    """Whether the outcome is known: 1 defaulted, 0 sound. Null and other codes are not."""
     return F.col(label).isin(0, 1)
 
 
 def is_probability(score: str = SCORE) -> Column:
+    """Whether a logged score is usable; NaN is not, since Spark orders it above every number."""
     return F.col(score).between(0.0, 1.0)
 
 
@@ -32,6 +34,7 @@ def confidence(score: Column | str = SCORE) -> Column:
 
 
 def score_range_index(score: Column | str = SCORE) -> Column:
+    """The position of the score's range in ``SCORE_RANGES``."""
     return band(score, policy.SCORE_EDGES, range(len(policy.SCORE_RANGES)))
 
 
@@ -66,4 +69,5 @@ def age_group(age: Column | str) -> Column:
 
 
 def validation_verdict(auc: Column | str) -> Column:
+    """``PASSED`` above the minimum AUC; an AUC that could not be measured needs review too."""
     return F.when(as_column(auc) > policy.MIN_AUC, "PASSED").otherwise("NEEDS REVIEW")

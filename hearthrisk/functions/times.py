@@ -13,6 +13,7 @@ def utc_now() -> datetime:
 
 
 def timestamp_literal(moment: datetime) -> Column:
+    """The moment as written; ``lit`` would read it in the machine's zone."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 

@@ -30,10 +30,12 @@ def cell_totals(flagged: Column) -> dict[str, Column]:
 
 
 def prediction_totals(score: str = SCORE) -> dict[str, Column]:
+    """The ``cell_totals`` of the predicted class."""
     return cell_totals(predicts_default(score))
 
 
 def decline_totals(threshold: float = DECLINE_FROM) -> dict[str, Column]:
+    """The ``cell_totals`` when loans are declined from the threshold up."""
     return cell_totals(F.col(SCORE) >= threshold)
 
 

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthrisk.operators.columns import value_counts
-from hearthrisk.operators.joins import look_up
+from hearthrisk.operators.joins import Lookup, look_up
 from hearthrisk.operators.quantiles import MEDIAN, quantile_values, quantiles_by
 
 
 def medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
+    """Each double column's exact median; None for a column without values."""
     return {name: median for name, (median,) in quantile_values(rows, columns, MEDIAN).items()}
 
 
@@ -26,6 +27,7 @@ def modes(rows: DataFrame, columns: Sequence[str]) -> dict[str, str | None]:
 
 
 def fill(rows: DataFrame, values: Mapping[str, float | str | None]) -> DataFrame:
+    """Put each column's value in its gaps; a column whose value is None keeps them."""
     return rows.fillna({name: value for name, value in values.items() if value is not None})
 
 
@@ -34,6 +36,6 @@ def fill_with_set_medians(rows: DataFrame, columns: Sequence[str], set_key: str
     if set_key is None:
         return fill(rows, medians(rows, columns))
     per_set = quantiles_by(rows, set_key, columns, MEDIAN)
-    joined = look_up(rows, per_set._replace(rows=per_set.rows.select(set_key, F.concat(*columns).alias("_medians"))))
+    set_medians = Lookup(per_set.rows.select(set_key, F.flatten("quantiles").alias("_medians")), set_key, per_set.size)
     filled = {name: F.expr(f"coalesce(`{name}`, get(_medians, {index}))") for index, name in enumerate(columns)}
-    return joined.withColumns(filled).drop("_medians")
+    return look_up(rows, set_medians).withColumns(filled).drop("_medians")

@@ -28,6 +28,7 @@ _SKETCH_ACCURACY = 2_000
 
 
 def valid_reports(outcomes: DataFrame) -> DataFrame:
+    """The reports that name a loan and say whether it defaulted."""
     return outcomes.where(F.isnotnull("loan_id") & is_labelled())
 
 
@@ -81,6 +82,7 @@ def volume_and_quality(predictions: DataFrame, outcomes: DataFrame, key: str) ->
 
 
 def performance_by_day(predictions: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The number of each day's labelled predictions, and their ``PERFORMANCE_METRICS``."""
     labelled = labelled_scores(predictions, outcomes, day_of("prediction_timestamp"))
     summary = auc_by(labelled, ["day"], prediction_totals())
     return summary.withColumns({"accuracy": accuracy(), **class_metrics()}).select("day", "n", *PERFORMANCE_METRICS)

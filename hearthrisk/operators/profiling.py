@@ -61,7 +61,7 @@ def approximate_profile(rows: DataFrame) -> DataFrame:
     present = F.isnotnull("number") | F.isnotnull("text")
     # Hashing lets the sketch count doubles and empty text.
     distinct = F.hll_sketch_agg(F.when(present, F.xxhash64("number", "text")), _DISTINCT_BITS)
-    quartiles = F.percentile_approx("number", [float(level) for level in QUARTILES], _RANK_ACCURACY)
+    quartiles = F.percentile_approx("number", [float(level) for level in QUARTILES.fractions], _RANK_ACCURACY)
     profile = values.groupBy("column_name").agg(
         F.count_if(present).alias("n_present"),
         F.count_if(~present).alias("n_missing"),

@@ -1,14 +1,14 @@
 """Exact quantiles of several columns, in groups of any size.
 
-Of n non-null values, quantile q lies at sorted position q(n-1). Spark's ``percentile`` gathers each
-group in one task, so here only groups that were counted and found small are sorted in memory. The
-quantiles of the others are selected without gathering them.
+Spark's ``percentile`` gathers each group in one task. Here only groups that were counted and found
+small are sorted in memory; the quantiles of the others are selected without gathering them.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthrisk.operators.joins import Lookup, look_up
@@ -16,31 +16,52 @@ from hearthrisk.operators.running import running_totals
 from hearthrisk.session import for_sketching
 from hearthrisk.sources.storage import checkpoint
 
-MEDIAN = (Fraction(1, 2),)
-QUARTILES = (Fraction(1, 4), Fraction(1, 2), Fraction(3, 4))
-
 # The largest group whose values one task may hold and sort.
 MAX_IN_MEMORY_ROWS = 100_000
 SKETCH_ACCURACY = 1_000
 
 
-def quantiles_by(
-    rows: DataFrame, key: str, columns: Sequence[str], fractions: Sequence[Fraction], *, interpolate: bool = True
-) -> Lookup:
-    """One row per value of the non-null ``key``, with an array of quantiles for each of the double ``columns``.
+@dataclass(frozen=True)
+class Levels:
+    """The quantiles that are wanted, in ascending order.
 
-    A quantile between two values is interpolated linearly, or is the lower one. ``fractions`` must ascend.
+    Of n non-null values, quantile q lies at sorted position q(n-1). Between two values it is
+    interpolated linearly, or is the lower one.
     """
+
+    fractions: Sequence[Fraction]
+    interpolate: bool = True
+
+    def sql(self, value_at: str, n: str) -> str:
+        """The array of quantiles, from SQL for the count and a template for the value at a position."""
+
+        def quantile(fraction: Fraction) -> str:
+            steps, whole = f"(bigint({n}) - 1) * {fraction.numerator}", fraction.denominator
+            lower, upper = (value_at.format(f"({steps} + {round_up}) div {whole}") for round_up in (0, whole - 1))
+            weight = f"({steps} % {whole} / {whole})"
+            between = f"if({lower} = {upper}, {lower}, {lower} * (1 - {weight}) + {upper} * {weight})"
+            return between if self.interpolate else lower
+
+        return f"array({', '.join(map(quantile, self.fractions))})"
+
+
+MEDIAN = Levels([Fraction(1, 2)])
+QUARTILES = Levels([Fraction(1, 4), Fraction(1, 2), Fraction(3, 4)])
+
+
+def quantiles_by(rows: DataFrame, key: str, columns: Sequence[str], levels: Levels) -> Lookup:
+    """One row per value of the non-null ``key``; ``quantiles`` holds an array for each of the double ``columns``."""
     rows = rows.select(key, *columns)
     sizes = rows.groupBy(key).agg((F.count("*") > MAX_IN_MEMORY_ROWS).alias("_large"))
     groups, large_groups = sizes.agg(F.count("*"), F.count_if("_large")).first()
 
     def of_small(part: DataFrame) -> DataFrame:
-        return _sort_in_memory(part, [key], columns, fractions, interpolate)
+        # Partial lists would be no smaller than the rows, and cost more to shuffle.
+        return _sort_in_memory(part.repartition(key), [key], columns, levels)
 
     def of_large(part: DataFrame) -> DataFrame:
-        brackets = Lookup(_brackets(part, [key], columns, fractions), key, large_groups)
-        return _select_within(look_up(part, brackets), [key], columns, fractions, interpolate)
+        brackets = Lookup(_brackets(part, [key], columns, levels), key, large_groups)
+        return _select_within(look_up(part, brackets), [key], columns, levels)
 
     if large_groups in (0, groups):
         return Lookup(of_large(rows) if large_groups else of_small(rows), key, groups)
@@ -48,78 +69,58 @@ def quantiles_by(
     return Lookup(of_small(marked.where(F.isnull("_large"))).union(of_large(marked.where("_large"))), key, groups)
 
 
-def quantile_values(
-    rows: DataFrame, columns: Sequence[str], fractions: Sequence[Fraction], *, interpolate: bool = True
-) -> dict[str, list[float | None]]:
-    """The exact quantiles of each column over all rows; None for a column without values."""
+def quantile_values(rows: DataFrame, columns: Sequence[str], levels: Levels) -> dict[str, list[float | None]]:
+    """The quantiles of each double column over all rows; None for a column without values."""
     if not columns:
         return {}
     if rows.count() <= MAX_IN_MEMORY_ROWS:
-        return _sort_in_memory(rows, [], columns, fractions, interpolate).first().asDict()
-    (bounds,) = _brackets(rows, [], columns, fractions).first()
-    brackets = F.struct(*(F.lit(bounds[name]).cast("array<double>").alias(name) for name in columns))
-    return _select_within(rows.withColumn("_brackets", brackets), [], columns, fractions, interpolate).first().asDict()
-
-
-def _quantiles(value_at: str, n: str, fractions: Sequence[Fraction], interpolate: bool) -> Column:
-    """An array of quantiles, from SQL for the count and a template for the value at a position."""
+        found = _sort_in_memory(rows, [], columns, levels)
+    else:
+        brackets = F.lit(_brackets(rows, [], columns, levels).first()[0]).cast("array<array<double>>")
+        found = _select_within(rows.withColumn("_brackets", brackets), [], columns, levels)
+    return dict(zip(columns, found.first()["quantiles"], strict=True))
 
-    def quantile(fraction: Fraction) -> str:
-        steps, whole = f"(bigint({n}) - 1) * {fraction.numerator}", fraction.denominator
-        lower, upper = (value_at.format(f"({steps} + {round_up}) div {whole}") for round_up in (0, whole - 1))
-        weight = f"({steps} % {whole} / {whole})"
-        between = f"if({lower} = {upper}, {lower}, {lower} * (1 - {weight}) + {upper} * {weight})"
-        return between if interpolate else lower
 
-    return F.expr(f"array({', '.join(map(quantile, fractions))})")
-
-
-def _sort_in_memory(
-    rows: DataFrame, by: Sequence[str], columns: Sequence[str], fractions: Sequence[Fraction], interpolate: bool
-) -> DataFrame:
-    ordered = rows.groupBy(*by).agg(*(F.expr(f"sort_array(collect_list(`{name}`)) as `{name}`") for name in columns))
-    return ordered.withColumns(
-        {name: _quantiles(f"get(`{name}`, int({{}}))", f"size(`{name}`)", fractions, interpolate) for name in columns}
-    )
+def _sort_in_memory(rows: DataFrame, by: Sequence[str], columns: Sequence[str], levels: Levels) -> DataFrame:
+    lists = ", ".join(f"sort_array(collect_list(`{name}`))" for name in columns)
+    of_list = levels.sql("get(list, int({}))", "size(list)")
+    return rows.groupBy(*by).agg(F.expr(f"transform(array({lists}), list -> {of_list}) as quantiles"))
 
 
-def _brackets(rows: DataFrame, by: Sequence[str], columns: Sequence[str], fractions: Sequence[Fraction]) -> DataFrame:
+def _brackets(rows: DataFrame, by: Sequence[str], columns: Sequence[str], levels: Levels) -> DataFrame:
     """For each column, a low and a high bound around each quantile; null for a column with few values.
 
     The margin covers the sketch's guaranteed rank error and, from ``SKETCH_ACCURACY`` values on, the
     neighbours between which a quantile is interpolated.
     """
     margin = 5 / SKETCH_ACCURACY
-    levels = F.lit([min(max(fraction + shift, 0.0), 1.0) for fraction in fractions for shift in (-margin, margin)])
+    around = F.lit([min(max(level + shift, 0.0), 1.0) for level in levels.fractions for shift in (-margin, margin)])
     bounds = (
-        F.when(F.count(name) >= SKETCH_ACCURACY, F.percentile_approx(name, levels, SKETCH_ACCURACY)).alias(name)
-        for name in columns
+        F.when(F.count(name) >= SKETCH_ACCURACY, F.percentile_approx(name, around, SKETCH_ACCURACY)) for name in columns
     )
-    return for_sketching(rows).groupBy(*by).agg(F.struct(*bounds).alias("_brackets"))
+    return for_sketching(rows).groupBy(*by).agg(F.array(*bounds).alias("_brackets"))
 
 
-def _select_within(
-    bracketed: DataFrame, by: Sequence[str], columns: Sequence[str], fractions: Sequence[Fraction], interpolate: bool
-) -> DataFrame:
+def _select_within(bracketed: DataFrame, by: Sequence[str], columns: Sequence[str], levels: Levels) -> DataFrame:
     """Sort only the values inside the brackets, about one in a hundred for each quantile.
 
     A value outside is moved to the edge of a bracket. That keeps the order, and so the quantiles,
     and lets the partial aggregation count nearly all rows before the shuffle.
     """
-    cells = ", ".join(f"{index}, `{name}`, _brackets.`{name}`" for index, name in enumerate(columns))
+    cells = ", ".join(f"{index}, `{name}`, _brackets[{index}]" for index, name in enumerate(columns))
     values = bracketed.select(*by, F.expr(f"stack({len(columns)}, {cells})").alias("_column", "_value", "_bounds"))
     value, bounds = F.col("_value"), F.col("_bounds")
     moved = F.when(value.isNull() | bounds.isNull(), value)
-    for low in range(0, 2 * len(fractions), 2):
+    for low in range(0, 2 * len(levels.fractions), 2):
         moved = moved.when(value <= bounds[low + 1], F.greatest(value, bounds[low]))
     moved = moved.otherwise(F.element_at(bounds, -1))
 
     counts = values.withColumn("_value", moved).groupBy(*by, "_column", "_value").agg(F.count("_value").alias("n"))
-    selected = _quantiles("min(if(running_n > {} and n > 0, _value, null))", "total_n", fractions, interpolate)
+    selected = levels.sql("min(if(running_n > {} and n > 0, _value, null))", "total_n")
     return (
         running_totals(counts, [*by, "_column"], ["_value"], ["n"])
         .groupBy(*by, "_column", "total_n")
-        .agg(selected.alias("_found"))
+        .agg(F.expr(f"{selected} as _found"))
         .groupBy(*by)
-        .agg(*(F.expr(f"max(if(_column = {index}, _found, null)) as `{name}`") for index, name in enumerate(columns)))
+        .agg(F.sort_array(F.collect_list(F.struct("_column", "_found")))["_found"].alias("quantiles"))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hearthrisk.functions.numbers import finite, percentage, share_or_zero
 from hearthrisk.functions.risk import SCORE, confidence, risk_category
 from hearthrisk.functions.times import now
-from hearthrisk.operators.quantiles import quantiles_by
+from hearthrisk.operators.quantiles import Levels, quantiles_by
 from hearthrisk.policy import ENHANCED_MONITORING_ABOVE, HIGH_RISK_FROM, RISK_CATEGORIES
 from hearthrisk.session import for_sketching
 
@@ -99,6 +99,7 @@ def check(predictions: DataFrame, key: str, limits: CheckLimits = CheckLimits())
 
 
 def checks_with_status(status: str) -> Column:
+    """Those entries of the ``checks`` column that have the status."""
     return F.filter("checks", lambda entry: entry["status"] == status)
 
 
@@ -142,14 +143,14 @@ def report(predictions: DataFrame, key: str) -> DataFrame:
         (total * mean).try_cast("bigint").alias("estimated_defaults"),
         _category_figures(),
     )
-    percentiles = quantiles_by(scores, key, [SCORE], list(PERCENTILES.values())).rows
+    percentiles = quantiles_by(scores, key, [SCORE], Levels(list(PERCENTILES.values()))).rows
     return figures.join(percentiles, key).select(
         key,
         "total_loans",
         "high_risk_loans",
         F.bround(percentage("high_risk_loans", "total_loans"), 2).alias("high_risk_percentage"),
         *_SCORE_STATISTICS,
-        *_named_percentiles(SCORE),
+        *_named_percentiles(F.get("quantiles", 0)),
         *("mean_confidence", "low_confidence_count", "high_confidence_count", "estimated_defaults", "categories"),
     )
 
@@ -192,7 +193,7 @@ def estimate_percentiles(predictions: DataFrame, key: str) -> DataFrame:
         F.when(F.col("is_total"), "all").otherwise("run").alias("scope"),
         F.when(F.col("is_total"), "all").otherwise(F.col(key)).alias(key),
         *("n", "mean_probability", "min_probability", "max_probability"),
-        *_named_percentiles("percentiles"),
+        *_named_percentiles(F.col("percentiles")),
     )
 
 
@@ -221,5 +222,5 @@ def _category_figures() -> Column:
     return F.array(*entries).alias("categories")
 
 
-def _named_percentiles(column: str) -> list[Column]:
-    return [F.get(column, index).alias(name) for index, name in enumerate(PERCENTILES)]
+def _named_percentiles(percentiles: Column) -> list[Column]:
+    return [F.get(percentiles, index).alias(name) for index, name in enumerate(PERCENTILES)]

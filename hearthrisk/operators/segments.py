@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hearthrisk.functions.numbers import band, finite
 from hearthrisk.functions.risk import LABEL, SCORE, age_group
 from hearthrisk.operators.classification import count_cells, decision_metrics, decline_totals
-from hearthrisk.operators.quantiles import quantile_values
+from hearthrisk.operators.quantiles import Levels, quantile_values
 from hearthrisk.operators.ranking import auc_by
 from hearthrisk.policy import DECLINE_FROM, MIN_GROUP_SIZE, MIN_IMPACT_RATIO
 
@@ -18,8 +18,8 @@ SEGMENTS = ("loan_amount_quintile", "state", "loan_purpose")
 
 def quantile_bin(rows: DataFrame, column: str, bins: int = 5) -> Column:
     """``Q1`` and up: the equal-count bin among ``rows``, closed on the right so that ties stay together."""
-    fractions = [Fraction(k, bins) for k in range(1, bins)]
-    edges = quantile_values(rows.select(finite(column).alias(column)), [column], fractions, interpolate=False)[column]
+    levels = Levels([Fraction(k, bins) for k in range(1, bins)], interpolate=False)
+    edges = quantile_values(rows.select(finite(column).alias(column)), [column], levels)[column]
     if None in edges:
         return F.lit(None).cast("string")
     return band(finite(column), edges, [f"Q{k}" for k in range(1, bins + 1)], right_closed=True)
@@ -35,6 +35,7 @@ def segment_performance(
 
 
 def predicted_and_actual(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's size, mean score and actual default rate."""
     return scored.groupBy(*by).agg(
         F.count("*").alias("n"), F.avg(SCORE).alias("avg_predicted"), F.avg(LABEL).alias("actual_rate")
     )

@@ -44,8 +44,8 @@ def run_data_validation(spark: SparkSession, input_path: str, output_path: str)
 
 
 def run_data_profile(spark: SparkSession, data_path: str, profile_path: str) -> DataFrame:
-    """Profile every column of the credit extract but its id, and write the profile as JSON."""
-    records = CREDIT_EXTRACT.read(spark, data_path).drop("record_id")
+    """Profile every number and text column of a training source but its record id, and write the profile as JSON."""
+    records = CREDIT_EXTRACT.read_as_stored(spark, data_path).drop("record_id")
     return sinks.publish(exact_profile(records), profile_path, "profile")
 
 
@@ -58,6 +58,7 @@ def run_baseline_profile(spark: SparkSession, loans_path: str, baseline_path: st
 
 
 def load_constraints(spark: SparkSession, baseline_path: str) -> DataFrame:
+    """The constraints that ``run_baseline_profile`` saved."""
     return spark.read.schema(baseline.CONSTRAINT_SCHEMA).json(f"{baseline_path}/constraints")
 
 

@@ -86,6 +86,7 @@ def boosting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = ranking.score_counts(staged, ["round_no"], "margin")
     curve = ranking.auc_summary(counts, ["round_no"], "margin", {"loss": total_log_loss(F.col("margin"))})
     log_loss = F.col("loss") / F.col("n")
+    # The window spans one row per tree.
     is_best = F.row_number().over(Window.orderBy(log_loss, "round_no")) == 1
     return curve.select("round_no", log_loss.alias("log_loss"), "auc", is_best.alias("is_best"))
 

@@ -1,21 +1,13 @@
-"""Watching the models in production: performance, drift, traffic, alerts and the dashboard's tables."""
-
-from collections.abc import Callable
-from datetime import date, timedelta
-from functools import partial
+"""Watching the models in production: performance, drift, bias, traffic and alerts."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthrisk.functions.features import NUMERIC_FEATURES, age_from
-from hearthrisk.functions.numbers import trend_columns
 from hearthrisk.functions.risk import SCORE, is_probability
-from hearthrisk.functions.times import day_of, on_days
+from hearthrisk.functions.times import day_of
 from hearthrisk.operators import alerting, drift, endpoint_calls, live_scores, scoring, segments
-from hearthrisk.operators.classification import accuracy, class_metrics, count_cells
-from hearthrisk.policy import DASHBOARD_RANGES
 from hearthrisk.session import run_together
-from hearthrisk.sources import sinks
 from hearthrisk.sources.bundles import load_bundle
 from hearthrisk.sources.keyed_table import KeyedTable
 from hearthrisk.sources.schemas import small_table
@@ -44,47 +36,6 @@ def run_alerting(spark: SparkSession, data_dir: str, table_path: str) -> DataFra
     return table.read()
 
 
-def run_dashboard_refresh(spark: SparkSession, data_dir: str, output_path: str, days: int = 7) -> DataFrame:
-    """Rebuild the dashboard's five tables for the 1, 7 or 30 days up to the latest call."""
-    if days not in DASHBOARD_RANGES:
-        raise ValueError(f"The range must be one of {DASHBOARD_RANGES} days, not {days}")
-    invocations, predictions = INVOCATIONS.load(spark, data_dir), PREDICTIONS.load(spark, data_dir)
-    last: date | None = invocations.agg(day_of(F.max("invoked_ts"))).first()[0]
-    dates = [last - timedelta(days=back) for back in reversed(range(days))] if last else []
-
-    def in_range(column: str) -> Column:
-        return on_days(column, dates[0], dates[-1]) if dates else F.lit(False)
-
-    recent = predictions.where(in_range("prediction_timestamp"))
-    applications = scoring.with_features(APPLICATIONS.load(spark, data_dir).where(in_range("received_ts")))
-    label = f"{days}d"
-    publish = partial(sinks.store, output_path=f"{output_path}/{label}")
-    performance, volume, means, _ = run_together(
-        spark,
-        [
-            lambda: publish(live_scores.performance_by_day(recent, OUTCOMES.load(spark, data_dir)), name="performance"),
-            lambda: publish(endpoint_calls.volume_by_day(invocations.where(in_range("invoked_ts"))), name="volume"),
-            lambda: baseline_means(spark, LOANS.path(data_dir)),
-            lambda: publish(live_scores.score_distribution(recent, {label: F.lit(True)}), name="score_distribution"),
-        ],
-    )
-    daily_drift = drift.mean_drift(applications.withColumn("day", day_of("received_ts")), means, ["day"])
-    raised = alerting.raise_alerts(daily_drift, performance, volume, predictions).where(F.col("day").isin(dates))
-    run_together(
-        spark,
-        [
-            lambda: publish(drift.mean_drift(applications, means), name="feature_drift"),
-            lambda: publish(raised.orderBy(F.desc("day"), "kind", "subject"), name="alerts"),
-        ],
-    )
-    return (
-        small_table(spark, [(day,) for day in dates], "day date")
-        .join(performance.withColumnRenamed("n", "n_labelled"), "day", "left")
-        .join(volume.drop("calls"), "day", "left")
-        .fillna(0, ["n_labelled", "total_predictions", "throughput"])
-    )
-
-
 def daily_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, precision, recall, f1 and AUC of each day's predictions, against the outcomes reported since."""
     return live_scores.performance_by_day(PREDICTIONS.load(spark, data_dir), OUTCOMES.load(spark, data_dir))
@@ -110,26 +61,6 @@ def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return endpoint_calls.latency_by_day(INVOCATIONS.load(spark, data_dir))
 
 
-def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's four headline figures on their latest day, with their change."""
-    outcomes = OUTCOMES.load(spark, data_dir)
-
-    def daily_cells(predictions: DataFrame) -> DataFrame:
-        return count_cells(live_scores.labelled_scores(predictions, outcomes, day_of("prediction_timestamp")), ["day"])
-
-    quality = {"accuracy": 100 * accuracy(), "precision": 100 * class_metrics()["precision"]}
-    traffic = {"daily_predictions": F.col("total_predictions"), "error_rate": 100 * F.col("error_rate")}
-    of_models, of_endpoint = run_together(
-        spark,
-        [
-            lambda: _cards(PREDICTIONS.load(spark, data_dir), "prediction_timestamp", daily_cells, quality),
-            lambda: _cards(INVOCATIONS.load(spark, data_dir), "invoked_ts", endpoint_calls.volume_by_day, traffic),
-        ],
-    )
-    cards = small_table(spark, of_models + of_endpoint, "card string, day date, value double, previous_value double")
-    return cards.select("*", *trend_columns("value", "previous_value"))
-
-
 def variant_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """The variants side by side for an A/B decision: volume, ranking quality, default rate, latency and errors."""
     predictions, outcomes = _variant_predictions(spark, data_dir), OUTCOMES.load(spark, data_dir)
@@ -215,11 +146,6 @@ def health_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerting.health_by_area(_current_alerts(spark, data_dir), days)
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Performance and volume on each of the last seven days, after the dashboard's tables were rebuilt."""
-    return run_dashboard_refresh(spark, data_dir, scratch_folder(spark, "dashboard"))
-
-
 def _current_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that the tables give rise to as they stand."""
     applications = scoring.with_features(APPLICATIONS.load(spark, data_dir)).withColumn("day", day_of("received_ts"))
@@ -231,15 +157,6 @@ def _current_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _cards(
-    log: DataFrame, time_column: str, daily: Callable[[DataFrame], DataFrame], values: dict[str, Column]
-) -> list[tuple]:
-    """Each named value on the log's last day with figures and on the one before; None where there is no such day."""
-    newest = live_scores.latest_figures(log, time_column, lambda rows: daily(rows).withColumns(values))
-    last, before, *_ = [*(row.asDict() for row in newest), {}, {}]
-    return [(name, last.get("day"), last.get(name), before.get(name)) for name in values]
-
-
 def _variant_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return PREDICTIONS.load(spark, data_dir).where(F.isnotnull("variant"))
 

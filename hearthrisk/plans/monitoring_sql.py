@@ -16,7 +16,7 @@ from hearthrisk.plans.shared_sql import (
 )
 from hearthrisk.sources.tables import TEXT_FIELDS
 
-_TREND = """100 * (value - previous_value) / nullif(previous_value, 0) as change_pct,
+TREND = """100 * (value - previous_value) / nullif(previous_value, 0) as change_pct,
     case when change_pct >= 0 then 'up' when change_pct < 0 then 'down' end as trend"""
 _SCORE_RANGE = each("12345", "(p >= 0.@e0)::int", " + ")
 
@@ -26,7 +26,7 @@ from {ranked(LABELLED_SCORES, "day")} group by day
 """
 
 PERFORMANCE_CHANGES = f"""
-select day, name as metric, value, lag(value) over (partition by name order by day) as previous_value, {_TREND}
+select day, name as metric, value, lag(value) over (partition by name order by day) as previous_value, {TREND}
 from {long_form(f"({PERFORMANCE_BY_DAY})", ("accuracy", "precision", "recall", "f1", "auc"), "day", '"@"')}
 """
 
@@ -59,21 +59,6 @@ select day, count(*) as calls, coalesce(sum(record_count) filter (not failed), 0
 from {CALLS} group by day
 """
 
-
-def _card(name: str, series: str, value: str) -> str:
-    return f"""select '{name}' as card, max(day) as day, list({value}::double order by day desc)[1] as value,
-        list({value}::double order by day desc)[2] as previous_value from ({series})"""
-
-
-HEADLINE_CARDS = f"""
-select *, {_TREND} from (
-    {_card("accuracy", PERFORMANCE_BY_DAY, "100 * accuracy")}
-    union all {_card("precision", PERFORMANCE_BY_DAY, '100 * "precision"')}
-    union all {_card("daily_predictions", VOLUME_BY_DAY, "total_predictions")}
-    union all {_card("error_rate", VOLUME_BY_DAY, "100 * error_rate")}
-)
-"""
-
 VARIANT_COMPARISON = f"""
 select variant, coalesce(n_predictions, 0) as n_predictions, avg_probability, coalesce(n_labelled, 0) as n_labelled,
     default_rate, auc, coalesce(calls, 0) as calls, avg_latency_ms, error_rate
@@ -203,12 +188,3 @@ select day, area, count(*) filter (severity = 'high') as n_high, count(*) filter
     case when n_high > 0 then 'critical' when n_medium > 0 then 'warning' else 'normal' end as status
 from cells left join ({RAISED_ALERTS}) using (day, kind) group by day, area
 """
-
-LAST_WEEK = f"""
-select day, coalesce(n, 0) as n_labelled, accuracy, "precision", recall, f1, auc,
-    coalesce(total_predictions, 0) as total_predictions, avg_processing_ms, error_rate,
-    coalesce(throughput, 0) as throughput
-from (select latest - unnest(range(7))::int as day from (select max(invoked_ts)::date as latest from invocations))
-left join ({PERFORMANCE_BY_DAY}) using (day) left join ({VOLUME_BY_DAY}) using (day)
-where day is not null
-"""

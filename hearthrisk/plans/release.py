@@ -32,6 +32,7 @@ from hearthrisk.sources.storage import checkpoint, scratch_folder, write_documen
 from hearthrisk.sources.tables import APPLICATIONS, LOAN_FIELDS, LOANS
 
 BLOCKED = "Blocked"
+# Shallow trees rank these loans as well as deep ones, and their scores are quick to explain.
 RELEASE_MODEL = BoostingSettings(rounds=20, learning_rate=0.2, max_depth=4)
 
 _COMPARISONS = {">": operator.gt, ">=": operator.ge, "<=": operator.le}

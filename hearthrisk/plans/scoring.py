@@ -201,10 +201,11 @@ def shadow_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     categories = list(product(RISK_CATEGORIES, repeat=2))
     pairs = small_table(spark, categories, "forest_category string, boosted_category string")
+    total = F.sum("n").over(Window.partitionBy())  # over the sixteen pairs
     return pairs.join(moves, pairs.columns, "left").select(
         *pairs.columns,
         or_zero("n").alias("n"),
-        F.try_divide(or_zero("n"), F.sum("n").over(Window.partitionBy())).alias("share"),
+        F.try_divide(or_zero("n"), total).alias("share"),
         "avg_forest",
         "avg_boosted",
         or_zero("changed").alias("n_decision_changed"),

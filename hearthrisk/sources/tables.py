@@ -1,6 +1,6 @@
 """The input tables with their declared schemas. No reader infers types from the data."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,9 @@ from hearthrisk.sources import storage
 from hearthrisk.sources.keyed_table import KeyedTable
 from hearthrisk.sources.schemas import BIGINT, CSV_OPTIONS, DOUBLE, INT, TEXT, TIMESTAMP, struct_of
 
+# A header that differs from the schema, or a value that does not fit it, stops the job.
+_STRICT_CSV = {**CSV_OPTIONS, "enforceSchema": False, "mode": "FAILFAST"}
+
 
 @dataclass(frozen=True)
 class Table:
@@ -32,20 +35,26 @@ class Table:
         if file_format(spark, path) == "parquet":
             return spark.read.schema(self.schema).parquet(path)
         reader = spark.read.schema(self.stored_schema(spark, path))
-        return reader.options(**CSV_OPTIONS, enforceSchema=False, mode="FAILFAST").csv(path).to(self.schema)
+        return reader.options(**_STRICT_CSV).csv(path).to(self.schema)
+
+    def read_as_stored(self, spark: SparkSession, path: str) -> DataFrame:
+        """Read whatever columns the files have, for jobs that treat columns by their type rather than their name."""
+        return replace(self, schema=self.stored_schema(spark, path)).read(spark, path)
 
     def stream(self, spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-        """Follow a folder in which Parquet files arrive, or replay a single file."""
-        reader = spark.readStream.schema(self.schema)
+        """Follow a folder in which files arrive, or replay a single file."""
+        reader = spark.readStream.schema(self.schema).format("parquet")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if file_format(spark, path) == "csv":
+            reader = reader.format("csv").options(**_STRICT_CSV)
         if storage.is_file(spark, path):
             # The file source takes folders and patterns only; this pattern matches just the file.
             path = f"{path[:-1]}[{path[-1]}]"
-        return reader.parquet(path)
+        return reader.load(path)
 
     def stored_schema(self, spark: SparkSession, path: str) -> StructType:
-        """The columns that the files have. CSV has no types, so its columns take the declared ones."""
+        """The columns that the files have. CSV has no types, so its columns take the declared ones, or text."""
         if KeyedTable.is_at(spark, path):
             return KeyedTable.open(spark, path).schema
         if file_format(spark, path) == "parquet":

@@ -62,6 +62,7 @@ def deduplicate(log: DataFrame, row_id: str, options: StreamOptions) -> DataFram
 
 
 def run_writer(spark: SparkSession, writer: DataStreamWriter, output_path: str, options: StreamOptions) -> None:
+    """Start or resume the query, and wait until it has caught up or is stopped."""
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     with _state_on_disk(spark):
         query = writer.option("checkpointLocation", f"{output_path}/_checkpoint").trigger(**trigger).start()

@@ -86,6 +86,15 @@ def test_constant_and_empty_columns_are_scaled_by_one(spark):
     }
 
 
+def test_preprocessing_takes_further_columns_by_their_type(spark, portfolio_dir, tmp_path):
+    records = CREDIT_EXTRACT.load(spark, portfolio_dir).withColumnRenamed("defaulted", "bad")
+    further = ("nullif(record_id % 3, 0) as dependants", "if(bad = 1, 'web', 'branch') as channel", "now() as loaded")
+    records.selectExpr("*", *further).write.parquet(f"{tmp_path}/input")
+    prepared = run_preprocessing(spark, f"{tmp_path}/input", str(tmp_path), target="bad")
+    assert "loaded" not in prepared.columns
+    assert prepared.where("dependants is null or channel <> target").isEmpty()
+
+
 def test_preprocessing_scales_by_the_training_rows_and_writes_what_it_returns(spark, portfolio_dir, tmp_path):
     rows = rows_of(run_preprocessing(spark, CREDIT_EXTRACT.path(portfolio_dir), str(tmp_path), validation_share=0.3))
     names = document(tmp_path / "feature_names.json")

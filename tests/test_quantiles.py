@@ -6,7 +6,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from hearthrisk.operators.quantiles import MEDIAN, quantile_values, quantiles_by
+from hearthrisk.operators.quantiles import MEDIAN, Levels, quantile_values, quantiles_by
 from hearthrisk.sources.schemas import small_table
 
 COLUMNS = ("smooth", "tied", "sparse", "empty")
@@ -24,24 +24,24 @@ def sample(sizes: dict[str, int]) -> list[tuple]:
 
 
 @pytest.mark.usefixtures("low_limits")
-@pytest.mark.parametrize(("fractions", "method"), [(FRACTIONS, "linear"), (MEDIAN, "linear"), (FRACTIONS, "lower")])
+@pytest.mark.parametrize("levels", [Levels(FRACTIONS), MEDIAN, Levels(FRACTIONS, interpolate=False)])
 @pytest.mark.parametrize(
     "sizes",
     [{"one": 1, "two": 2, "some": 41}, {"even": 900, "odd": 301}, {"hot": 1_500, "one": 1, "some": 60}],
     ids=["small", "large", "mixed"],
 )
-def test_quantiles_equal_numpy(spark, sizes, fractions, method):
-    rows = sample(sizes)
-    table = small_table(spark, rows, SCHEMA)
-    found = quantiles_by(table, "key", COLUMNS, fractions, interpolate=method == "linear")
+def test_quantiles_equal_numpy(spark, sizes, levels):
+    rows, method = sample(sizes), "linear" if levels.interpolate else "lower"
+    found = quantiles_by(small_table(spark, rows, SCHEMA), "key", COLUMNS, levels)
     groups = found.rows.collect()
 
     assert found.size == len(groups) == len(sizes)
     for group in groups:
-        for place, name in enumerate(COLUMNS, start=1):
+        assert len(group.quantiles) == len(COLUMNS)
+        for place, quantiles in enumerate(group.quantiles, start=1):
             values = [row[place] for row in rows if row[0] == group.key and row[place] is not None]
-            expected = [np.quantile(values, float(level), method=method) if values else None for level in fractions]
-            assert group[name] == (pytest.approx(expected, rel=1e-12) if values else expected)
+            expected = [np.quantile(values, float(q), method=method) if values else None for q in levels.fractions]
+            assert quantiles == (pytest.approx(expected, rel=1e-12) if values else expected)
 
 
 @pytest.mark.usefixtures("low_limits")

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 import pytest
 
 from hearthrisk.operators.run_results import CheckLimits
-from hearthrisk.plans import data_quality, model_validation, monitoring, run_reports, variant_validation
+from hearthrisk.plans import dashboard, data_quality, model_validation, monitoring, run_reports, variant_validation
 from hearthrisk.plans.build_logs import newest_lines
 from hearthrisk.sources.tables import APPLICATIONS, BUILD_LOGS, INVOCATIONS, LOANS, OUTCOMES, PREDICTIONS, REQUESTS
 from tests.comparing import assert_same_rows, column_by, document, json_lines, rows_of
@@ -121,7 +121,7 @@ def test_an_alert_is_raised_once(spark, live_dir):
 
 def test_a_dashboard_refresh_shows_late_labels(spark, live_dir):
     def refresh() -> dict:
-        return column_by(monitoring.run_dashboard_refresh(spark, live_dir, live_dir), "day", "n_labelled")
+        return column_by(dashboard.run_dashboard_refresh(spark, live_dir, live_dir), "day", "n_labelled")
 
     def table(name: str) -> list[dict]:
         return rows_of(spark.read.parquet(f"{live_dir}/7d/{name}"))
@@ -138,11 +138,11 @@ def test_a_dashboard_refresh_shows_late_labels(spark, live_dir):
 
 def test_the_dashboard_has_three_ranges(spark, live_dir):
     with pytest.raises(ValueError, match="one of"):
-        monitoring.run_dashboard_refresh(spark, live_dir, live_dir, days=3)
+        dashboard.run_dashboard_refresh(spark, live_dir, live_dir, days=3)
 
 
 def test_cards_go_back_to_the_last_day_with_labels(spark, live_dir):
-    cards = {row.card: (row.day, row.value, row.trend) for row in monitoring.kpi_cards(spark, live_dir).collect()}
+    cards = {row.card: (row.day, row.value, row.trend) for row in dashboard.kpi_cards(spark, live_dir).collect()}
     assert cards["accuracy"] == (NOON.date(), 100, None)
     assert cards["error_rate"] == (NOON.date() + timedelta(days=29), 50, None)
 

@@ -13,6 +13,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from hearthrisk.sources import sinks
 from hearthrisk.sources.keyed_table import KeyedTable
 from hearthrisk.sources.tables import (
     APPLICATIONS,
@@ -132,6 +133,12 @@ def test_a_job_with_an_interval_keeps_its_table_current_until_it_is_stopped(spar
     assert_matches_sql(KeyedTable.open(spark, output).read(), release_events_sql.DURATION_WINDOWS, awkward_dir)
 
 
+def test_a_stream_of_csv_files_is_read_like_one_of_parquet(spark, small_dir, tmp_path):
+    inbox = sinks.write(RELEASE_METRICS.load(spark, small_dir), str(tmp_path), "inbox", "csv")
+    windows = release_events.run_outcome_windows(spark, inbox, f"{tmp_path}/output")
+    assert_matches_sql(windows, release_events_sql.OUTCOME_WINDOWS, small_dir)
+
+
 def test_a_notification_repeats_its_event_as_json(spark, small_dir):
     rows = rows_of(release_events.event_filter(spark, small_dir))
     assert rows
