@@ -83,9 +83,10 @@ def file_format(spark: SparkSession, path: str) -> str:
 
 
 def read_applications(spark: SparkSession, path: str) -> DataFrame:
-    """Read applications, or plain files of loans: then each file is a batch, and its rows are numbered."""
+    """Read applications, or plain loans: then each file, or the stored book, is a batch, and its rows are numbered."""
     stored = APPLICATIONS.stored_schema(spark, path).names
-    stand_ins = {"application_id": F.monotonically_increasing_id(), "batch_id": F.col("_metadata.file_name")}
+    batch = F.lit(PurePosixPath(path).name) if KeyedTable.is_at(spark, path) else F.col("_metadata.file_name")
+    stand_ins = {"application_id": F.monotonically_increasing_id(), "batch_id": batch}
     absent = {name: value for name, value in stand_ins.items() if name not in stored}
     return APPLICATIONS.read(spark, path).withColumns(absent)
 

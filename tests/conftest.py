@@ -16,6 +16,9 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         # No generated code runs long enough here to repay the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Without its native library Hadoop starts a process for each local file, so the tests write no checksum files.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         "spark.sql.shuffle.partitions": "3",
         "spark.ui.showConsoleProgress": "false",
         # Results must not depend on the session's zone, so the tests use one with daylight saving time.
