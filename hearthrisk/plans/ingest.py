@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hearthrisk.functions.features import derived_features
 from hearthrisk.functions.times import timestamp_literal
@@ -13,11 +14,11 @@ from hearthrisk.session import cached
 from hearthrisk.sources import sinks
 from hearthrisk.sources.csv_drops import DROP_SCHEMA, bad_lines, good_lines, parse_lines, read_lines
 from hearthrisk.sources.keyed_table import KeyedTable
-from hearthrisk.sources.schemas import BIGINT, DOUBLE, INT, TEXT, TIMESTAMP, struct_of
+from hearthrisk.sources.schemas import BIGINT, DOUBLE, TEXT, TIMESTAMP, struct_of
 from hearthrisk.sources.storage import scratch_folder
 from hearthrisk.sources.tables import CSV_LINES, LOAN_FIELDS, LOANS
 
-BOOK_SCHEMA = struct_of(**LOAN_FIELDS, default_flag=INT, origin=TEXT, source_line_id=BIGINT, source_landed_ts=TIMESTAMP)
+BOOK_SCHEMA = StructType([*LOANS.schema, *struct_of(origin=TEXT, source_line_id=BIGINT, source_landed_ts=TIMESTAMP)])
 
 
 def run_csv_etl(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
@@ -81,7 +82,7 @@ def upsert_loan_book(spark: SparkSession, data_dir: str) -> DataFrame:
     first, last = CSV_LINES.read(spark, drops).agg(F.min("landed_ts"), F.max("landed_ts")).first()
     halfway = first + (last - first) / 2 if first else None
     run_book_load(spark, drops, book_path, landed_until=halfway)
-    return run_book_load(spark, drops, book_path, landed_after=halfway).drop("source_landed_ts")
+    return run_book_load(spark, drops, book_path, landed_after=halfway).drop("application_ts", "source_landed_ts")
 
 
 def _latest_lines(lines: DataFrame) -> DataFrame:
@@ -91,12 +92,13 @@ def _latest_lines(lines: DataFrame) -> DataFrame:
 
 
 def _book_changes(latest: DataFrame, stored: DataFrame) -> DataFrame:
-    """The lines that are newer than their stored loan's source, as rows of the book."""
-    sources = stored.select("loan_id", "origin", "source_landed_ts", "source_line_id")
+    """The lines that are newer than their loan's source, as rows of the book. A loan keeps its application date."""
+    sources = stored.select("loan_id", "application_ts", "origin", "source_landed_ts", "source_line_id")
     is_newer = "source_line_id is null or (landed_ts, line_id) > (source_landed_ts, source_line_id)"
     newer = latest.join(sources, "loan_id", "left").where(is_newer)
     return newer.select(
         *DROP_SCHEMA.names,
+        "application_ts",
         F.when(F.col("origin").isin("kept", "updated"), "updated").otherwise("inserted").alias("origin"),
         F.col("line_id").alias("source_line_id"),
         F.col("landed_ts").alias("source_landed_ts"),

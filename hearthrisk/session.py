@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 MAX_CONCURRENT_JOBS = 10
 MAX_PARTIAL_SKETCHES = 8_192
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -24,13 +25,21 @@ SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings. Cluster sizing is left to ``spark-submit``."""
+    """A session with the recommended settings. A cluster's sizing is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("hearthrisk").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:

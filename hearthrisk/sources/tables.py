@@ -34,8 +34,10 @@ class Table:
             return KeyedTable.open(spark, path).read().to(self.schema)
         if file_format(spark, path) == "parquet":
             return spark.read.schema(self.schema).parquet(path)
-        reader = spark.read.schema(self.stored_schema(spark, path))
-        return reader.options(**_STRICT_CSV).csv(path).to(self.schema)
+        # Many exporters write an integer column with gaps as decimals, such as 1985.0.
+        stored = self.stored_schema(spark, path)
+        written = struct_of(**{field.name: DOUBLE if field.dataType == INT else field.dataType for field in stored})
+        return spark.read.schema(written).options(**_STRICT_CSV).csv(path).to(self.schema)
 
     def read_as_stored(self, spark: SparkSession, path: str) -> DataFrame:
         """Read whatever columns the files have, for jobs that treat columns by their type rather than their name."""

@@ -65,7 +65,7 @@ def test_a_plain_csv_file_of_loans_scores_like_the_same_batch_in_parquet(spark,
     loans = [LOAN, LOAN | {"loan_id": None, "credit_score": 540.0}, LOAN | {"loan_id": "L3", "credit_score": None}]
     names = ["remark", *reversed(LOAN)]
     lines = [names, *([str(loan.get(name) or "") for name in names] for loan in loans)]
-    (tmp_path / "loans.csv").write_text("\n".join(map(",".join, lines)))
+    (tmp_path / "loans.csv").write_text("\n".join(map(",".join, lines)).replace("1978", "1978.0"))
     numbered = [loan | {"application_id": number, "batch_id": "loans.csv"} for number, loan in enumerate(loans)]
     write_rows(tmp_path / "loans.parquet", APPLICATIONS, numbered + applications(20))
 

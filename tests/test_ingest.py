@@ -8,7 +8,7 @@ import pytest
 from hearthrisk.plans.ingest import run_book_load, run_book_start, run_csv_etl
 from hearthrisk.plans.preparation import labelled_loans
 from hearthrisk.sources.csv_drops import bad_lines, good_lines, parse_lines, read_lines
-from hearthrisk.sources.tables import CSV_LINES, LOANS
+from hearthrisk.sources.tables import CSV_LINES, LOANS, read_applications
 from tests.comparing import assert_same_rows, column_by, rows_of
 from tests.made_up import HEADER, LOAN, NOON, csv_line, write_rows, write_table
 
@@ -80,7 +80,7 @@ def test_raw_files_are_numbered_in_order_even_when_split(spark, tmp_path):
 @pytest.fixture
 def load_book(spark, tmp_path):
     """Start a book of two loans, and load the named drops into it."""
-    stored = [LOAN | {"loan_id": name, "default_flag": 0} for name in ("kept", "restated")]
+    stored = [LOAN | {"loan_id": name, "default_flag": 0, "application_ts": NOON} for name in ("kept", "restated")]
     drops = {
         "early": drop([csv_line(loan_id="restated", state="early"), csv_line(loan_id="new", state="early")], 100),
         "late": drop([csv_line(loan_id="restated"), csv_line(loan_id="restated", state="", default_flag=1)], day=1),
@@ -105,7 +105,10 @@ def test_loads_give_the_same_book_in_any_order_and_when_repeated(load_book):
     assert_same_rows(rows_of(load_book("mixed-up", "late", "early", "early")), book)
 
 
-def test_training_reads_the_latest_records_from_the_stored_book(spark, load_book, tmp_path):
+def test_training_and_scoring_read_the_latest_records_from_the_stored_book(spark, load_book, tmp_path):
     load_book("book", "late")
-    labels = column_by(labelled_loans(spark, f"{tmp_path}/book"), "loan_id", "default_flag")
-    assert labels == {"kept": 0, "restated": 1}
+    loans = labelled_loans(spark, f"{tmp_path}/book")
+    assert LOANS.schema_faults(spark, f"{tmp_path}/book") == []
+    assert column_by(loans, "loan_id", "default_flag") == {"kept": 0, "restated": 1}
+    assert column_by(loans, "loan_id", "application_ts") == {"kept": NOON, "restated": NOON}
+    assert {row.batch_id for row in read_applications(spark, f"{tmp_path}/book").collect()} == {"book"}
