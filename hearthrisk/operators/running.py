@@ -21,7 +21,9 @@ def in_slices(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str])
 
     The bounds come from a sample, so the result must be read once or be checkpointed.
     """
-    return rows.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id())
+    # Sorting by one key is cheap, and leaves long sorted runs for the windows' costlier sort by several.
+    ranges = rows.repartitionByRange(*by, *order).sortWithinPartitions(*order)
+    return ranges.withColumn(SLICE, F.spark_partition_id())
 
 
 def running_totals(
