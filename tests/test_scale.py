@@ -83,6 +83,16 @@ def test_jobs_shuffle_no_more_than_they_must(spark, small_dir, capsys, job, shuf
     assert plan_of(job(spark, small_dir), capsys).count(") Exchange") == shuffles
 
 
+@pytest.mark.usefixtures("low_limits")
+@pytest.mark.parametrize("job", [variant_validation.roc_curve, variant_validation.model_status])
+def test_a_result_is_rebuilt_alike_after_its_shuffle_outputs_are_lost(shuffled_joins, awkward_dir, job):
+    result = job(shuffled_joins, awkward_dir)
+    before = result.collect()
+    environment = shuffled_joins._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(result.collect(), key=str) == sorted(before, key=str)
+
+
 def test_checkpoints_go_to_the_folder_that_the_session_names(spark):
     assert spark.conf.get(storage.CHECKPOINT_SETTING) in storage.scratch_folder(spark, "trial")
 
