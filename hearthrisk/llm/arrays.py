@@ -32,6 +32,11 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def run_heads(starts: np.ndarray) -> np.ndarray:
+    """For each place, the place where its run starts."""
+    return np.maximum.accumulate(np.arange(len(starts)) * starts)
+
+
 def sort_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Non-negative 64-bit keys in stable order, and the index that each came from."""
     index_bits = len(keys).bit_length()
@@ -47,7 +52,10 @@ def sort_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def rank_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number the distinct pairs of non-negative integers in order: each pair's number, and each number's first pair."""
-    keys, order = sort_keys(first.astype(np.int64, copy=False) * (int(second.max(initial=0)) + 1) + second)
+    base = int(second.max(initial=0)) + 1
+    if (int(first.max(initial=0)) + 1) * base >= 1 << 63:
+        first = np.unique(first, return_inverse=True)[1]
+    keys, order = sort_keys(first.astype(np.int64, copy=False) * base + second)
     starts = run_starts(keys)
     ranks = np.empty(len(keys), np.int64)
     ranks[order] = np.cumsum(starts) - 1

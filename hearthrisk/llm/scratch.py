@@ -1,6 +1,10 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
+
+from pyspark.sql import DataFrame, SparkSession
 
 from hearthrisk.operators.joins import Lookup, look_up
 from hearthrisk.sources.storage import checkpoint, scratch_folder
@@ -10,6 +14,9 @@ SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabl
 # Rows may hold megabytes each, so the writer must look at the size of its row group after every one.
 _WRITE_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 
+# Computes rows once and returns them as read from a table.
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and read it back. The shuffles that led to it free their disk space at once."""
@@ -28,6 +35,17 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return write_table(rows, scratch_folder(rows.sparkSession, purpose))
 
 
+@contextmanager
+def workspace(spark: SparkSession, purpose: str) -> Iterator[Keep]:
+    """Keep tables that are needed only inside the block, in a new folder that is made for them and removed after it."""
+    folder, numbers = scratch_folder(spark, purpose), count()
+    location = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    try:
+        yield lambda rows: write_table(rows, f"{folder}/{next(numbers)}")
+    finally:
+        location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
+
+
 def attach(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
     """Left join to narrow ``facts`` with one row per key: broadcast if they count as few, else with hot keys salted."""
     facts = checkpoint(facts)
