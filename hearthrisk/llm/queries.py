@@ -5,9 +5,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthrisk.llm import bpe, decontamination, pseudonyms, quality_classifier, sharding, simhash
+from hearthrisk.llm import bpe, decontamination, katz, pseudonyms, quality_classifier, sharding, simhash
 from hearthrisk.llm.corpus import in_fold, read_benchmark, read_documents, read_labels, text_bytes
 from hearthrisk.llm.quality_rules import judge_by_rules
+from hearthrisk.llm.repeats import remove_repeats
 from hearthrisk.llm.token_counts import count_tokens
 from hearthrisk.sources.storage import scratch_folder
 
@@ -17,6 +18,7 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 TOKEN_LIMIT = 512
 # The held-out fold and the number of folds.
 QUALITY_HOLDOUT = (2, 4)
+LANGUAGE_MODEL_HOLDOUT = (2, 7)
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 
@@ -60,11 +62,33 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "margin")
 
 
+def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeated passages, and a digest of what is left without them."""
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
+    return remove_repeats(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     return encoded_with_digests(read_documents(spark, data_dir)).drop("token_ids")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a Katz trigram model of the documents that are not held out."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(*LANGUAGE_MODEL_HOLDOUT)
+    model = katz.fit_katz(docs.where(~held_out))
+    train_tokens = F.lit(model.summary.n_tokens).cast("bigint").alias("train_tokens")
+    return katz.score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
 def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text with pseudonyms for its personal data, and where they stand."""
     return pseudonyms.pseudonym_report(read_documents(spark, data_dir), pseudonym_key(spark))

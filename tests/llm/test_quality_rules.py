@@ -3,9 +3,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from hearthrisk.llm import queries
+from hearthrisk.llm import queries, queries_sql
 from hearthrisk.llm.corpus import read_documents, read_labels
 from hearthrisk.llm.quality_rules import BAD, Rule, fit_vote_model, judge_by_rules
+from tests.comparing import assert_matches_sql
 from tests.llm.samples import awkward_rows, documents, same_rows, words
 
 BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -34,6 +35,7 @@ def test_verdicts_on_the_sample_corpus_agree_with_labels_that_were_never_seen(sp
     measured = [(row.doc_id, *plain_measures(row.text)) for row in read_documents(spark, data_dir).collect()]
     expected = [(*row, row[1] < 20 or 100 * row[5] > 30 * row[1]) for row in measured]
     assert same_rows(verdicts.select("doc_id", *BASE, "base_failed"), expected)
+    assert_matches_sql(verdicts.select("doc_id", *BASE, "base_failed"), queries_sql.TEXT_MEASURES, data_dir)
     judged = verdicts.join(read_labels(spark, data_dir), "doc_id").toPandas()
     assert not judged.kept[judged.base_failed].any()
     judged = judged[~judged.base_failed]
