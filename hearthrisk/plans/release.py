@@ -16,12 +16,12 @@ from hearthrisk.operators.imputation import fill
 from hearthrisk.operators.profiling import approximate_profile
 from hearthrisk.operators.rules import LOAN_RULES
 from hearthrisk.operators.splitting import TRAIN, VALIDATION, class_sizes, with_split
-from hearthrisk.operators.training import BoostingSettings, Settings, train
+from hearthrisk.operators.training import Settings, train
 from hearthrisk.plans.data_quality import validate_table
 from hearthrisk.plans.model_validation import quality_metrics
 from hearthrisk.plans.preparation import labelled_loans
 from hearthrisk.plans.stages import StageLog, new_run_id
-from hearthrisk.plans.training import training_set, write_importances
+from hearthrisk.plans.training import PRODUCTION_BOOSTING, training_set, write_importances
 from hearthrisk.policy import MIN_AUC, MIN_GROUP_SIZE, MIN_IMPACT_RATIO, SCORE_RANGES
 from hearthrisk.session import run_together
 from hearthrisk.sources import sinks
@@ -32,8 +32,13 @@ from hearthrisk.sources.storage import checkpoint, scratch_folder, write_documen
 from hearthrisk.sources.tables import APPLICATIONS, LOAN_FIELDS, LOANS
 
 BLOCKED = "Blocked"
-# Shallow trees rank these loans as well as deep ones, and their scores are quick to explain.
-RELEASE_MODEL = BoostingSettings(rounds=20, learning_rate=0.2, max_depth=4)
+# The reports that a registered version is linked to, and their names in a folder of reports.
+LINKED_REPORTS = {
+    "model_quality": "model_quality.json",
+    "bias": "bias_report",
+    "stability": "stability_report",
+    "explainability": "explainability_report.json",
+}
 
 _COMPARISONS = {">": operator.gt, ">=": operator.ge, "<=": operator.le}
 
@@ -72,6 +77,7 @@ class Check(NamedTuple):
 class Candidate(NamedTuple):
     """The saved and reloaded model, with its scores of the held-out loans and of the new applications."""
 
+    path: str
     bundle: ModelBundle
     held_out: DataFrame
     applications: DataFrame
@@ -83,7 +89,7 @@ def run_release(
     applications_path: str,
     output_path: str,
     registry_path: str,
-    settings: Settings = RELEASE_MODEL,
+    settings: Settings = PRODUCTION_BOOSTING,
     limits: GateLimits = GateLimits(),
 ) -> DataFrame:
     """Validate the data, train a model and test it; publish the reports and register it only if no check fails.
@@ -107,7 +113,8 @@ def run_release(
     if passing():
         with log.stage("registration"):
             metrics = {check.check_name: check.value for check in checks}
-            ModelRegistry(spark, registry_path).register(settings.name, f"{run_path}/model", metrics)
+            links = {kind: f"{reports}/{name}" for kind, name in LINKED_REPORTS.items()}
+            ModelRegistry(spark, registry_path).register(settings.name, candidate.path, metrics, links)
 
     release_status = PENDING if passing() else BLOCKED
     results = [{**check._asdict(), "status": check.status} for check in checks]
@@ -150,14 +157,15 @@ def _validate_data(spark: SparkSession, loans_path: str, run_path: str, limits:
 def _train_candidate(spark: SparkSession, applications_path: str, run_path: str, settings: Settings) -> Candidate:
     loans = with_split(labelled_loans(spark, f"{run_path}/data/valid"), "loan_id")
     trained = train(training_set(loans.where(F.col("split") == TRAIN)), settings)
-    save_bundle(spark, trained, f"{run_path}/model")
+    path = save_bundle(spark, trained, f"{run_path}/model")
     write_importances(spark, trained, f"{run_path}/reports")
-    bundle = load_bundle(spark, f"{run_path}/model")
+    bundle = load_bundle(spark, path)
 
     held_out = fill(scoring.with_features(loans.where(F.col("split") == VALIDATION)), bundle.fills)
     scores = {SCORE: scoring.probability(held_out, bundle), "before_saving": scoring.probability(held_out, trained)}
     new = scoring.with_filled_features(APPLICATIONS.read(spark, applications_path), "batch_id")
     return Candidate(
+        path,
         bundle,
         checkpoint(held_out.withColumns(scores)),
         checkpoint(new.select(*NUMERIC_FEATURES, scoring.probability(new, bundle).alias(SCORE))),

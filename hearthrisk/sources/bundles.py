@@ -16,6 +16,8 @@ FOREST = "random_forest"
 BOOSTED = "gradient_boosting"
 MODEL_NAMES = (FOREST, BOOSTED)
 ENCODED_SUFFIX = "_encoded"
+# A model's size follows from its settings, not from the data: 200 full trees of depth 15 have 13 million nodes.
+MAX_MODEL_NODES = 20_000_000
 
 _STORED_TREE = struct_of(tree_no=INT, **{part.name: part.dataType for part in TREE})
 
@@ -55,12 +57,22 @@ class ModelBundle:
         return {item.column: item.classes for item in self.inputs if item.classes}
 
 
-def save_bundle(spark: SparkSession, bundle: ModelBundle, model_path: str) -> None:
-    """Write a model folder. ``model.json`` comes last, so its presence marks a complete model."""
+def check_node_count(nodes: int) -> None:
+    """Refuse a model that is too large, before it is fetched or broadcast."""
+    if nodes > MAX_MODEL_NODES:
+        raise ValueError(f"The model has {nodes:,} nodes; every worker would have to hold them. Train a smaller one")
+
+
+def save_bundle(spark: SparkSession, bundle: ModelBundle, model_path: str) -> str:
+    """Save a model in a new numbered folder under ``model_path`` and return that folder, which never changes.
+
+    A save counts only once it is marked complete, so an interrupted one leaves the model before it in force.
+    """
+    folder = f"{model_path}/save={max(_save_numbers(spark, model_path, ''), default=0) + 1}"
     # Each tree is a batch of its own, since a whole forest can be too large to send to one task.
     numbered = ({"tree_no": number, **tree} for number, tree in enumerate(bundle.trees))
     trees = pa.Table.from_batches(pa.RecordBatch.from_pylist([tree]).select(_STORED_TREE.names) for tree in numbered)
-    sinks.write(spark.createDataFrame(trees, _STORED_TREE), model_path, "trees")
+    sinks.write(spark.createDataFrame(trees, _STORED_TREE), folder, "trees")
     documents = {
         "feature_order": [item.name for item in bundle.inputs],
         "scaler": {item.name: {"mean": item.mean, "scale": item.scale} for item in bundle.inputs},
@@ -69,11 +81,15 @@ def save_bundle(spark: SparkSession, bundle: ModelBundle, model_path: str) -> No
         "model": {"model_name": bundle.name, "settings": bundle.settings, "importances": bundle.importances},
     }
     for name, document in documents.items():
-        storage.write_document(spark, f"{model_path}/{name}.json", document)
+        storage.write_document(spark, f"{folder}/{name}.json", document)
+    storage.write_text(spark, f"{folder}/_SUCCESS", "")
+    return folder
 
 
 def load_bundle(spark: SparkSession, model_path: str, name: str = BOOSTED) -> ModelBundle:
-    """Load a model folder, the newest approved model of a registry, or the model ``name`` of a table of bundles."""
+    """Load a model's last save, the newest approved model of a registry, or the model ``name`` of a bundle table."""
+    if storage.holds(spark, model_path, "save=*/_SUCCESS"):
+        return _load_folder(spark, f"{model_path}/save={max(_save_numbers(spark, model_path, '/_SUCCESS'))}")
     if storage.holds(spark, model_path, "model.json"):
         return _load_folder(spark, model_path)
     registry = ModelRegistry(spark, model_path)
@@ -84,7 +100,10 @@ def load_bundle(spark: SparkSession, model_path: str, name: str = BOOSTED) -> Mo
 
 def load_bundles(spark: SparkSession, table_path: str, names: tuple[str, ...] = MODEL_NAMES) -> list[ModelBundle]:
     """Load the named models from a table that holds one row for each."""
-    rows = MODEL_BUNDLES.read(spark, table_path).where(F.col("model_name").isin(*names)).toArrow()
+    nodes = F.aggregate("trees", F.lit(0).cast("bigint"), lambda total, tree: total + F.size(tree["feature"]))
+    chosen = MODEL_BUNDLES.read(spark, table_path).where(F.col("model_name").isin(*names))
+    rows = chosen.withColumns({"nodes": nodes, "trees": F.when(nodes <= MAX_MODEL_NODES, F.col("trees"))}).toArrow()
+    check_node_count(max(rows["nodes"].to_pylist(), default=0))
     found = rows["model_name"].to_pylist()
     if sorted(found) != sorted(names):
         raise ValueError(f"Expected the models {list(names)} in {table_path}, found {found}")
@@ -98,14 +117,29 @@ def load_bundles(spark: SparkSession, table_path: str, names: tuple[str, ...] =
     ]
 
 
+def load_all(spark: SparkSession, model_path: str) -> list[ModelBundle]:
+    """Every model of a bundle table, by name, or the one model that any other model path stands for."""
+    is_saved = storage.holds(spark, model_path, "save=*") or storage.holds(spark, model_path, "model.json")
+    if is_saved or ModelRegistry(spark, model_path).exists():
+        return [load_bundle(spark, model_path)]
+    names = MODEL_BUNDLES.read(spark, model_path).where(F.col("model_name").isin(*MODEL_NAMES)).select("model_name")
+    return load_bundles(spark, model_path, tuple(sorted(name for (name,) in names.distinct().collect())))
+
+
+def _save_numbers(spark: SparkSession, model_path: str, marker: str) -> list[int]:
+    paths = storage.matching_paths(spark, f"{model_path}/save=*{marker}")
+    return [int(path.removesuffix(marker).rpartition("=")[2]) for path in paths]
+
+
 def _load_folder(spark: SparkSession, model_path: str) -> ModelBundle:
     model, order, scaler, encoders, fills = (
         storage.read_document(spark, f"{model_path}/{name}.json")
         for name in ("model", "feature_order", "scaler", "encoders", "fills")
     )
     inputs = tuple(ModelInput(name, **scaler[name], classes=tuple(encoders.get(name, ()))) for name in order)
-    stored = spark.read.schema(_STORED_TREE).parquet(f"{model_path}/trees").toArrow().sort_by("tree_no")
-    trees = _tree_arrays(stored.to_struct_array())
+    stored = spark.read.schema(_STORED_TREE).parquet(f"{model_path}/trees")
+    check_node_count(stored.agg(F.sum(F.size("feature"))).first()[0])
+    trees = _tree_arrays(stored.toArrow().sort_by("tree_no").to_struct_array())
     return ModelBundle(model["model_name"], inputs, trees, model["settings"], tuple(model["importances"]), fills)
 
 

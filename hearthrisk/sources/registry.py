@@ -15,10 +15,15 @@ REJECTED = "Rejected"
 
 _SCHEMA = (
     "version int, model_name string, model_path string, metrics map<string, double>, "
-    "approval_status string, registered_ts timestamp_ntz"
+    "approval_status string, registered_ts timestamp_ntz, reports map<string, string>"
 )
 
 
+def check_status(approval_status: str) -> None:
+    if approval_status not in (PENDING, APPROVED, REJECTED):
+        raise ValueError(f"The status must be {PENDING}, {APPROVED} or {REJECTED}, not {approval_status}")
+
+
 class ModelRegistry:
     """A table with one row per model version, numbered from 1."""
 
@@ -32,10 +37,18 @@ class ModelRegistry:
     def versions(self) -> DataFrame:
         return self._table.read()
 
-    def register(self, model_name: str, model_path: str, metrics: Mapping[str, float | None]) -> int:
-        """Add a version that waits for approval, and return its number."""
+    def register(
+        self,
+        model_name: str,
+        model_path: str,
+        metrics: Mapping[str, float | None],
+        reports: Mapping[str, str] | None = None,
+        approval_status: str = PENDING,
+    ) -> int:
+        """Add a version, with the paths of its reports by their kind, and return its number."""
+        check_status(approval_status)
         version = (self.versions().agg(F.max("version")).first()[0] or 0) + 1
-        entry = (version, model_name, model_path, dict(metrics), PENDING, utc_now())
+        entry = (version, model_name, model_path, dict(metrics), approval_status, utc_now(), dict(reports or {}))
         self._table.upsert(small_table(self._spark, [entry], _SCHEMA))
         return version
 
@@ -48,9 +61,12 @@ class ModelRegistry:
             raise ValueError(f"The registry has no version {version}")
         self._table.upsert(entry.withColumn("approval_status", F.lit(approval_status)))
 
-    def approved_model_path(self) -> str:
-        """The folder of the newest approved model, which is the one to score with."""
-        newest = self.versions().where(F.col("approval_status") == APPROVED).orderBy(F.desc("version")).first()
+    def approved_model_path(self, version: int | None = None) -> str:
+        """The folder of an approved version; by default of the newest, which is the one to score with."""
+        approved = self.versions().where(F.col("approval_status") == APPROVED)
+        chosen = approved if version is None else approved.where(F.col("version") == version)
+        newest = chosen.orderBy(F.desc("version")).first()
         if newest is None:
-            raise ValueError(f"The registry at {self._table.path} has no approved model")
+            which = "" if version is None else f" of version {version}"
+            raise ValueError(f"The registry at {self._table.path} has no approved model{which}")
         return newest.model_path

@@ -45,6 +45,13 @@ def pairwise_auc(rows: list[dict], score: str = "default_probability") -> float
     return float(np.mean(np.sign(np.subtract.outer(defaulted, sound)) + 1) / 2) if defaulted and sound else None
 
 
+def same_trees(one, other) -> bool:
+    """Whether two models have the same kind, inputs and splits, and leaves that differ by rounding at most."""
+    pairs = [(tree[part], twin[part]) for tree, twin in zip(one.trees, other.trees) for part in tree]
+    alike = all(a.shape == b.shape and np.allclose(a, b, rtol=0, atol=1e-12) for a, b in pairs)
+    return alike and (one.name, one.inputs, len(one.trees)) == (other.name, other.inputs, len(other.trees))
+
+
 def json_lines(folder) -> list[dict]:
     parts = sorted(Path(folder).rglob("part-*.json"))
     return [json.loads(line) for part in parts for line in part.read_text(encoding="utf-8").split("\n") if line]

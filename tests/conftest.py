@@ -30,13 +30,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def samples_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def data_dir(samples_dir):
+    return f"{samples_dir}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def small_dir(samples_dir):
+    return f"{samples_dir}/sf0.001"
 
 
 @pytest.fixture(scope="session")
