@@ -59,6 +59,13 @@ def numeric_features(age_year: int = AGE_YEAR) -> dict[str, Column]:
     }
 
 
+def lacks_sources(feature: str, absent_fields: str) -> Column:
+    """Whether a feature or text field cannot be had without the listed fields. One credit score does for two."""
+    sources = FEATURE_SOURCES.get(feature, (feature,))
+    needed = len(sources) if sources == BORROWER_SCORES else 1
+    return F.array_size(F.array_intersect(absent_fields, F.lit(list(sources)))) >= needed
+
+
 def has_zero_denominator() -> Column:
     """Whether some ratio is missing because its denominator is 0."""
     denominators = dict.fromkeys(denominator for _, denominator in RATIOS.values())

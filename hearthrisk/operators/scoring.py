@@ -9,17 +9,15 @@ from pyspark import Broadcast, SparkContext, cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthrisk.functions.features import FEATURE_SOURCES, NUMERIC_FEATURES, numeric_features
+from hearthrisk.functions.features import FEATURE_SOURCES, NUMERIC_FEATURES, lacks_sources, numeric_features
 from hearthrisk.functions.risk import SCORE, decision_columns
 from hearthrisk.functions.times import now
 from hearthrisk.operators import tree_arrays
 from hearthrisk.operators.encoding import class_code
 from hearthrisk.operators.imputation import fill_with_set_medians
 from hearthrisk.policy import AGE_YEAR
-from hearthrisk.sources.bundles import FOREST, ModelBundle, ModelInput
-
-# A model's size follows from its settings, not from the data: 200 full trees of depth 15 have 13 million nodes.
-MAX_MODEL_NODES = 20_000_000
+from hearthrisk.sources.bundles import FOREST, ModelBundle, ModelInput, check_node_count
+from hearthrisk.sources.loan_files import ABSENT_FIELDS
 
 # Tasks carry these functions with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(tree_arrays)
@@ -50,16 +48,19 @@ def with_request_features(loans: DataFrame) -> DataFrame:
 def input_columns(rows: DataFrame, inputs: Sequence[ModelInput]) -> dict[str, Column]:
     """A model's inputs in its order, not yet scaled.
 
-    A number that is still missing takes the model's mean, and an input without a column is 0.
+    A number that is still missing takes the model's mean. An input is 0 if the rows have no column for
+    it, or if their ``ABSENT_FIELDS`` tell that their file had none.
     """
     present = set(rows.columns)
 
     def value(item: ModelInput) -> Column:
+        zero, given = F.lit(0 if item.classes else 0.0), F.col(item.column)
         if item.column not in present:
-            return F.lit(0 if item.classes else 0.0)
-        if item.classes:
-            return class_code(F.col(item.column), item.classes)
-        return F.coalesce(item.column, F.lit(item.mean))
+            return zero
+        prepared = class_code(given, item.classes) if item.classes else F.coalesce(given, F.lit(item.mean))
+        if ABSENT_FIELDS in present:
+            return F.when(lacks_sources(item.column, ABSENT_FIELDS), zero).otherwise(prepared)
+        return prepared
 
     return {item.name: value(item) for item in inputs}
 
@@ -97,16 +98,14 @@ def with_explanations(rows: DataFrame, bundle: ModelBundle) -> DataFrame:
     The margin is the log-odds of a boosted model and the probability of a forest. A row's cost grows
     with the model's leaves, which suits boosted trees far better than a deep forest.
     """
-    context = rows.sparkSession.sparkContext
     weight = 1 / len(bundle.trees) if bundle.name == FOREST else 1.0
-    packed = _broadcast_trees(context, bundle)
-    leaves = context.broadcast([leaf for tree in bundle.trees for leaf in tree_arrays.leaf_boxes(tree)])
+    packed = _broadcast_trees(rows.sparkSession.sparkContext, bundle)
     average_loan = np.zeros((1, len(bundle.inputs)))
     base_margin = weight * float(tree_arrays.running_leaf_sums(packed.value, average_loan)[0, -1])
 
     def margin_and_contributions(matrix: np.ndarray) -> np.ndarray:
         margin = tree_arrays.running_leaf_sums(packed.value, matrix)[:, -1]
-        return weight * np.column_stack([margin, tree_arrays.shapley_values(leaves.value, matrix)])
+        return weight * np.column_stack([margin, tree_arrays.shapley_values(packed.value, matrix)])
 
     explain = _matrix_udf(margin_and_contributions, "array<double>")
     contributions = F.slice("_explained", 2, len(bundle.inputs))
@@ -143,9 +142,7 @@ def explainability_report(explained: DataFrame, bundle: ModelBundle) -> dict:
 @lru_cache(maxsize=4)
 def _broadcast_trees(context: SparkContext, bundle: ModelBundle) -> Broadcast:
     """Send a model to the executors once, however many increments of a stream it scores."""
-    nodes = sum(len(tree["feature"]) for tree in bundle.trees)
-    if nodes > MAX_MODEL_NODES:
-        raise ValueError(f"The model has {nodes:,} nodes; every worker would have to hold them. Train a smaller one")
+    check_node_count(sum(len(tree["feature"]) for tree in bundle.trees))
     return context.broadcast(tree_arrays.pack(bundle.trees))
 
 

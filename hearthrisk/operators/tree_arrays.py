@@ -64,21 +64,21 @@ def running_leaf_sums(packed: Mapping, inputs: np.ndarray) -> np.ndarray:
     return np.cumsum(leaves, axis=0, out=leaves).T
 
 
-def leaf_boxes(tree: Tree) -> Iterator[tuple[float, dict[int, tuple[float, float]]]]:
+def _leaf_boxes(packed: Mapping) -> Iterator[tuple[float, dict[int, tuple[float, float]]]]:
     """Each leaf's value, and the interval (low, high] that it asks of each feature on its path."""
-    pending = [(0, {})]
+    pending = [(root, {}) for root in reversed(range(packed["trees"]))]
     while pending:
         node, box = pending.pop()
-        feature, threshold = int(tree["feature"][node]), float(tree["threshold"][node])
-        if feature < 0:
-            yield float(tree["node_value"][node]), box
+        feature, threshold, left = (packed[part][node].item() for part in ("feature", "threshold", "left_child"))
+        if left == node:
+            yield packed["value"][node].item(), box
             continue
         low, high = box.get(feature, (-math.inf, math.inf))
-        pending.append((tree["left_child"][node], {**box, feature: (low, min(high, threshold))}))
-        pending.append((tree["right_child"][node], {**box, feature: (max(low, threshold), high)}))
+        pending.append((left, {**box, feature: (low, min(high, threshold))}))
+        pending.append((left + 1, {**box, feature: (max(low, threshold), high)}))
 
 
-def shapley_values(leaves: Sequence[tuple[float, dict]], inputs: np.ndarray) -> np.ndarray:
+def shapley_values(packed: Mapping, inputs: np.ndarray) -> np.ndarray:
     """Exact Shapley values of the sum of the leaves, against a baseline whose inputs are all 0.
 
     A mix of a row and the baseline reaches a leaf if it takes from the row the ``a`` features that
@@ -88,7 +88,7 @@ def shapley_values(leaves: Sequence[tuple[float, dict]], inputs: np.ndarray) ->
     """
     columns = np.ascontiguousarray(np.nan_to_num(inputs).T)
     values = np.zeros_like(columns)
-    for leaf_value, box in leaves:
+    for leaf_value, box in _leaf_boxes(packed):
         needed = [feature for feature, (low, high) in box.items() if not low < 0 <= high]
         reachable = np.ones(len(inputs), dtype=bool)
         for feature in needed:

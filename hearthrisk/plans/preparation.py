@@ -16,6 +16,7 @@ from hearthrisk.policy import SEED, UNKNOWN, VALIDATION_SHARE
 from hearthrisk.session import run_together
 from hearthrisk.sources import sinks
 from hearthrisk.sources.bundles import ENCODED_SUFFIX, load_bundle
+from hearthrisk.sources.loan_files import read_applications
 from hearthrisk.sources.schemas import small_table
 from hearthrisk.sources.storage import checkpoint, read_document, scratch_folder, write_document
 from hearthrisk.sources.tables import APPLICATIONS, LOANS, MODEL_BUNDLES, TEXT_FIELDS
@@ -82,7 +83,7 @@ def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def inference_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applications as the saved model expects them: batch medians, saved classes, saved order."""
     bundle = load_bundle(spark, MODEL_BUNDLES.path(data_dir))
-    prepared = with_filled_features(APPLICATIONS.load(spark, data_dir), "batch_id")
+    prepared = with_filled_features(read_applications(spark, APPLICATIONS.path(data_dir)).accepted, "batch_id")
     inputs = input_columns(prepared, bundle.inputs)
     return prepared.select("application_id", *(value.alias(name) for name, value in inputs.items()))
 

@@ -15,13 +15,14 @@ from hearthrisk.operators import run_results, scoring
 from hearthrisk.plans.stages import StageLog, new_run_id
 from hearthrisk.policy import AGE_YEAR, DECLINE_FROM, RISK_CATEGORIES
 from hearthrisk.session import cached, run_together
-from hearthrisk.sources import sinks
+from hearthrisk.sources import prediction_log, sinks
 from hearthrisk.sources.bundles import BOOSTED, FOREST, ModelBundle, load_bundle, load_bundles
 from hearthrisk.sources.csv_drops import bad_lines, good_lines, parse_lines, read_lines
+from hearthrisk.sources.loan_files import read_applications
 from hearthrisk.sources.requests import build_responses, each_once, unpack_requests
 from hearthrisk.sources.schemas import BIGINT, CSV_OPTIONS, DOUBLE, INT, TEXT, TIMESTAMP, small_table, struct_of
 from hearthrisk.sources.storage import checkpoint, scratch_folder, write_document
-from hearthrisk.sources.tables import APPLICATIONS, CSV_LINES, MODEL_BUNDLES, REQUESTS, read_applications
+from hearthrisk.sources.tables import APPLICATIONS, CSV_LINES, MODEL_BUNDLES, REQUESTS
 
 PREDICTION_FIELDS = {
     "loan_id": TEXT,
@@ -40,7 +41,8 @@ TRAFFIC_UPDATE = {"canary": 3}
 
 def score_applications(applications: DataFrame, bundle: ModelBundle, age_year: int = AGE_YEAR) -> DataFrame:
     """Score each batch as one set. A prediction keeps its application as ``original_data``, with NaN as null."""
-    fields = [finite(name).alias(name) if kind == "double" else name for name, kind in applications.dtypes]
+    declared = applications.select(*APPLICATIONS.schema.names).dtypes
+    fields = [finite(name).alias(name) if kind == "double" else name for name, kind in declared]
     with_original = applications.withColumn("original_data", F.struct(*fields))
     scored = scoring.with_predictions(scoring.with_filled_features(with_original, "batch_id", age_year), bundle)
     named = scored.withColumn("loan_id", loan_id_or_placeholder("application_id"))
@@ -48,7 +50,7 @@ def score_applications(applications: DataFrame, bundle: ModelBundle, age_year: i
 
 
 def write_scored_batches(scored: DataFrame, run_path: str) -> DataFrame:
-    """Store the result of ``score_applications`` as the run's Parquet table ``scores``, and return its predictions.
+    """Store the result of ``score_applications`` as the run's Parquet table ``scores``, and return that table.
 
     From that table each batch gets a folder of CSV ``predictions``, of JSON ``details`` with the
     original rows, and of its JSON ``summary``.
@@ -64,7 +66,7 @@ def write_scored_batches(scored: DataFrame, run_path: str) -> DataFrame:
             lambda: sinks.write_reports(summary, f"{run_path}/summary", key="batch_id", folder="batch"),
         ],
     )
-    return stored.drop("original_data")
+    return stored
 
 
 def read_written_predictions(spark: SparkSession, run_path: str) -> DataFrame:
@@ -81,11 +83,19 @@ def run_batch_scoring(
     model_name: str = BOOSTED,
     run_id: str | None = None,
     age_year: int = AGE_YEAR,
+    log_path: str | None = None,
 ) -> DataFrame:
-    """Score CSV or Parquet files of applications into a run folder with predictions, details and summaries."""
-    applications = read_applications(spark, input_path)
-    scored = score_applications(applications, load_bundle(spark, model_path, model_name), age_year)
-    return write_scored_batches(scored, f"{output_path}/{run_id or new_run_id('batch')}")
+    """Score CSV or Parquet files of applications into a run folder with predictions, details and summaries.
+
+    CSV lines that hold no loan go to its ``quarantine``. The scores are added to the prediction log at ``log_path``.
+    """
+    loans, bundle = read_applications(spark, input_path), load_bundle(spark, model_path, model_name)
+    run_path = f"{output_path}/{run_id or new_run_id('batch')}"
+    loans.quarantine(run_path)
+    scores = write_scored_batches(score_applications(loans.accepted, bundle, age_year), run_path)
+    if log_path:
+        prediction_log.append(prediction_log.of_batches(scores, bundle.name), log_path)
+    return scores.drop("original_data")
 
 
 def run_batch_workflow(
@@ -158,7 +168,7 @@ def run_explanation(
 ) -> DataFrame:
     """Write each application's feature contributions, and the model's explainability report."""
     bundle = load_bundle(spark, model_path, model_name)
-    applications = scoring.with_filled_features(read_applications(spark, input_path), "batch_id")
+    applications = scoring.with_filled_features(read_applications(spark, input_path).accepted, "batch_id")
     columns = ("application_id", "margin", "base_margin", "contributions", "top_feature")
     stored = sinks.store(scoring.with_explanations(applications, bundle).select(*columns), output_path, "explanations")
     write_document(spark, f"{output_path}/explainability_report.json", scoring.explainability_report(stored, bundle))

@@ -1,6 +1,8 @@
 """Raw CSV drops of loans: typed rows for the good lines, and a reason for each bad one."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthrisk.functions.csv_text import first_bad_number, read_record, split_fields
@@ -14,7 +16,7 @@ DROP_SCHEMA = struct_of(**LOAN_FIELDS, default_flag=INT)
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the drops, from a Parquet table of lines or from the raw CSV files themselves."""
-    return _number_lines(spark, path) if file_format(spark, path) == "csv" else CSV_LINES.read(spark, path)
+    return number_lines(spark, [path]) if file_format(spark, path) == "csv" else CSV_LINES.read(spark, path)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -41,20 +43,16 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("_fields", split_fields(F.col("line")))
-
-
-def _number_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files as a table of lines, whose ids rise in the order of landing.
+def number_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Text files as a table of lines with their ``file_path``. The ids rise in the order of landing, anew in each call.
 
     A task reads each split of a file in order. Only the splits' sizes are summed up in windows, so a
     large file is still read and numbered in parallel.
     """
     text = checkpoint(
-        spark.read.text(path).select(
+        spark.read.text(list(paths)).select(
             F.col("value").alias("line"),
-            "_metadata.file_name",
+            unescaped("_metadata.file_name").alias("file_name"),
             F.struct("_metadata.file_modification_time", "_metadata.file_path").alias("file"),
             "_metadata.file_block_start",
             F.monotonically_increasing_id().alias("place"),
@@ -73,4 +71,14 @@ def _number_lines(spark: SparkSession, path: str) -> DataFrame:
         in_utc("file.file_modification_time").alias("landed_ts"),
         (F.col("place") + F.col("to_number")).cast("int").alias("line_no"),
         "line",
+        unescaped("file.file_path").alias("file_path"),
     )
+
+
+def unescaped(uri: str) -> Column:
+    """A file's path or name as it is, from the percent-encoded form in Spark's file metadata."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def _with_fields(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("_fields", split_fields(F.col("line")))

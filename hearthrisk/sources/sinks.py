@@ -36,6 +36,11 @@ def publish(report: DataFrame, output_path: str, name: str) -> DataFrame:
     return report.sparkSession.read.schema(report.schema).json(write(report, output_path, name, "json"))
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a dataset's write has finished."""
+    return bool(matching_paths(spark, f"{path}/_SUCCESS"))
+
+
 def read_complete(spark: SparkSession, pattern: str, schema: StructType) -> DataFrame:
     """The Parquet folders that match the pattern, leaving out any whose write has not finished."""
     folders = [marker.removesuffix("/_SUCCESS") for marker in matching_paths(spark, f"{pattern}/_SUCCESS")]

@@ -1,6 +1,7 @@
 """Paths on any file system that Spark can reach, and the cluster's shared scratch space."""
 
 import json
+import re
 import tempfile
 import uuid
 
@@ -46,6 +47,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def as_stream_source(spark: SparkSession, path: str) -> str:
+    """A stream takes folders and patterns only, so a single file becomes a pattern that matches just it."""
+    return f"{path[:-1]}[{path[-1]}]" if is_file(spark, path) else path
+
+
+def literal_pattern(path: str) -> str:
+    """The pattern for exactly this path, whatever brackets or stars its name holds."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     file_system, location = _resolve(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]

@@ -3,7 +3,7 @@
 from dataclasses import dataclass, replace
 from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -11,6 +11,9 @@ from hearthrisk.sources import storage
 from hearthrisk.sources.keyed_table import KeyedTable
 from hearthrisk.sources.schemas import BIGINT, CSV_OPTIONS, DOUBLE, INT, TEXT, TIMESTAMP, struct_of
 
+# A stream works off a backlog in increments of this size, so that a failure does not lose all progress.
+INCREMENT_BYTES = 256 << 30
+
 # A header that differs from the schema, or a value that does not fit it, stops the job.
 _STRICT_CSV = {**CSV_OPTIONS, "enforceSchema": False, "mode": "FAILFAST"}
 
@@ -37,7 +40,15 @@ class Table:
         # Many exporters write an integer column with gaps as decimals, such as 1985.0.
         stored = self.stored_schema(spark, path)
         written = struct_of(**{field.name: DOUBLE if field.dataType == INT else field.dataType for field in stored})
-        return spark.read.schema(written).options(**_STRICT_CSV).csv(path).to(self.schema)
+        integers = {field.name: _whole_number(field.name) for field in stored if field.dataType == INT}
+        return spark.read.schema(written).options(**_STRICT_CSV).csv(path).withColumns(integers).to(self.schema)
+
+    def read_with(self, spark: SparkSession, path: str, *required: str) -> DataFrame:
+        """Like ``read``, but refuse data that lacks a column without which the job's result would mean nothing."""
+        stored = self.stored_schema(spark, path).names
+        if absent := [name for name in required if name not in stored]:
+            raise ValueError(f"{path} is not a table of {self.name}: it has no column {', '.join(absent)}")
+        return self.read(spark, path)
 
     def read_as_stored(self, spark: SparkSession, path: str) -> DataFrame:
         """Read whatever columns the files have, for jobs that treat columns by their type rather than their name."""
@@ -45,15 +56,11 @@ class Table:
 
     def stream(self, spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
         """Follow a folder in which files arrive, or replay a single file."""
-        reader = spark.readStream.schema(self.schema).format("parquet")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": INCREMENT_BYTES}
+        reader = spark.readStream.schema(self.schema).format("parquet").options(**limit)
         if file_format(spark, path) == "csv":
             reader = reader.format("csv").options(**_STRICT_CSV)
-        if storage.is_file(spark, path):
-            # The file source takes folders and patterns only; this pattern matches just the file.
-            path = f"{path[:-1]}[{path[-1]}]"
-        return reader.load(path)
+        return reader.load(storage.as_stream_source(spark, path))
 
     def stored_schema(self, spark: SparkSession, path: str) -> StructType:
         """The columns that the files have. CSV has no types, so its columns take the declared ones, or text."""
@@ -84,13 +91,9 @@ def file_format(spark: SparkSession, path: str) -> str:
     return "csv" if storage.holds(spark, path, "*.csv") else "parquet"
 
 
-def read_applications(spark: SparkSession, path: str) -> DataFrame:
-    """Read applications, or plain loans: then each file, or the stored book, is a batch, and its rows are numbered."""
-    stored = APPLICATIONS.stored_schema(spark, path).names
-    batch = F.lit(PurePosixPath(path).name) if KeyedTable.is_at(spark, path) else F.col("_metadata.file_name")
-    stand_ins = {"application_id": F.monotonically_increasing_id(), "batch_id": batch}
-    absent = {name: value for name, value in stand_ins.items() if name not in stored}
-    return APPLICATIONS.read(spark, path).withColumns(absent)
+def _whole_number(name: str) -> Column:
+    complaint = F.format_string(f"{name} must be a whole number, not %s", name)
+    return F.when(F.col(name) % 1 != 0, F.raise_error(complaint)).otherwise(F.col(name))
 
 
 TEXT_FIELDS = ("loan_purpose", "property_type", "occupancy_type", "employment_type", "state", "loan_type")

@@ -1,17 +1,35 @@
-"""Batch scoring on a schedule: each run takes up only the batches that have arrived since the last."""
+"""Scoring on a schedule: each run takes up only the files that have arrived since the last.
 
+The stream remembers which files it has seen. Their contents are read as one-off scoring reads them.
+"""
+
+from collections.abc import Callable, Sequence
+from functools import partial
+from pathlib import PurePosixPath
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hearthrisk.functions.times import utc_now
+from hearthrisk.functions.numbers import or_zero
+from hearthrisk.functions.risk import SCORE, loan_id_or_placeholder
+from hearthrisk.functions.times import now, utc_now
 from hearthrisk.operators.run_results import summarize
-from hearthrisk.plans.scoring import SCORES_SCHEMA, score_applications, write_scored_batches
+from hearthrisk.operators.scoring import with_filled_features, with_predictions
+from hearthrisk.plans.scoring import PREDICTION_FIELDS, SCORES_SCHEMA, score_applications, write_scored_batches
 from hearthrisk.plans.stages import new_run_id
-from hearthrisk.sources import sinks
-from hearthrisk.sources.bundles import BOOSTED, load_bundle
-from hearthrisk.sources.storage import matching_paths, write_document
-from hearthrisk.sources.tables import APPLICATIONS
+from hearthrisk.sources import prediction_log, sinks
+from hearthrisk.sources.bundles import BOOSTED, ModelBundle, load_bundle
+from hearthrisk.sources.loan_files import PLACE, Loans, read_loan_files
+from hearthrisk.sources.schemas import BIGINT, TEXT, small_table, struct_of
+from hearthrisk.sources.storage import as_stream_source, literal_pattern, matching_paths, write_document
 from hearthrisk.streaming.runner import CATCH_UP, for_each_increment
 
+FORMATS = ("csv", "parquet")
+FILES_PER_INCREMENT = 10_000
+FILE_SCORES_SCHEMA = struct_of(file_format=TEXT, source=TEXT, row_no=BIGINT, status=TEXT, **PREDICTION_FIELDS)
+
 
 def run_scheduled_scoring(
     spark: SparkSession,
@@ -20,24 +38,81 @@ def run_scheduled_scoring(
     model_path: str,
     model_name: str = BOOSTED,
     output_prefix: str | None = None,
+    log_path: str | None = None,
 ) -> DataFrame:
     """Score the new batches under ``runs/<prefix>``, leave a notice of the outcome, and summarise all batches so far.
 
-    A batch must have arrived whole when a run starts, since its gaps take its own medians.
+    A batch must have arrived whole when a run starts, since its gaps take its own medians. A plain file of
+    loans is one batch. The scores are added to the prediction log at ``log_path``.
+    """
+
+    def score(paths: list[str], bundle: ModelBundle, run_path: str) -> None:
+        if others := [path for path in paths if _format_of(path) not in FORMATS]:
+            write_document(spark, f"{run_path}/refused_files.json", others)
+        if len(others) < len(paths):
+            loans = _read(spark, paths)
+            loans.quarantine(run_path)
+            scores = write_scored_batches(score_applications(loans.accepted, bundle), run_path)
+            if log_path:
+                prediction_log.append(prediction_log.of_batches(scores, bundle.name), log_path)
+
+    load = partial(load_bundle, spark, model_path, model_name)
+    _take_up(_new_files(spark, input_path), output_path, output_prefix, load, score)
+    return summarize(scored_so_far(spark, output_path), "batch_id")
+
+
+def run_inbox_scoring(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    model_path: str,
+    model_name: str = BOOSTED,
+    output_prefix: str | None = None,
+) -> DataFrame:
+    """Score each new CSV or Parquet file of a folder as one set, and return the rows of all files so far.
+
+    Under ``runs/<prefix>`` go the ``predictions``, the ``quarantine`` of bad lines, ``summaries`` and ``notices``,
+    which give each file as COMPLETED, as FAILED if it cannot be read, or as REFUSED for its format. None of
+    these stops the other files.
     """
-    prefix = output_prefix or new_run_id("scheduled")
+    files = _new_files(spark, input_path, maxFilesPerTrigger=FILES_PER_INCREMENT)
+    load = partial(load_bundle, spark, model_path, model_name)
+    _take_up(files, output_path, output_prefix, load, partial(_score_files, spark))
+    return sinks.read_complete(spark, f"{output_path}/runs/*/increment=*/predictions", FILE_SCORES_SCHEMA)
+
+
+def scored_so_far(spark: SparkSession, output_path: str) -> DataFrame:
+    """The predictions of all runs, in which each application occurs once."""
+    return sinks.read_complete(spark, f"{output_path}/runs/*/increment=*/scores", SCORES_SCHEMA)
+
+
+def _new_files(spark: SparkSession, input_path: str, **options: int) -> DataFrame:
+    reader = spark.readStream.schema("path string, modificationTime timestamp, length bigint, content binary")
+    return reader.format("binaryFile").options(**options).load(as_stream_source(spark, input_path)).select("path")
+
+
+def _take_up(
+    files: DataFrame,
+    output_path: str,
+    output_prefix: str | None,
+    load: Callable[[], ModelBundle],
+    score: Callable[[list[str], ModelBundle, str], None],
+) -> None:
+    """Pass the new paths, the model and a folder for the results to ``score``, and leave a notice of the run."""
+    spark, prefix = files.sparkSession, output_prefix or new_run_id("scheduled")
     notice = {"run": prefix, "status": "FAILED", "result_paths": []}
 
-    def handle(applications: DataFrame, number: int) -> None:
-        # What a stopped run left half written is finished in its folder, so no batch is in two.
+    def handle(arrived: DataFrame, number: int) -> None:
+        # What a stopped run left half written is finished in its folder, so no file is in two.
         begun = matching_paths(spark, f"{output_path}/runs/*/increment={number}")
         run_path = begun[0] if begun else f"{output_path}/runs/{prefix}/increment={number}"
         notice["result_paths"].append(run_path)
-        write_scored_batches(score_applications(applications, bundle), run_path)
+        # Spark lists the other files of an increment twice if one has a bracket or a star in its name.
+        score(sorted({path for (path,) in arrived.collect()}), bundle, run_path)
 
     try:
-        bundle = load_bundle(spark, model_path, model_name)
-        for_each_increment(APPLICATIONS.stream(spark, input_path), "append", handle, output_path, CATCH_UP)
+        bundle = load()
+        for_each_increment(files, "append", handle, output_path, CATCH_UP)
         notice["status"] = "COMPLETED"
     except Exception as error:
         notice["error"] = str(error)
@@ -45,9 +120,53 @@ def run_scheduled_scoring(
     finally:
         notice["time"] = utc_now().isoformat()
         write_document(spark, f"{output_path}/notices/{new_run_id(prefix)}.json", notice)
-    return summarize(scored_so_far(spark, output_path), "batch_id")
 
 
-def scored_so_far(spark: SparkSession, output_path: str) -> DataFrame:
-    """The predictions of all runs, in which each application occurs once."""
-    return sinks.read_complete(spark, f"{output_path}/runs/*/increment=*/scores", SCORES_SCHEMA)
+def _score_files(spark: SparkSession, paths: list[str], bundle: ModelBundle, run_path: str) -> None:
+    statuses = {path: "COMPLETED" if _format_of(path) in FORMATS else "REFUSED" for path in paths}
+    statuses |= dict.fromkeys(_unreadable(spark, [path for path in paths if _format_of(path) == "parquet"]), "FAILED")
+    if readable := [path for path in paths if statuses[path] == "COMPLETED"]:
+        loans = _read(spark, readable)
+        loans.quarantine(run_path)
+        results = sinks.store(_file_scores(loans, bundle), run_path, "predictions")
+        is_scored = F.col("status") == "scored"
+        rejected = results.groupBy("file_path").agg(F.count_if(~is_scored).alias("rejected_lines"))
+        summaries = rejected.join(summarize(results.where(is_scored), "file_path"), "file_path", "left")
+        sinks.write(summaries.withColumn("total_loans", or_zero("total_loans")), run_path, "summaries", "json")
+    notices = small_table(spark, list(statuses.items()), "file_path string, status string").withColumn("time", now())
+    sinks.write(notices.coalesce(1), run_path, "notices", "json")
+
+
+def _file_scores(loans: Loans, bundle: ModelBundle) -> DataFrame:
+    scored = with_predictions(with_filled_features(loans.accepted, "file_path"), bundle)
+    rows = scored.withColumn("loan_id", loan_id_or_placeholder("row_no")).select(*PLACE, *PREDICTION_FIELDS)
+    if loans.rejected is not None:
+        rows = rows.unionByName(loans.rejected.select(*PLACE), allowMissingColumns=True)
+    described = {
+        "file_format": F.lower(F.substring_index("file_name", ".", -1)),
+        "source": F.col("file_name"),
+        "status": F.when(F.isnull(SCORE), "rejected").otherwise("scored"),
+    }
+    return rows.withColumns(described).select(*FILE_SCORES_SCHEMA.names, "file_path")
+
+
+def _unreadable(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """The files that are damaged or hold a column of another type, found by halving. Other errors are raised."""
+    try:
+        if paths:
+            _read(spark, paths).accepted.write.format("noop").mode("append").save()
+    except (Py4JJavaError, PySparkException) as error:
+        if "FAILED_READ_FILE" not in str(error):
+            raise
+        half = len(paths) // 2
+        return _unreadable(spark, paths[:half]) + _unreadable(spark, paths[half:]) if half else list(paths)
+    return []
+
+
+def _read(spark: SparkSession, paths: Sequence[str]) -> Loans:
+    by_format = {kind: [literal_pattern(path) for path in paths if _format_of(path) == kind] for kind in FORMATS}
+    return read_loan_files(spark, by_format)
+
+
+def _format_of(path: str) -> str:
+    return PurePosixPath(path).suffix.lower().lstrip(".")

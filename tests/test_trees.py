@@ -69,7 +69,7 @@ def test_the_walk_reaches_the_same_leaves(trees, inputs):
 
 
 def test_contributions_are_the_exact_shapley_values(trees, inputs):
-    found = tree_arrays.shapley_values([leaf for tree in trees for leaf in tree_arrays.leaf_boxes(tree)], inputs[:40])
+    found = tree_arrays.shapley_values(tree_arrays.pack(trees), inputs[:40])
     expected = [[shapley_value(trees, row, feature) for feature in range(FEATURES)] for row in inputs[:40]]
     np.testing.assert_allclose(found, expected, atol=1e-12)
     assert not found[:, -1].any()
