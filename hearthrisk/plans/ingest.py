@@ -18,7 +18,9 @@ from hearthrisk.sources.schemas import BIGINT, DOUBLE, TEXT, TIMESTAMP, struct_o
 from hearthrisk.sources.storage import scratch_folder
 from hearthrisk.sources.tables import CSV_LINES, LOAN_FIELDS, LOANS
 
-BOOK_SCHEMA = StructType([*LOANS.schema, *struct_of(origin=TEXT, source_line_id=BIGINT, source_landed_ts=TIMESTAMP)])
+_SOURCE = struct_of(origin=TEXT, source_line_id=BIGINT, source_landed_ts=TIMESTAMP, source_file=TEXT)
+BOOK_SCHEMA = StructType([*LOANS.schema, *_SOURCE])
+BOOK_BUCKETS = 16
 
 
 def run_csv_etl(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
@@ -29,14 +31,19 @@ def run_csv_etl(spark: SparkSession, input_path: str, output_path: str) -> DataF
         return sinks.store(loans, output_path, "loans")
 
 
-def loan_book(spark: SparkSession, book_path: str) -> KeyedTable:
+def loan_book(spark: SparkSession, book_path: str, buckets: int = BOOK_BUCKETS) -> KeyedTable:
     """The stored book. Each loan remembers the line it last came from, so loads may come in any order."""
-    return KeyedTable(spark, book_path, ["loan_id"], BOOK_SCHEMA)
+    if KeyedTable.is_at(spark, book_path):
+        buckets = KeyedTable.open(spark, book_path).buckets
+    return KeyedTable(spark, book_path, ["loan_id"], BOOK_SCHEMA, buckets=buckets)
 
 
-def run_book_start(spark: SparkSession, loans_path: str, book_path: str) -> DataFrame:
-    """Start the stored loan book from a table of loans, unless it exists already."""
-    book = loan_book(spark, book_path)
+def run_book_start(spark: SparkSession, loans_path: str, book_path: str, buckets: int = BOOK_BUCKETS) -> DataFrame:
+    """Start the stored loan book from a table of loans, unless it exists already.
+
+    A load reads only those of the book's ``buckets`` in which it has loans.
+    """
+    book = loan_book(spark, book_path, buckets)
     if book.last_version() is None:
         amounts = [name for name, data_type in LOAN_FIELDS.items() if data_type == DOUBLE]
         loans = with_finite_numbers(LOANS.read(spark, loans_path), amounts)
@@ -51,16 +58,22 @@ def run_book_load(
     landed_after: datetime | None = None,
     landed_until: datetime | None = None,
 ) -> DataFrame:
-    """Merge the drops of a period into the stored book: each loan's line that landed last replaces it whole."""
+    """Merge the drops of a period into the stored book: each loan's line that landed last replaces it whole.
+
+    Among lines that landed together the greatest line_id wins, and of raw files the last line of the last path.
+    """
     lines = read_lines(spark, input_path)
+    if "file_path" in lines.columns:
+        lines = lines.withColumn("line_id", F.col("line_no").cast("bigint"))
+    else:
+        lines = lines.withColumn("file_path", F.lit(""))
     if landed_after:
         lines = lines.where(F.col("landed_ts") > timestamp_literal(landed_after))
     if landed_until:
         lines = lines.where(F.col("landed_ts") <= timestamp_literal(landed_until))
     book = loan_book(spark, book_path)
     with cached(_latest_lines(lines)) as latest:
-        stored = book.read().join(broadcast_if_small(latest), "loan_id", "semi")
-        book.upsert(_book_changes(latest, stored))
+        book.upsert(_book_changes(latest, book.matching(broadcast_if_small(latest))))
     return book.read()
 
 
@@ -82,24 +95,27 @@ def upsert_loan_book(spark: SparkSession, data_dir: str) -> DataFrame:
     first, last = CSV_LINES.read(spark, drops).agg(F.min("landed_ts"), F.max("landed_ts")).first()
     halfway = first + (last - first) / 2 if first else None
     run_book_load(spark, drops, book_path, landed_until=halfway)
-    return run_book_load(spark, drops, book_path, landed_after=halfway).drop("application_ts", "source_landed_ts")
+    book = run_book_load(spark, drops, book_path, landed_after=halfway)
+    return book.drop("application_ts", "source_landed_ts", "source_file")
 
 
 def _latest_lines(lines: DataFrame) -> DataFrame:
     """Each loan's good line that landed last."""
     loans = good_lines(parse_lines(lines)).where(F.isnotnull("loan_id")).groupBy("loan_id")
-    return loans.agg(F.max(F.struct("landed_ts", "line_id", *DROP_SCHEMA.names)).alias("line")).select("line.*")
+    last = F.max(F.struct("landed_ts", "file_path", "line_id", *DROP_SCHEMA.names))
+    return loans.agg(last.alias("line")).select("line.*")
 
 
 def _book_changes(latest: DataFrame, stored: DataFrame) -> DataFrame:
     """The lines that are newer than their loan's source, as rows of the book. A loan keeps its application date."""
-    sources = stored.select("loan_id", "application_ts", "origin", "source_landed_ts", "source_line_id")
-    is_newer = "source_line_id is null or (landed_ts, line_id) > (source_landed_ts, source_line_id)"
-    newer = latest.join(sources, "loan_id", "left").where(is_newer)
+    sources = stored.select("loan_id", "application_ts", *_SOURCE.names)
+    is_newer = "(landed_ts, file_path, line_id) > (source_landed_ts, source_file, source_line_id)"
+    newer = latest.join(sources, "loan_id", "left").where(f"source_line_id is null or {is_newer}")
     return newer.select(
         *DROP_SCHEMA.names,
         "application_ts",
         F.when(F.col("origin").isin("kept", "updated"), "updated").otherwise("inserted").alias("origin"),
         F.col("line_id").alias("source_line_id"),
         F.col("landed_ts").alias("source_landed_ts"),
+        F.col("file_path").alias("source_file"),
     )

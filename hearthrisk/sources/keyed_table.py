@@ -1,11 +1,11 @@
 """Upserts into plain Parquet folders, at the cost of the changed rows only."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,6 +14,7 @@ from hearthrisk.sources.schemas import as_struct, small_table
 
 _LAYOUT = "_table.json"
 _VERSION = "table_version"
+_BUCKET = "key_bucket"
 _COMPLETE = re.compile(rf"{_VERSION}=(\d+)/_SUCCESS$")
 
 
@@ -24,7 +25,8 @@ class KeyedTable:
     Every write is a numbered folder that counts only once Spark has marked it complete, so a
     stopped write leaves the table as it was, and repeating a version changes nothing. There is one
     writer at a time. Folders older than the last snapshot are history that a storage retention
-    rule may expire.
+    rule may expire. With several ``buckets``, each folder is partitioned by a hash of the first key
+    and sorted by it, so that ``matching`` reads only the buckets that it needs.
     """
 
     spark: SparkSession
@@ -32,12 +34,13 @@ class KeyedTable:
     keys: Sequence[str]
     schema: StructType | str
     snapshot_every: int = 20
+    buckets: int = 1
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Self:
         """A table that another job maintains, with the keys and schema that it recorded."""
         layout = storage.read_document(spark, f"{path}/{_LAYOUT}")
-        return cls(spark, path, layout["keys"], StructType.fromJson(layout["schema"]))
+        return cls(spark, path, layout["keys"], StructType.fromJson(layout["schema"]), buckets=layout.get("buckets", 1))
 
     @staticmethod
     def is_at(spark: SparkSession, path: str) -> bool:
@@ -58,8 +61,25 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before the given version."""
+        return self._current(before, lambda rows: rows)
+
+    def matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The part of ``read`` whose first key occurs in ``wanted``, which is read several times."""
+        touched = [bucket for (bucket,) in wanted.select(self._bucket()).distinct().collect()]
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            pruned = rows.where(F.col(_BUCKET).isin(touched)) if _BUCKET in rows.columns else rows
+            return pruned.join(wanted, self.keys[0], "semi").select(*rows.columns)
+
+        return self._current(before, narrow)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(self.buckets)).cast("int")
+
+    def _current(self, before: int | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         snapshot, change_sets = self._live_versions(before)
-        older, newer = self._scan("snapshots", snapshot), self._scan("changes", change_sets)
+        scans = self._scan("snapshots", snapshot), self._scan("changes", change_sets)
+        older, newer = (narrow(rows).drop(_BUCKET) for rows in scans)
         if not change_sets:
             return older.drop(_VERSION)
         changed = newer
@@ -72,15 +92,21 @@ class KeyedTable:
     def _write(self, rows: DataFrame, kind: str, version: int | None) -> int:
         last = self.last_version()
         if last is None:
-            layout = {"keys": self.keys, "schema": as_struct(self.schema).jsonValue()}
+            layout = {"keys": self.keys, "schema": as_struct(self.schema).jsonValue(), "buckets": self.buckets}
             storage.write_document(self.spark, f"{self.path}/{_LAYOUT}", layout)
+        elif (stored := self.open(self.spark, self.path).buckets) != self.buckets:
+            raise ValueError(f"The table at {self.path} has {stored} buckets, not {self.buckets}")
         if version is None:
             version = 0 if last is None else last + 1
         if version in self._versions(kind):
             # A replayed micro-batch must still be computed, or its stream would not save its state.
             rows.write.format("noop").mode("append").save()
-        else:
+        elif self.buckets == 1:
             sinks.write(rows, f"{self.path}/{kind}", f"{_VERSION}={version}")
+        else:
+            dealt = rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
+            writer = dealt.sortWithinPartitions(_BUCKET, *self.keys).write.partitionBy(_BUCKET)
+            writer.parquet(f"{self.path}/{kind}/{_VERSION}={version}", mode="overwrite")
         return version
 
     def _versions(self, kind: str, before: int | None = None) -> list[int]:

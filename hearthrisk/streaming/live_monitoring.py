@@ -33,7 +33,8 @@ def run_endpoint_health(
     spark: SparkSession, input_path: str, output_path: str, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
     """Keep a table of each variant's calls, errors and latency in five-minute windows."""
-    calls = deduplicate(INVOCATIONS.stream(spark, input_path, options.files_per_batch), "invocation_id", options)
+    log = INVOCATIONS.stream(spark, input_path, options.files_per_batch).drop("record_count")
+    calls = deduplicate(log, "invocation_id", options)
     windows = (
         with_window_start(calls.fillna({"variant": "unknown"}), "invoked_ts")
         .groupBy("window_start", "variant")

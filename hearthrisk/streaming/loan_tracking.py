@@ -8,23 +8,16 @@ from hearthrisk.functions.risk import LABEL, SCORE, is_probability, predicts_def
 from hearthrisk.functions.times import day_of
 from hearthrisk.operators.classification import CELLS, accuracy
 from hearthrisk.operators.joins import broadcast_if_small
-from hearthrisk.operators.live_scores import dated_report, latest_applications, valid_reports
+from hearthrisk.operators.live_scores import dated_report, valid_reports
 from hearthrisk.session import cached
 from hearthrisk.sources.keyed_table import KeyedTable
-from hearthrisk.sources.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, TEXT, TIMESTAMP, struct_of
+from hearthrisk.sources.schemas import BIGINT, DATE, DOUBLE, TEXT, struct_of
 from hearthrisk.sources.storage import scratch_folder
 from hearthrisk.sources.tables import APPLICATIONS, OUTCOMES, PREDICTIONS
 from hearthrisk.streaming.runner import CATCH_UP, StreamOptions, deduplicate, for_each_increment, maintain_table
 
-_LABELLED_SCHEMA = struct_of(
-    loan_id=TEXT,
-    application_id=BIGINT,
-    received_ts=TIMESTAMP,
-    default_flag=INT,
-    reported_ts=TIMESTAMP,
-    n_reports=BIGINT,
-    corrected=BOOLEAN,
-)
+TALLY_BUCKETS = 16
+
 _TALLY_KEYS = ("loan_id", "day", "variant")
 _COUNTS = ("n_unlabelled", *CELLS)
 _DAILY_SCHEMA = struct_of(day=DATE, variant=TEXT, **dict.fromkeys(_COUNTS, BIGINT), accuracy=DOUBLE)
@@ -57,32 +50,33 @@ def run_latest_scores(
 def run_outcome_merge(
     spark: SparkSession, applications_path: str, outcomes_path: str, output_path: str, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
-    """Start a table from each loan's latest application, and keep its label at the latest report."""
-    table = KeyedTable(spark, output_path, ["loan_id"], _LABELLED_SCHEMA)
-    if table.last_version() is None:
-        loans = latest_applications(APPLICATIONS.read(spark, applications_path))
-        table.replace(loans.selectExpr("*", "0L as n_reports", "false as corrected").to(_LABELLED_SCHEMA), version=0)
+    """Keep a table of each loan's latest application and its latest report, while more of both stream in.
 
+    A report that comes before its loan waits in the stream's state, so no increment reads the stored table.
+    """
+    applications = APPLICATIONS.stream(spark, applications_path, options.files_per_batch).where(F.isnotnull("loan_id"))
     reports = valid_reports(OUTCOMES.stream(spark, outcomes_path, options.files_per_batch))
-    labels = (
+    loans = (
         deduplicate(reports, "outcome_id", options)
+        .select("loan_id", dated_report().alias("report"))
+        .unionByName(
+            applications.select("loan_id", F.struct("received_ts", "application_id").alias("application")),
+            allowMissingColumns=True,
+        )
         .groupBy("loan_id")
         .agg(
-            F.max(dated_report()).alias("latest"),
-            F.count("*").alias("n_reports"),
-            (F.min(LABEL) < F.max(LABEL)).alias("corrected"),
+            F.max("application").alias("application"),
+            F.max("report").alias("report"),
+            F.count("report").alias("n_reports"),
+            (F.min(f"report.{LABEL}") < F.max(f"report.{LABEL}")).eqNullSafe(True).alias("corrected"),
+        )
+        .where(F.isnotnull("application"))
+        .select(
+            *("loan_id", "application.application_id", "application.received_ts"),
+            *(f"report.{LABEL}", "report.reported_ts", "n_reports", "corrected"),
         )
-        .select("loan_id", f"latest.{LABEL}", "latest.reported_ts", "n_reports", "corrected")
     )
-
-    def merge(changed: DataFrame, number: int) -> None:
-        version = number + 1
-        known = table.read(before=version).select("loan_id", "application_id", "received_ts")
-        with cached(changed):
-            table.upsert(known.join(broadcast_if_small(changed), "loan_id"), version)
-
-    for_each_increment(labels, "update", merge, output_path, options)
-    return table.read()
+    return maintain_table(loans, ["loan_id"], output_path, options)
 
 
 def run_performance_tracking(
@@ -108,13 +102,13 @@ def run_performance_tracking(
         .drop("prediction_id")
         .unionByName(reports.select("loan_id", dated_report().alias("report")), allowMissingColumns=True)
     )
-    loans = KeyedTable(spark, f"{output_path}/loans", _TALLY_KEYS, arrivals.schema)
+    loans = KeyedTable(spark, f"{output_path}/loans", _TALLY_KEYS, arrivals.schema, buckets=TALLY_BUCKETS)
     daily = KeyedTable(spark, f"{output_path}/daily", ["day", "variant"], _DAILY_SCHEMA)
 
     def update(arrived: DataFrame, number: int) -> None:
         with (
             cached(_tallies(arrived)) as new,
-            cached(loans.read(before=number).join(broadcast_if_small(new), "loan_id", "semi")) as old,
+            cached(loans.matching(broadcast_if_small(new), before=number)) as old,
         ):
             current = old.unionByName(new)
             loans.upsert(_tallies(current), number)

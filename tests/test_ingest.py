@@ -8,7 +8,8 @@ import pytest
 from hearthrisk.plans.ingest import run_book_load, run_book_start, run_csv_etl
 from hearthrisk.plans.preparation import labelled_loans
 from hearthrisk.sources.csv_drops import bad_lines, good_lines, parse_lines, read_lines
-from hearthrisk.sources.tables import CSV_LINES, LOANS, read_applications
+from hearthrisk.sources.loan_files import read_applications
+from hearthrisk.sources.tables import CSV_LINES, LOANS
 from tests.comparing import assert_same_rows, column_by, rows_of
 from tests.made_up import HEADER, LOAN, NOON, csv_line, write_rows, write_table
 
@@ -105,10 +106,26 @@ def test_loads_give_the_same_book_in_any_order_and_when_repeated(load_book):
     assert_same_rows(rows_of(load_book("mixed-up", "late", "early", "early")), book)
 
 
+def test_raw_files_that_landed_together_give_one_book_in_any_grouping(spark, tmp_path):
+    files = {"a.csv": [csv_line(loan_id="other"), csv_line(loan_amount=111)], "b.csv": [csv_line(loan_amount=222)]}
+    (tmp_path / "drops").mkdir()
+    for name, lines in files.items():
+        (tmp_path / "drops" / name).write_text("\n".join([HEADER, *lines]))
+        os.utime(tmp_path / "drops" / name, (0, 1_000))
+
+    def book_after(*loads: str) -> list[dict]:
+        books = [run_book_load(spark, f"{tmp_path}/drops/{name}.csv", f"{tmp_path}/{len(loads)}") for name in loads]
+        return rows_of(books[-1].orderBy("loan_id"))
+
+    together = book_after("[ab]")
+    assert together[0]["loan_amount"] == 222
+    assert together == book_after("a", "b") == book_after("b", "a", "a")
+
+
 def test_training_and_scoring_read_the_latest_records_from_the_stored_book(spark, load_book, tmp_path):
     load_book("book", "late")
     loans = labelled_loans(spark, f"{tmp_path}/book")
     assert LOANS.schema_faults(spark, f"{tmp_path}/book") == []
     assert column_by(loans, "loan_id", "default_flag") == {"kept": 0, "restated": 1}
     assert column_by(loans, "loan_id", "application_ts") == {"kept": NOON, "restated": NOON}
-    assert {row.batch_id for row in read_applications(spark, f"{tmp_path}/book").collect()} == {"book"}
+    assert {row.batch_id for row in read_applications(spark, f"{tmp_path}/book").accepted.collect()} == {"book"}

@@ -11,9 +11,9 @@ from tests.comparing import column_by
 SCHEMA = "key string, value int"
 
 
-@pytest.fixture
-def table(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path), ["key"], SCHEMA, snapshot_every=3)
+@pytest.fixture(params=[1, 4], ids=["plain", "bucketed"])
+def table(request, spark, tmp_path):
+    return KeyedTable(spark, str(tmp_path), ["key"], SCHEMA, snapshot_every=3, buckets=request.param)
 
 
 def rows(spark, values: dict):
@@ -35,6 +35,18 @@ def test_upserts_behave_like_a_dictionary_across_snapshots(spark, table):
     assert contents(KeyedTable.open(spark, table.path).read()) == contents(table.read())
 
 
+def test_one_key_is_read_from_one_bucket(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], SCHEMA, buckets=8)
+    table.replace(rows(spark, {str(number): 0 for number in range(100)}))
+    table.upsert(rows(spark, {"7": 1}))
+    (own,) = tmp_path.glob("changes/*/key_bucket=*")
+    others = [part for part in tmp_path.glob("snapshots/*/*/*.parquet") if part.parent.name != own.name]
+    # Corrupted on purpose, so that reading any other bucket would fail.
+    for part in others:
+        part.write_bytes(b"?")
+    assert len(others) == 7 and contents(table.matching(rows(spark, {"7": None}))) == [("7", 1)]
+
+
 def test_a_repeated_version_changes_nothing(spark, table):
     table.upsert(rows(spark, {"a": 1}), version=0)
     table.upsert(rows(spark, {"a": 2}), version=0)

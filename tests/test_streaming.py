@@ -47,7 +47,11 @@ STREAMS = {
     live_monitoring.run_error_alarms: ([INVOCATIONS], [INVOCATIONS], live_monitoring_sql.ALARM_EPISODES),
     live_monitoring.run_drift_watch: ([APPLICATIONS, LOANS], [APPLICATIONS], live_monitoring_sql.DAILY_DRIFT),
     loan_tracking.run_latest_scores: ([PREDICTIONS], [PREDICTIONS], loan_tracking_sql.LATEST_SCORES),
-    loan_tracking.run_outcome_merge: ([APPLICATIONS, OUTCOMES], [OUTCOMES], loan_tracking_sql.LABELLED_APPLICATIONS),
+    loan_tracking.run_outcome_merge: (
+        [APPLICATIONS, OUTCOMES],
+        [APPLICATIONS, OUTCOMES],
+        loan_tracking_sql.LABELLED_APPLICATIONS,
+    ),
     loan_tracking.run_performance_tracking: (
         [PREDICTIONS, OUTCOMES],
         [PREDICTIONS, OUTCOMES],
