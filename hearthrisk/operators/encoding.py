@@ -1,9 +1,9 @@
 """Label encoding: a text's code is its rank among the column's classes in code point order."""
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+import zlib
+from collections.abc import Mapping, Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,11 +12,13 @@ from hearthrisk.operators.joins import hot_keys, salted_join
 from hearthrisk.operators.running import running_totals
 from hearthrisk.policy import UNKNOWN
 
-# A literal map is searched from its start, so more classes than this are joined or hashed instead.
+# A table of more classes than this is joined rather than fetched.
 MAX_LISTED_CLASSES = 500
 # A model carries its classes to every executor, so it cannot have more than this.
 MAX_MODEL_CLASSES = 1_000_000
 
+_CLASSES_PER_MAP = 16
+
 
 def count_classes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The frequency ``n`` of each ``class_value`` of each ``column_name``."""
@@ -94,16 +96,13 @@ def _fallback_code(classes: Sequence[str]) -> int:
 
 
 def _position(text: Column, classes: Sequence[str]) -> Column:
-    """The index of the text among the classes, or null."""
-    if len(classes) <= MAX_LISTED_CLASSES:
-        # One literal that Catalyst folds into a map, rather than two expressions per class.
-        codes = json.dumps({value: code for code, value in enumerate(classes)})
-        return F.try_element_at(F.from_json(F.lit(codes), "map<string, int>"), text)
-
-    @F.pandas_udf("int")
-    def hashed_position(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        index = pd.Index(classes)
-        for texts in batches:
-            yield pd.Series(index.get_indexer(texts))
-
-    return F.nullif(hashed_position(text), F.lit(-1))
+    """The index of the text among the classes, or null.
+
+    A literal map is searched from its start, so the classes are dealt into small maps by their CRC-32.
+    Catalyst folds the one JSON literal into a constant, which is cheaper than two expressions per class.
+    """
+    maps: list[dict] = [{} for _ in range(len(classes) // _CLASSES_PER_MAP + 1)]
+    for code, value in enumerate(classes):
+        maps[zlib.crc32(value.encode()) % len(maps)][value] = code
+    number = (F.crc32(text.cast("binary")) % len(maps)).cast("int")
+    return F.try_element_at(F.get(F.from_json(F.lit(json.dumps(maps)), "array<map<string, int>>"), number), text)

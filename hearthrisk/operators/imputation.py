@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hearthrisk.operators.columns import value_counts
 from hearthrisk.operators.joins import Lookup, look_up
 from hearthrisk.operators.quantiles import MEDIAN, quantile_values, quantiles_by
+from hearthrisk.sources.storage import checkpoint
 
 
 def medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
@@ -32,10 +33,14 @@ def fill(rows: DataFrame, values: Mapping[str, float | str | None]) -> DataFrame
 
 
 def fill_with_set_medians(rows: DataFrame, columns: Sequence[str], set_key: str | None = None) -> DataFrame:
-    """Fill each gap with the exact median of the row's set, or of all rows without a ``set_key``."""
+    """Fill each gap with the exact median of the row's set, or of all rows without a ``set_key``.
+
+    Exact medians take several passes, which read one copy of the columns instead of the source.
+    """
     if set_key is None:
-        return fill(rows, medians(rows, columns))
-    per_set = quantiles_by(rows, set_key, columns, MEDIAN)
+        return fill(rows, medians(checkpoint(rows.select(*columns)), columns))
+    values = checkpoint(rows.select(set_key, *columns))
+    per_set = quantiles_by(values, set_key, columns, MEDIAN)
     set_medians = Lookup(per_set.rows.select(set_key, F.flatten("quantiles").alias("_medians")), set_key, per_set.size)
     filled = {name: F.expr(f"coalesce(`{name}`, get(_medians, {index}))") for index, name in enumerate(columns)}
-    return look_up(rows, set_medians).withColumns(filled).drop("_medians")
+    return look_up(rows, set_medians, values).withColumns(filled).drop("_medians")

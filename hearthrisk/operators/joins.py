@@ -24,11 +24,14 @@ class Lookup(NamedTuple):
     size: int
 
 
-def look_up(rows: DataFrame, lookup: Lookup) -> DataFrame:
-    """Left join to the lookup: by broadcast while it is small, and by a salted shuffle beyond that."""
+def look_up(rows: DataFrame, lookup: Lookup, keys: DataFrame | None = None) -> DataFrame:
+    """Left join to the lookup: by broadcast while it is small, and by a salted shuffle beyond that.
+
+    Hot keys are sought in ``keys``, if the caller has a copy of the rows' keys that is cheaper to read.
+    """
     if lookup.size <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup.rows), lookup.key, "left")
-    return salted_join(rows, lookup.rows, lookup.key, hot_keys(rows, lookup.key), how="left")
+    return salted_join(rows, lookup.rows, lookup.key, hot_keys(rows if keys is None else keys, lookup.key), how="left")
 
 
 def broadcast_if_small(changes: DataFrame) -> DataFrame:

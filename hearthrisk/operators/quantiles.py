@@ -1,7 +1,8 @@
 """Exact quantiles of several columns, in groups of any size.
 
 Spark's ``percentile`` gathers each group in one task. Here only groups that were counted and found
-small are sorted in memory; the quantiles of the others are selected without gathering them.
+small are sorted in memory; the quantiles of the others are selected without gathering them. That takes
+several passes, so rows that are costly to read should be checkpointed first.
 """
 
 from collections.abc import Sequence

@@ -15,6 +15,7 @@ from hearthrisk.functions.times import now
 from hearthrisk.operators.quantiles import Levels, quantiles_by
 from hearthrisk.policy import ENHANCED_MONITORING_ABOVE, HIGH_RISK_FROM, RISK_CATEGORIES
 from hearthrisk.session import for_sketching
+from hearthrisk.sources.storage import checkpoint
 
 REPORT_VERSION = "1.0"
 PERCENTILES = {
@@ -128,7 +129,7 @@ def check_documents(checked: DataFrame, key: str) -> DataFrame:
 
 def report(predictions: DataFrame, key: str) -> DataFrame:
     """The business figures of each group. All but ``total_loans`` come from the finite scores."""
-    scores = _categorised(predictions)
+    scores = _categorised(checkpoint(predictions.select(key, SCORE)))
     total, mean = F.count("*"), F.avg(SCORE)
     figures = scores.groupBy(key).agg(
         total.alias("total_loans"),

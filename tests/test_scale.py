@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from hearthrisk.operators import joins
 from hearthrisk.operators.running import SLICE, in_slices
-from hearthrisk.plans import monitoring, preparation, run_reports, scoring, variant_validation
+from hearthrisk.plans import credit_extract, monitoring, preparation, run_reports, scoring, variant_validation
 from hearthrisk.sources import storage
+from hearthrisk.sources.tables import Table
 
 
 @pytest.fixture
@@ -93,6 +94,32 @@ def test_a_result_is_rebuilt_alike_after_its_shuffle_outputs_are_lost(shuffled_j
     assert sorted(result.collect(), key=str) == sorted(before, key=str)
 
 
+@pytest.mark.usefixtures("low_limits")
+@pytest.mark.parametrize(
+    ("job", "source", "scans"),
+    [
+        (scoring.score_batch, "applications", 2),
+        (run_reports.batch_report, "predictions", 1),
+        (credit_extract.preprocess_extract, "credit_extract", 1),
+    ],
+)
+def test_exact_quantiles_of_large_groups_do_not_rescan_the_source(spark, awkward_dir, monkeypatch, job, source, scans):
+    read, rows_read = Table.read, spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def counted(table, session, path):
+        rows = read(table, session, path)
+        return rows.mapInArrow(count_rows, rows.schema) if table.name == source else rows
+
+    monkeypatch.setattr(Table, "read", counted)
+    job(spark, awkward_dir).collect()
+    assert rows_read.value == scans * spark.read.parquet(f"{awkward_dir}/{source}.parquet").count()
+
+
 def test_checkpoints_go_to_the_folder_that_the_session_names(spark):
     assert spark.conf.get(storage.CHECKPOINT_SETTING) in storage.scratch_folder(spark, "trial")
 
