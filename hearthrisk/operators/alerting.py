@@ -1,23 +1,48 @@
 """Alert rules over the daily monitoring tables, and the health status that they add up to."""
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthrisk.functions.numbers import or_zero
 from hearthrisk.functions.risk import is_probability
 from hearthrisk.functions.times import day_of
-from hearthrisk.policy import MAX_DAILY_ERROR_RATE, MIN_AUC
+from hearthrisk.policy import MAX_DAILY_ERROR_RATE, MIN_AUC, MIN_GROUP_SIZE, MIN_IMPACT_RATIO
 
 ALERT_KEYS = ("day", "kind", "subject")
 ALERT_TYPES = {"high": "error", "medium": "warning", "low": "success"}
 AREAS = {"performance": "model_performance", "drift": "data_quality", "run": "data_quality", "system": "system_health"}
 
 
-def raise_alerts(drift: DataFrame, performance: DataFrame, volume: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Dated alerts from daily drift, performance and volume, and one for each finished scoring run."""
-    runs = predictions.groupBy("run_id").agg(
-        day_of(F.max("prediction_timestamp")), (F.count("*") - F.count_if(is_probability())).alias("unusable")
-    )
+@dataclass(frozen=True)
+class DegradationLimits:
+    """How far a day's AUC may fall below that of the days before, its scores shift, and an age group lag behind.
+
+    AUCs and shifts of fewer than ``min_predictions`` are too noisy to count.
+    """
+
+    max_auc_drop: float = 0.05
+    reference_days: int = 7
+    max_score_shift: float = 0.25
+    min_impact_ratio: float = MIN_IMPACT_RATIO
+    min_predictions: int = MIN_GROUP_SIZE
+
+
+def run_parts(predictions: DataFrame, *by: str) -> DataFrame:
+    """The last ``day`` and the ``unusable`` scores of each run, or of each part of it."""
+    unusable = F.count("*") - F.count_if(is_probability())
+    return predictions.groupBy(*by, "run_id").agg(day_of(F.max("prediction_timestamp")), unusable.alias("unusable"))
+
+
+def alert_id() -> Column:
+    """What makes an alert the same when it is raised again. A run's alert moves to a later day while the run lasts."""
+    return F.concat_ws("/", "kind", F.when(F.col("kind") != "run", F.col("day")), "subject")
+
+
+def raise_alerts(drift: DataFrame, performance: DataFrame, volume: DataFrame, parts: DataFrame) -> DataFrame:
+    """Dated alerts from daily drift, performance and volume, and one for each scoring run of ``run_parts``."""
+    runs = parts.groupBy("run_id").agg(F.max("day").alias("day"), F.sum("unusable").alias("unusable"))
     drifting = _alerts(
         drift.where(F.col("status").isin("warning", "critical")),
         kind="drift",
@@ -53,6 +78,49 @@ def raise_alerts(drift: DataFrame, performance: DataFrame, volume: DataFrame, pr
     return drifting.union(ranking_poorly).union(failing).union(finished)
 
 
+def raise_degradation_alerts(
+    performance: DataFrame, shifts: DataFrame, constraints: DataFrame, approvals: DataFrame, limits: DegradationLimits
+) -> DataFrame:
+    """Dated alerts from daily performance, score shifts, baseline checks and approval rates by age group."""
+    # The window spans one row per day.
+    days_before = Window.orderBy(F.unix_date("day")).rangeBetween(-limits.reference_days, -1)
+    measured = performance.where(F.isnotnull("auc") & (F.col("n") >= limits.min_predictions))
+    compared = measured.withColumn("fall", F.avg("auc").over(days_before) - F.col("auc"))
+    falling = _alerts(
+        compared.where(F.col("fall") > limits.max_auc_drop),
+        kind="auc_drop",
+        subject=F.lit("auc"),
+        severity=F.lit("high"),
+        value="fall",
+        message="The day's %s is %.3f below the mean of the days before.",
+    )
+    shifting = _alerts(
+        shifts.where((F.col("psi") > limits.max_score_shift) & (F.least("n", "n_reference") >= limits.min_predictions)),
+        kind="score_shift",
+        subject=F.col("variant"),
+        severity=F.lit("medium"),
+        value="psi",
+        message="The scores of %s have shifted from the week before, with a stability index of %.3f.",
+    )
+    violating = _alerts(
+        constraints.where("violated").withColumn("share", F.col("n_bad") / F.col("n_rows")),
+        kind="baseline_violation",
+        subject=F.concat_ws(":", "column_name", "constraint_name"),
+        severity=F.lit("medium"),
+        value="share",
+        message="The constraint %s is broken by a share of %.3f of the day's loans.",
+    )
+    lagging = _alerts(
+        approvals.where(F.col("impact_ratio") < limits.min_impact_ratio),
+        kind="adverse_impact",
+        subject=F.col("age_group"),
+        severity=F.lit("high"),
+        value="impact_ratio",
+        message="The age group %s is approved only %.3f times as often as the most approved one.",
+    )
+    return falling.union(shifting).union(violating).union(lagging).drop("alert_type")
+
+
 def health_by_area(alerts: DataFrame, days: DataFrame) -> DataFrame:
     """The status of each area on each of the days, by its worst alert."""
     counts = alerts.groupBy("day", _mapped("kind", AREAS).alias("area")).agg(

@@ -7,45 +7,57 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthrisk.functions.features import NUMERIC_FEATURES
 from hearthrisk.functions.numbers import trend_columns
 from hearthrisk.functions.times import day_of, on_days
 from hearthrisk.operators import alerting, drift, endpoint_calls, live_scores, scoring
 from hearthrisk.operators.classification import accuracy, class_metrics, count_cells
-from hearthrisk.plans.monitoring import baseline_means
 from hearthrisk.policy import DASHBOARD_RANGES
 from hearthrisk.session import run_together
 from hearthrisk.sources import sinks
+from hearthrisk.sources.file_summaries import summarize_files
 from hearthrisk.sources.schemas import small_table
-from hearthrisk.sources.storage import scratch_folder
-from hearthrisk.sources.tables import APPLICATIONS, INVOCATIONS, LOANS, OUTCOMES, PREDICTIONS, Table
+from hearthrisk.sources.storage import checkpoint, scratch_folder
+from hearthrisk.sources.tables import APPLICATIONS, INVOCATIONS, LOANS, OUTCOMES, PREDICTIONS
 
 
-def run_dashboard_refresh(spark: SparkSession, data_dir: str, output_path: str, days: int = 7) -> DataFrame:
+def run_dashboard_refresh(
+    spark: SparkSession, data_dir: str, output_path: str, days: int = 7, predictions_path: str | None = None
+) -> DataFrame:
     """Rebuild the dashboard's five tables for the 1, 7 or 30 days up to the latest call.
 
-    They are replaced whole, so rows and labels that came late show. The result has a row for each day.
+    They are replaced whole, so rows and labels that came late show. The result has a row for each day. What is
+    needed of older predictions and of the loan book is kept under the output, so a repeated refresh reads only
+    the range and new files. ``predictions_path`` names a prediction log outside the folder of tables.
     """
     dates = _last_dates(INVOCATIONS.load(spark, data_dir), days)
     label = f"{days}d"
 
-    def in_range(table: Table, time_column: str) -> DataFrame:
-        return table.load(spark, data_dir).where(on_days(time_column, dates[0], dates[-1]) if dates else F.lit(False))
+    def in_range(rows: DataFrame, time_column: str) -> DataFrame:
+        return rows.where(on_days(time_column, dates[0], dates[-1]) if dates else F.lit(False))
 
     def publish(**tables: DataFrame) -> list[DataFrame]:
         writes = [partial(sinks.store, rows, f"{output_path}/{label}", name) for name, rows in tables.items()]
         return run_together(spark, writes)
 
-    predictions = in_range(PREDICTIONS, "prediction_timestamp")
-    applications = scoring.with_features(in_range(APPLICATIONS, "received_ts")).withColumn("day", day_of("received_ts"))
-    baseline = baseline_means(spark, LOANS.path(data_dir))
+    log_path = predictions_path or PREDICTIONS.path(data_dir)
+    predictions, runs, baseline = run_together(
+        spark,
+        [
+            lambda: checkpoint(in_range(PREDICTIONS.read(spark, log_path), "prediction_timestamp").drop("run_id")),
+            lambda: _run_parts(spark, log_path, f"{output_path}/runs"),
+            lambda: _baseline_means(spark, LOANS.path(data_dir), f"{output_path}/baseline"),
+        ],
+    )
+    applications = in_range(APPLICATIONS.load(spark, data_dir), "received_ts")
+    applications = scoring.with_features(applications).withColumn("day", day_of("received_ts"))
     performance, volume, *_ = publish(
         performance=live_scores.performance_by_day(predictions, OUTCOMES.load(spark, data_dir)),
-        volume=endpoint_calls.volume_by_day(in_range(INVOCATIONS, "invoked_ts")),
+        volume=endpoint_calls.volume_by_day(in_range(INVOCATIONS.load(spark, data_dir), "invoked_ts")),
         feature_drift=drift.mean_drift(applications, baseline),
         score_distribution=live_scores.score_distribution(predictions, {label: F.lit(True)}),
     )
-    # A run that ends in the range may have begun before it, so runs are judged on all their predictions.
-    daily_drift, runs = drift.mean_drift(applications, baseline, ["day"]), PREDICTIONS.load(spark, data_dir)
+    daily_drift = drift.mean_drift(applications, baseline, ["day"])
     alerts = alerting.raise_alerts(daily_drift, performance, volume, runs).where(F.col("day").isin(dates))
     publish(alerts=alerts.orderBy(F.desc("day"), "kind", "subject"))
     return (
@@ -90,6 +102,25 @@ def _cards(
     return [(name, last.get("day"), last.get(name), before.get(name)) for name in values]
 
 
+def _run_parts(spark: SparkSession, log_path: str, store_path: str) -> DataFrame:
+    """A run that ends in the range may have begun before it, so runs are judged on all their predictions."""
+    by_file = summarize_files(spark, PREDICTIONS, log_path, _runs_by_file, ["run_id"], store_path)
+    return by_file.where(F.isnotnull("unusable"))
+
+
+def _runs_by_file(predictions: DataFrame) -> DataFrame:
+    return alerting.run_parts(predictions, "file")
+
+
+def _baseline_means(spark: SparkSession, loans_path: str, store_path: str) -> dict[str, float | None]:
+    def totals(loans: DataFrame) -> DataFrame:
+        sums = (F.expr(f"struct(sum({name}) as total, count({name}) as n) as {name}") for name in NUMERIC_FEATURES)
+        return scoring.with_features(loans).groupBy("file").agg(*sums)
+
+    means = (f"try_divide(sum({name}.total), sum({name}.n)) as {name}" for name in NUMERIC_FEATURES)
+    return summarize_files(spark, LOANS, loans_path, totals, [], store_path).selectExpr(*means).first().asDict()
+
+
 def _last_dates(invocations: DataFrame, days: int) -> list[date]:
     """The dates of the range that ends with the latest call; none if there are no calls."""
     if days not in DASHBOARD_RANGES:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hearthrisk.functions.features import NUMERIC_FEATURES, age_from
 from hearthrisk.functions.risk import SCORE, is_probability
-from hearthrisk.functions.times import day_of
+from hearthrisk.functions.times import day_of, now
 from hearthrisk.operators import alerting, drift, endpoint_calls, live_scores, scoring, segments
 from hearthrisk.session import run_together
 from hearthrisk.sources.bundles import load_bundle
@@ -28,12 +28,22 @@ def baseline_means(spark: SparkSession, loans_path: str) -> dict[str, float | No
     return drift.feature_means(scoring.with_features(LOANS.read(spark, loans_path)), NUMERIC_FEATURES)
 
 
+def store_alerts(found: DataFrame, table_path: str) -> DataFrame:
+    """Make ``found`` the table of current alerts, and add those that were never sent to its table ``outbox``.
+
+    The outbox keeps what was sent, also after an alert has changed or cleared, so no alert is sent twice.
+    """
+    current = KeyedTable(found.sparkSession, table_path, alerting.ALERT_KEYS, found.schema)
+    current.replace(found)
+    messages = current.read().select(alerting.alert_id().alias("alert_id"), "*", now().alias("raised_at"))
+    outbox = KeyedTable(found.sparkSession, f"{table_path}/outbox", ["alert_id"], messages.schema)
+    outbox.upsert(messages.join(outbox.read(), "alert_id", "anti"))
+    return current.read()
+
+
 def run_alerting(spark: SparkSession, data_dir: str, table_path: str) -> DataFrame:
-    """Add the alerts that are new, or whose severity has changed, to the alert table, and return it."""
-    found = _current_alerts(spark, data_dir)
-    table = KeyedTable(spark, table_path, alerting.ALERT_KEYS, found.schema)
-    table.upsert(found.join(table.read(), [*alerting.ALERT_KEYS, "severity"], "left_anti"))
-    return table.read()
+    """Bring the table of current alerts up to date, and add those that were never sent to its ``outbox``."""
+    return store_alerts(_current_alerts(spark, data_dir), table_path)
 
 
 def daily_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +163,7 @@ def _current_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         drift.mean_drift(applications, baseline_means(spark, LOANS.path(data_dir)), ["day"]),
         daily_performance(spark, data_dir),
         daily_volume(spark, data_dir),
-        PREDICTIONS.load(spark, data_dir),
+        alerting.run_parts(PREDICTIONS.load(spark, data_dir)),
     )
 
 
