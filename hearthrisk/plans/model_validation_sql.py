@@ -77,18 +77,24 @@ _SECTIONS = (
     _section(figures.calibration_of("prepared"), "'calibration'", "bin", "avg_predicted actual_rate n"),
     _section(figures.thresholds_of("prepared"), "'business'", "threshold", _DECISION_METRICS),
 )
-_KNOWN_TEXT = f"""
-    if(@ in (select unnest(classes) from {bundle_inputs("gradient_boosting")} where name = '@_encoded'),
-        @, 'Unknown') as @
-"""
 
-VALIDATION_FIGURES = f"""
-with filled as materialized (
-    select 1 as variant, p, default_flag as y, {each(("state", "loan_purpose"), _KNOWN_TEXT)},
-        coalesce({finite("loan_amount")}, median({finite("loan_amount")}) over ()) as loan_amount,
-        coalesce(2024e0 - birth_year, median(2024e0 - birth_year) over ()) as borrower_age
-    from {scored(LABELLED_LOANS, "loan_id", "1", "gradient_boosting")}
-),
-prepared as materialized (select *, {quintile("f.loan_amount", "filled")} as loan_amount_quintile from filled f)
-{" union all ".join(_SECTIONS)}
-"""
+
+def prepared_loans(model: str) -> str:
+    """A ``with`` clause for ``prepared``: the labelled loans with the model's score and the values that it saw."""
+    known_text = f"""
+        if(@ in (select unnest(classes) from {bundle_inputs(model)} where name = '@_encoded'), @, 'Unknown') as @
+    """
+    return f"""
+        with filled as materialized (
+            select 1 as variant, p, default_flag as y, {each(("state", "loan_purpose"), known_text)},
+                coalesce({finite("loan_amount")}, median({finite("loan_amount")}) over ()) as loan_amount,
+                coalesce(2024e0 - birth_year, median(2024e0 - birth_year) over ()) as borrower_age
+            from {scored(LABELLED_LOANS, "loan_id", "1", model)}
+        ),
+        prepared as materialized (
+            select *, {quintile("f.loan_amount", "filled")} as loan_amount_quintile from filled f
+        )
+    """
+
+
+VALIDATION_FIGURES = prepared_loans("gradient_boosting") + " union all ".join(_SECTIONS)

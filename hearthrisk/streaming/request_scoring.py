@@ -1,34 +1,43 @@
 """Scoring the endpoint's stream of requests, with one model or with several that share the traffic."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthrisk.functions.risk import SCORE, decision_columns, loan_id_or_placeholder
 from hearthrisk.functions.routing import route
-from hearthrisk.functions.times import now
+from hearthrisk.functions.times import now, timestamp_literal
 from hearthrisk.operators.scoring import probability, scaled_inputs, with_request_features
+from hearthrisk.operators.training import Settings
 from hearthrisk.plans.scoring import PREDICTION_FIELDS
+from hearthrisk.plans.training import PRODUCTION_BOOSTING, run_final_training
 from hearthrisk.session import cached
-from hearthrisk.sources import sinks
-from hearthrisk.sources.bundles import BOOSTED, FOREST, ModelBundle, load_bundle, load_bundles
+from hearthrisk.sources import prediction_log, sinks
+from hearthrisk.sources.bundles import BOOSTED, FOREST, ModelBundle, load_bundle, load_bundles, save_bundle
+from hearthrisk.sources.registry import APPROVED, ModelRegistry
 from hearthrisk.sources.requests import accepted_loans, refused_requests, unpack_requests
-from hearthrisk.sources.schemas import BIGINT, INT, TEXT, struct_of
+from hearthrisk.sources.schemas import BIGINT, INT, TEXT, TIMESTAMP, struct_of
 from hearthrisk.sources.storage import scratch_folder
-from hearthrisk.sources.tables import MODEL_BUNDLES, REQUESTS
+from hearthrisk.sources.tables import LOANS, MODEL_BUNDLES, REQUESTS
 from hearthrisk.streaming.runner import CATCH_UP, StreamOptions, deduplicate, for_each_increment
 
-SERVED_SCHEMA = struct_of(request_id=BIGINT, pos=INT, model_name=TEXT, **PREDICTION_FIELDS)
+SERVED_SCHEMA = struct_of(request_id=BIGINT, pos=INT, model_name=TEXT, **PREDICTION_FIELDS, received_ts=TIMESTAMP)
 AB_WEIGHTS = {FOREST: 1.0, BOOSTED: 3.0}
 
+# The planned rollout of a second version: its traffic weights, their update, and when that takes effect.
+ROLLOUT_WEIGHTS = {1: 3.0, 2: 1.0}
+ROLLOUT_UPDATE = {1: 1.0, 2: 3.0}
+ROLLOUT_TIME = datetime(2024, 4, 1)
 
-def score_requests(loans: DataFrame, bundles: Sequence[ModelBundle], weights: Mapping[str, float]) -> DataFrame:
-    """Score the loans of each request as one set, with the model that the request is routed to."""
-    rows = with_request_features(loans).withColumn("model_name", route(F.col("request_id"), weights))
+
+def score_requests(loans: DataFrame, models: Mapping[str, ModelBundle], choice: Column) -> DataFrame:
+    """Score the loans of each request as one set, with the model whose name ``choice`` gives for the request."""
+    rows = with_request_features(loans).withColumn("model_name", choice)
     scores = [
-        probability(rows, bundle, F.when(F.col("model_name") == bundle.name, scaled_inputs(rows, bundle.inputs)))
-        for bundle in bundles
+        probability(rows, bundle, F.when(F.col("model_name") == name, scaled_inputs(rows, bundle.inputs)))
+        for name, bundle in models.items()
     ]
     return (
         rows.withColumn(SCORE, F.coalesce(*scores))
@@ -44,10 +53,15 @@ def run_request_scoring(
     model_path: str,
     model_name: str = BOOSTED,
     options: StreamOptions = CATCH_UP,
+    log_path: str | None = None,
 ) -> DataFrame:
-    """Score each request once into the table ``predictions``; refused requests go to ``errors``."""
+    """Score each request once into the table ``predictions``; refused requests go to ``errors``.
+
+    The scores are added to the prediction log at ``log_path``.
+    """
     bundle = load_bundle(spark, model_path, model_name)
-    return _serve(spark, input_path, output_path, [bundle], {bundle.name: 1.0}, options)
+    served = _serve(spark, input_path, output_path, {bundle.name: bundle}, F.lit(bundle.name), options, log_path)
+    return served.drop("received_ts")
 
 
 def run_ab_scoring(
@@ -57,9 +71,45 @@ def run_ab_scoring(
     bundles_path: str,
     weights: Mapping[str, float] = AB_WEIGHTS,
     options: StreamOptions = CATCH_UP,
+    log_path: str | None = None,
 ) -> DataFrame:
-    """Score each request with one of several saved models, chosen by their traffic weights."""
-    return _serve(spark, input_path, output_path, load_bundles(spark, bundles_path, tuple(weights)), weights, options)
+    """Score each request with one of the models of a bundle table, chosen by their traffic weights."""
+    models = dict(zip(weights, load_bundles(spark, bundles_path, tuple(weights))))
+    return _serve(spark, input_path, output_path, models, route(F.col("request_id"), weights), options, log_path)
+
+
+def run_version_serving(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    registry_path: str,
+    weights: Mapping[int, float],
+    update: Mapping[int, float] | None = None,
+    update_from: datetime | None = None,
+    options: StreamOptions = CATCH_UP,
+    log_path: str | None = None,
+) -> DataFrame:
+    """Share the requests between approved versions of a registry by their traffic weights.
+
+    The ``update`` changes weights for requests received from ``update_from`` on, so a late request is routed as
+    it would have been in time. A later run may also bring other weights; what was served stays. The scores go to
+    the prediction log at ``log_path``, by default ``log`` under the output, with the version as their variant.
+    """
+    if (update is None) != (update_from is None):
+        raise ValueError("A weight update needs both its weights and its time")
+    before = {str(version): weight for version, weight in weights.items()}
+    after = before | {str(version): weight for version, weight in (update or {}).items()}
+    registry = ModelRegistry(spark, registry_path)
+    models = {version: load_bundle(spark, registry.approved_model_path(int(version))) for version in after}
+    is_after = F.col("received_ts") >= timestamp_literal(update_from or datetime.max)
+    choice = F.when(is_after, route(F.col("request_id"), after)).otherwise(route(F.col("request_id"), before))
+    served = _serve(spark, input_path, output_path, models, choice, options, log_path or f"{output_path}/log")
+    return served.select(
+        *("request_id", "pos", "loan_id"),
+        F.when(is_after, "after").otherwise("before").alias("phase"),
+        F.col("model_name").cast("int").alias("model_version"),
+        *(SCORE, "risk_category"),
+    )
 
 
 def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,20 +125,40 @@ def variant_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return served.select("request_id", "pos", "loan_id", "model_name", SCORE, "risk_category")
 
 
+def serve_registry_versions(spark: SparkSession, data_dir: str, settings: Settings = PRODUCTION_BOOSTING) -> DataFrame:
+    """Each loan's prediction while a newly trained version takes over most requests from the saved boosted model."""
+    folder = scratch_folder(spark, "rollout")
+    registry_path = f"{folder}/registry"
+    save_bundle(spark, load_bundle(spark, MODEL_BUNDLES.path(data_dir)), f"{folder}/current")
+    run_final_training(spark, LOANS.path(data_dir), f"{folder}/new", settings)
+    registry = ModelRegistry(spark, registry_path)
+    for name, path in ((BOOSTED, f"{folder}/current"), (settings.name, f"{folder}/new")):
+        registry.decide(registry.register(name, path, {}), APPROVED)
+    rollout = ROLLOUT_WEIGHTS, ROLLOUT_UPDATE, ROLLOUT_TIME
+    return run_version_serving(spark, REQUESTS.path(data_dir), f"{folder}/serving", registry_path, *rollout)
+
+
 def _serve(
     spark: SparkSession,
     input_path: str,
     output_path: str,
-    bundles: Sequence[ModelBundle],
-    weights: Mapping[str, float],
+    models: Mapping[str, ModelBundle],
+    choice: Column,
     options: StreamOptions,
+    log_path: str | None,
 ) -> DataFrame:
     def handle(requests: DataFrame, number: int) -> None:
+        increment = f"increment={number}"
         with cached(unpack_requests(requests)) as unpacked:
-            predictions = score_requests(accepted_loans(unpacked), bundles, weights)
-            sinks.write(predictions, f"{output_path}/predictions", f"increment={number}")
-            sinks.write(refused_requests(unpacked), f"{output_path}/errors", f"increment={number}")
-
-    requests = deduplicate(REQUESTS.stream(spark, input_path, options.files_per_batch), "request_id", options)
-    for_each_increment(requests, "append", handle, output_path, options)
+            # A replayed increment keeps what it served, even if the weights have changed since.
+            if not sinks.is_complete(spark, f"{output_path}/predictions/{increment}"):
+                predictions = score_requests(accepted_loans(unpacked), models, choice)
+                sinks.write(predictions, f"{output_path}/predictions", increment)
+            sinks.write(refused_requests(unpacked), f"{output_path}/errors", increment)
+        if log_path:
+            served = sinks.read_complete(spark, f"{output_path}/predictions/{increment}", SERVED_SCHEMA)
+            prediction_log.append(prediction_log.of_requests(served), log_path)
+
+    requests = REQUESTS.stream(spark, input_path, options.files_per_batch).drop("accept_type")
+    for_each_increment(deduplicate(requests, "request_id", options), "append", handle, output_path, options)
     return sinks.read_complete(spark, f"{output_path}/predictions/increment=*", SERVED_SCHEMA)
