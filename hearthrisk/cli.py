@@ -18,10 +18,13 @@ from hearthrisk.plans import (
     credit_extract,
     dashboard,
     data_quality,
+    degradation,
     ingest,
     model_validation,
     monitoring,
+    own_scores,
     preparation,
+    registration,
     release,
     run_reports,
     scoring,
@@ -50,6 +53,7 @@ JOBS: dict[str, Callable] = {
     "train-final": training.run_final_training,
     "cross-validate": training.run_cross_validation,
     "tune": training.run_search,
+    "rank-features": training.run_importance_study,
     "backtest": training.run_backtest,
     "preprocess-extract": credit_extract.run_preprocessing,
     "train-extract": credit_extract.run_managed_training,
@@ -58,17 +62,23 @@ JOBS: dict[str, Callable] = {
     "report-quality": model_validation.run_quality_report,
     "report-bias": variant_validation.run_bias_report,
     "release": release.run_release,
+    "register": registration.run_registration,
+    "retrain": registration.run_retraining,
     "approve": release.run_approval,
     "score": scoring.run_batch_scoring,
     "score-and-report": scoring.run_batch_workflow,
     "score-files": scoring.run_csv_scoring,
     "score-new-batches": scheduled_scoring.run_scheduled_scoring,
+    "score-inbox": scheduled_scoring.run_inbox_scoring,
     "score-requests": request_scoring.run_request_scoring,
     "score-requests-ab": request_scoring.run_ab_scoring,
+    "serve-versions": request_scoring.run_version_serving,
+    "score-and-monitor": own_scores.run_scoring_and_monitoring,
     "explain": scoring.run_explanation,
     "check-runs": run_reports.run_checks,
     "report-runs": run_reports.run_report,
     "raise-alerts": monitoring.run_alerting,
+    "raise-degradation-alerts": degradation.run_degradation_alerting,
     "refresh-dashboard": dashboard.run_dashboard_refresh,
     "watch-drift": live_monitoring.run_drift_watch,
     "watch-endpoint": live_monitoring.run_endpoint_health,
@@ -86,15 +96,20 @@ JOBS: dict[str, Callable] = {
 # The rows that make a checking job end with EXIT_CHECK_FAILED, so that a scheduler stops what follows it.
 FAILURES = {
     "release": f"release_status = '{release.BLOCKED}'",
+    "register": "model_version is null",
     "validate-model": "metric = 'passed' and value = 0",
     "score-and-report": "overall_status = 'FAILED'",
     "check-runs": "overall_status = 'FAILED'",
 }
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+def main(
+    arguments: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    parser: argparse.ArgumentParser | None = None,
+) -> int:
     """Run one command, show the first rows of its result, and return the exit status."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars((parser or build_parser()).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("hearthrisk").setLevel(logging.INFO)
     command, job = options.pop("command"), options.pop("job")
@@ -125,10 +140,14 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output_path: str |
 
 
 def build_parser() -> argparse.ArgumentParser:
+    return parser_for({**JOBS, "query": run_query}, "hearthrisk", "Home-loan default risk on Spark.")
+
+
+def parser_for(jobs: Mapping[str, Callable], program: str, purpose: str) -> argparse.ArgumentParser:
     """A parser whose commands, options and help texts come from the jobs' signatures and docstrings."""
-    parser = argparse.ArgumentParser(prog="hearthrisk", description="Home-loan default risk on Spark.")
+    parser = argparse.ArgumentParser(prog=program, description=purpose)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for name, job in {**JOBS, "query": run_query}.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)

@@ -199,7 +199,7 @@ def csv_fault(text: str, data_type) -> str:
     return f"coalesce(trim({text}) <> '' and {csv_value(text, data_type)} is null, false)"
 
 
-def _parsed_lines() -> str:
+def parsed_lines(source: str) -> str:
     declared = {**LOAN_FIELDS, "default_flag": INT}
     fields = [(name, kind, f"fields[{place}]") for place, (name, kind) in enumerate(declared.items(), 1)]
     faults = " ".join(f"when {csv_fault(text, kind)} then '{name}'" for name, kind, text in fields)
@@ -208,7 +208,7 @@ def _parsed_lines() -> str:
             case when len(fields) is distinct from 23 then null {faults} end as bad_column,
             case when len(fields) is distinct from 23 then 'field_count'
                 when bad_column is not null then 'bad_number' end as reason
-        from (select *, {csv_fields("line")} as fields from loan_csv_lines where line_no > 1 and trim(line, ' ') <> '')
+        from (select *, {csv_fields("line")} as fields from {source} where line_no > 1 and trim(line, ' ') <> '')
     )"""
 
 
@@ -259,7 +259,7 @@ def _unpacked_requests() -> str:
     )"""
 
 
-PARSED_LINES = _parsed_lines()
+PARSED_LINES = parsed_lines("loan_csv_lines")
 GOOD_LINES = f"(select * from {PARSED_LINES} where reason is null)"
 UNPACKED_REQUESTS = _unpacked_requests()
 REQUEST_LOANS = f"(select * from {UNPACKED_REQUESTS} where error is null)"
