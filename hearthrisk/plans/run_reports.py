@@ -75,5 +75,5 @@ def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _read_runs(spark: SparkSession, predictions_path: str, run_id: str | None) -> DataFrame:
-    predictions = PREDICTIONS.read(spark, predictions_path)
+    predictions = PREDICTIONS.read_with(spark, predictions_path, "run_id", SCORE)
     return predictions if run_id is None else predictions.where(F.col("run_id") == run_id)
