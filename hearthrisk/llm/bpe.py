@@ -20,12 +20,13 @@ _MAX_LIBRARY_CHARS = 1 << 18
 _IDS_AT_ONCE = 1 << 16
 
 
-def encode(docs: DataFrame, rank_file: str, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
+def encode(docs: DataFrame, rank_file: str, chunk_chars: int = CHUNK_CHARS, and_decode: bool = False) -> DataFrame:
     """One row per input row: doc_id and token_ids, as tiktoken encodes the whole text without special tokens.
 
     A long text is encoded in chunks of about ``chunk_chars`` characters, cut only where no token can
     change. Null and empty texts have no tokens. Repeated rows and null ids are kept, further columns are
-    ignored, and an empty table gives an empty result.
+    ignored, and an empty table gives an empty result. ``and_decode`` adds the column of :func:`decode`
+    without a second Python worker for each task.
     """
     ranks = _broadcast_ranks(docs.sparkSession, rank_file)
 
@@ -33,10 +34,11 @@ def encode(docs: DataFrame, rank_file: str, chunk_chars: int = CHUNK_CHARS) -> D
         encoding = _encoding(ranks.value, SPLIT_PATTERN)
         for batch in batches:
             ids = [_encode(text, encoding, ranks.value, chunk_chars) for text in batch["text"].to_pylist()]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": pa.array(ids, pa.list_(pa.int32()))})
+            rows = pa.record_batch({"doc_id": batch["doc_id"], "token_ids": pa.array(ids, pa.list_(pa.int32()))})
+            yield rows.append_column("decoded", _decode_all(rows["token_ids"], encoding)) if and_decode else rows
 
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
-    return texts.mapInArrow(encode_texts, "doc_id bigint, token_ids array<int>")
+    return texts.mapInArrow(encode_texts, "doc_id bigint, token_ids array<int>" + ", decoded binary" * and_decode)
 
 
 def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
@@ -51,7 +53,7 @@ def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
     def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoding = _encoding(ranks.value, SPLIT_PATTERN)
         for lists in batches:
-            yield pa.array([_decode(ids.values, encoding) for ids in lists], pa.binary())
+            yield _decode_all(lists, encoding)
 
     return encoded.withColumn("decoded", decode_ids("token_ids"))
 
@@ -86,6 +88,10 @@ def _encode(text: str, encoding: tiktoken.Encoding, ranks: dict[bytes, int], chu
     return np.concatenate(parts).view(np.int32)
 
 
+def _decode_all(lists: pa.ListArray, encoding: tiktoken.Encoding) -> pa.Array:
+    return pa.array([_decode(ids.values, encoding) for ids in lists], pa.binary())
+
+
 def _decode(ids: pa.Array | None, encoding: tiktoken.Encoding) -> bytes | None:
     if ids is None or ids.null_count:
         return None

@@ -117,7 +117,7 @@ def quality_model(docs: DataFrame, data_dir: str) -> quality_classifier.QualityM
 
 def encoded_with_digests(docs: DataFrame) -> DataFrame:
     """Token ids with the SHA-256 of their decimal form and of their decoding, by which a copy can be verified."""
-    return bpe.decode(bpe.encode(docs, RANK_FILE), RANK_FILE).select(
+    return bpe.encode(docs, RANK_FILE, and_decode=True).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
