@@ -25,18 +25,20 @@ SAMPLE_BYTES = 16 << 20
 
 DICTIONARY_BYTES = 110 << 10
 COMPRESSION_LEVEL = 3
+# All of a text is compressed, in parts of about this size; in one piece a long text would be its own dictionary.
+PART_BYTES = 1_024
 CALIBRATION_FOLDS = 3
 
 _GOOD, _BAD = 1, 0
 _EXCERPT_BYTES = 2_048
-# Added to every length, so that the frame's header does not make a tiny text look incompressible.
-_FRAME_BYTES = 30
+# Added to every length, so that a few bytes, which say little, move a score little.
+_PRIOR_BYTES = 150
 _NEWTON_STEPS = 50
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Two dictionaries, and the log-odds of good text as weights of 1, the margin and the compression ratio."""
+    """Two dictionaries, and the log-odds of good text as weights of 1, evidence, margin and compression ratio."""
 
     good_dictionary: bytes
     bad_dictionary: bytes
@@ -70,9 +72,9 @@ def fit_quality_model(
     texts = np.array(sample["text"].to_pylist(), object)
     good, folds = np.array(sample["good"].to_pylist(), bool), np.array(sample["fold"].to_pylist())
     if good.all() or not good.any():
-        return QualityModel(b"", b"", (float(np.log((sizes[True] + 1) / (sizes[False] + 1))), 0.0, 0.0))
+        return QualityModel(b"", b"", (float(np.log((sizes[True] + 1) / (sizes[False] + 1))), 0.0, 0.0, 0.0))
 
-    features = np.empty((len(texts), 3))
+    features = np.empty((len(texts), 4))
     for fold in range(CALIBRATION_FOLDS):
         others = folds != fold
         compressors = _compressors(_dictionary(texts[others & good]), _dictionary(texts[others & ~good]))
@@ -145,10 +147,21 @@ def _compressors(*dictionaries: bytes) -> list[zstandard.ZstdCompressor]:
 
 
 def _features(texts: Sequence[bytes], compressors: Sequence[zstandard.ZstdCompressor]) -> np.ndarray:
-    """One row per text: 1, the margin and the compression ratio."""
-    by_good, by_bad = (np.array([len(compressor.compress(text)) for text in texts]) for compressor in compressors)
-    lengths = np.array([len(text) + _FRAME_BYTES for text in texts])
-    return np.column_stack([np.ones(len(texts)), (by_bad - by_good) / lengths, np.minimum(by_good, by_bad) / lengths])
+    """One row per text: 1, the weight of its evidence, the margin and the compression ratio."""
+
+    def sizes(compressor: zstandard.ZstdCompressor) -> np.ndarray:
+        header = len(compressor.compress(b""))
+        return np.array([sum(len(compressor.compress(part)) - header for part in _parts(text)) for text in texts])
+
+    by_good, by_bad = map(sizes, compressors)
+    lengths = np.array([len(text) for text in texts])
+    totals = np.column_stack([lengths + _PRIOR_BYTES, lengths, by_bad - by_good, np.minimum(by_good, by_bad)])
+    return totals / totals[:, :1]
+
+
+def _parts(text: bytes) -> Iterator[bytes]:
+    count = max(round(len(text) / PART_BYTES), 1)
+    return (text[part * len(text) // count : (part + 1) * len(text) // count] for part in range(count))
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
