@@ -27,8 +27,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, common_pre_tokens: int = COMMO
     """One row per input row: doc_id, n_bytes and n_tokens, as the library of the ``tokenizer`` file would count.
 
     Nothing is added, padded or cut off, and an added token written in a text counts as one, as by the library's
-    default. Frequencies meet the commonest pre-tokens by broadcast and all others by a shuffle, which thus
-    has no hot keys. Null and empty texts count 0, long ones are read whole, and repeated rows and null ids
+    default. Frequencies meet the commonest pre-tokens by broadcast, which keeps those hot keys out of the shuffle
+    for all others. Null and empty texts count 0, long ones are read whole, and repeated rows and null ids
     are kept. Further columns are ignored, and an empty table gives an empty result.
     """
     spark, path = docs.sparkSession, tokenizer_file(tokenizer)
