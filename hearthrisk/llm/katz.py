@@ -17,12 +17,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthrisk.llm.ngram_arrays import as_set, find, ngrams_in, pack, pack_set, unpack, unpack_set
-from hearthrisk.llm.ngram_tables import PARCELS, TABLE, Fetch, add_up, look_up, parcels, send
-from hearthrisk.llm.scratch import stored, workspace, write_table
+from hearthrisk.llm.ngram_tables import PARCELS, TABLE, Fetch, Route, add_up, gather, look_up, parcels, send
+from hearthrisk.llm.scratch import Keep, stored, workspace, write_table
 from hearthrisk.llm.token_blocks import END, build_vocabulary, encode_blocks, tokens_of
 from hearthrisk.sources.storage import read_document, scratch_folder, write_document
 
@@ -33,8 +33,7 @@ MAX_DISCOUNTED = 5
 TRUSTED_SHARE = 1 - 1e-4
 # As Katz proposes, an n-gram of three or more words that was seen once hands all its mass to the backoff.
 MIN_LONG_COUNT = 2
-# A task holds a block of this much text, or a partition of like size, in some thirty times as much memory. A
-# parcel has about BLOCK_BYTES ** 2 / (8 * bytes of the corpus) n-grams; raise it to keep that in the dozens.
+# A task holds a block of this much text, or a partition of like size, in some thirty times as much memory.
 BLOCK_BYTES = 8 << 20
 # The blocks are scored in so many waves, so that only one wave's lookups take up disk at a time.
 WAVES = 3
@@ -87,20 +86,8 @@ def fit_katz(
     A null or wordless text is just its end, and repeated rows each count. With no rows at all, the only word is the
     unseen one. A ``min_long_count`` of 1 makes the model hold every n-gram.
     """
-    if order < 1 or min_long_count < 1:
-        raise ValueError("The order and the least count must be at least 1")
-    spark = docs.sparkSession
-    path = path or scratch_folder(spark, "katz")
-    vocabulary = write_table(build_vocabulary(docs), f"{path}/vocabulary")
-    with workspace(spark, "ngram-counts") as keep:
-        blocks = encode_blocks(docs, vocabulary, order - 1, block_bytes, keep)
-        n_tokens = _count_tokens(blocks)
-        shards = _partitions_for(n_tokens, block_bytes)
-        counts = keep(_count_ngrams(blocks, order, shards, min_long_count))
-        summary = _summarise(counts, order, shards, n_tokens)
-        write_table(_with_backoff_weights(counts.drop("counts_of_counts"), summary), f"{path}/ngrams")
-    write_document(spark, f"{path}/summary.json", asdict(summary))
-    return KatzModel.load(spark, path)
+    with workspace(docs.sparkSession, "token-blocks") as keep:
+        return _fit(docs, F.lit(True), path, order, min_long_count, block_bytes, keep)[0]
 
 
 def score_texts(docs: DataFrame, model: KatzModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -111,24 +98,23 @@ def score_texts(docs: DataFrame, model: KatzModel, block_bytes: int = BLOCK_BYTE
     keep their context. Repeated rows and null ids are kept, further columns are ignored, and an empty table gives
     an empty result.
     """
-    summary = model.summary
-
-    def ask(block: pa.StructScalar) -> Iterator[np.ndarray]:
-        return (grams for grams, _ in ngrams_in(tokens_of(block), summary.order))
+    with workspace(docs.sparkSession, "token-blocks") as keep:
+        blocks = encode_blocks(docs, F.lit(False), model.vocabulary, model.summary.order - 1, block_bytes, keep)
+        return _score(blocks, model, block_bytes)
 
-    def use(block: pa.StructScalar, fetch: Fetch) -> pa.Table:
-        return _score_block(block, fetch, summary)
 
+def fit_and_score(
+    docs: DataFrame,
+    training: Column,
+    path: str | None = None,
+    order: int = ORDER,
+    min_long_count: int = MIN_LONG_COUNT,
+    block_bytes: int = BLOCK_BYTES,
+) -> tuple[KatzModel, DataFrame]:
+    """:func:`fit_katz` on the rows where ``training`` holds and :func:`score_texts` on all, encoding each text once."""
     with workspace(docs.sparkSession, "token-blocks") as keep:
-        blocks = encode_blocks(docs, model.vocabulary, summary.order - 1, block_bytes, keep)
-        size = _partitions_for(_count_tokens(blocks), block_bytes)
-        waves = min(WAVES, size)
-        replicas, parts = math.ceil(size / waves / summary.shards), []
-        for wave in range(waves):
-            chosen = blocks.where(F.pmod(F.xxhash64("source"), waves) == wave)
-            parts.append(stored(look_up(chosen, model.ngrams, summary.shards, ask, use, _SCORES, replicas), "scores"))
-    sums = (F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score", "score"))
-    return reduce(DataFrame.union, parts).groupBy("row_id", "doc_id").agg(*sums).drop("row_id")
+        model, blocks = _fit(docs, training, path, order, min_long_count, block_bytes, keep)
+        return model, _score(blocks, model, block_bytes)
 
 
 def good_turing_discounts(with_count: Sequence[int]) -> list[float]:
@@ -148,8 +134,43 @@ def good_turing_discounts(with_count: Sequence[int]) -> list[float]:
     return [*discounts, TRUSTED_SHARE]
 
 
-def _count_tokens(blocks: DataFrame) -> int:
-    return blocks.agg(F.sum("n_tokens")).first()[0] or 0
+def _fit(
+    docs: DataFrame, training: Column, path: str | None, order: int, min_long_count: int, block_bytes: int, keep: Keep
+) -> tuple[KatzModel, DataFrame]:
+    """The stored model of the training rows, and the blocks of all rows."""
+    if order < 1 or min_long_count < 1:
+        raise ValueError("The order and the least count must be at least 1")
+    spark = docs.sparkSession
+    path = path or scratch_folder(spark, "katz")
+    vocabulary = write_table(build_vocabulary(docs.where(training)), f"{path}/vocabulary")
+    blocks = encode_blocks(docs, training, vocabulary, order - 1, block_bytes, keep)
+    n_tokens = blocks.agg(F.sum("n_marked")).first()[0] or 0
+    shards = _partitions_for(n_tokens, block_bytes)
+    with workspace(spark, "ngram-counts") as keep_counts:
+        counts = keep_counts(_count_ngrams(blocks, order, shards, min_long_count))
+        summary = _summarise(counts, order, shards, n_tokens)
+        write_table(_with_backoff_weights(counts.drop("counts_of_counts"), summary), f"{path}/ngrams")
+    write_document(spark, f"{path}/summary.json", asdict(summary))
+    return KatzModel.load(spark, path), blocks
+
+
+def _score(blocks: DataFrame, model: KatzModel, block_bytes: int) -> DataFrame:
+    summary = model.summary
+
+    def ask(block: pa.StructScalar) -> Iterator[np.ndarray]:
+        return (grams for grams, _ in ngrams_in(tokens_of(block), summary.order))
+
+    def use(block: pa.StructScalar, fetch: Fetch) -> pa.Table:
+        return _score_block(block, fetch, summary)
+
+    size = _partitions_for(blocks.agg(F.sum("n_tokens")).first()[0] or 0, block_bytes)
+    waves = min(WAVES, size)
+    route, replicas, parts = Route.to(summary.shards), math.ceil(size / waves / summary.shards), []
+    for wave in range(waves):
+        chosen = blocks.where(F.pmod(F.xxhash64("source"), waves) == wave)
+        parts.append(stored(look_up(chosen, model.ngrams, route, ask, use, _SCORES, replicas), "scores"))
+    sums = (F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score", "score"))
+    return reduce(DataFrame.union, parts).groupBy("row_id", "doc_id").agg(*sums).drop("row_id")
 
 
 def _partitions_for(n_tokens: int, block_bytes: int) -> int:
@@ -158,16 +179,18 @@ def _partitions_for(n_tokens: int, block_bytes: int) -> int:
 
 def _count_ngrams(blocks: DataFrame, order: int, shards: int, min_long_count: int) -> DataFrame:
     """Every partition, also an empty one, with its counts and the number of n-grams that have each low count."""
+    route = Route.to(shards)
 
     def count_block(block: pa.StructScalar) -> Iterator[pa.Table]:
         tokens = tokens_of(block)
+        marked = np.repeat([False, *block["marks"].as_py()], [order - 1, *block["lengths"].as_py()])
         for n, (grams, columns) in enumerate(ngrams_in(tokens, order), 1):
-            # An n-gram counts if its last token is the block's own, and no text ends in its middle.
-            own = np.arange(len(columns)) >= order - n
+            # An n-gram counts if its last token is the block's own and for training, and no text ends in its middle.
+            own = marked[n - 1 :].copy()
             for middle in range(1, n - 1):
                 own &= tokens[middle : middle + len(columns)] != END
             counts = np.bincount(columns[own], minlength=grams.shape[1])
-            yield parcels(block["source"].as_py(), grams.compress(counts > 0, axis=1), [counts[counts > 0]], shards)
+            yield parcels(block["source"].as_py(), grams.compress(counts > 0, axis=1), [counts[counts > 0]], route)
 
     def count_partition(key: pa.Table, received: pa.Table) -> pa.Table:
         n = key["n"][0].as_py()
@@ -178,7 +201,7 @@ def _count_ngrams(blocks: DataFrame, order: int, shards: int, min_long_count: in
         return pa.table({"n": key["n"], "shard": key["shard"], **packed, "counts_of_counts": [tally]})
 
     keys = blocks.sparkSession.range(order * shards).selectExpr(f"id % {order} + 1 as n", f"id div {order} as shard")
-    grouped = keys.groupBy("n", "shard").cogroup(send(blocks, count_block).groupBy("n", "shard"))
+    grouped = keys.groupBy("n", "shard").cogroup(gather(send(blocks, count_block), route, np.int64))
     return grouped.applyInArrow(count_partition, f"{TABLE}, counts_of_counts array<bigint>")
 
 
@@ -196,6 +219,7 @@ def _summarise(counts: DataFrame, order: int, shards: int, n_tokens: int) -> Sum
 
 def _with_backoff_weights(counts: DataFrame, summary: Summary) -> DataFrame:
     """Each n-gram looks up its shorter form, and sends both its terms of the backoff weight to its history."""
+    route = Route.to(summary.shards)
 
     def ask(partition: pa.StructScalar) -> list[np.ndarray]:
         grams = unpack_set(partition["grams"].as_py())
@@ -213,7 +237,7 @@ def _with_backoff_weights(counts: DataFrame, summary: Summary) -> DataFrame:
         shorter = summary.discounted(len(grams) - 1, counts_of(grams[:-1])) / counts_of(grams[1:-1])
         histories, columns = as_set(grams[1:])
         sums = [np.bincount(columns, kept), np.bincount(columns, shorter)]
-        return parcels(partition["source"].as_py(), histories, sums, summary.shards)
+        return parcels(partition["source"].as_py(), histories, sums, route)
 
     def weigh(partition: pa.Table, received: pa.Table) -> pa.Table:
         (own_counts,) = unpack(partition["values"][0].as_py())
@@ -225,8 +249,8 @@ def _with_backoff_weights(counts: DataFrame, summary: Summary) -> DataFrame:
         return partition.drop_columns("values").append_column("values", [[pack([own_counts, log_weights])]])
 
     sources = counts.where("n > 1").selectExpr(f"n * {summary.shards} + shard as source", "grams", "values")
-    terms = look_up(sources, counts.where(F.col("n") < summary.order), summary.shards, ask, use, PARCELS)
-    return counts.groupBy("n", "shard").cogroup(terms.groupBy("n", "shard")).applyInArrow(weigh, TABLE)
+    terms = look_up(sources, counts.where(F.col("n") < summary.order), route, ask, use, PARCELS)
+    return counts.groupBy("n", "shard").cogroup(gather(terms, route, np.float64)).applyInArrow(weigh, TABLE)
 
 
 def _score_block(block: pa.StructScalar, fetch: Fetch, summary: Summary) -> pa.Table:

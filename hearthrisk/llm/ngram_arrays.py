@@ -32,33 +32,36 @@ def as_set(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def find(known: np.ndarray, asked: np.ndarray) -> np.ndarray:
-    """The column of each asked n-gram in the set ``known``, or -1. The search narrows by one word at a time."""
-    places = np.zeros(asked.shape[1], np.int64)
-    if not known.size:
-        return places - 1
-    base = int(max(known.max(), asked.max(initial=0))) + 1
-    heads, found = np.zeros(known.shape[1], np.int64), np.ones(len(places), bool)
-    for known_words, asked_words in zip(known, asked):
-        keys, wanted = heads * base + known_words, places * base + asked_words
-        places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-        found &= keys[places] == wanted
-        heads = run_heads(run_starts(keys))
-    return np.where(found, places, -1)
-
-
-def by_shard(grams: np.ndarray, shards: int) -> dict[int, np.ndarray]:
-    """The columns that belong to each shard. The whole n-gram is hashed, so no frequent word crowds a shard."""
+    """The column of each asked n-gram in the set ``known``, or -1.
+
+    Words are packed into one number. Where the next would not fit, the first column that has the words so far stands
+    for them; a miss leaves a negative number, which matches nothing.
+    """
+    base = int(max(known.max(initial=0), asked.max(initial=0))) + 1
+    keys, wanted, bound = known[0], asked[0], base
+    for known_words, asked_words in zip(known[1:], asked[1:]):
+        if bound * base >= 1 << 63:
+            keys, wanted, bound = run_heads(run_starts(keys)), _first_places(wanted, keys), len(keys)
+        keys, wanted, bound = keys * base + known_words, wanted * base + asked_words, bound * base
+    return _first_places(wanted, keys)
+
+
+def by_shard(grams: np.ndarray, shards: int, width: int) -> dict[int, np.ndarray]:
+    """The columns of each range of ``width`` shards, in order. Whole n-grams are hashed, so no word crowds a shard."""
     mixed = np.zeros(grams.shape[1], np.uint64)
     for words in grams:
-        mixed = (mixed ^ words.view(np.uint64)) * _MIXER
-        mixed ^= mixed >> np.uint64(32)
-    numbers, columns = sort_keys((mixed % np.uint64(shards)).view(np.int64))
-    starts = np.flatnonzero(run_starts(numbers))
-    return dict(zip(numbers[starts].tolist(), np.split(columns, starts[1:])))
+        mixed += words.view(np.uint64)
+        mixed *= _MIXER
+    numbers = ((mixed >> 32) * shards >> 32).view(np.int64) // width
+    lowest = numbers.min(initial=shards)
+    numbers -= lowest
+    sizes = np.bincount(numbers)
+    columns, filled = np.argsort(numbers.astype(np.min_scalar_type(len(sizes))), kind="stable"), np.flatnonzero(sizes)
+    return dict(zip((lowest + filled).tolist(), np.split(columns, np.cumsum(sizes[filled]))))
 
 
 def pack(rows: Sequence[np.ndarray]) -> bytes:
-    """Compress equally long rows of 64-bit numbers. Each byte position is coded alone, since each has its own spread."""
+    """Compress equally long rows of 64-bit numbers. Each byte position is coded alone, as each has its own spread."""
     rows = [np.ascontiguousarray(row).view("<u8") for row in rows]
     widths = [max(int(row.max(initial=0)).bit_length() + 7, 8) // 8 for row in rows]
     stream = zstandard.ZstdCompressor(level=1).compressobj(size=sum(widths) * len(rows[0]))
@@ -91,3 +94,13 @@ def unpack_set(data: bytes) -> np.ndarray:
     grams = unpack(data)
     np.cumsum(grams[0], out=grams[0])
     return grams
+
+
+def _first_places(wanted: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Searching in sorted order stays in the processor's cache, which more than pays for the sort."""
+    order = np.argsort(wanted)
+    wanted, places = wanted[order], np.full(len(order), -1)
+    if len(keys):
+        found = np.searchsorted(keys, wanted)
+        places[order] = np.where(keys.take(found, mode="clip") == wanted, found, -1)
+    return places

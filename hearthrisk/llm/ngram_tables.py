@@ -4,20 +4,31 @@ A corpus has about as many distinct trigrams as tokens, and a row for each would
 larger than the text. So a table has one row (n, shard, grams, values) per partition, with packed arrays, and what
 a source has for one partition travels as one such row too, a parcel. A source sends each n-gram only once,
 which leaves no hot keys.
+
+Sources and partitions both grow with the corpus, which would shrink parcels to single n-grams. So a source
+addresses at most ``MAX_PARCELS`` ranges of partitions, and relays merge what a range gets and deal it out further.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from hearthrisk.llm.arrays import bounded_slices
 from hearthrisk.llm.ngram_arrays import as_set, by_shard, find, pack, pack_set, unpack, unpack_set
 
 TABLE = "n bigint, shard bigint, grams binary, values binary"
 PARCELS = f"source bigint, {TABLE}"
+MAX_PARCELS = 512
 
+_REQUEST_BYTES_AT_ONCE = 4 << 20
 _PARCEL_FIELDS = pa.schema(
     {"source": pa.int64(), "n": pa.int64(), "shard": pa.int64(), "grams": pa.binary(), "values": pa.binary()}
 )
@@ -26,17 +37,35 @@ _PARCEL_FIELDS = pa.schema(
 Fetch = Callable[[np.ndarray], np.ndarray]
 
 
-def parcels(source: int, grams: np.ndarray, values: Sequence[np.ndarray], shards: int) -> pa.Table:
-    """Deal out a set of n-grams, with any rows of values for them, to the partitions."""
+class Route(NamedTuple):
+    """One hop towards a table of ``shards`` partitions, on which a parcel's ``shard`` names ``width`` of them."""
+
+    shards: int
+    width: int
+    fan_out: int
+
+    @classmethod
+    def to(cls, shards: int) -> "Route":
+        """The first of as few and as equal hops as will do."""
+        hops = next(hops for hops in count(1) if MAX_PARCELS**hops >= shards)
+        fan_out = math.ceil(shards ** (1 / hops))
+        return cls(shards, fan_out ** (hops - 1), fan_out)
+
+    def onward(self) -> "Route":
+        return self._replace(width=self.width // self.fan_out)
+
+
+def parcels(source: int, grams: np.ndarray, values: Sequence[np.ndarray], route: Route) -> pa.Table:
+    """Deal out a set of n-grams, with any rows of values for them."""
     rows = [
         {
             "source": source,
             "n": len(grams),
             "shard": shard,
             "grams": pack_set(grams.take(columns, axis=1)),
-            "values": pack([row[columns] for row in values]) if values else None,
+            "values": pack([row[columns] for row in values]) if len(values) else None,
         }
-        for shard, columns in by_shard(grams, shards).items()
+        for shard, columns in by_shard(grams, route.shards, route.width).items()
     ]
     return pa.Table.from_pylist(rows, _PARCEL_FIELDS)
 
@@ -53,10 +82,21 @@ def send(sources: DataFrame, make: Callable[[pa.StructScalar], Iterable[pa.Table
     return sources.mapInArrow(make_all, PARCELS)
 
 
+def gather(sent: DataFrame, route: Route, number_type: type) -> GroupedData:
+    """Parcels of values that are to be added up, grouped by their partition (n, shard)."""
+    if route.width == 1:
+        return sent.groupBy("n", "shard")
+
+    def forward(received: pa.Table) -> pa.Table:
+        return parcels(received["relay"][0].as_py(), *add_up(received, number_type), route.onward())
+
+    return gather(_by_relay(sent, route, 1).applyInArrow(forward, PARCELS), route.onward(), number_type)
+
+
 def add_up(received: pa.Table, number_type: type) -> tuple[np.ndarray, np.ndarray]:
-    """The set of n-grams in one partition's parcels and the sums of their values, the same in any arrival order."""
+    """The set of n-grams in some parcels and the sums of their values, the same in any order of arrival."""
     received = received.sort_by("source")
-    grams, columns = as_set(np.hstack([unpack_set(data) for data in received["grams"].to_pylist()]))
+    grams, columns = as_set(np.hstack(_sets_in(received)))
     values = np.hstack([unpack(data) for data in received["values"].to_pylist()]).view(number_type)
     return grams, np.array([np.bincount(columns, row) for row in values]).astype(number_type)
 
@@ -64,7 +104,7 @@ def add_up(received: pa.Table, number_type: type) -> tuple[np.ndarray, np.ndarra
 def look_up(
     sources: DataFrame,
     table: DataFrame,
-    shards: int,
+    route: Route,
     ask: Callable[[pa.StructScalar], Iterable[np.ndarray]],
     use: Callable[[pa.StructScalar, Fetch], pa.Table],
     schema: str,
@@ -77,32 +117,72 @@ def look_up(
     """
 
     def request(source: pa.StructScalar) -> Iterator[pa.Table]:
-        return (parcels(source["source"].as_py(), grams, [], shards) for grams in ask(source))
+        return (parcels(source["source"].as_py(), grams, [], route) for grams in ask(source))
 
     def finish(source: pa.Table, answers: pa.Table) -> pa.Table:
-        packed = {(answer["n"], answer["shard"]): answer["values"] for answer in answers.to_pylist()}
+        return use(source.to_struct_array()[0], partial(_values_from, answers, route))
 
-        def fetch(grams: np.ndarray) -> np.ndarray:
-            dealt = by_shard(grams, shards)
-            places = np.empty(grams.shape[1], np.int64)
-            places[np.concatenate(list(dealt.values()))] = np.arange(len(places))
-            return np.hstack([unpack(packed[len(grams), shard]) for shard in dealt]).take(places, axis=1)
+    answers = _answers(send(sources, request), table, route, replicas)
+    return sources.groupBy("source").cogroup(answers.groupBy("source")).applyInArrow(finish, schema)
 
-        return use(source.to_struct_array()[0], fetch)
 
-    requests = send(sources, request).withColumn("replica", F.pmod(F.hash("source"), replicas))
-    served = table.withColumn("replica", F.explode(F.sequence(F.lit(0), F.lit(replicas - 1))))
-    key = ["n", "shard", "replica"]
-    answers = requests.groupBy(key).cogroup(served.groupBy(key)).applyInArrow(_answer, PARCELS)
-    return sources.groupBy("source").cogroup(answers.groupBy("source")).applyInArrow(finish, schema)
+def _answers(requests: DataFrame, table: DataFrame, route: Route, replicas: int) -> DataFrame:
+    """A parcel of values for each parcel of requests. Answers come back through the relays that asked for them."""
+    if route.width == 1:
+        key = ["n", "shard", "replica"]
+        asking = requests.withColumn("replica", F.pmod(F.hash("source"), replicas))
+        serving = table.withColumn("replica", F.explode(F.sequence(F.lit(0), F.lit(replicas - 1))))
+        return asking.groupBy(key).cogroup(serving.groupBy(key)).applyInArrow(_answer, PARCELS)
+
+    def forward(received: pa.Table) -> pa.Table:
+        return parcels(received["relay"][0].as_py(), as_set(np.hstack(_sets_in(received)))[0], [], route.onward())
+
+    def pass_back(received: pa.Table, answers: pa.Table) -> pa.Table:
+        def fetch(asked: np.ndarray) -> np.ndarray:
+            grams, columns = as_set(asked)
+            return _values_from(answers, route.onward(), grams).take(columns, axis=1)
+
+        return _replies(received, fetch)
+
+    relays = _by_relay(requests, route, replicas)
+    answers = _answers(relays.applyInArrow(forward, PARCELS), table, route.onward(), replicas)
+    return relays.cogroup(answers.groupBy("n", "source")).applyInArrow(pass_back, PARCELS)
+
+
+def _by_relay(sent: DataFrame, route: Route, replicas: int) -> GroupedData:
+    """A range has as many relays as tasks serve it, so a relay has no more to hold than one of those."""
+    relays = route.width * replicas
+    relay = F.col("shard") * relays + F.pmod(F.hash("source"), relays)
+    return sent.withColumn("relay", relay).groupBy("n", "relay")
 
 
 def _answer(requests: pa.Table, partition: pa.Table) -> pa.Table:
     if not len(requests):
         return _PARCEL_FIELDS.empty_table()
-    asked = [unpack_set(data) for data in requests["grams"].to_pylist()]
-    places = find(unpack_set(partition["grams"][0].as_py()), np.hstack(asked))
-    values = np.pad(unpack(partition["values"][0].as_py()), [(0, 0), (0, 1)]).take(places, axis=1)
-    replies = np.split(values, np.cumsum([grams.shape[1] for grams in asked[:-1]], dtype=int), axis=1)
-    columns = [requests["source"], requests["n"], requests["shard"], [None] * len(asked), list(map(pack, replies))]
+    known = unpack_set(partition["grams"][0].as_py())
+    values = np.pad(unpack(partition["values"][0].as_py()), [(0, 0), (0, 1)])
+
+    def fetch(asked: np.ndarray) -> np.ndarray:
+        return values.take(find(known, asked), axis=1)
+
+    parts = bounded_slices(pc.binary_length(requests["grams"]).to_numpy(), max(partition.nbytes, _REQUEST_BYTES_AT_ONCE))
+    return pa.concat_tables(_replies(requests[part], fetch) for part in parts)
+
+
+def _replies(requests: pa.Table, fetch: Fetch) -> pa.Table:
+    asked = _sets_in(requests)
+    values = np.split(fetch(np.hstack(asked)), np.cumsum([grams.shape[1] for grams in asked])[:-1], axis=1)
+    columns = [requests["source"], requests["n"], requests["shard"], [None] * len(asked), list(map(pack, values))]
     return pa.table(columns, schema=_PARCEL_FIELDS)
+
+
+def _values_from(answers: pa.Table, route: Route, grams: np.ndarray) -> np.ndarray:
+    """The answers to the parcels of one set, in the order of its columns."""
+    answers = answers.filter(pc.equal(answers["n"], len(grams))).sort_by("shard")
+    places = np.empty(grams.shape[1], np.int64)
+    places[np.concatenate(list(by_shard(grams, route.shards, route.width).values()))] = np.arange(len(places))
+    return np.hstack([unpack(data) for data in answers["values"].to_pylist()]).take(places, axis=1)
+
+
+def _sets_in(received: pa.Table) -> list[np.ndarray]:
+    return [unpack_set(data) for data in received["grams"].to_pylist()]

@@ -82,9 +82,9 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a Katz trigram model of the documents that are not held out."""
     docs, held_out = read_documents(spark, data_dir), in_fold(*LANGUAGE_MODEL_HOLDOUT)
-    model = katz.fit_katz(docs.where(~held_out))
+    model, scores = katz.fit_and_score(docs, ~held_out)
     train_tokens = F.lit(model.summary.n_tokens).cast("bigint").alias("train_tokens")
-    return katz.score_texts(docs, model).select(
+    return scores.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
     )
 

@@ -5,12 +5,13 @@ of the next. A block holds the tokens of many short texts, or a part of a very l
 """
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthrisk.llm.arrays import bounded_slices, run_starts, words_of
@@ -24,9 +25,10 @@ END, UNKNOWN = 0, 1
 COMMON_IDS = 1 << 19
 MAX_COMMON_BYTES = 64
 
+_BATCHES_PER_TALLY = 4
 _BLOCKS = (
-    "source bigint, row_ids array<bigint>, doc_ids array<bigint>, lengths array<bigint>, n_tokens bigint,"
-    " tokens binary, rare_words array<string>"
+    "source bigint, row_ids array<bigint>, doc_ids array<bigint>, marks array<boolean>, lengths array<bigint>,"
+    " n_tokens bigint, n_marked bigint, tokens binary, rare_words array<string>"
 )
 
 
@@ -34,22 +36,26 @@ def build_vocabulary(docs: DataFrame) -> DataFrame:
     """Every distinct word with a word_id from 2 up. Frequent words come first, which makes ids compress well."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = words_of(pc.ascii_lower(batch["text"]))[0].value_counts()
-            yield pa.record_batch(counts.flatten(), ["word", "count"])
+        words = (words_of(pc.ascii_lower(batch["text"]))[0] for batch in batches)
+        for parts in batched(words, _BATCHES_PER_TALLY):
+            yield pa.record_batch(pa.chunked_array(parts).value_counts().flatten(), ["word", "count"])
 
     counts = _texts(docs).select("text").mapInArrow(tally, "word string, count bigint")
+    # The tallies are partial aggregates already, so Spark need not hash them once more before the shuffle.
+    counts = counts.repartition("word")
     counts = counts.groupBy("word").agg(F.sum("count").alias("count"), F.lit(1).cast("bigint").alias("words"))
     ranked = running_totals(counts, [], [F.desc("count"), "word"], ["words"])
     return ranked.select("word", (F.col("running_words") + UNKNOWN).alias("word_id"))
 
 
-def encode_blocks(docs: DataFrame, vocabulary: DataFrame, lead: int, block_bytes: int, keep: Keep) -> DataFrame:
+def encode_blocks(
+    docs: DataFrame, mark: Column, vocabulary: DataFrame, lead: int, block_bytes: int, keep: Keep
+) -> DataFrame:
     """One row per block of about ``block_bytes`` of text; :func:`tokens_of` reads it.
 
     Each block is a ``source``. Its first ``lead`` tokens are only context; the next ``lengths[i]`` belong to the
-    input row ``row_ids[i]``, which has ``doc_ids[i]``. Common words get their ids by broadcast, and each block's
-    other words by a join, once each.
+    input row ``row_ids[i]``, which has ``doc_ids[i]`` and meets the condition ``mark`` if ``marks[i]``. Common
+    words get their ids by broadcast, and each block's other words by a join, once each.
     """
     fits = (F.col("word_id") < COMMON_IDS) & (F.octet_length("word") <= MAX_COMMON_BYTES)
     common = docs.sparkSession.sparkContext.broadcast(vocabulary.where(fits).toArrow().combine_chunks())
@@ -61,8 +67,10 @@ def encode_blocks(docs: DataFrame, vocabulary: DataFrame, lead: int, block_bytes
                 yield pa.record_batch({"source": [next_source], **block})
                 next_source += 1
             next_row += len(texts)
+        # The later tasks of this worker need the memory for NumPy, and Arrow would keep it.
+        pa.default_memory_pool().release_unused()
 
-    blocks = keep(_texts(docs).mapInArrow(encode, _BLOCKS))
+    blocks = keep(_texts(docs, mark.eqNullSafe(True).alias("mark")).mapInArrow(encode, _BLOCKS))
     rare = blocks.select("source", F.posexplode("rare_words").alias("place", "word")).join(vocabulary, "word")
     rare = keep(rare.groupBy("source").agg(F.collect_list(F.struct("place", "word_id")).alias("rare_ids")))
     return blocks.drop("rare_words").join(rare, "source", "left")
@@ -79,9 +87,9 @@ def tokens_of(block: pa.StructScalar) -> np.ndarray:
     return tokens
 
 
-def _texts(docs: DataFrame) -> DataFrame:
+def _texts(docs: DataFrame, *more: Column) -> DataFrame:
     limit_arrow_batches(docs.sparkSession)
-    return docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
+    return docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"), *more)
 
 
 def _regrouped(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
@@ -109,11 +117,14 @@ def _blocks(texts: pa.RecordBatch, common: pa.Table, lead: int, max_tokens: int,
         rare_words = words.take(tokens[rare] - COMMON_IDS).dictionary_encode()
         tokens[rare] = COMMON_IDS + rare_words.indices.to_numpy()
         firsts = np.flatnonzero(run_starts(token_rows))
+        lengths, marks = np.diff(firsts, append=len(token_rows)), texts["mark"].take(token_rows[firsts])
         yield {
             "row_ids": _one_list(pa.array(first_row + token_rows[firsts])),
             "doc_ids": _one_list(texts["doc_id"].take(token_rows[firsts])),
-            "lengths": _one_list(pa.array(np.diff(firsts, append=len(token_rows)))),
+            "marks": _one_list(marks),
+            "lengths": _one_list(pa.array(lengths)),
             "n_tokens": [len(token_rows)],
+            "n_marked": [lengths[marks.to_numpy(zero_copy_only=False)].sum()],
             "tokens": [pack([tokens])],
             "rare_words": _one_list(rare_words.dictionary),
         }

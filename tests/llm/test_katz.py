@@ -4,8 +4,9 @@ from functools import cache
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from hearthrisk.llm import katz, queries, queries_sql, token_blocks
+from hearthrisk.llm import katz, ngram_tables, queries, queries_sql, token_blocks
 from hearthrisk.llm.ngram_arrays import as_set, find, pack, pack_set, unpack, unpack_set
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.llm.samples import awkward_rows, documents, prose, words
@@ -77,6 +78,21 @@ def test_awkward_rows_score_as_by_the_definition(spark, monkeypatch, order, min_
     assert_same_rows(rows_of(scores), list(plain_scores(training, rows, order, min_long_count)))
 
 
+def test_parcels_that_pass_through_two_relays_give_the_same_scores(spark, monkeypatch):
+    monkeypatch.setattr(ngram_tables, "MAX_PARCELS", 3)
+    rows = [(seed, prose(seed, 300)) for seed in range(30)]
+    model, scores = katz.fit_and_score(documents(spark, rows), F.col("doc_id") < 7, block_bytes=1_500)
+    assert ngram_tables.Route.to(model.summary.shards) == (12, 9, 3)
+    assert_same_rows(rows_of(scores), list(plain_scores(rows[:7], rows, 3, 2)))
+
+
+def test_rows_that_are_not_for_training_teach_nothing(spark):
+    rows = awkward_rows(3_000)
+    _, scores = katz.fit_and_score(documents(spark, rows), F.col("doc_id") % 3 != 1, block_bytes=9_000)
+    training = [(doc_id, text) for doc_id, text in rows if doc_id is not None and doc_id % 3 != 1]
+    assert_same_rows(rows_of(scores), list(plain_scores(training, rows, 3, 2)))
+
+
 def test_probabilities_after_any_history_add_up_to_one(spark, tmp_path):
     training = [(seed, prose(seed, 60, 30)) for seed in range(8)] + [(9, "always so")] * 9
     katz.fit_katz(documents(spark, training), str(tmp_path))
