@@ -61,6 +61,9 @@ def salted_join(
         return rows.join(lookup, key, how)
     salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     salt_count = F.when(F.isnull(key) | F.col(key).isin(*hot), salts).otherwise(1).cast("bigint")
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *spread_by), salt_count))
-    replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
-    return salted.join(replicated, [key, "_salt"], how).drop("_salt")
+    salt, taken = "_salt", {name.lower() for name in rows.columns}
+    while salt in taken:
+        salt += "_"
+    salted = rows.withColumn(salt, F.pmod(F.xxhash64(F.spark_partition_id(), *spread_by), salt_count))
+    replicated = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salt_count - 1)))
+    return salted.join(replicated, [key, salt], how).drop(salt)
