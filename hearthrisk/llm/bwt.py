@@ -6,6 +6,7 @@ no common prefix reaches from one string into another.
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 
@@ -16,20 +17,25 @@ TERMINATOR = 0
 
 
 def transform(strings: Sequence[bytes]) -> np.ndarray:
-    """The transform of one shard, whose suffixes are sorted by prefix doubling."""
-    ends = np.cumsum([len(string) + 1 for string in strings]) - 1
+    """The transform of one shard. Suffixes are sorted by as many symbols as fit one number, then by prefix doubling."""
     symbols = np.frombuffer(b"\0".join([*strings, b""]), np.uint8).astype(SYMBOL) + 1
+    ends = np.cumsum([len(string) + 1 for string in strings]) - 1
     symbols[ends] = TERMINATOR
-    keys = symbols.astype(np.int64) + len(strings)
-    keys[ends] = np.arange(len(strings))
-    rows, tied, depth = np.zeros(len(symbols), np.int64), np.arange(len(symbols)), 1
-    while len(tied):
-        keys, order = sort_keys(keys)
-        tied = tied[order]
-        blocks, opens = rows[tied], run_starts(keys)
+    codes, bits = _dense_codes(symbols)
+    depth = (63 - len(symbols).bit_length()) // bits
+    leading, keys = codes.astype(np.int64) << bits * (depth - 1), np.zeros(len(symbols), np.int64)
+    for _ in range(depth):
+        keys[:-1] = leading[:-1] | keys[1:] >> bits
+        keys[ends] = 0
+    keys, tied = sort_keys(keys)
+    opens = run_starts(keys) | (keys & (1 << bits) - 1 == TERMINATOR)
+    rows = np.empty(len(symbols), np.int64)
+    rows[tied] = run_heads(opens)
+    while len(tied := tied.compress(_shares_run(opens))):
+        blocks = rows[tied]
+        keys, order = sort_keys(blocks * len(symbols) + rows[tied + depth])
+        tied, opens = tied[order], run_starts(keys)
         rows[tied] = blocks + run_heads(opens) - run_heads(run_starts(blocks))
-        tied = tied[~(opens & np.append(opens[1:], True))]
-        keys = rows[tied] * len(symbols) + rows[tied + depth]
         depth *= 2
     before = np.empty_like(symbols)
     before[rows] = np.roll(symbols, 1)
@@ -37,61 +43,45 @@ def transform(strings: Sequence[bytes]) -> np.ndarray:
 
 
 class Shards:
-    """The transforms of several shards, with their rows and their strings numbered one shard after the other."""
+    """The transforms of several shards, with their rows and their strings numbered one shard after the other.
+
+    ``strings`` and ``lengths`` give each row's string and the length of its suffix.
+    """
 
     def __init__(self, transforms: Sequence[np.ndarray]):
         self.symbols = np.concatenate(transforms)
+        self._codes, self._bits = _dense_codes(self.symbols)
         # The last-to-first mapping: the row, in the same shard, of the suffix that starts one symbol earlier.
         self._extended = np.empty(len(self.symbols), np.int64)
-        first, ends = 0, []
-        for symbols in transforms:
-            self._extended[first + np.argsort(symbols, kind="stable")] = np.arange(first, first + len(symbols))
-            ends.append(first + np.arange(np.count_nonzero(symbols == TERMINATOR)))
-            first += len(symbols)
-        self._string_ends = np.concatenate(ends)
+        ends = []
+        for first, stop in pairwise(np.cumsum([0, *map(len, transforms)])):
+            self._extended[first:stop][np.argsort(self._codes[first:stop], kind="stable")] = np.arange(first, stop)
+            ends.append(np.arange(first, stop - np.count_nonzero(self._codes[first:stop])))
+        self._head_length = 63 // self._bits
+        self.strings, self.lengths, self._heads = self._walk_back(np.concatenate(ends))
 
     def merge(self, max_prefix: int) -> tuple[np.ndarray, np.ndarray]:
-        """Interleave the rows by their first ``max_prefix`` symbols, and find what each shares with the one before.
+        """Interleave the rows by at least ``max_prefix`` symbols, and find what each shares with the one before.
 
         This is the refinement of Holt and McMillan (2014). If the interleave orders the rows by h symbols, a stable
         pass over the transforms in that order gives the order by h + 1, and a boundary that first appears in that
         pass parts rows with a common prefix of exactly h (Egidi and Manzini, 2017). Only a block that was split in
-        one pass can split another in the next, so all others are skipped.
+        one pass can split another in the next, so a pass takes just the rows that left their block in the last one.
         """
-        by_symbol = np.argsort(self.symbols, kind="stable")
-        interleave, initials = self._extended[by_symbol], self.symbols[by_symbol]
-        opens = run_starts(initials) | (initials == TERMINATOR)
-        common_prefixes = np.where(opens, 0, max_prefix)
-        # A block of rows that are equal so far is named by its first place in the interleave.
-        rows, parts, block_of = interleave.copy(), run_heads(opens), np.empty_like(interleave)
-        block_of[rows] = parts
-        for depth in range(1, max_prefix):
-            before = self.symbols[rows]
-            order = np.argsort(before, kind="stable")[len(before) - np.count_nonzero(before) :]
-            rows = self._extended[rows[order]]
-            blocks = block_of[rows]
-            opens_block = run_starts(blocks)
-            is_cut = run_starts(parts[order]) & ~opens_block
-            if not is_cut.any():
+        interleave, common_prefixes = self._first_interleave()
+        blocks = _Blocks(interleave, common_prefixes < self._head_length - 1)
+        tied = np.flatnonzero(_shares_run(common_prefixes < self._head_length - 1))
+        rows, parts = interleave[tied], np.cumsum(common_prefixes[tied] < self._head_length)
+        common_prefixes[common_prefixes == self._head_length] = max_prefix
+        for depth in range(self._head_length - 1, max_prefix):
+            if not len(rows):
                 break
-            firsts = np.flatnonzero(opens_block)
-            splits = np.repeat(np.logical_or.reduceat(is_cut, firsts), np.diff(firsts, append=len(rows)))
-            rows, blocks, opens_block, is_cut = rows[splits], blocks[splits], opens_block[splits], is_cut[splits]
-            places = blocks + np.arange(len(rows)) - run_heads(opens_block)
-            interleave[places] = rows
-            common_prefixes[places[is_cut]] = depth
-            block_of[rows] = parts = np.maximum.accumulate(places * (opens_block | is_cut))
-        return interleave, common_prefixes
-
-    def locate(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each row's string and the length of its suffix, by walking all strings backwards from their ends."""
-        string_of, length_of = np.empty((2, len(self.symbols)), np.int32)
-        rows, strings, length = self._string_ends, np.arange(len(self._string_ends)), 0
-        while len(rows):
-            string_of[rows], length_of[rows] = strings, length
-            goes_on = self.symbols[rows] != TERMINATOR
-            rows, strings, length = self._extended[rows[goes_on]], strings[goes_on], length + 1
-        return string_of, length_of
+            rows, parts, boundaries = blocks.split(rows, parts)
+            common_prefixes[boundaries] = depth
+            before = self._codes[rows]
+            order = before.argsort(kind="stable")[len(before) - np.count_nonzero(before) :]
+            rows, parts = self._extended[rows[order]], parts[order]
+        return blocks.interleave(), np.minimum(common_prefixes, max_prefix)
 
     def repeated_suffixes(self, copies: np.ndarray, min_length: int) -> tuple[np.ndarray, np.ndarray]:
         """The string and length of each suffix whose first ``min_length`` bytes start twice or more.
@@ -99,7 +89,87 @@ class Shards:
         Such suffixes form intervals of the merged rows. A string counts as often as it has ``copies``.
         """
         interleave, common_prefixes = self.merge(min_length)
-        strings, lengths = (values[interleave] for values in self.locate())
-        intervals = np.cumsum(common_prefixes < min_length)
-        repeated = (lengths >= min_length) & (np.bincount(intervals, copies[strings])[intervals] > 1)
-        return strings[repeated], lengths[repeated]
+        long_enough = np.flatnonzero((self.lengths >= min_length)[interleave])
+        rows, intervals = interleave[long_enough], np.cumsum(common_prefixes[long_enough] < min_length)
+        repeated = rows[np.bincount(intervals, copies[self.strings[rows]])[intervals] > 1]
+        return self.strings[repeated], self.lengths[repeated]
+
+    def _walk_back(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Walk all strings backwards from their ends. A row's head is the first symbols of its suffix as one number."""
+        (string_of, length_of), head_of = np.empty((2, len(self.symbols)), np.int32), np.empty_like(self._extended)
+        strings, heads, length = np.arange(len(rows), dtype=np.int32), np.zeros(len(rows), np.int64), 0
+        to_front = np.int64(self._bits * (self._head_length - 1))
+        while len(rows):
+            string_of[rows], length_of[rows], head_of[rows] = strings, length, heads
+            before = self._codes[rows]
+            rows, heads, length = self._extended[rows], before << to_front | heads >> self._bits, length + 1
+            if len(going_on := before.nonzero()[0]) < len(rows):
+                rows, strings, heads = rows[going_on], strings[going_on], heads[going_on]
+        return string_of, length_of, head_of
+
+    def _first_interleave(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each shard's heads are sorted, so merging these runs saves the passes in which nearly all rows would move."""
+        interleave = np.argsort(self._heads, kind="stable")
+        heads = self._heads[interleave]
+        differences, shared = heads ^ np.roll(heads, 1), np.zeros(len(heads), np.int8)
+        for place in range(self._head_length):
+            shared += differences < 1 << self._bits * place
+        return interleave, np.minimum(shared, self.lengths[interleave])
+
+
+class _Blocks:
+    """The interleave as blocks of rows that are equal so far, each with its first place and its size."""
+
+    def __init__(self, interleave: np.ndarray, opens: np.ndarray):
+        firsts = np.flatnonzero(opens)
+        self._block_of, self._first, self._size = np.empty((3, len(interleave)), np.int64)
+        self._count = len(firsts)
+        self._block_of[interleave] = np.cumsum(opens) - 1
+        self._first[: self._count], self._size[: self._count] = firsts, _gaps(firsts, len(interleave))
+
+    def split(self, rows: np.ndarray, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Move ordered rows out of their blocks, one new block for each part; give the moved ones and the boundaries.
+
+        A part with an odd number goes behind the rows that stay, and any other before them. If no row would stay, the
+        largest part does, so that many similar strings do not move again for each one that leaves (Hopcroft, 1971).
+        """
+        blocks = self._block_of[rows]
+        (heads,) = (run_starts(parts) | run_starts(blocks)).nonzero()
+        blocks, behind, sizes, numbers = blocks[heads], parts[heads] & 1, _gaps(heads, len(rows)), np.arange(len(heads))
+        (leaders,) = run_starts(blocks).nonzero()
+        counts = _gaps(leaders, len(heads))
+
+        def per_block(aggregate: np.ufunc, values: np.ndarray) -> np.ndarray:
+            return aggregate.reduceat(values, leaders).repeat(counts)
+
+        staying = self._size[blocks] - per_block(np.add, sizes)
+        places = self._first[blocks] + heads - heads[leaders].repeat(counts) + behind * staying
+        largest = per_block(np.maximum, sizes << 32 | numbers) & 0xFFFFFFFF
+        behind, moves = np.where(staying, behind, numbers > largest), (staying > 0) | (numbers != largest)
+        rows, (moved,) = rows.compress(moves.repeat(sizes)), moves.nonzero()
+        blocks, behind, sizes, places = blocks[moved], behind[moved], sizes[moved], places[moved]
+
+        in_front, new = sizes * (1 - behind), np.arange(self._count, self._count + len(moved))
+        np.add.at(self._first, blocks, in_front)
+        np.subtract.at(self._size, blocks, sizes)
+        self._first[new], self._size[new], self._block_of[rows] = places, sizes, new.repeat(sizes)
+        self._count += len(moved)
+        return rows, (new << 1 | behind).repeat(sizes), places + in_front
+
+    def interleave(self) -> np.ndarray:
+        """The rows by the places of their blocks, which keeps each shard's own order."""
+        return sort_keys(self._first[self._block_of])[1]
+
+
+def _gaps(starts: np.ndarray, end: int) -> np.ndarray:
+    return np.concatenate([starts[1:], [end]]) - starts
+
+
+def _dense_codes(symbols: np.ndarray) -> tuple[np.ndarray, int]:
+    """The symbols numbered in order without gaps, and the bits that such a number needs."""
+    codes = np.cumsum(np.bincount(symbols) > 0) - 1
+    return codes.astype(np.min_scalar_type(codes[-1])).take(symbols), max(int(codes[-1]).bit_length(), 1)
+
+
+def _shares_run(starts: np.ndarray) -> np.ndarray:
+    return ~(starts & np.append(starts[1:], True))

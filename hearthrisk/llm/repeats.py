@@ -31,7 +31,9 @@ from hearthrisk.sources.storage import checkpoint
 
 WINDOW_BYTES = 400
 # A merge takes about this much text, and a hundred times as much memory.
-GROUP_BYTES = 1 << 19
+GROUP_BYTES = 1 << 18
+# An anchor is crowded if its segments would fill so many groups.
+MAX_ANCHOR_GROUPS = 4
 SHARDS_PER_GROUP = 4
 
 _ROWS_AT_ONCE = 10_000
@@ -63,7 +65,8 @@ def _covered_spans(texts: DataFrame, window: int, group_bytes: int, keep: Keep)
     levels, settled = [], []
     for anchor_bytes in sorted({math.ceil(window / 4), math.ceil(window * 7 / 8), window}):
         segments = keep(_with_shared_anchor(keep(_segments(texts, window, anchor_bytes))))
-        distinct = keep(_distinct_segments(segments, texts, group_bytes if anchor_bytes < window else math.inf))
+        max_anchor_bytes = MAX_ANCHOR_GROUPS * group_bytes if anchor_bytes < window else math.inf
+        distinct = keep(_distinct_segments(segments, texts, max_anchor_bytes))
         levels.append(segments)
         settled.append(distinct.where("not crowded"))
         texts = distinct.where("crowded").select("key", "text", "copies")

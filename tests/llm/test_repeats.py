@@ -31,15 +31,16 @@ def plain_removal(rows, window):
 def test_merged_transforms_equal_the_sorted_suffixes_of_all_strings():
     draw = random.Random(0)
     for _ in range(60):
-        strings = [bytes(draw.choices(b"\0a\xff", [1, 6, 2], k=draw.randrange(25))) for _ in range(9)]
+        strings = [bytes(draw.choices(b"\0a\xff", [1, 20, 2], k=draw.randrange(60))) for _ in range(8)]
+        strings.append(bytes(range(draw.choice([0, 100, 256]))))
         shards = bwt.Shards([bwt.transform(part) for part in (strings[:1], strings[1:5], strings[5:])])
         suffixes = sorted((text[at:], number) for number, text in enumerate(strings) for at in range(len(text) + 1))
         shared = [0, *(len(commonprefix([left[0], right[0]])) for left, right in zip(suffixes, suffixes[1:]))]
-        interleave, common_prefixes = shards.merge(30)
+        interleave, common_prefixes = shards.merge(60)
         assert list(shards.symbols[interleave]) == list(bwt.transform(strings))
         assert list(common_prefixes) == shared
-        assert list(shards.merge(4)[1]) == [min(length, 4) for length in shared]
-        located = zip(*(values[interleave] for values in shards.locate()))
+        assert all(list(shards.merge(most)[1]) == [min(length, most) for length in shared] for most in (4, 12))
+        located = zip(shards.strings[interleave], shards.lengths[interleave])
         assert list(located) == [(number, len(suffix)) for suffix, number in suffixes]
 
 
@@ -56,7 +57,7 @@ def test_each_window_lies_in_one_segment_whose_anchor_depends_on_the_window_alon
     assert places == list(range(len(text) - 11))
 
 
-@pytest.mark.parametrize("window, group_bytes", [(400, 1 << 19), (24, 300)])
+@pytest.mark.parametrize("window, group_bytes", [(400, 1 << 19), (24, 75)])
 def test_awkward_rows_and_a_hot_passage_lose_what_brute_force_removes(spark, low_limits, window, group_bytes):
     passage, exact, short = prose(20, 150), prose(21, 150)[:window], prose(22, 150)[: window - 1]
     texts = [f"{prose(seed, 15)} {passage} {prose(-seed - 1000, 15)}" for seed in range(30, 90)]
@@ -64,7 +65,8 @@ def test_awkward_rows_and_a_hot_passage_lose_what_brute_force_removes(spark, low
     texts += [prose(23, 150)[:window], prose(23, 150)[: window // 2], prose(23, 150)[window // 2 : window]]
     rows = [*awkward_rows(15_000), *enumerate(texts, 100)]
     result = remove_repeats(documents(spark, rows), window, group_bytes)
-    assert same_rows(result.select("doc_id", "n_bytes", "spans.start", "spans.end", "kept"), plain_removal(rows, window))
+    found = result.select("doc_id", "n_bytes", "spans.start", "spans.end", "kept")
+    assert same_rows(found, plain_removal(rows, window))
 
 
 def test_digests_of_the_sample_corpus(spark, small_dir):
