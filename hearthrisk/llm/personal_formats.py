@@ -164,7 +164,7 @@ FORMATS = (
         context=r"""(?i:password|passwd|secret|(?:access_|auth_)?token|api[_-]?key)["']? ?[=:] ?["']?""",
     ),
     Format("iban", r"[A-Z]{2}[0-9]{2}(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: [0-9]{1,3})?)", _iban),
-    Format("card", r"[2-6](?:[0-9]{12,18}|[0-9]{3}(?:(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{4,5}))", _card),
+    Format("card", r"[2-9](?:[0-9]{12,18}|[0-9]{3}(?:(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{4,5}))", _card),
     Format("ssn", r"[0-9]{3}-[0-9]{2}-[0-9]{4}", _ssn),
     Format("phone", r"\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}", _north_american_phone, context=r"\+1[ .-]?"),
     Format("phone", r"(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[.-])[2-9][0-9]{2}[.-][0-9]{4}", _north_american_phone),
