@@ -17,7 +17,7 @@ from hearthrisk.llm.text_measures import measure_texts
 
 BAD, ABSTAIN, GOOD = -1, 0, 1
 MIN_PROBABILITY = 0.5
-# The driver sees one count for each pattern of votes, of which there are at most 3 ** MAX_RULES.
+# One count is collected for each pattern of votes, of which there are at most 3 ** MAX_RULES.
 MAX_RULES = 12
 MAX_ITERATIONS = 500
 TOLERANCE = 1e-10
