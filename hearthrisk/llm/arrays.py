@@ -40,23 +40,33 @@ def run_heads(starts: np.ndarray) -> np.ndarray:
 def sort_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Non-negative 64-bit keys in stable order, and the index that each came from."""
     index_bits = len(keys).bit_length()
-    if int(keys.max(initial=0)).bit_length() + index_bits > 63:
+    if int(keys.max(initial=0)).bit_length() + index_bits > 64:
         order = np.argsort(keys, kind="stable")
         return keys[order], order
     # NumPy sorts plain numbers several times faster than it sorts indexes by them.
-    tagged = keys << index_bits
-    tagged |= np.arange(len(keys))
+    order = np.arange(len(keys), dtype=np.uint64)
+    tagged = keys.view(np.uint64) << index_bits
+    tagged |= order
     tagged.sort()
-    return tagged >> index_bits, tagged & ((1 << index_bits) - 1)
+    np.bitwise_and(tagged, (1 << index_bits) - 1, out=order)
+    tagged >>= index_bits
+    return tagged.view(np.int64), order.view(np.int64)
+
+
+def rank_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of non-negative 64-bit keys in order, and each key's index among them."""
+    keys, order = sort_keys(keys)
+    starts = run_starts(keys)
+    distinct, ranks = keys.compress(starts), np.empty_like(order)
+    keys[:], keys[:1] = starts, 0
+    ranks[order] = np.cumsum(keys, out=keys)
+    return distinct, ranks
 
 
 def rank_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Number the distinct pairs of non-negative integers in order: each pair's number, and each number's first pair."""
-    base = int(second.max(initial=0)) + 1
-    if (int(first.max(initial=0)) + 1) * base >= 1 << 63:
-        first = np.unique(first, return_inverse=True)[1]
-    keys, order = sort_keys(first.astype(np.int64, copy=False) * base + second)
+    """Number the distinct pairs of indexes below 2 ** 31 in order: each pair's number, and each number's first pair."""
+    keys, order = sort_keys(first.astype(np.int64, copy=False) * (int(second.max(initial=0)) + 1) + second)
     starts = run_starts(keys)
-    ranks = np.empty(len(keys), np.int64)
+    ranks = np.empty_like(order)
     ranks[order] = np.cumsum(starts) - 1
-    return ranks, order[starts]
+    return ranks, order.compress(starts)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 ARROW_BATCH_BYTES = 8 << 20
+MAX_BROADCAST_STRING_BYTES = 64
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +41,19 @@ def document_key() -> Column:
     return F.unhex(F.md5(F.concat_ws(":", "doc_id", F.xxhash64("text"))))
 
 
+def commonest(counts: DataFrame, value: str, count: str, limit: int) -> Column:
+    """A condition for the most frequent strings that are short enough to broadcast, of which ``limit`` at most meet it.
+
+    Finding it collects one row for each distinct count, and n occurrences allow only about the square root of 2n.
+    """
+    is_short = F.octet_length(value) <= MAX_BROADCAST_STRING_BYTES
+    chosen = 0
+    for frequency, strings in sorted(counts.where(is_short).groupBy(count).count().collect(), reverse=True):
+        if (chosen := chosen + strings) > limit:
+            return is_short & (F.col(count) > frequency)
+    return is_short
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}

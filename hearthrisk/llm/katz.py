@@ -142,7 +142,7 @@ def _fit(
         raise ValueError("The order and the least count must be at least 1")
     spark = docs.sparkSession
     path = path or scratch_folder(spark, "katz")
-    vocabulary = write_table(build_vocabulary(docs.where(training)), f"{path}/vocabulary")
+    vocabulary = write_table(build_vocabulary(docs.where(training), keep), f"{path}/vocabulary")
     blocks = encode_blocks(docs, training, vocabulary, order - 1, block_bytes, keep)
     n_tokens = blocks.agg(F.sum("n_marked")).first()[0] or 0
     shards = _partitions_for(n_tokens, block_bytes)
@@ -255,31 +255,30 @@ def _with_backoff_weights(counts: DataFrame, summary: Summary) -> DataFrame:
 
 def _score_block(block: pa.StructScalar, fetch: Fetch, summary: Summary) -> pa.Table:
     size = block["n_tokens"].as_py()
-    counts, log_weights = {}, {}
-    for n, (grams, columns) in enumerate(ngrams_in(tokens_of(block), summary.order), 1):
-        found = fetch(grams)
-        counts[n], log_weights[n] = found[0][columns], found[1].view(np.float64)[columns]
+    levels = enumerate(ngrams_in(tokens_of(block), summary.order), 1)
+    found = {n: (*fetch(grams), columns) for n, (grams, columns) in levels}
     # The n-grams that end with each of the block's own tokens, and those that end just before it.
-    own, history = slice(-size, None), slice(-size - 1, -1)
-
-    def log_probabilities(n: int, places: np.ndarray) -> np.ndarray:
-        """Of the tokens at these places, each given the n - 1 before it."""
-        if n == 0:
-            return np.full(len(places), math.log10(summary.unseen_probability))
-        held = counts[n][own][places] > 0
-        seen, unseen = places[held], places[~held]
-        totals = counts[n - 1][history][seen] if n > 1 else summary.n_tokens
-        backoff = log_weights[n - 1][history][unseen] if n > 1 else 0.0
-        result = np.empty(len(places))
-        result[held] = np.log10(summary.discounted(n, counts[n][own][seen]) / totals)
-        result[~held] = backoff + log_probabilities(n - 1, unseen)
-        return result
-
+    own, before = slice(-size, None), slice(-size - 1, -1)
+
+    def log_probabilities(n: int) -> np.ndarray:
+        """Of each token, given the n - 1 before it."""
+        if n == 1:
+            totals, backed_off = summary.n_tokens, np.full(size, math.log10(summary.unseen_probability))
+        else:
+            counts, log_weights, columns = found[n - 1]
+            totals = counts[columns[before]]
+            backed_off = log_weights.view(np.float64)[columns[before]] + log_probabilities(n - 1)
+        counts, _, columns = found[n]
+        discounted = summary.discounted(n, counts)[columns[own]]
+        with np.errstate(divide="ignore", invalid="ignore"):
+            return np.where(discounted > 0, np.log10(discounted / totals), backed_off)
+
+    word_counts = found[1][0][found[1][-1][own]]
     lengths = block["lengths"].values.to_numpy()
     per_token = {
-        "n_known": (counts[1][own] > 0).astype(np.int64),
-        "base_score": np.log10((counts[1][own] + 1) / (summary.n_tokens + summary.n_distinct + 1)),
-        "score": log_probabilities(summary.order, np.arange(size)),
+        "n_known": (word_counts > 0).astype(np.int64),
+        "base_score": np.log10((word_counts + 1) / (summary.n_tokens + summary.n_distinct + 1)),
+        "score": log_probabilities(summary.order),
     }
     sums = {name: np.add.reduceat(values, np.cumsum(lengths) - lengths) for name, values in per_token.items()}
     return pa.table({"row_id": block["row_ids"].values, "doc_id": block["doc_ids"].values, "n_tokens": lengths, **sums})

@@ -10,25 +10,27 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import zstandard
 
-from hearthrisk.llm.arrays import rank_pairs, run_heads, run_starts, sort_keys
+from hearthrisk.llm.arrays import rank_keys, run_heads, run_starts
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def ngrams_in(tokens: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For n from 1 to ``order``: the set of n-grams in a sequence, and the column of the one starting at each place."""
-    columns = np.zeros(len(tokens) + 1, np.int64)
-    for n in range(1, order + 1):
-        columns, firsts = rank_pairs(columns[1:], tokens[: len(columns) - 1])
-        yield np.stack([tokens[offset:][firsts] for offset in reversed(range(n))]), columns
+    grams, columns = as_set(tokens[None])
+    yield grams, columns
+    for n in range(1, order):
+        grams, columns = _with_earlier_word(grams, columns[1:], tokens[:-n])
+        yield grams, columns
 
 
 def as_set(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The set of any n-grams, and the column that each of them has in it."""
-    columns, firsts = rank_pairs(grams[0], grams[1] if len(grams) > 1 else np.zeros(1, np.int64))
-    for words in grams[2:]:
-        columns, firsts = rank_pairs(columns, words)
-    return grams.take(firsts, axis=1), columns
+    last_words, columns = rank_keys(grams[0])
+    distinct = last_words[None]
+    for words in grams[1:]:
+        distinct, columns = _with_earlier_word(distinct, columns, words)
+    return distinct, columns
 
 
 def find(known: np.ndarray, asked: np.ndarray) -> np.ndarray:
@@ -96,6 +98,16 @@ def unpack_set(data: bytes) -> np.ndarray:
     return grams
 
 
+def _with_earlier_word(grams: np.ndarray, columns: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`as_set` of the n-grams that each of ``words`` makes with the one in its column of the set ``grams``."""
+    bits = int(words.max(initial=0)).bit_length()
+    keys, columns = rank_keys(columns << bits | words)
+    longer = np.empty((len(grams) + 1, len(keys)), np.int64)
+    grams.take(keys >> bits, axis=1, out=longer[:-1], mode="clip")
+    np.bitwise_and(keys, (1 << bits) - 1, out=longer[-1])
+    return longer, columns
+
+
 def _first_places(wanted: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Searching in sorted order stays in the processor's cache, which more than pays for the sort."""
     order = np.argsort(wanted)

@@ -15,25 +15,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthrisk.llm.arrays import bounded_slices, run_starts, words_of
-from hearthrisk.llm.corpus import limit_arrow_batches, text_or_empty
+from hearthrisk.llm.corpus import commonest, limit_arrow_batches, text_or_empty
 from hearthrisk.llm.ngram_arrays import pack, unpack
 from hearthrisk.llm.scratch import Keep
-from hearthrisk.operators.running import running_totals
 
 END, UNKNOWN = 0, 1
-# The bounds of the broadcast: the words with an id below this, up to so many bytes each.
-COMMON_IDS = 1 << 19
-MAX_COMMON_BYTES = 64
+# The words with an id below this are broadcast.
+COMMON_IDS = 1 << 20
 
 _BATCHES_PER_TALLY = 4
+# As in monotonically_increasing_id.
+_IDS_PER_TASK = 1 << 33
 _BLOCKS = (
     "source bigint, row_ids array<bigint>, doc_ids array<bigint>, marks array<boolean>, lengths array<bigint>,"
     " n_tokens bigint, n_marked bigint, tokens binary, rare_words array<string>"
 )
 
 
-def build_vocabulary(docs: DataFrame) -> DataFrame:
-    """Every distinct word with a word_id from 2 up. Frequent words come first, which makes ids compress well."""
+def build_vocabulary(docs: DataFrame, keep: Keep) -> DataFrame:
+    """Every distinct word with a word_id. Common words are numbered by frequency, which makes ids compress well."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = (words_of(pc.ascii_lower(batch["text"]))[0] for batch in batches)
@@ -42,10 +42,17 @@ def build_vocabulary(docs: DataFrame) -> DataFrame:
 
     counts = _texts(docs).select("text").mapInArrow(tally, "word string, count bigint")
     # The tallies are partial aggregates already, so Spark need not hash them once more before the shuffle.
-    counts = counts.repartition("word")
-    counts = counts.groupBy("word").agg(F.sum("count").alias("count"), F.lit(1).cast("bigint").alias("words"))
-    ranked = running_totals(counts, [], [F.desc("count"), "word"], ["words"])
-    return ranked.select("word", (F.col("running_words") + UNKNOWN).alias("word_id"))
+    counts = counts.repartition("word").groupBy("word").agg(F.sum("count").alias("count"))
+    counts = keep(counts.withColumns({"task": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}))
+    is_common = commonest(counts, "word", "count", COMMON_IDS - UNKNOWN - 1)
+    common = counts.where(is_common).select("word", "count").toArrow()
+    common = common.sort_by([("count", "descending"), ("word", "ascending")])["word"]
+    common = pa.table({"word": common, "word_id": UNKNOWN + 1 + np.arange(len(common))})
+    # The other words take their task's row numbers, interleaved, so that these ids are dense too.
+    stride = (counts.agg(F.max("task")).first()[0] or 0) + 1
+    rare_id = COMMON_IDS + (F.col("serial") - F.col("task") * _IDS_PER_TASK) * stride + F.col("task")
+    rare = counts.where(~is_common).select("word", rare_id.alias("word_id"))
+    return rare.union(docs.sparkSession.createDataFrame(common))
 
 
 def encode_blocks(
@@ -57,11 +64,11 @@ def encode_blocks(
     input row ``row_ids[i]``, which has ``doc_ids[i]`` and meets the condition ``mark`` if ``marks[i]``. Common
     words get their ids by broadcast, and each block's other words by a join, once each.
     """
-    fits = (F.col("word_id") < COMMON_IDS) & (F.octet_length("word") <= MAX_COMMON_BYTES)
-    common = docs.sparkSession.sparkContext.broadcast(vocabulary.where(fits).toArrow().combine_chunks())
+    common = vocabulary.where(F.col("word_id") < COMMON_IDS).toArrow().combine_chunks()
+    common = docs.sparkSession.sparkContext.broadcast(common)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        next_row = next_source = TaskContext.get().partitionId() << 33
+        next_row = next_source = TaskContext.get().partitionId() * _IDS_PER_TASK
         for texts in _regrouped(batches, block_bytes):
             for block in _blocks(texts, common.value, lead, max(block_bytes // 4, 1), next_row):
                 yield pa.record_batch({"source": [next_source], **block})
@@ -106,15 +113,16 @@ def _regrouped(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Rec
 def _blocks(texts: pa.RecordBatch, common: pa.Table, lead: int, max_tokens: int, first_row: int) -> Iterator[dict]:
     """Until its id is known, a rare word stands as ``COMMON_IDS`` plus its place in the block's ``rare_words``."""
     words, owners = words_of(pc.ascii_lower(texts["text"]))
-    ids = common["word_id"].take(pc.index_in(words, common["word"]))
-    ids = pc.coalesce(ids, pa.array(COMMON_IDS + np.arange(len(words)))).to_numpy()
+    words = words.dictionary_encode()
+    ids, places = COMMON_IDS + np.arange(len(words.dictionary)), pc.index_in(common["word"], words.dictionary)
+    ids[places.drop_null().to_numpy()] = common["word_id"].filter(places.is_valid()).to_numpy()
     stream = np.full(lead + len(words) + len(texts), END)
-    stream[lead + np.arange(len(words)) + owners] = ids
+    stream[lead + np.arange(len(words)) + owners] = ids[words.indices.to_numpy()]
     rows = np.repeat(np.arange(len(texts)), np.bincount(owners, minlength=len(texts)) + 1)
     for start in range(0, len(rows), max_tokens):
         tokens, token_rows = stream[start : start + lead + max_tokens].copy(), rows[start : start + max_tokens]
         rare = np.flatnonzero(tokens >= COMMON_IDS)
-        rare_words = words.take(tokens[rare] - COMMON_IDS).dictionary_encode()
+        rare_words = words.dictionary.take(tokens[rare] - COMMON_IDS).dictionary_encode()
         tokens[rare] = COMMON_IDS + rare_words.indices.to_numpy()
         firsts = np.flatnonzero(run_starts(token_rows))
         lengths, marks = np.diff(firsts, append=len(token_rows)), texts["mark"].take(token_rows[firsts])
