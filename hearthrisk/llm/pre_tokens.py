@@ -3,10 +3,13 @@
 import json
 import os
 import re
-from collections import Counter
+from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -20,6 +23,8 @@ CHUNK_CHARS = 1 << 15
 _SAFE_BOUNDARY = regex.compile(r"\P{White_Space}(?=\p{White_Space})|[0-9A-Za-z\u4e00-\u9fa5](?=\p{P})")
 # Stands for any added token, such as an end-of-text mark; no real pre-token is empty.
 _ADDED_TOKEN = ""
+# The bytes with which white space can start in UTF-8.
+_MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _BYTE_LEVEL_SPLIT = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
 # Byte-level vocabularies write unprintable bytes as the characters from U+0100 on.
 _UNPRINTABLE_BYTES = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
@@ -41,7 +46,30 @@ def safe_chunks(text: str, size: int = CHUNK_CHARS) -> Iterator[str]:
         start = stop
 
 
-class JsonTokenizer:
+class SplitTokenizer(ABC):
+    @abstractmethod
+    def split(self, text: str) -> list[str]:
+        """The pre-tokens of one text."""
+
+    @abstractmethod
+    def count_pieces(self, pre_token: str) -> int:
+        """The number of tokens of one pre-token."""
+
+    def split_all(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The distinct pre-tokens of some texts, and for each occurrence its index among them and that of its text."""
+        parts, owners = self._parts(texts)
+        parts = parts.dictionary_encode()
+        splits = pa.array(map(self.split, parts.dictionary.to_pylist()), pa.list_(pa.string()))
+        distinct = splits.flatten().dictionary_encode()
+        occurrences = pa.ListArray.from_arrays(splits.offsets, distinct.indices).take(parts.indices)
+        return distinct.dictionary, occurrences.flatten().to_numpy(), np.repeat(owners, occurrences.value_lengths())
+
+    def _parts(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Parts that split alone as they do in their text, so that equal ones are split once, and each one's text."""
+        return texts, np.arange(len(texts))
+
+
+class JsonTokenizer(SplitTokenizer):
     """Any file of the tokenizers library, through its own normalizer, pre-tokenizer and model."""
 
     def __init__(self, content: bytes):
@@ -55,21 +83,20 @@ class JsonTokenizer:
         longest_first = sorted((token.content for token in added), key=len, reverse=True)
         self._added = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
 
-    def add_pre_tokens(self, text: str, frequencies: Counter) -> None:
-        """Add the text's pre-tokens to ``frequencies``."""
-        parts = self._added.split(text)
-        if len(parts) > 1:
-            frequencies[_ADDED_TOKEN] += len(parts) - 1
-        for part in parts:
-            self._add_ordinary(part, frequencies)
+    def split(self, text: str) -> list[str]:
+        first, *others = self._added.split(text)
+        pre_tokens = self._split_ordinary(first)
+        for part in others:
+            pre_tokens += [_ADDED_TOKEN, *self._split_ordinary(part)]
+        return pre_tokens
 
     def count_pieces(self, pre_token: str) -> int:
         return 1 if pre_token == _ADDED_TOKEN else len(self._model.tokenize(pre_token))
 
-    def _add_ordinary(self, text: str, frequencies: Counter) -> None:
+    def _split_ordinary(self, text: str) -> list[str]:
         if self._tokenizer.normalizer is not None:
             text = self._tokenizer.normalizer.normalize_str(text)
-        frequencies.update(pre_token for pre_token, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(text))
+        return [pre_token for pre_token, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
 
 class ByteLevelTokenizer(JsonTokenizer):
@@ -87,10 +114,20 @@ class ByteLevelTokenizer(JsonTokenizer):
     def count_pieces(self, pre_token: str) -> int:
         return super().count_pieces(pre_token.encode().decode("latin-1").translate(_BYTE_SPELLING))
 
-    def _add_ordinary(self, text: str, frequencies: Counter) -> None:
-        for chunk in safe_chunks(text):
-            agreed = self._agreed.issuperset(chunk) or all(map(self._agree_on, set(chunk) - self._agreed))
-            frequencies.update(self._split(chunk) if agreed else self._split_by_library(chunk))
+    def _parts(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """A pre-token starts at every space that no further white space follows."""
+        joined = b"".join(texts.cast(pa.binary()).to_pylist())
+        data, edges = np.frombuffer(joined, np.uint8), np.cumsum([0, *pc.binary_length(texts).to_pylist()])
+        cuts = np.zeros(len(data) + 1, bool)
+        cuts[:-2] = (data[:-1] == 0x20) & ~_MAY_START_SPACE[data[1:]]
+        cuts[edges] = True
+        offsets = np.flatnonzero(cuts).astype(np.int32)
+        parts = pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(joined))
+        return parts, np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(offsets, edges)))
+
+    def _split_ordinary(self, text: str) -> list[str]:
+        agreed = self._agreed.issuperset(text) or all(map(self._agree_on, set(text) - self._agreed))
+        return self._split(text) if agreed else self._split_by_library(text)
 
     def _agree_on(self, character: str) -> bool:
         trial = character.join(["a", "1", "!", "\n", ""])
@@ -102,7 +139,7 @@ class ByteLevelTokenizer(JsonTokenizer):
         return [text[start:stop] for _, (start, stop) in self._tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
 
-class PieceTokenizer:
+class PieceTokenizer(SplitTokenizer):
     """A SentencePiece model whose pieces stay within one word and the spaces before it."""
 
     _WORD = re.compile("▁*[^▁]+|▁+")
@@ -113,15 +150,15 @@ class PieceTokenizer:
         if self._model.normalize("a") != "▁a" or not all(map(self._WORD.fullmatch, pieces)):
             raise ValueError("The model must put a space before a text, and no piece may span several words")
 
-    def add_pre_tokens(self, text: str, frequencies: Counter) -> None:
-        frequencies.update(word[0] for word in self._WORD.finditer(self._model.normalize(text)))
+    def split(self, text: str) -> list[str]:
+        return self._WORD.findall(self._model.normalize(text))
 
     def count_pieces(self, pre_token: str) -> int:
         # The library puts the first space back, except where nothing follows it.
         return len(self._model.encode(pre_token[1:])) or 1
 
 
-def open_tokenizer(suffix: str, content: bytes) -> JsonTokenizer | PieceTokenizer:
+def open_tokenizer(suffix: str, content: bytes) -> SplitTokenizer:
     """The tokenizer in a ``.json`` file of the tokenizers library or a ``.model`` file of SentencePiece."""
     if suffix == ".model":
         return PieceTokenizer(content)
@@ -129,4 +166,5 @@ def open_tokenizer(suffix: str, content: bytes) -> JsonTokenizer | PieceTokenize
         raise ValueError(f"A tokenizer file ends in .json or .model, not in {suffix!r}")
     settings = json.loads(content)
     usual = _BYTE_LEVEL_SPLIT.items() <= (settings.get("pre_tokenizer") or {}).items()
-    return ByteLevelTokenizer(content) if usual and not settings.get("normalizer") else JsonTokenizer(content)
+    plain = not settings.get("normalizer") and not any(" " in token["content"] for token in settings["added_tokens"])
+    return ByteLevelTokenizer(content) if usual and plain else JsonTokenizer(content)

@@ -4,23 +4,22 @@ A tokenizer never merges across pre-tokens, so a text's count is the sum, over i
 of frequency times pieces. The merges, which are the costly part, run once per distinct pre-token of the corpus.
 """
 
-from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthrisk.llm.corpus import limit_arrow_batches, text_bytes, text_or_empty
+from hearthrisk.llm.arrays import rank_pairs
+from hearthrisk.llm.corpus import commonest, limit_arrow_batches, text_bytes, text_or_empty
 from hearthrisk.llm.pre_tokens import open_tokenizer, tokenizer_file
 from hearthrisk.llm.scratch import stored
 
-# The bounds of the broadcast: so many pre-tokens, of so many characters each.
+# At most so many pre-tokens are broadcast.
 COMMON_PRE_TOKENS = 1 << 19
-MAX_COMMON_CHARS = 64
-
-_PRE_TOKENS_AT_ONCE = 1 << 19
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, common_pre_tokens: int = COMMON_PRE_TOKENS) -> DataFrame:
@@ -38,7 +37,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, common_pre_tokens: int = COMMO
     texts = docs.select("doc_id", F.length(text_bytes()).cast("bigint").alias("n_bytes"), text_or_empty().alias("text"))
 
     vocabulary = stored(_piece_counts(texts, source), "pre-tokens")
-    common = spark.sparkContext.broadcast(_commonest(vocabulary, common_pre_tokens))
+    common = vocabulary.where(commonest(vocabulary, "pre_token", "occurrences", common_pre_tokens))
+    common = spark.sparkContext.broadcast(common.select("pre_token", "pieces").toArrow().combine_chunks())
     partial = stored(_count_common(texts, source, common), "pre-token-frequencies")
     rare = (
         partial.select("row_id", F.explode("rare").alias("pre_token", "frequency"))
@@ -54,13 +54,10 @@ def _piece_counts(texts: DataFrame, source: Broadcast) -> DataFrame:
     """Every distinct pre-token with its occurrences in the corpus and its number of pieces."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, seen = open_tokenizer(*source.value), Counter()
-        for text in (text for batch in batches for text in batch["text"].to_pylist()):
-            tokenizer.add_pre_tokens(text, seen)
-            if len(seen) >= _PRE_TOKENS_AT_ONCE:
-                yield _as_rows(seen)
-                seen.clear()
-        yield _as_rows(seen)
+        tokenizer = open_tokenizer(*source.value)
+        for batch in batches:
+            pre_tokens, occurrences, _ = tokenizer.split_all(batch["text"])
+            yield pa.record_batch({"pre_token": pre_tokens, "occurrences": np.bincount(occurrences)})
 
     @F.arrow_udf("bigint")
     def count_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -73,42 +70,22 @@ def _piece_counts(texts: DataFrame, source: Broadcast) -> DataFrame:
     return distinct.withColumn("pieces", count_pieces("pre_token"))
 
 
-def _as_rows(seen: Counter) -> pa.RecordBatch:
-    return pa.record_batch(
-        {"pre_token": pa.array(list(seen), pa.string()), "occurrences": pa.array(list(seen.values()), pa.int64())}
-    )
-
-
-def _commonest(vocabulary: DataFrame, limit: int) -> dict[str, int]:
-    """The pieces of at most ``limit`` pre-tokens: those that occur at least some power of two times."""
-    short = vocabulary.where(F.length("pre_token") <= MAX_COMMON_CHARS)
-    short = short.withColumn("magnitude", F.floor(F.log2("occurrences")))
-    sizes = dict(short.groupBy("magnitude").count().collect())
-    fitting = [low for low in sizes if sum(size for magnitude, size in sizes.items() if magnitude >= low) <= limit]
-    chosen = short.where(F.col("magnitude").isin(fitting)).select("pre_token", "pieces").toArrow()
-    return dict(zip(chosen["pre_token"].to_pylist(), chosen["pieces"].to_pylist()))
-
-
 def _count_common(texts: DataFrame, source: Broadcast, common: Broadcast) -> DataFrame:
     """Each text's tokens from common pre-tokens, and the frequencies of its other pre-tokens."""
 
     @F.arrow_udf("n_common bigint, rare map<string, bigint>")
     def count_common(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer, pieces_of = open_tokenizer(*source.value), common.value.get
+        tokenizer, known = open_tokenizer(*source.value), common.value
         for batch in batches:
-            totals, rares = [], []
-            for text in batch.to_pylist():
-                frequencies, total, rare = Counter(), 0, []
-                tokenizer.add_pre_tokens(text, frequencies)
-                for pre_token, frequency in frequencies.items():
-                    if (pieces := pieces_of(pre_token)) is None:
-                        rare.append((pre_token, frequency))
-                    else:
-                        total += pieces * frequency
-                totals.append(total)
-                rares.append(rare)
-            columns = [pa.array(totals, pa.int64()), pa.array(rares, pa.map_(pa.string(), pa.int64()))]
-            yield pa.StructArray.from_arrays(columns, ["n_common", "rare"])
+            pre_tokens, occurrences, owners = tokenizer.split_all(batch)
+            pairs, firsts = rank_pairs(owners, occurrences)
+            owners, entries, frequencies = owners[firsts], occurrences[firsts], np.bincount(pairs)
+            pieces = known["pieces"].take(pc.index_in(pre_tokens, known["pre_token"])).fill_null(0).to_numpy()[entries]
+            totals = np.bincount(owners, frequencies * pieces, len(batch)).astype(np.int64)
+            rare = np.flatnonzero(pieces == 0)
+            offsets = pa.array(np.searchsorted(owners[rare], np.arange(len(batch) + 1)), pa.int32())
+            others = pa.MapArray.from_arrays(offsets, pre_tokens.take(entries[rare]), frequencies[rare])
+            yield pa.StructArray.from_arrays([totals, others], ["n_common", "rare"])
 
     counted = texts.withColumn("counts", count_common("text"))
     return counted.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", "n_bytes", "counts.*")

@@ -1,7 +1,8 @@
 import hashlib
 import random
-from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 import tiktoken
@@ -42,10 +43,12 @@ def encoding():
 def test_pieces_of_pre_tokens_add_up_to_the_library_count(name):
     path, expected = tokenizer_file(name), library_counter(name)
     tokenizer = open_tokenizer(path.suffix, path.read_bytes())
-    for text in [*AWKWARD_TEXTS[1:], *scrambles(3_000)]:
-        frequencies = Counter()
-        tokenizer.add_pre_tokens(text, frequencies)
-        assert sum(map(tokenizer.count_pieces, frequencies.elements())) == expected(text), ascii(text)
+    texts = [*AWKWARD_TEXTS[1:], *scrambles(3_000)]
+    pre_tokens, occurrences, owners = tokenizer.split_all(pa.array(texts))
+    pieces = np.array([tokenizer.count_pieces(pre_token) for pre_token in pre_tokens.to_pylist()])
+    for text, count in zip(texts, np.bincount(owners, pieces[occurrences], len(texts)), strict=True):
+        assert count == expected(text), ascii(text)
+    assert [len(part) for part in tokenizer.split_all(pa.array(["", ""]))] == [0, 0, 0]
 
 
 @pytest.mark.parametrize("common", [0, 50])
