@@ -12,7 +12,7 @@ from dataclasses import astuple, dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthrisk.llm.corpus import limit_arrow_batches, text_bytes
@@ -59,7 +59,7 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from the documents to which ``labels`` (doc_id, quality) gives 1 for good or 0 for bad.
 
-    Of each class at most ``sample_documents`` whole texts and ``sample_bytes`` bytes reach the driver, chosen by
+    Of each class at most ``sample_documents`` whole texts and ``sample_bytes`` bytes are collected, chosen by
     a hash of their ids and weighted back to the class's true share. Margins for the calibration come from
     dictionaries that have not seen the text or a copy of it. Null ids, other labels and ids with both labels
     teach nothing. If a class is absent, every text scores the smoothed share of good labels.
@@ -113,20 +113,24 @@ def _judgement(spark: SparkSession, model: QualityModel) -> Column:
 
 
 def _sample(docs: DataFrame, labels: DataFrame, sizes: dict[bool, int], documents: int, size: int) -> pa.Table:
-    """Each class's first texts in hash order. A filter on the hash keeps the windows to twice their limit."""
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 53)) / (1 << 53)
-    class_size = F.when(F.col("good"), sizes[True]).otherwise(sizes[False])
-    by_class = Window.partitionBy("good")
-    drawn = labels.withColumn("draw", draw).where(F.col("draw") * class_size < 2 * documents + 20)
-    drawn = drawn.withColumn("place", F.row_number().over(by_class.orderBy("draw", "doc_id")))
+    """Each class's first texts in hash order. A filter on the hash leaves about twice the limit to choose from."""
+
+    def first_of(good: bool) -> DataFrame:
+        draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 53)) / (1 << 53)
+        drawn = labels.where((F.col("good") == good) & (draw * sizes[good] < 2 * documents + 20))
+        return drawn.withColumn("draw", draw).orderBy("draw", "doc_id").limit(documents)
+
     texts = docs.select("doc_id", text_bytes().alias("text")).where(F.length("text") <= size // 4)
-    texts = texts.join(F.broadcast(drawn.where(F.col("place") <= documents)), "doc_id")
-    texts = checkpoint(texts.groupBy("good", "place").agg(F.min("text").alias("text")))
-    lengths = texts.select("good", "place", F.length("text").alias("length"))
-    fitting = lengths.withColumn("total", F.sum("length").over(by_class.orderBy("place"))).where(F.col("total") <= size)
-    fold = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS))
-    sample = texts.join(F.broadcast(fitting), ["good", "place"], "semi").withColumn("fold", fold)
-    return sample.toArrow().sort_by([("good", "ascending"), ("place", "ascending")])
+    texts = texts.join(F.broadcast(first_of(True).union(first_of(False))), "doc_id")
+    texts = checkpoint(texts.groupBy("good", "draw", "doc_id").agg(F.min("text").alias("text")))
+    totals, last_draws = {True: 0, False: 0}, {}
+    for draw, good, length in sorted(texts.select("draw", "good", F.length("text")).collect()):
+        totals[good] += length
+        if totals[good] <= size:
+            last_draws[good] = draw
+    fits = F.col("draw") <= F.when(F.col("good"), last_draws.get(True)).otherwise(last_draws.get(False))
+    sample = texts.where(fits).withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)))
+    return sample.toArrow().sort_by([("good", "ascending"), ("draw", "ascending")])
 
 
 def _dictionary(texts: Sequence[bytes]) -> bytes:
