@@ -1,10 +1,10 @@
 """Watching the models in production: performance, drift, bias, traffic and alerts."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthrisk.functions.features import NUMERIC_FEATURES, age_from
-from hearthrisk.functions.risk import SCORE, is_probability
+from hearthrisk.functions.risk import LABEL, SCORE, is_probability
 from hearthrisk.functions.times import day_of, now
 from hearthrisk.operators import alerting, drift, endpoint_calls, live_scores, scoring, segments
 from hearthrisk.session import run_together
@@ -139,6 +139,30 @@ def daily_approval_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.age_group_approvals(scores.distinct(), ["day"])
 
 
+def vintage_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the outcomes of each week's applications come in, which tells when its labels are ripe for retraining.
+
+    A loan belongs to the week of its latest application, and its latest report counts from the 30-day ``period``
+    in which it came, or from period 0 if it is older. Each period with a report has a row with the counts so far.
+    """
+    reports = live_scores.valid_reports(OUTCOMES.load(spark, data_dir)).groupBy("loan_id")
+    reports = reports.agg(F.max(live_scores.dated_report()).alias("report")).select("loan_id", "report.*")
+    loans = live_scores.latest_applications(APPLICATIONS.load(spark, data_dir)).join(reports, "loan_id", "left")
+    days = F.datediff(day_of("reported_ts"), day_of("received_ts"))
+    period = F.when(days < 0, 0).otherwise(days / 30).cast("int").alias("period")
+    counts = loans.groupBy(F.trunc(day_of("received_ts"), "week").alias("week"), period)
+    # The windows span one row per period.
+    week = Window.partitionBy("week")
+    so_far = week.orderBy(F.asc_nulls_last("period"))
+    curves = counts.agg(F.count("*").alias("n"), F.sum(LABEL).alias("defaults")).select(
+        *("week", "period"),
+        F.sum("n").over(week).alias("n_loans"),
+        F.sum("n").over(so_far).alias("n_reported"),
+        F.sum("defaults").over(so_far).alias("n_defaults"),
+    )
+    return curves.where(F.isnotnull("period")).withColumn("default_rate", F.col("n_defaults") / F.col("n_reported"))
+
+
 def alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dated alerts for feature drift, poor performance, endpoint errors and finished scoring runs."""
     return run_alerting(spark, data_dir, scratch_folder(spark, "alerts"))

@@ -53,6 +53,23 @@ from {VALID_SCORES} join applicants using (loan_id)
 where age_group is not null group by day, age_group having n >= 30
 """
 
+OUTCOMES_BY_VINTAGE = """
+with applied as (
+    select loan_id, received_ts::date as day, date_trunc('week', day)::date as week from applications
+    where loan_id is not null
+    qualify row_number() over (partition by loan_id order by received_ts desc, application_id desc) = 1
+),
+reported as (
+    select week, (greatest(reported_ts::date - day, 0) // 30)::int as period, default_flag
+    from applied join outcomes using (loan_id) where default_flag in (0, 1)
+    qualify row_number() over (partition by loan_id order by reported_ts desc, outcome_id desc) = 1
+)
+select ends.week, ends.period, (select count(*) from applied where week = ends.week) as n_loans, count(*) as n_reported,
+    count(*) filter (default_flag = 1) as n_defaults, avg(default_flag) as default_rate
+from (select distinct week, period from reported) ends join reported r on r.week = ends.week and r.period <= ends.period
+group by ends.week, ends.period
+"""
+
 VOLUME_BY_DAY = f"""
 select day, count(*) as calls, coalesce(sum(record_count) filter (not failed), 0)::bigint as total_predictions,
     avg(latency) as avg_processing_ms, avg(failed::int) as error_rate, count(*) / 1440 as throughput

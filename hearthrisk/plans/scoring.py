@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from functools import partial
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthrisk.functions.numbers import finite, or_zero
@@ -13,7 +13,7 @@ from hearthrisk.functions.routing import route
 from hearthrisk.functions.times import now
 from hearthrisk.operators import run_results, scoring
 from hearthrisk.plans.stages import StageLog, new_run_id
-from hearthrisk.policy import AGE_YEAR, DECLINE_FROM, RISK_CATEGORIES
+from hearthrisk.policy import AGE_YEAR, DECLINE_FROM, MAX_DECLINE_REASONS, RISK_CATEGORIES
 from hearthrisk.session import cached, run_together
 from hearthrisk.sources import prediction_log, sinks
 from hearthrisk.sources.bundles import BOOSTED, FOREST, ModelBundle, load_bundle, load_bundles
@@ -199,6 +199,27 @@ def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_explanation(spark, APPLICATIONS.path(data_dir), folder, MODEL_BUNDLES.path(data_dir))
 
 
+def decline_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The principal reasons to give each declined applicant: the features that raised the score most, in order."""
+    bundle = load_bundle(spark, MODEL_BUNDLES.path(data_dir))
+    applications = scoring.with_filled_features(APPLICATIONS.load(spark, data_dir), "batch_id")
+    # Explaining costs many times as much as scoring, so the approved majority is dropped first.
+    declined = checkpoint(scoring.with_predictions(applications, bundle).where(F.col(SCORE) >= DECLINE_FROM))
+
+    def reason(contribution: Column, feature: Column) -> Column:
+        return F.struct((-contribution).alias("rank_by"), feature.alias("feature"), contribution.alias("contribution"))
+
+    ranked = F.sort_array(F.zip_with("contributions", F.lit([item.name for item in bundle.inputs]), reason))
+    principal = F.posexplode(F.slice(ranked, 1, MAX_DECLINE_REASONS)).alias("place", "reason")
+    return (
+        scoring.with_explanations(declined, bundle)
+        .select("application_id", "loan_id", SCORE, principal)
+        .where(F.col("reason.contribution") > 0)
+        .withColumn("reason_rank", F.col("place") + 1)
+        .select("application_id", "loan_id", SCORE, "reason_rank", "reason.feature", "reason.contribution")
+    )
+
+
 def shadow_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """How applications would move between risk categories and decisions, from the forest to the boosted model."""
     models = dict(zip(("forest", "boosted"), load_bundles(spark, MODEL_BUNDLES.path(data_dir), (FOREST, BOOSTED))))

@@ -21,6 +21,9 @@ DECLINE_FROM = 0.3
 BUSINESS_THRESHOLDS = (0.1, 0.2, 0.3, 0.4, 0.5)
 ENHANCED_MONITORING_ABOVE = 0.7
 
+# A declined applicant is told at most so many reasons.
+MAX_DECLINE_REASONS = 4
+
 # A model passes validation above this AUC; smaller groups than this are not reported.
 MIN_AUC = 0.7
 MIN_GROUP_SIZE = 30

@@ -90,6 +90,24 @@ def test_shadow_compare(spark, tmp_path):
     assert sorted(moves.collect()) == [("LOW", "HIGH", 3, 0.75, 3), ("VERY_HIGH", "HIGH", 1, 0.25, 0)]
 
 
+def test_decline_reasons(spark, tmp_path):
+    """An average loan has a credit score of 0 here, and so log-odds of -2; only a higher score is declined."""
+    save_stumps(tmp_path, **{BOOSTED: [(-2, 1)]})
+    apply_for(tmp_path, {"credit_score": 600}, {"credit_score": 700})
+    reasons = scoring.decline_reasons(spark, str(tmp_path)).drop("default_probability")
+    assert reasons.collect() == [(1, "L1", 1, "credit_score", 3)]
+
+
+def test_vintage_curves(spark, tmp_path):
+    """One loan is reported sound after 29 days, another is corrected to a default after 60, and one is still open."""
+    apply_for(tmp_path, *({"loan_id": name} for name in "abc"))
+    reports = [(1, "a", 0, 29), (2, "b", 0, 30), (3, "b", 1, 60)]
+    rows = [dict(zip(OUTCOMES.schema.names, (*row, NOON + timedelta(days=days)))) for *row, days in reports]
+    write_table(tmp_path, OUTCOMES, rows)
+    curves = monitoring.vintage_curves(spark, str(tmp_path)).drop("week")
+    assert sorted(curves.collect()) == [(0, 3, 1, 0, 0), (2, 3, 2, 1, 0.5)]
+
+
 def test_boosting_curve(spark, tmp_path):
     """The odds of the right class go from even to 3 to 1, and then to 1 to 3."""
     odds = math.log(3)
