@@ -89,7 +89,9 @@ def unpack(data: bytes) -> np.ndarray:
 
 def pack_set(grams: np.ndarray) -> bytes:
     """Row 0 is sorted, so its differences are small."""
-    return pack([np.diff(grams[0], prepend=0), *grams[1:]])
+    steps = grams[0].copy()
+    steps[1:] -= grams[0][:-1]
+    return pack([steps, *grams[1:]])
 
 
 def unpack_set(data: bytes) -> np.ndarray:
@@ -110,8 +112,9 @@ def _with_earlier_word(grams: np.ndarray, columns: np.ndarray, words: np.ndarray
 
 def _first_places(wanted: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Searching in sorted order stays in the processor's cache, which more than pays for the sort."""
-    order = np.argsort(wanted)
-    wanted, places = wanted[order], np.full(len(order), -1)
+    places, (order,) = np.full(len(wanted), -1), (wanted >= 0).nonzero()
+    order = order[np.argsort(wanted[order])]
+    wanted = wanted[order]
     if len(keys):
         found = np.searchsorted(keys, wanted)
         places[order] = np.where(keys.take(found, mode="clip") == wanted, found, -1)

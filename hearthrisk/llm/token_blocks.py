@@ -18,12 +18,14 @@ from hearthrisk.llm.arrays import bounded_slices, run_starts, words_of
 from hearthrisk.llm.corpus import commonest, limit_arrow_batches, text_or_empty
 from hearthrisk.llm.ngram_arrays import pack, unpack
 from hearthrisk.llm.scratch import Keep
+from hearthrisk.operators.running import running_totals
 
 END, UNKNOWN = 0, 1
 # The words with an id below this are broadcast.
 COMMON_IDS = 1 << 20
 
 _BATCHES_PER_TALLY = 4
+_BYTES_PER_ROW = 16
 # As in monotonically_increasing_id.
 _IDS_PER_TASK = 1 << 33
 _BLOCKS = (
@@ -45,14 +47,13 @@ def build_vocabulary(docs: DataFrame, keep: Keep) -> DataFrame:
     counts = counts.repartition("word").groupBy("word").agg(F.sum("count").alias("count"))
     counts = keep(counts.withColumns({"task": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}))
     is_common = commonest(counts, "word", "count", COMMON_IDS - UNKNOWN - 1)
-    common = counts.where(is_common).select("word", "count").toArrow()
-    common = common.sort_by([("count", "descending"), ("word", "ascending")])["word"]
-    common = pa.table({"word": common, "word_id": UNKNOWN + 1 + np.arange(len(common))})
+    common = counts.where(is_common).select("word", "count", F.lit(1).cast("bigint").alias("words"))
+    common = running_totals(common, [], [F.desc("count"), "word"], ["words"])
     # The other words take their task's row numbers, interleaved, so that these ids are dense too.
     stride = (counts.agg(F.max("task")).first()[0] or 0) + 1
     rare_id = COMMON_IDS + (F.col("serial") - F.col("task") * _IDS_PER_TASK) * stride + F.col("task")
     rare = counts.where(~is_common).select("word", rare_id.alias("word_id"))
-    return rare.union(docs.sparkSession.createDataFrame(common))
+    return rare.union(common.select("word", UNKNOWN + F.col("running_words")))
 
 
 def encode_blocks(
@@ -104,7 +105,8 @@ def _regrouped(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Rec
     waiting = []
     for batch in batches:
         rows = pa.concat_batches([*waiting, batch])
-        parts = [rows[part] for part in bounded_slices(pc.binary_length(rows["text"]).to_numpy() + 1, limit)]
+        sizes = pc.binary_length(rows["text"]).to_numpy() + _BYTES_PER_ROW
+        parts = [rows[part] for part in bounded_slices(sizes, limit)]
         yield from parts[:-1]
         waiting = parts[-1:]
     yield from waiting
