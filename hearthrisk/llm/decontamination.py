@@ -1,6 +1,7 @@
 """Finding and removing documents that hold a benchmark's test items, also with small edits."""
 
 import math
+import re
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -16,6 +17,7 @@ from hearthrisk.llm.scratch import attach
 from hearthrisk.sources.storage import checkpoint
 
 _MATCHES = "key binary, item_id bigint, distance int"
+_STRETCH_OF_WHOLE_WORDS = re.compile(r"\S.{0,65535}\S*", re.DOTALL)
 
 
 @dataclass(frozen=True)
@@ -67,7 +69,9 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 
 
 def normalize(text: str) -> str:
-    return " ".join(unicodedata.normalize("NFKC", text).casefold().split())
+    """A long text is split into words a stretch at a time, since a list of them takes ten times its memory."""
+    stretches = _STRETCH_OF_WHOLE_WORDS.finditer(unicodedata.normalize("NFKC", text))
+    return " ".join(" ".join(stretch[0].casefold().split()) for stretch in stretches)
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:

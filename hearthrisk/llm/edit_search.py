@@ -95,7 +95,7 @@ def least_distance(item: str, text: str) -> int:
 
 def _likely_places(text: str, index: ItemIndex) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Exact hits whose stretch matches too: where each hit ends, its item, and where that item would start."""
-    codes = (np.frombuffer(text.encode("utf-32-le"), np.uint32) % _FOLDED_ALPHABET).astype(np.uint8)
+    codes = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint8) % _FOLDED_ALPHABET
     for hits, uses in _piece_hits(text, index):
         numbers, places = index.uses[uses].T
         stretches, rows = index.stretches[numbers], numbers * _FOLDED_ALPHABET

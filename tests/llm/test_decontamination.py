@@ -32,6 +32,10 @@ def benchmark_of(spark, items):
     return spark.createDataFrame(items, "item_id bigint, text string")
 
 
+def test_a_long_text_is_normalized_as_a_short_one():
+    assert normalize("\n Stra\u00dfe\u00a0\t\ufb01n " * 20_000 + " " * 70_000) == " ".join(["strasse fin"] * 20_000)
+
+
 def test_the_bit_parallel_distance_equals_the_table():
     draw = random.Random(0)
     for _ in range(300):
@@ -54,7 +58,7 @@ def test_the_search_finds_exactly_what_the_table_finds(error_rate):
 
 
 @pytest.mark.parametrize("block_chars", [10**6, 200])
-def test_leaks_among_awkward_rows(spark, block_chars):
+def test_leaks_among_awkward_rows(spark, low_limits, block_chars):
     first, second = prose(100, 40), prose(101, 30)
     items = [(1, first), (2, second), (3, second), (4, None), (5, ""), (6, "one"), (None, prose(102, 30))]
     leaks = [
@@ -63,7 +67,7 @@ def test_leaks_among_awkward_rows(spark, block_chars):
         (51, second, True, [2], 0),
         (None, prose(102, 30), True, [], 0),
     ]
-    clean = [*awkward_rows(), (102, first[: len(first) // 2])]
+    clean = [*awkward_rows(), (102, first[: len(first) // 2]), *[(103, "a hot row")] * 30]
     docs = documents(spark, [*clean, *(leak[:2] for leak in leaks)])
     benchmark, matching = benchmark_of(spark, items), Matching(block_chars=block_chars)
     expected = [(doc_id, False, [], None) for doc_id, _ in clean] + [(leak[0], *leak[2:]) for leak in leaks]
