@@ -165,7 +165,8 @@ def _answer(requests: pa.Table, partition: pa.Table) -> pa.Table:
     def fetch(asked: np.ndarray) -> np.ndarray:
         return values.take(find(known, asked), axis=1)
 
-    parts = bounded_slices(pc.binary_length(requests["grams"]).to_numpy(), max(partition.nbytes, _REQUEST_BYTES_AT_ONCE))
+    sizes = pc.binary_length(requests["grams"]).to_numpy()
+    parts = bounded_slices(sizes, max(partition.nbytes, _REQUEST_BYTES_AT_ONCE))
     return pa.concat_tables(_replies(requests[part], fetch) for part in parts)
 
 
