@@ -31,8 +31,8 @@ ORDER = 3
 MAX_DISCOUNTED = 5
 # Trusted counts give up a trace too, or a history with only frequent successors would forbid all other words.
 TRUSTED_SHARE = 1 - 1e-4
-# As Katz proposes, an n-gram of three or more words that was seen once hands all its mass to the backoff.
-MIN_LONG_COUNT = 2
+# The least count at which an n-gram of three or more words is held. At 1 the model holds all of them.
+MIN_LONG_COUNT = 1
 # A task holds a block of this much text, or a partition of like size, in some thirty times as much memory.
 BLOCK_BYTES = 8 << 20
 # The blocks are scored in so many waves, so that only one wave's lookups take up disk at a time.
@@ -84,7 +84,8 @@ def fit_katz(
     """Count all n-grams of all texts, and store the model in the new folder ``path`` or in the shared folder.
 
     A null or wordless text is just its end, and repeated rows each count. With no rows at all, the only word is the
-    unseen one. A ``min_long_count`` of 1 makes the model hold every n-gram.
+    unseen one. By default the model holds every n-gram; with a higher ``min_long_count``, rarer ones of three or
+    more words hand all their mass to the backoff, which makes the model smaller and changes its scores.
     """
     with workspace(docs.sparkSession, "token-blocks") as keep:
         return _fit(docs, F.lit(True), path, order, min_long_count, block_bytes, keep)[0]

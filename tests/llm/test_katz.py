@@ -78,19 +78,29 @@ def test_awkward_rows_score_as_by_the_definition(spark, monkeypatch, order, min_
     assert_same_rows(rows_of(scores), list(plain_scores(training, rows, order, min_long_count)))
 
 
+def test_a_trigram_seen_once_keeps_its_discounted_count(spark):
+    rows = [(1, "a b c"), (2, "d b e"), (3, "a b e")]
+    model, scores = katz.fit_and_score(documents(spark, rows), F.col("doc_id") < 3)
+    trigrams = [unpack(partition["values"])[0] for partition in model.ngrams.where("n = 3").collect()]
+    assert list(np.concatenate(trigrams)) == [1] * 6
+    # Each n-gram keeps half its count, and only the start of a text has two successors.
+    score = {row.doc_id: row.score for row in scores.collect()}
+    assert score[1] == pytest.approx(math.log10(0.25 * 0.5**3)) and score[3] < score[1]
+
+
 def test_parcels_that_pass_through_two_relays_give_the_same_scores(spark, monkeypatch):
     monkeypatch.setattr(ngram_tables, "MAX_PARCELS", 3)
     rows = [(seed, prose(seed, 300)) for seed in range(30)]
     model, scores = katz.fit_and_score(documents(spark, rows), F.col("doc_id") < 7, block_bytes=1_500)
     assert ngram_tables.Route.to(model.summary.shards) == (12, 9, 3)
-    assert_same_rows(rows_of(scores), list(plain_scores(rows[:7], rows, 3, 2)))
+    assert_same_rows(rows_of(scores), list(plain_scores(rows[:7], rows, 3, 1)))
 
 
 def test_rows_that_are_not_for_training_teach_nothing(spark):
     rows = awkward_rows(3_000)
     _, scores = katz.fit_and_score(documents(spark, rows), F.col("doc_id") % 3 != 1, block_bytes=9_000)
     training = [(doc_id, text) for doc_id, text in rows if doc_id is not None and doc_id % 3 != 1]
-    assert_same_rows(rows_of(scores), list(plain_scores(training, rows, 3, 2)))
+    assert_same_rows(rows_of(scores), list(plain_scores(training, rows, 3, 1)))
 
 
 def test_probabilities_after_any_history_add_up_to_one(spark, tmp_path):
@@ -99,7 +109,7 @@ def test_probabilities_after_any_history_add_up_to_one(spark, tmp_path):
     model = katz.KatzModel.load(spark, str(tmp_path))
     vocabulary = sorted({word for _, text in training for word in words(text)})
     rows = list(enumerate(f"{history} {word}" for history in ("", "always", "? ?") for word in [*vocabulary, "?", ""]))
-    assert_same_rows(rows_of(katz.score_texts(documents(spark, rows), model)), list(plain_scores(training, rows, 3, 2)))
+    assert_same_rows(rows_of(katz.score_texts(documents(spark, rows), model)), list(plain_scores(training, rows, 3, 1)))
 
     table = {}
     for partition in model.ngrams.collect():
