@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hearthrisk.llm.corpus import document_key, limit_arrow_batches, text_or_empty, unused_name
 from hearthrisk.llm.edit_search import ItemIndex, find_items, index_items
+from hearthrisk.llm.phrase_search import find_phrases, index_phrases
 from hearthrisk.llm.scratch import attach
 from hearthrisk.sources.storage import checkpoint
 
@@ -25,9 +26,9 @@ class Matching:
     """When a document counts as holding an item.
 
     Both are compared in NFKC, case-folded and with single spaces. An item may differ from a part of the
-    document by ``error_rate`` edits per character, rounded down. Items shorter than ``min_chars`` occur
-    by chance and match nothing. The corpus is read once for every ``block_chars`` characters of distinct
-    items, which bounds the broadcast index and changes no result.
+    document by ``error_rate`` edits per character, rounded down. Items shorter than ``min_chars`` would
+    match that way by chance, so they must occur exactly and between word boundaries. The corpus is read once
+    for every ``block_chars`` characters of distinct items, which bounds the broadcast index and changes no result.
     """
 
     error_rate: float = 0.1
@@ -90,16 +91,22 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataF
 
 def _search(texts: DataFrame, block: list[Row], matching: Matching) -> DataFrame:
     spark = texts.sparkSession
-    items = [(row.item_id, text) for row in block if len(text := normalize(row.text)) >= matching.min_chars]
+    items = [(row.item_id, text) for row in block if (text := normalize(row.text))]
     if not items:
         return spark.createDataFrame([], _MATCHES)
-    ids, item_texts = zip(*items)
-    shared = spark.sparkContext.broadcast((ids, tuple(index_items(item_texts, matching.error_rate))))
+    ids, item_texts = zip(*sorted(items, key=lambda item: len(item[1]) < matching.min_chars))
+    n_long = sum(len(text) >= matching.min_chars for text in item_texts)
+    long_index = tuple(index_items(item_texts[:n_long], matching.error_rate)) if n_long else None
+    short_index = index_phrases(enumerate(item_texts[n_long:], n_long)) if n_long < len(items) else None
+    shared = spark.sparkContext.broadcast((ids, long_index, short_index))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        item_ids, index = shared.value[0], ItemIndex(*shared.value[1])
+        item_ids, long_items, short_items = shared.value
         for batch in batches:
-            found = find_items([normalize(text) for text in batch["text"].to_pylist()], index)
+            normalized = [normalize(text) for text in batch["text"].to_pylist()]
+            found = find_items(normalized, ItemIndex(*long_items)) if long_items else {}
+            if short_items:
+                found |= dict.fromkeys(find_phrases(normalized, short_items), 0)
             yield pa.record_batch(
                 {
                     "key": batch["key"].take(pa.array([owner for owner, _ in found], pa.int64())),

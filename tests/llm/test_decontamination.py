@@ -66,8 +66,10 @@ def test_leaks_among_awkward_rows(spark, low_limits, block_chars):
         (101, f"{first[:50]}#{first[52:]} {second[:-3]}".replace(" ", " \n "), True, [1, 2], 2),
         (51, second, True, [2], 0),
         (None, prose(102, 30), True, [], 0),
+        (3, "one", True, [6], 0),
     ]
     clean = [*awkward_rows(), (102, first[: len(first) // 2]), *[(103, "a hot row")] * 30]
+    clean.remove((3, "one"))
     docs = documents(spark, [*clean, *(leak[:2] for leak in leaks)])
     benchmark, matching = benchmark_of(spark, items), Matching(block_chars=block_chars)
     expected = [(doc_id, False, [], None) for doc_id, _ in clean] + [(leak[0], *leak[2:]) for leak in leaks]
@@ -76,6 +78,22 @@ def test_leaks_among_awkward_rows(spark, low_limits, block_chars):
     assert kept.columns == docs.columns and same_rows(kept.select("doc_id", "text"), clean)
 
 
+def test_short_items_match_exactly_at_word_boundaries(spark):
+    # The items and texts are made up for the test.
+    items = [(1, "Red fox"), (2, "red  FOX"), (3, "fox"), (4, "2+2="), (5, "赤い狐"), (6, "कम"), (7, " \n")]
+    leaks = [
+        (1, "red fox", True, [1, 2, 3], 0),
+        (2, 'Foxes? A "RED\n fox".', True, [1, 2, 3], 0),
+        (3, "a bored fox", True, [3], 0),
+        (4, "so 2+2=4", True, [4], 0),
+        (5, "あの赤い狐は速い", True, [5], 0),
+    ]
+    clean = [(6, "red foxes"), (7, "red fix"), (8, "12+2=14"), (9, "कमी"), (10, " "), (11, None)]
+    docs, benchmark = documents(spark, [*clean, *(leak[:2] for leak in leaks)]), benchmark_of(spark, items)
+    assert same_rows(find_leaks(docs, benchmark).where("contaminated"), [(leak[0], *leak[2:]) for leak in leaks])
+    assert same_rows(drop_leaks(docs, benchmark).select("doc_id", "text"), clean)
+
+
 def test_either_table_may_be_empty(spark):
     assert find_leaks(documents(spark, []), benchmark_of(spark, [(1, prose(1, 30))])).isEmpty()
     assert same_rows(find_leaks(documents(spark, [(1, "text")]), benchmark_of(spark, [])), [(1, False, [], None)])
