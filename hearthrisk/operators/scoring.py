@@ -1,7 +1,8 @@
 """Applying a saved model: prepare its inputs in the JVM, then walk its trees over Arrow batches."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,9 @@ from hearthrisk.sources.loan_files import ABSENT_FIELDS
 # Tasks carry these functions with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(tree_arrays)
 
+# Jobs that run side by side take turns, so that the session holds one packed model at a time.
+_PACKING = Lock()
+
 
 def with_features(loans: DataFrame, age_year: int = AGE_YEAR) -> DataFrame:
     """Add the numeric features whose source fields the loans have; gaps stay null."""
@@ -142,8 +146,15 @@ def explainability_report(explained: DataFrame, bundle: ModelBundle) -> dict:
 @lru_cache(maxsize=4)
 def _broadcast_trees(context: SparkContext, bundle: ModelBundle) -> Broadcast:
     """Send a model to the executors once, however many increments of a stream it scores."""
-    check_node_count(sum(len(tree["feature"]) for tree in bundle.trees))
-    return context.broadcast(tree_arrays.pack(bundle.trees))
+
+    def counted() -> Iterator[tree_arrays.Tree]:
+        nodes = 0
+        for tree in bundle.trees:
+            check_node_count(nodes := nodes + len(tree["feature"]))
+            yield tree
+
+    with _PACKING:
+        return context.broadcast(tree_arrays.pack(counted()))
 
 
 def _matrix_udf(function: Callable[[np.ndarray], np.ndarray], return_type: str) -> Callable[[Column], Column]:

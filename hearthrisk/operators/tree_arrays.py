@@ -6,7 +6,7 @@ be shipped with the tasks.
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import product
 
 import numpy as np
@@ -18,32 +18,30 @@ _BLOCK_ROWS = 2_048
 _BLOCK_TREES = 6
 
 
-def pack(trees: Sequence[Tree]) -> dict:
-    """All trees as flat arrays over their nodes, level by level.
+def pack(trees: Iterable[Tree]) -> dict:
+    """All trees as flat arrays over their nodes. Only one tree is needed at a time.
 
-    The roots come first, and a right child follows its left sibling. A leaf is its own left child
-    and sends everything there, so all walks can take the same number of steps.
+    Each tree's nodes follow its root level by level, and a right child follows its left sibling. A leaf
+    is its own left child and sends everything there, so all walks can take the same number of steps.
     """
-    sizes = [len(tree["feature"]) for tree in trees]
-    roots = np.cumsum([0, *sizes[:-1]])
-    nodes = {part: np.concatenate([tree[part] for tree in trees]) for part in trees[0]}
-    children = np.column_stack([nodes["left_child"], nodes["right_child"]]) + np.repeat(roots, sizes)[:, None]
-    is_split = nodes["feature"] >= 0
-    levels = [roots]
-    while (parents := levels[-1][is_split[levels[-1]]]).size:
-        levels.append(children[parents].ravel())
-
-    order = np.concatenate(levels)
-    is_split = is_split[order]
-    left_child = len(trees) + 2 * (np.cumsum(is_split) - 1)
-    return {
-        "trees": len(trees),
-        "depth": len(levels) - 1,
-        "feature": np.where(is_split, nodes["feature"][order], 0).astype(np.int16),
-        "threshold": np.where(is_split, nodes["threshold"][order], np.inf),
-        "left_child": np.where(is_split, left_child, np.arange(len(order))).astype(np.int32),
-        "value": nodes["node_value"][order],
-    }
+    parts, roots, depth = {"feature": [], "threshold": [], "left_child": [], "value": []}, [0], 0
+    for tree in trees:
+        children, is_split = np.column_stack([tree["left_child"], tree["right_child"]]), tree["feature"] >= 0
+        levels = [np.arange(1)]
+        while (parents := levels[-1][is_split[levels[-1]]]).size:
+            levels.append(children[parents].ravel())
+
+        order = np.concatenate(levels)
+        is_split = is_split[order]
+        left_child = roots[-1] + np.where(is_split, 2 * np.cumsum(is_split) - 1, np.arange(len(order)))
+        parts["feature"].append(np.where(is_split, tree["feature"][order], 0).astype(np.int16))
+        parts["threshold"].append(np.where(is_split, tree["threshold"][order], np.inf))
+        parts["left_child"].append(left_child.astype(np.int32))
+        parts["value"].append(tree["node_value"][order])
+        roots.append(roots[-1] + len(order))
+        depth = max(depth, len(levels) - 1)
+    nodes = {name: np.concatenate(parts.pop(name)) for name in list(parts)}
+    return {"roots": np.array(roots[:-1]), "depth": depth, **nodes}
 
 
 def running_leaf_sums(packed: Mapping, inputs: np.ndarray) -> np.ndarray:
@@ -51,7 +49,7 @@ def running_leaf_sums(packed: Mapping, inputs: np.ndarray) -> np.ndarray:
 
     The leaves are added in tree order, so a row's result does not depend on its neighbours.
     """
-    roots = np.arange(packed["trees"])
+    roots = packed["roots"]
     leaves = np.empty((len(roots), len(inputs)))
     for tree, row in product(range(0, len(roots), _BLOCK_TREES), range(0, len(inputs), _BLOCK_ROWS)):
         trees, rows = slice(tree, tree + _BLOCK_TREES), slice(row, row + _BLOCK_ROWS)
@@ -66,7 +64,7 @@ def running_leaf_sums(packed: Mapping, inputs: np.ndarray) -> np.ndarray:
 
 def _leaf_boxes(packed: Mapping) -> Iterator[tuple[float, dict[int, tuple[float, float]]]]:
     """Each leaf's value, and the interval (low, high] that it asks of each feature on its path."""
-    pending = [(root, {}) for root in reversed(range(packed["trees"]))]
+    pending = [(root, {}) for root in reversed(packed["roots"].tolist())]
     while pending:
         node, box = pending.pop()
         feature, threshold, left = (packed[part][node].item() for part in ("feature", "threshold", "left_child"))

@@ -1,13 +1,15 @@
 """Saved models: the trees together with the scaler, encoders and feature order they expect."""
 
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from hearthrisk.sources import sinks, storage
+from hearthrisk.sources import storage
 from hearthrisk.sources.registry import ModelRegistry
 from hearthrisk.sources.schemas import INT, struct_of
 from hearthrisk.sources.tables import MODEL_BUNDLES, TREE
@@ -18,6 +20,8 @@ MODEL_NAMES = (FOREST, BOOSTED)
 ENCODED_SUFFIX = "_encoded"
 # A model's size follows from its settings, not from the data: 200 full trees of depth 15 have 13 million nodes.
 MAX_MODEL_NODES = 20_000_000
+# Fetching or saving nodes takes several copies of them, so a larger model goes a few trees at a time.
+NODES_AT_ONCE = 500_000
 
 _STORED_TREE = struct_of(tree_no=INT, **{part.name: part.dataType for part in TREE})
 
@@ -47,7 +51,7 @@ class ModelBundle:
 
     name: str
     inputs: tuple[ModelInput, ...]
-    trees: list[dict[str, np.ndarray]] = field(repr=False)
+    trees: Sequence[dict[str, np.ndarray]] = field(repr=False)
     settings: dict = field(default_factory=dict)
     importances: tuple[float, ...] = ()
     fills: dict = field(default_factory=dict)
@@ -57,6 +61,34 @@ class ModelBundle:
         return {item.column: item.classes for item in self.inputs if item.classes}
 
 
+@dataclass(frozen=True, eq=False)
+class _StoredTrees(Sequence):
+    """Trees that stay in their table and pass through the session's memory only while they are iterated."""
+
+    sizes: Sequence[int]
+    fetch: Callable[[range], Iterable[dict]]
+
+    def __len__(self) -> int:
+        return len(self.sizes)
+
+    def __getitem__(self, index: int | slice):
+        at = range(len(self))[index]
+        return [self[number] for number in at] if isinstance(at, range) else next(iter(self.fetch(range(at, at + 1))))
+
+    def __iter__(self) -> Iterator[dict]:
+        starts = np.flatnonzero(np.diff(np.cumsum(self.sizes) // NODES_AT_ONCE)) + 1
+        for start, stop in pairwise([0, *starts.tolist(), len(self)]):
+            yield from self.fetch(range(start, stop))
+            pa.default_memory_pool().release_unused()
+
+
+def stored_trees(sizes: Sequence[int], fetch: Callable[[range], Iterable[dict]]) -> Sequence[dict]:
+    """Trees with so many nodes each, which ``fetch`` gives by their numbers. Only a small model is kept in memory."""
+    check_node_count(sum(sizes))
+    trees = _StoredTrees(sizes, fetch)
+    return trees if sum(sizes) > NODES_AT_ONCE else list(trees)
+
+
 def check_node_count(nodes: int) -> None:
     """Refuse a model that is too large, before it is fetched or broadcast."""
     if nodes > MAX_MODEL_NODES:
@@ -69,10 +101,8 @@ def save_bundle(spark: SparkSession, bundle: ModelBundle, model_path: str) -> st
     A save counts only once it is marked complete, so an interrupted one leaves the model before it in force.
     """
     folder = f"{model_path}/save={max(_save_numbers(spark, model_path, ''), default=0) + 1}"
-    # Each tree is a batch of its own, since a whole forest can be too large to send to one task.
-    numbered = ({"tree_no": number, **tree} for number, tree in enumerate(bundle.trees))
-    trees = pa.Table.from_batches(pa.RecordBatch.from_pylist([tree]).select(_STORED_TREE.names) for tree in numbered)
-    sinks.write(spark.createDataFrame(trees, _STORED_TREE), folder, "trees")
+    for trees in _tree_tables(bundle.trees):
+        spark.createDataFrame(trees, _STORED_TREE).write.parquet(f"{folder}/trees", mode="append")
     documents = {
         "feature_order": [item.name for item in bundle.inputs],
         "scaler": {item.name: {"mean": item.mean, "scale": item.scale} for item in bundle.inputs},
@@ -138,10 +168,25 @@ def _load_folder(spark: SparkSession, model_path: str) -> ModelBundle:
     )
     inputs = tuple(ModelInput(name, **scaler[name], classes=tuple(encoders.get(name, ()))) for name in order)
     stored = spark.read.schema(_STORED_TREE).parquet(f"{model_path}/trees")
-    check_node_count(stored.agg(F.sum(F.size("feature"))).first()[0])
-    trees = _tree_arrays(stored.toArrow().sort_by("tree_no").to_struct_array())
+
+    def fetch(numbers: range) -> list[dict[str, np.ndarray]]:
+        table = stored.where(F.col("tree_no").between(numbers[0], numbers[-1])).toArrow()
+        return _tree_arrays(table.sort_by("tree_no").to_struct_array())
+
+    trees = stored_trees([size for _, size in sorted(stored.select("tree_no", F.size("feature")).collect())], fetch)
     return ModelBundle(model["model_name"], inputs, trees, model["settings"], tuple(model["importances"]), fills)
 
 
+def _tree_tables(trees: Sequence[dict[str, np.ndarray]]) -> Iterator[pa.Table]:
+    """Each tree is a batch of its own, since a whole forest can be too large to send to one task."""
+    batches, nodes = [], 0
+    for number, tree in enumerate(trees):
+        batches.append(pa.RecordBatch.from_pylist([{"tree_no": number, **tree}]).select(_STORED_TREE.names))
+        nodes += len(tree["feature"])
+        if nodes >= NODES_AT_ONCE or number == len(trees) - 1:
+            yield pa.Table.from_batches(batches)
+            batches, nodes = [], 0
+
+
 def _tree_arrays(trees: pa.StructArray) -> list[dict[str, np.ndarray]]:
     return [{part: tree[part].values.to_numpy() for part in TREE.names} for tree in trees]
