@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthrisk.llm.ngram_arrays import as_set, find, ngrams_in, pack, pack_set, unpack, unpack_set
-from hearthrisk.llm.ngram_tables import PARCELS, TABLE, Fetch, Route, add_up, gather, look_up, parcels, send
+from hearthrisk.llm.ngram_arrays import as_set, find, ngrams_in, pack, pack_set, shorter_forms, unpack, unpack_set
+from hearthrisk.llm.ngram_tables import PARCELS, TABLE, Fetch, Route, add_up, answers_to, gather, look_up, parcels, send
 from hearthrisk.llm.scratch import Keep, stored, workspace, write_table
 from hearthrisk.llm.token_blocks import END, build_vocabulary, encode_blocks, tokens_of
 from hearthrisk.sources.storage import read_document, scratch_folder, write_document
@@ -35,7 +35,7 @@ TRUSTED_SHARE = 1 - 1e-4
 MIN_LONG_COUNT = 1
 # A task holds a block of this much text, or a partition of like size, in some thirty times as much memory.
 BLOCK_BYTES = 8 << 20
-# The blocks are scored in so many waves, so that only one wave's lookups take up disk at a time.
+# Weights and scores are found in so many waves, so that only one wave's shuffles take up disk at a time.
 WAVES = 3
 
 _SCORES = "row_id bigint, doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
@@ -150,7 +150,7 @@ def _fit(
     with workspace(spark, "ngram-counts") as keep_counts:
         counts = keep_counts(_count_ngrams(blocks, order, shards, min_long_count))
         summary = _summarise(counts, order, shards, n_tokens)
-        write_table(_with_backoff_weights(counts.drop("counts_of_counts"), summary), f"{path}/ngrams")
+        _write_with_backoff_weights(counts.drop("counts_of_counts"), summary, f"{path}/ngrams")
     write_document(spark, f"{path}/summary.json", asdict(summary))
     return KatzModel.load(spark, path), blocks
 
@@ -159,7 +159,10 @@ def _score(blocks: DataFrame, model: KatzModel, block_bytes: int) -> DataFrame:
     summary = model.summary
 
     def ask(block: pa.StructScalar) -> Iterator[np.ndarray]:
-        return (grams for grams, _ in ngrams_in(tokens_of(block), summary.order))
+        return (grams for grams, _ in ngrams_in(tokens_of(block), shorter))
+
+    def ask_longest(block: pa.StructScalar) -> Iterator[np.ndarray]:
+        return (grams for grams, _ in ngrams_in(tokens_of(block), summary.order) if len(grams) > shorter)
 
     def use(block: pa.StructScalar, fetch: Fetch) -> pa.Table:
         return _score_block(block, fetch, summary)
@@ -167,9 +170,15 @@ def _score(blocks: DataFrame, model: KatzModel, block_bytes: int) -> DataFrame:
     size = _partitions_for(blocks.agg(F.sum("n_tokens")).first()[0] or 0, block_bytes)
     waves = min(WAVES, size)
     route, replicas, parts = Route.to(summary.shards), math.ceil(size / waves / summary.shards), []
+    # The longest n-grams are half the table but have small answers, so they are looked up ahead of the others.
+    shorter = summary.order - 1 if waves > 1 and summary.order > 1 else summary.order
+    table, longest = model.ngrams.where(F.col("n") <= shorter), model.ngrams.where(F.col("n") > shorter)
     for wave in range(waves):
-        chosen = blocks.where(F.pmod(F.xxhash64("source"), waves) == wave)
-        parts.append(stored(look_up(chosen, model.ngrams, route, ask, use, _SCORES, replicas), "scores"))
+        chosen, answered = blocks.where(F.pmod(F.xxhash64("source"), waves) == wave), None
+        with workspace(blocks.sparkSession, "ngram-answers") as keep:
+            if shorter < summary.order:
+                answered = keep(answers_to(chosen, longest, route, ask_longest, replicas))
+            parts.append(stored(look_up(chosen, table, route, ask, use, _SCORES, replicas, answered), "scores"))
     sums = (F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score", "score"))
     return reduce(DataFrame.union, parts).groupBy("row_id", "doc_id").agg(*sums).drop("row_id")
 
@@ -198,7 +207,9 @@ def _count_ngrams(blocks: DataFrame, order: int, shards: int, min_long_count: in
         grams, (counts,) = add_up(received, np.int64) if len(received) else np.split(np.zeros((n + 1, 0), int), [n])
         tally = np.bincount(np.minimum(counts, MAX_DISCOUNTED + 2), minlength=MAX_DISCOUNTED + 3)
         held = counts >= (min_long_count if n > 2 else 1)
-        packed = {"grams": [pack_set(grams.compress(held, axis=1))], "values": [pack([counts[held]])]}
+        # The longest n-grams are no one's history, so their log weights are known.
+        values = [counts[held], np.zeros(held.sum())] if n == order else [counts[held]]
+        packed = {"grams": [pack_set(grams.compress(held, axis=1))], "values": [pack(values)]}
         return pa.table({"n": key["n"], "shard": key["shard"], **packed, "counts_of_counts": [tally]})
 
     keys = blocks.sparkSession.range(order * shards).selectExpr(f"id % {order} + 1 as n", f"id div {order} as shard")
@@ -218,40 +229,55 @@ def _summarise(counts: DataFrame, order: int, shards: int, n_tokens: int) -> Sum
     return Summary(shards, n_tokens, sum(words), discounts, n_unseen, unseen_mass / n_unseen)
 
 
-def _with_backoff_weights(counts: DataFrame, summary: Summary) -> DataFrame:
-    """Each n-gram looks up its shorter form, and sends both its terms of the backoff weight to its history."""
-    route = Route.to(summary.shards)
+def _write_with_backoff_weights(counts: DataFrame, summary: Summary, path: str) -> None:
+    """Each n-gram looks up its shorter form, and sends the discounted counts of both to its history.
+
+    The history divides their sums by its own count and by that of its own shorter form.
+    """
+    route, order, waves = Route.to(summary.shards), summary.order, min(WAVES, summary.shards)
 
     def ask(partition: pa.StructScalar) -> list[np.ndarray]:
         grams = unpack_set(partition["grams"].as_py())
-        return [as_set(part)[0] for part in (grams[:-1], grams[1:-1]) if part.size]
+        return [shorter_forms(grams)[0]] if grams.size else []
 
     def use(partition: pa.StructScalar, fetch: Fetch) -> pa.Table:
-        def counts_of(part: np.ndarray) -> np.ndarray:
-            if not part.size:
-                return np.full(part.shape[1], summary.n_tokens)
-            distinct, columns = as_set(part)
-            return fetch(distinct)[0][columns]
-
-        grams, (own_counts,) = unpack_set(partition["grams"].as_py()), unpack(partition["values"].as_py())
-        kept = summary.discounted(len(grams), own_counts)
-        shorter = summary.discounted(len(grams) - 1, counts_of(grams[:-1])) / counts_of(grams[1:-1])
+        source, grams = partition["source"].as_py(), unpack_set(partition["grams"].as_py())
+        (n, shard), own_counts = divmod(source, summary.shards), unpack(partition["values"].as_py())[0]
+        distinct, columns = shorter_forms(grams)
+        shorter_counts = fetch(distinct)[0][columns] if grams.size else own_counts
         histories, columns = as_set(grams[1:])
-        sums = [np.bincount(columns, kept), np.bincount(columns, shorter)]
-        return parcels(partition["source"].as_py(), histories, sums, route)
-
-    def weigh(partition: pa.Table, received: pa.Table) -> pa.Table:
+        discounted = summary.discounted(n, own_counts), summary.discounted(n - 1, shorter_counts)
+        sent = parcels(source, histories, [np.bincount(columns, terms) for terms in discounted], route)
+        # A parcel without n-grams is a partition's note to itself.
+        notes = [{"n": n, "shard": shard, "values": pack([shorter_counts])}] if n < order else []
+        return pa.concat_tables([sent, pa.Table.from_pylist(notes, sent.schema)])
+
+    def weigh(own: pa.Table, received: pa.Table) -> pa.Table:
+        partition, note = own.filter(own["grams"].is_valid()), own.filter(own["grams"].is_null())
         (own_counts,) = unpack(partition["values"][0].as_py())
         log_weights = np.zeros(len(own_counts))
         if len(received):
             histories, (kept, shorter) = add_up(received, np.float64)
             places = find(unpack_set(partition["grams"][0].as_py()), histories)
-            log_weights[places] = np.log10((1 - kept / own_counts[places]) / (1 - shorter))
+            totals = unpack(note["values"][0].as_py())[0][places] if len(note) else summary.n_tokens
+            log_weights[places] = np.log10((1 - kept / own_counts[places]) / (1 - shorter / totals))
         return partition.drop_columns("values").append_column("values", [[pack([own_counts, log_weights])]])
 
-    sources = counts.where("n > 1").selectExpr(f"n * {summary.shards} + shard as source", "grams", "values")
-    terms = look_up(sources, counts.where(F.col("n") < summary.order), route, ask, use, PARCELS)
-    return counts.groupBy("n", "shard").cogroup(gather(terms, route, np.float64)).applyInArrow(weigh, TABLE)
+    table, mode = counts.where(F.col("n") < order), "error"
+    with workspace(counts.sparkSession, "backoff-terms") as keep:
+        parts = []
+        for wave in range(waves if order > 1 else 0):
+            chosen = counts.where(f"n > 1 and shard % {waves} = {wave}")
+            sources = chosen.selectExpr(f"n * {summary.shards} + shard as source", "grams", "values")
+            parts.append(keep(look_up(sources, table, route, ask, use, PARCELS)))
+        for wave in range(len(parts)):
+            sent = reduce(DataFrame.union, parts)
+            own = table.union(sent.where("grams is null").drop("source"))
+            own = own.where(f"shard div {route.width} % {waves} = {wave}").groupBy("n", "shard")
+            terms = gather(sent.where(f"grams is not null and shard % {waves} = {wave}"), route, np.float64)
+            write_table(own.cogroup(terms).applyInArrow(weigh, TABLE), path, mode)
+            mode = "append"
+    write_table(counts.where(F.col("n") == order), path, mode)
 
 
 def _score_block(block: pa.StructScalar, fetch: Fetch, summary: Summary) -> pa.Table:

@@ -33,6 +33,12 @@ def as_set(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return distinct, columns
 
 
+def shorter_forms(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`as_set` of ``grams[:-1]`` for a set, in which they are in order already."""
+    starts = np.logical_or.reduce([run_starts(words) for words in grams[:-1]])
+    return grams[:-1].compress(starts, axis=1), np.cumsum(starts) - 1
+
+
 def find(known: np.ndarray, asked: np.ndarray) -> np.ndarray:
     """The column of each asked n-gram in the set ``known``, or -1.
 
@@ -63,14 +69,16 @@ def by_shard(grams: np.ndarray, shards: int, width: int) -> dict[int, np.ndarray
 
 
 def pack(rows: Sequence[np.ndarray]) -> bytes:
-    """Compress equally long rows of 64-bit numbers. Each byte position is coded alone, as each has its own spread."""
-    rows = [np.ascontiguousarray(row).view("<u8") for row in rows]
-    widths = [max(int(row.max(initial=0)).bit_length() + 7, 8) // 8 for row in rows]
-    stream = zstandard.ZstdCompressor(level=1).compressobj(size=sum(widths) * len(rows[0]))
+    """Compress equally long rows of 64-bit numbers. Each byte position is coded alone, as each has its own spread.
+
+    The bytes of doubles look random although the values repeat, so those stay whole, which width 0 stands for.
+    """
+    widths = [_width(row) for row in rows]
+    stream = zstandard.ZstdCompressor(level=1).compressobj(size=sum(width or 8 for width in widths) * len(rows[0]))
     parts = [bytes([len(widths), *widths])]
     for row, width in zip(rows, widths):
-        for position in range(width):
-            plane = row.view(np.uint8)[position::8].copy()
+        data = np.ascontiguousarray(row).view(np.uint8)
+        for plane in [data[position::8].copy() for position in range(width)] or [data]:
             parts += [stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
     return b"".join([*parts, stream.flush()])
 
@@ -78,12 +86,12 @@ def pack(rows: Sequence[np.ndarray]) -> bytes:
 def unpack(data: bytes) -> np.ndarray:
     """The rows of :func:`pack` as 64-bit integers; rows of doubles are to be viewed as such."""
     widths = data[1 : 1 + data[0]]
-    planes = np.frombuffer(zstandard.decompress(data[1 + data[0] :]), np.uint8)
-    length = len(planes) // sum(widths)
-    rows, remaining = np.zeros((len(widths), length), "<i8"), iter(planes.reshape(sum(widths), length))
-    for row, width in zip(rows, widths):
-        for position in range(width):
-            row.view(np.uint8)[position::8] = next(remaining)
+    remaining = np.frombuffer(zstandard.decompress(data[1 + data[0] :]), np.uint8)
+    length = len(remaining) // sum(width or 8 for width in widths)
+    rows = np.zeros((len(widths), length), "<i8")
+    for row, width in zip(rows.view(np.uint8), widths):
+        for plane in [row[position::8] for position in range(width)] or [row]:
+            plane[:], remaining = remaining[: len(plane)], remaining[len(plane) :]
     return rows
 
 
@@ -100,6 +108,11 @@ def unpack_set(data: bytes) -> np.ndarray:
     return grams
 
 
+def _width(row: np.ndarray) -> int:
+    highest = int(np.ascontiguousarray(row).view("<u8").max(initial=0))
+    return 0 if highest >> 56 else max(highest.bit_length() + 7, 8) // 8
+
+
 def _with_earlier_word(grams: np.ndarray, columns: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """:func:`as_set` of the n-grams that each of ``words`` makes with the one in its column of the set ``grams``."""
     bits = int(words.max(initial=0)).bit_length()

@@ -109,23 +109,38 @@ def look_up(
     use: Callable[[pa.StructScalar, Fetch], pa.Table],
     schema: str,
     replicas: int = 1,
+    answered: DataFrame | None = None,
 ) -> DataFrame:
     """What ``use`` makes of each row of ``sources`` and the table's values for the sets that ``ask`` gives for it.
 
     Rows are unique in ``source`` and ask for at most one set of each length. Each partition is served by
-    ``replicas`` tasks, so that a small table can answer a large corpus.
+    ``replicas`` tasks, so that a small table can answer a large corpus. Sets of other lengths may be ``answered``
+    already, by :func:`answers_to`, so that the whole table need not be shuffled at once.
     """
 
-    def request(source: pa.StructScalar) -> Iterator[pa.Table]:
-        return (parcels(source["source"].as_py(), grams, [], route) for grams in ask(source))
-
     def finish(source: pa.Table, answers: pa.Table) -> pa.Table:
         return use(source.to_struct_array()[0], partial(_values_from, answers, route))
 
-    answers = _answers(send(sources, request), table, route, replicas)
+    answers = answers_to(sources, table, route, ask, replicas)
+    answers = answers if answered is None else answers.union(answered)
     return sources.groupBy("source").cogroup(answers.groupBy("source")).applyInArrow(finish, schema)
 
 
+def answers_to(
+    sources: DataFrame,
+    table: DataFrame,
+    route: Route,
+    ask: Callable[[pa.StructScalar], Iterable[np.ndarray]],
+    replicas: int = 1,
+) -> DataFrame:
+    """Parcels of the table's values for the sets that ``ask`` gives for each row of ``sources``."""
+
+    def request(source: pa.StructScalar) -> Iterator[pa.Table]:
+        return (parcels(source["source"].as_py(), grams, [], route) for grams in ask(source))
+
+    return _answers(send(sources, request), table, route, replicas)
+
+
 def _answers(requests: DataFrame, table: DataFrame, route: Route, replicas: int) -> DataFrame:
     """A parcel of values for each parcel of requests. Answers come back through the relays that asked for them."""
     if route.width == 1:

@@ -96,6 +96,26 @@ def test_parcels_that_pass_through_two_relays_give_the_same_scores(spark, monkey
     assert_same_rows(rows_of(scores), list(plain_scores(rows[:7], rows, 3, 1)))
 
 
+def test_repeated_doubles_are_packed_whole():
+    values = np.random.default_rng(0).choice(np.log10(np.arange(2, 300)), 20_000)
+    packed = pack([values, np.arange(len(values)) % 2])
+    assert (unpack(packed)[0].view(float) == values).all()
+    assert len(packed) < 3.5 * len(values)
+
+
+def test_the_weights_are_written_a_few_partitions_at_a_time(spark, tmp_path, monkeypatch):
+    write, sizes = katz.write_table, [0]
+
+    def counted(rows, path, *mode):
+        table = write(rows, path, *mode)
+        sizes.extend([table.count()] if path.endswith("ngrams") else [])
+        return table
+
+    monkeypatch.setattr(katz, "write_table", counted)
+    model = katz.fit_katz(documents(spark, [(1, prose(1, 900))]), str(tmp_path), block_bytes=1_500)
+    assert sizes[-1] == 3 * model.summary.shards and max(np.diff(sizes)) <= sizes[-1] / 2
+
+
 def test_rows_that_are_not_for_training_teach_nothing(spark):
     rows = awkward_rows(3_000)
     _, scores = katz.fit_and_score(documents(spark, rows), F.col("doc_id") % 3 != 1, block_bytes=9_000)
