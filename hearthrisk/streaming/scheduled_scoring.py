@@ -3,7 +3,8 @@
 The stream remembers which files it has seen. Their contents are read as one-off scoring reads them.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 from pathlib import PurePosixPath
 
@@ -28,6 +29,8 @@ from hearthrisk.streaming.runner import CATCH_UP, for_each_increment
 
 FORMATS = ("csv", "parquet")
 FILES_PER_INCREMENT = 10_000
+# Spark would count each file as 4 MB at least, and so start a task for every few small files in every pass.
+FILE_OPEN_BYTES = 64 << 10
 FILE_SCORES_SCHEMA = struct_of(file_format=TEXT, source=TEXT, row_no=BIGINT, status=TEXT, **PREDICTION_FIELDS)
 
 
@@ -77,7 +80,8 @@ def run_inbox_scoring(
     """
     files = _new_files(spark, input_path, maxFilesPerTrigger=FILES_PER_INCREMENT)
     load = partial(load_bundle, spark, model_path, model_name)
-    _take_up(files, output_path, output_prefix, load, partial(_score_files, spark))
+    with _many_files_per_task(spark):
+        _take_up(files, output_path, output_prefix, load, partial(_score_files, spark))
     return sinks.read_complete(spark, f"{output_path}/runs/*/increment=*/predictions", FILE_SCORES_SCHEMA)
 
 
@@ -86,6 +90,23 @@ def scored_so_far(spark: SparkSession, output_path: str) -> DataFrame:
     return sinks.read_complete(spark, f"{output_path}/runs/*/increment=*/scores", SCORES_SCHEMA)
 
 
+@contextmanager
+def _many_files_per_task(spark: SparkSession) -> Iterator[None]:
+    """Let the tasks that list and read files follow the cores and the bytes, unless the session has set that."""
+    settings = {
+        "spark.sql.files.openCostInBytes": FILE_OPEN_BYTES,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+    }
+    open_settings = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in open_settings:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in open_settings:
+            spark.conf.unset(name)
+
+
 def _new_files(spark: SparkSession, input_path: str, **options: int) -> DataFrame:
     reader = spark.readStream.schema("path string, modificationTime timestamp, length bigint, content binary")
     return reader.format("binaryFile").options(**options).load(as_stream_source(spark, input_path)).select("path")
