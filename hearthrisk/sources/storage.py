@@ -64,6 +64,10 @@ def rolling_checkpoints(spark: SparkSession) -> Iterator[Callable[[RDD], None]]:
         drop_all_but(0)
 
 
+def hadoop_setting(spark: SparkSession, name: str) -> str | None:
+    return spark._jsc.hadoopConfiguration().get(name)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

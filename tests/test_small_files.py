@@ -1,5 +1,6 @@
 """An inbox of many small files does not take a task for every few of them."""
 
+from hearthrisk.sources import sinks
 from hearthrisk.streaming import scheduled_scoring
 
 
@@ -18,3 +19,13 @@ def test_small_files_share_their_tasks(spark, models_path, tmp_path, monkeypatch
     scheduled_scoring.run_inbox_scoring(session, str(inbox), f"{tmp_path}/output", models_path)
     assert len(tasks) == 1 and tasks[0] <= 2 * cores
     assert session.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
+def test_a_group_is_one_file_under_hadoops_default_file_system(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("fs.file.impl", "org.apache.hadoop.fs.LocalFileSystem")
+    session.conf.set("fs.file.impl.disable.cache", True)
+    monkeypatch.setattr(sinks, "hadoop_setting", lambda *_: None, raising=False)
+    for first in (0, 1):
+        sinks.write_reports(session.range(first, 3), str(tmp_path), key="id", folder="run")
+    assert sorted(file.parent.name for file in tmp_path.glob("run=*/*")) == ["run=0", "run=1", "run=2"]
