@@ -7,6 +7,7 @@ be shipped with the tasks.
 
 import math
 from collections.abc import Iterable, Iterator, Mapping
+from functools import partial
 from itertools import product
 
 import numpy as np
@@ -18,6 +19,9 @@ _BLOCK_ROWS = 2_048
 _BLOCK_TREES = 6
 _PACKED_TYPES = {"feature": np.int16, "threshold": np.float64, "left_child": np.int32, "value": np.float64}
 
+# Indexes here are always in range, and NumPy takes longer in the mode that reports others.
+_take = partial(np.ndarray.take, mode="wrap")
+
 
 def pack(trees: Iterable[Tree]) -> dict:
     """All trees as flat arrays over their nodes. Only one tree is needed at a time.
@@ -69,18 +73,24 @@ def running_leaf_sums(packed: Mapping, inputs: np.ndarray, start: np.ndarray | N
     return np.cumsum(leaves, axis=0, out=leaves).T
 
 
-def _leaf_boxes(packed: Mapping) -> Iterator[tuple[float, dict[int, tuple[float, float]]]]:
-    """Each leaf's value, and the interval (low, high] that it asks of each feature on its path."""
-    pending = [(root, {}) for root in reversed(packed["roots"].tolist())]
+def _reachable_leaves(packed: Mapping, columns: np.ndarray) -> Iterator[tuple[float, dict, np.ndarray]]:
+    """Each leaf's value, the interval (low, high] that it asks of each feature on its path, and its rows.
+
+    Those are the rows that reach it in some mix with the baseline. A row that drops out at a node is not tested below.
+    """
+    all_rows = np.arange(columns.shape[1])
+    pending = [(root, {}, all_rows) for root in reversed(packed["roots"].tolist())]
     while pending:
-        node, box = pending.pop()
-        feature, threshold, left = (packed[part][node].item() for part in ("feature", "threshold", "left_child"))
+        node, box, rows = pending.pop()
+        feature, threshold, left = (packed[part].item(node) for part in ("feature", "threshold", "left_child"))
         if left == node:
-            yield packed["value"][node].item(), box
+            yield packed["value"].item(node), box, rows
             continue
         low, high = box.get(feature, (-math.inf, math.inf))
-        pending.append((left, {**box, feature: (low, min(high, threshold))}))
-        pending.append((left + 1, {**box, feature: (max(low, threshold), high)}))
+        for child, side in ((left, (low, min(high, threshold))), (left + 1, (max(low, threshold), high))):
+            own = rows if _inside(0, *side) else rows.compress(_inside(_take(columns[feature], rows), *side))
+            if own.size:
+                pending.append((child, {**box, feature: side}, own))
 
 
 def shapley_values(packed: Mapping, inputs: np.ndarray) -> np.ndarray:
@@ -93,21 +103,17 @@ def shapley_values(packed: Mapping, inputs: np.ndarray) -> np.ndarray:
     """
     columns = np.ascontiguousarray(np.nan_to_num(inputs).T)
     values = np.zeros_like(columns)
-    for leaf_value, box in _leaf_boxes(packed):
+    for leaf_value, box, rows in _reachable_leaves(packed, columns):
         needed = [feature for feature, (low, high) in box.items() if not low < 0 <= high]
-        reachable = np.ones(len(inputs), dtype=bool)
-        for feature in needed:
-            reachable &= _inside(columns[feature], *box[feature])
-        rows = np.flatnonzero(reachable)
-        blocking = {f: ~_inside(columns[f].take(rows), *box[f]) for f in box if f not in needed}
-        n_blocking = sum(blocking.values(), np.zeros(len(rows), dtype=np.intp))
-        stakes = np.array([leaf_value / math.comb(len(needed) + b, b) for b in range(len(blocking) + 1)])
-        gain = (stakes / max(len(needed), 1)).take(n_blocking)
-        loss = (stakes / np.maximum(np.arange(len(stakes)), 1)).take(n_blocking)
+        blocking = {f: ~_inside(_take(columns[f], rows), *box[f]) for f in box if f not in needed}
+        n_blocking = sum(blocking.values(), np.zeros(len(rows), np.min_scalar_type(len(blocking)))).astype(np.intp)
+        stakes = [leaf_value / math.comb(len(needed) + b, b) for b in range(len(blocking) + 1)]
+        gain = _take(np.array([stake / max(len(needed), 1) for stake in stakes]), n_blocking)
+        loss = _take(np.array([stake / max(b, 1) for b, stake in enumerate(stakes)]), n_blocking)
         for feature in needed:
-            values[feature][rows] += gain
+            np.add.at(values[feature], rows, gain)
         for feature, blocks in blocking.items():
-            values[feature][rows] -= loss * blocks
+            np.subtract.at(values[feature], rows, loss * blocks)
     return values.T
 
 

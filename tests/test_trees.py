@@ -106,3 +106,21 @@ def test_feature_shifts_add_up_to_the_shift_of_the_scores(spark, portfolio_dir):
     shifts = [row["shift"] for row in rows_of(score_shift_attribution(spark, portfolio_dir))]
     assert len(shifts) == 21
     assert sum(shifts) == pytest.approx(np.mean([*after]) - np.mean([*before]))
+
+
+def test_leaves_that_no_row_can_reach_are_not_visited(monkeypatch):
+    nodes = np.arange(63)
+    tree = {
+        "feature": np.where(nodes < 31, np.log2(nodes + 1).astype(int), -1),
+        "threshold": np.ones(63),
+        "left_child": 2 * nodes + 1,
+        "right_child": 2 * nodes + 2,
+        "node_value": nodes / 7,
+    }
+    rows = np.zeros((100, FEATURES))
+    rows[0, 0] = 2
+    tested, inside = [], tree_arrays._inside
+    monkeypatch.setattr(tree_arrays, "_inside", lambda *given: tested.append(np.size(given[0])) or inside(*given))
+    found = tree_arrays.shapley_values(tree_arrays.pack([tree]), rows)
+    np.testing.assert_allclose(found[0], [shapley_value([tree], rows[0], feature) for feature in range(FEATURES)])
+    assert not found[1:].any() and sum(tested) < 3 * rows.size
