@@ -47,16 +47,19 @@ def column_moments(rows: DataFrame, *, sample: bool = False) -> DataFrame:
         *(f"if(`{name}` is null, null, 0d) as `{name}`" for name in texts),
     )
     figures = {"mean": F.avg, "std": F.stddev_samp if sample else F.stddev_pop, "min": F.min, "max": F.max}
-    is_number = F.col("column_name").isin(numbers)
+    is_number = F.col("position") < len(numbers)
+    # A column's position is far cheaper to group by than its name.
     moments = (
-        doubles.unpivot([], doubles.columns, "column_name", "value")
+        doubles.select(F.posexplode(F.array("*")).alias("position", "value"))
         .withColumn("value", finite("value"))
-        .groupBy("column_name")
+        .groupBy("position")
         .agg(
             F.count("value").alias("n_present"),
             F.count_if(F.isnull("value")).alias("n_missing"),
             *(F.when(is_number, figure("value")).alias(name) for name, figure in figures.items()),
         )
+        .withColumn("column_name", F.get(F.lit(doubles.columns), "position"))
+        .drop("position")
     )
     return for_every_column(moments, doubles.columns, counts=["n_present", "n_missing"])
 
