@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from hearthrisk.llm import bwt
 from hearthrisk.llm.corpus import document_key, limit_arrow_batches, text_bytes
+from hearthrisk.llm.passages import shared_spans
 from hearthrisk.llm.scratch import Keep, attach, stored, workspace
 from hearthrisk.llm.segments import Segment, Segmenter
 from hearthrisk.sources.storage import checkpoint
@@ -41,23 +42,40 @@ _MEMBER = pa.struct({"key": pa.binary(), "length": pa.int64(), "copies": pa.int6
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES, group_bytes: int = GROUP_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, window: int = WINDOW_BYTES, group_bytes: int = GROUP_BYTES, passage_words: int | None = None
+) -> DataFrame:
     """One row per input row: doc_id, n_bytes, spans (the maximal removed runs, end excluded) and kept, the rest.
 
     A byte of a text's UTF-8 is removed if it lies in a string of ``window`` bytes that also starts elsewhere in the
     input, be it in the same text and overlapping. All occurrences go, and no match crosses texts. A cut may fall
     inside a character, so ``kept`` is binary. Null texts are empty, long ones are read whole, a repeated row is a
     copy like any other, and null ids are kept. Further columns are ignored; an empty table gives an empty result.
+
+    A passage of many short words may not fill the window, and then stays. With ``passage_words``, a further column
+    ``passages`` tells where so many consecutive words also occur under another id or text, whatever ASCII white
+    space parts them. It holds maximal runs of word numbers of the input, from 0, and changes nothing that is removed.
     """
     if window < 1 or group_bytes < 1:
         raise ValueError("The window and the groups need at least one byte")
+    if passage_words is not None and passage_words < 1:
+        raise ValueError("A passage needs at least one word")
     limit_arrow_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), document_key().alias("key"), text_bytes().alias("text"))
     with workspace(docs.sparkSession, "repeats") as keep:
         covered = _covered_spans(texts.select("key", "text", F.lit(1).alias("copies")), window, group_bytes, keep)
-        covered = stored(covered.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans")), "spans")
+        marked = texts.join(_stored_by_text(covered, "spans"), "key", "left")
     schema = "doc_id bigint, n_bytes bigint, spans array<struct<start bigint, end bigint>>, kept binary"
-    return texts.join(covered, "key", "left").mapInArrow(_cut_out, schema)
+    if passage_words:
+        with workspace(docs.sparkSession, "shared-words") as keep:
+            shared = shared_spans(texts.select("key", "text"), passage_words, keep)
+            marked = marked.join(_stored_by_text(shared, "passages"), "key", "left")
+        schema += ", passages array<struct<start bigint, end bigint>>"
+    return marked.mapInArrow(_cut_out, schema)
+
+
+def _stored_by_text(spans: DataFrame, name: str) -> DataFrame:
+    return stored(spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias(name)), name)
 
 
 def _covered_spans(texts: DataFrame, window: int, group_bytes: int, keep: Keep) -> DataFrame:
@@ -160,14 +178,16 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = batch["text"].to_pylist()
         runs = [_maximal_runs(spans or []) for spans in batch["spans"].to_pylist()]
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "n_bytes": pa.array(map(len, texts), pa.int64()),
-                "spans": pa.array(runs, pa.list_(_SPAN)),
-                "kept": pa.array(map(_outside, texts, runs), pa.binary()),
-            }
-        )
+        columns = {
+            "doc_id": batch["doc_id"],
+            "n_bytes": pa.array(map(len, texts), pa.int64()),
+            "spans": pa.array(runs, pa.list_(_SPAN)),
+            "kept": pa.array(map(_outside, texts, runs), pa.binary()),
+        }
+        if "passages" in batch.column_names:
+            passages = [_maximal_runs(spans or []) for spans in batch["passages"].to_pylist()]
+            columns["passages"] = pa.array(passages, pa.list_(_SPAN))
+        yield pa.record_batch(columns)
 
 
 def _maximal_runs(spans: list[dict]) -> list[tuple[int, int]]:

@@ -40,7 +40,7 @@ class Segmenter:
         data = np.frombuffer(text, np.uint8)
         for offset in range(0, len(text) - self._window + 1, _WINDOWS_AT_ONCE):
             hashes = self._rolling_hashes(data[offset : offset + _WINDOWS_AT_ONCE + self._window - 1])
-            anchors = _sliding_minimum(hashes, self._choices)
+            anchors = sliding_minimum(hashes, self._choices)
             runs = np.flatnonzero(run_starts(anchors)).tolist()
             for run, run_end, anchor in zip(runs, [*runs[1:], len(anchors)], anchors[runs].tolist()):
                 for first in range(run, run_end, self._choices):
@@ -56,7 +56,7 @@ class Segmenter:
         return spans * self._inverse_powers[1 : len(spans) + 1]
 
 
-def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
     while covered < width:
         step = min(covered, width - covered)

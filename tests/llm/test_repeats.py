@@ -1,17 +1,17 @@
 import hashlib
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from os.path import commonprefix
 
 import numpy as np
 import pytest
 
-from hearthrisk.llm import bwt, queries
+from hearthrisk.llm import bwt, passages, queries
 from hearthrisk.llm.corpus import read_documents
 from hearthrisk.llm.repeats import remove_repeats
 from hearthrisk.llm.segments import Segmenter
-from tests.llm.samples import awkward_rows, documents, prose, same_rows
+from tests.llm.samples import awkward_rows, documents, prose, same_rows, words
 
 
 def plain_removal(rows, window):
@@ -28,6 +28,23 @@ def plain_removal(rows, window):
         yield doc_id, len(text), [run.start() for run in runs], [run.end() for run in runs], kept
 
 
+def plain_passages(rows, n_words):
+    """(doc_id, starts, ends) from the set of documents that hold each window of words."""
+    split = [words(text) for _, text in rows]
+    windows = [[tuple(own[at : at + n_words]) for at in range(len(own) - n_words + 1)] for own in split]
+    holders = defaultdict(set)
+    for row, own in zip(rows, windows):
+        for window in own:
+            holders[window].add(tuple(row))
+    for (doc_id, _), own in zip(rows, windows):
+        shared = np.zeros(len(own) + n_words, bool)
+        for at, window in enumerate(own):
+            if len(holders[window]) > 1:
+                shared[at : at + n_words] = True
+        runs = list(re.finditer(b"\x01+", shared.tobytes()))
+        yield doc_id, [run.start() for run in runs], [run.end() for run in runs]
+
+
 def test_merged_transforms_equal_the_sorted_suffixes_of_all_strings():
     draw = random.Random(0)
     for _ in range(60):
@@ -71,12 +88,33 @@ def test_awkward_rows_and_a_hot_passage_lose_what_brute_force_removes(spark, low
 
 def test_digests_of_the_sample_corpus(spark, small_dir):
     rows = read_documents(spark, small_dir).select("doc_id", "text").collect()
+    shared = [sum(ends) - sum(starts) for _, starts, ends in plain_passages(rows, 51)]
     expected = [
-        (doc_id, size, size - len(kept), len(starts), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, starts, _, kept in plain_removal(rows, 400)
+        (doc_id, size, size - len(kept), len(starts), hashlib.sha256(kept).hexdigest(), n_shared, n_shared > 0)
+        for (doc_id, size, starts, _, kept), n_shared in zip(plain_removal(rows, 400), shared)
     ]
     assert same_rows(queries.repeat_removal(spark, small_dir), expected)
 
 
+def test_over_fifty_shared_words_are_reported_even_if_too_short_to_remove(spark, tmp_path):
+    over, fifty, own = (" ".join(f"{letter}{n}" for n in range(size)) for letter, size in zip("abc", (51, 50, 60)))
+    texts = [f"one {over} two", over.replace(" ", "\n "), f"one {fifty} two", f"three {fifty} four", f"{own} and {own}"]
+    documents(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.repeat_removal(spark, str(tmp_path)).drop("n_bytes", "n_spans", "kept_sha256")
+    assert same_rows(found, [(0, 0, 51, True), (1, 0, 51, True), (2, 0, 0, False), (3, 0, 0, False), (4, 0, 0, False)])
+
+
+@pytest.mark.parametrize("n_words, max_anchor_segments", [(51, 1_024), (51, 3), (2, 20)])
+def test_shared_passages_equal_brute_force(spark, low_limits, monkeypatch, n_words, max_anchor_segments):
+    monkeypatch.setattr(passages, "GROUP_BYTES", 2_000)
+    monkeypatch.setattr(passages, "MAX_ANCHOR_SEGMENTS", max_anchor_segments)
+    passage = words(prose(20, 90))
+    texts = [f"{prose(seed, 15)} {' '.join(passage[seed % 7 : seed])} {prose(-seed, 15)}" for seed in range(40, 90)]
+    texts += ["z " * 300, "z\t" * 51, "y " * 300, "y " * 50]
+    rows = [*awkward_rows(2_000), *enumerate(texts, 100)]
+    result = remove_repeats(documents(spark, rows), passage_words=n_words)
+    assert same_rows(result.select("doc_id", "passages.start", "passages.end"), plain_passages(rows, n_words))
+
+
 def test_an_empty_table_has_no_repeats(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
